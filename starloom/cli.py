@@ -1,0 +1,142 @@
+"""The command line: run one stage of the warehouse, all of them, or a named query."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starloom.catalog import named_queries
+from starloom.plans.bronze_load import load_bronze
+from starloom.plans.gold_publish import create_views, describe_views, publish_gold
+from starloom.plans.quality_run import run_quality
+from starloom.plans.refresh import STEPS, refresh_warehouse, resume_refresh
+from starloom.plans.report import LoadReport
+from starloom.plans.silver_load import load_silver
+from starloom.session import build_session
+from starloom.sources.warehouse import Warehouse
+
+Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], LoadReport | DataFrame | None]
+
+
+def _open(spark: SparkSession, args: Arguments) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.name)
+
+
+def _refresh(spark: SparkSession, args: Arguments) -> LoadReport:
+    """Rebuild the whole warehouse from a delivery of CSV files."""
+    return refresh_warehouse(
+        spark, args.delivery, args.warehouse, args.load_time, args.name, args.stop_after
+    )
+
+
+def _resume(spark: SparkSession, args: Arguments) -> LoadReport:
+    """Finish a refresh that was stopped or that crashed."""
+    return resume_refresh(spark, args.warehouse, args.name, args.stop_after)
+
+
+def _setup(spark: SparkSession, args: Arguments) -> None:
+    """Create the layers and their empty tables, dropping whatever was there."""
+    _open(spark, args).reset()
+
+
+def _load_bronze(spark: SparkSession, args: Arguments) -> LoadReport:
+    """Reload the raw tables from a delivery of CSV files."""
+    return load_bronze(_open(spark, args), args.delivery)
+
+
+def _load_silver(spark: SparkSession, args: Arguments) -> LoadReport:
+    """Refresh the cleaned tables from the raw ones."""
+    return load_silver(_open(spark, args), args.load_time)
+
+
+def _check(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run the quality checks, and delete the cleaned customers that have no id."""
+    warehouse = _open(spark, args)
+    checks = {check.number: check for check in run_quality(warehouse, args.load_time.date())}
+    if args.number:
+        return checks[args.number].findings.rows
+    return warehouse.quality_summary.read().orderBy("check_no")
+
+
+def _publish(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Build the star schema and publish its views."""
+    warehouse = _open(spark, args)
+    publish_gold(warehouse)
+    return describe_views(warehouse)
+
+
+def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a SQL statement on the tables and views of the warehouse."""
+    create_views(_open(spark, args))
+    return spark.sql(args.statement)
+
+
+def _run(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a named query on a folder of Parquet extracts."""
+    return named_queries()[args.query](spark, args.extracts)
+
+
+def _parser() -> argparse.ArgumentParser:
+    options = {
+        "warehouse": {"help": "folder that holds the warehouse"},
+        "delivery": {"help": "folder that holds the CSV files of the six feeds"},
+        "statement": {"help": "for example: SELECT count(*) FROM gold.fact_sales"},
+        "query": {"choices": named_queries(), "metavar": "query", "help": "see `list`"},
+        "extracts": {"help": "folder with one <table>.parquet per source table"},
+        "--name": {"default": "", "help": "prefix of the warehouse's three databases"},
+        "--load-time": {
+            "type": datetime.fromisoformat,
+            "default": datetime.now(),
+            "help": "ISO time to stamp rows with and to judge dates by (default: now)",
+        },
+        "--stop-after": {"choices": STEPS, "default": STEPS[-1], "metavar": "LAYER.TABLE"},
+        "--number": {"type": int, "choices": range(1, 24), "help": "give the rows of this check"},
+        "--output": {"help": "write all rows to this new Parquet folder instead of showing some"},
+    }
+    commands: dict[str, tuple[Command, str]] = {
+        "refresh": (_refresh, "warehouse delivery --name --load-time --stop-after"),
+        "resume": (_resume, "warehouse --name --stop-after"),
+        "setup": (_setup, "warehouse --name"),
+        "load-bronze": (_load_bronze, "warehouse delivery --name"),
+        "load-silver": (_load_silver, "warehouse --name --load-time"),
+        "check": (_check, "warehouse --name --load-time --number --output"),
+        "publish": (_publish, "warehouse --name --output"),
+        "sql": (_sql, "warehouse statement --name --output"),
+        "run": (_run, "query extracts --output"),
+    }
+    parser = argparse.ArgumentParser(prog="starloom", description=__doc__)
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    subparsers.add_parser("list", help="List the named queries.").set_defaults(command=None)
+    for name, (command, accepted) in commands.items():
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        for option in accepted.split():
+            subparser.add_argument(option, **options[option])
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. The exit status is 1 if a table could not be loaded."""
+    args = _parser().parse_args(argv)
+    if args.command is None:
+        for name, query in named_queries().items():
+            print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+        return 0
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("starloom").setLevel(logging.INFO)
+    spark = build_session()
+    result = args.command(spark, args)
+    if isinstance(result, LoadReport):
+        result.to_frame(spark).show(truncate=False)
+        print(f"finished in {result.seconds:.1f} s")
+        return 0 if result.succeeded else 1
+    if result is not None and args.output:
+        result.write.parquet(args.output)
+    elif result is not None:
+        result.show(50, truncate=False)
+    return 0

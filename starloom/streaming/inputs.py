@@ -1,0 +1,58 @@
+"""Streams of arriving files, and the replay of a stored table as such a stream."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
+
+from starloom.session import with_settings
+from starloom.sources.files import Files, scratch_folder
+
+# No line is ever too late, so state is never evicted and has to live on disk, not on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def arriving_rows(
+    spark: SparkSession, inbox: str, schema: StructType, batch_bytes: int = 64 * 2**30
+) -> DataFrame:
+    """The Parquet files that appear anywhere under `inbox`, in batches of bounded size."""
+    reader = with_settings(spark, _STATE_ON_DISK).readStream.schema(schema)
+    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(inbox)
+
+
+def catch_up(job: DataStreamWriter, progress_folder: str) -> None:
+    """Run a job on everything that has arrived since its saved progress, then stop it."""
+    query = job.option("checkpointLocation", progress_folder).trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def replay(rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter], arrivals: int = 3) -> None:
+    """Feed stored rows through a streaming job, to backfill its tables or to rehearse it.
+
+    The rows are dealt out to several arrivals, so related rows come apart and out of order. The
+    job is stopped after each arrival and restarted from its saved progress for the next.
+    """
+    spark = rows.sparkSession
+    files, folder = Files(spark), scratch_folder(spark, "replay")
+    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
+    dealt = rows.withColumn("arrival", F.monotonically_increasing_id() % arrivals)
+    dealt.write.partitionBy("arrival").parquet(waiting)
+    if not files.names_in(waiting):
+        rows.write.parquet(f"{waiting}/empty")
+
+    files.make_folder(inbox)
+    writer = job(arriving_rows(spark, inbox, rows.schema))
+    for number, name in enumerate(files.names_in(waiting)):
+        files.move(f"{waiting}/{name}", f"{inbox}/{number}")
+        catch_up(writer, f"{folder}/progress")
