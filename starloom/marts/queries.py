@@ -108,7 +108,7 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demographic_cube(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Buyers and revenue for every combination of country, gender, marital status and age."""
-    return revenue.demographic_cube(lines_with(spark, data_dir, *CUSTOMER_COLUMNS), as_of)
+    return revenue.demographic_cube(lines_with(spark, data_dir, *_CUSTOMER_COLUMNS), as_of)
 
 
 def monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,8 +62,11 @@ def load_bronze(
 
 def _load_feed(warehouse: Warehouse, delivery: str, feed: str, max_rejects: int) -> dict[str, Any]:
     spark, schema, table = warehouse.spark, schemas.BRONZE[feed], warehouse.bronze.table(feed)
+    path = find_feed(spark, delivery, feed)
+    if path is None:
+        return {"status": FAILED, "rejected_lines": 0, "error": f"no file in {delivery}"}
     labels = {"delivery": delivery, "feed": feed}
-    parsed = read_feed(spark, find_feed(spark, delivery, feed), schema, table.new_folder(), labels)
+    parsed = read_feed(spark, path, schema, table.new_folder(), labels)
     spoilt_file = parsed.file_with_more_rejects_than(max_rejects)
     warehouse.rejected_lines(feed).adopt(parsed.rejects_folder, parsed.rejects.schema)
     if spoilt_file:

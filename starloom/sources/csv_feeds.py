@@ -33,13 +33,11 @@ FEED_FILES = {
 }
 
 
-def find_feed(spark: SparkSession, delivery: str, feed: str) -> str:
-    """The path of a feed in a delivery: under its usual file name, or in a `feed=<name>` folder."""
+def find_feed(spark: SparkSession, delivery: str, feed: str) -> str | None:
+    """Where a delivery holds a feed, if at all: under its usual name, or in `feed=<name>`."""
     files = Files(spark)
-    for name in (FEED_FILES[feed], f"feed={feed}"):
-        if files.names_in(f"{delivery}/{name}"):
-            return f"{delivery}/{name}"
-    raise FileNotFoundError(f"the delivery {delivery} has no file for {feed}")
+    candidates = (f"{delivery}/{FEED_FILES[feed]}", f"{delivery}/feed={feed}")
+    return next((path for path in candidates if files.names_in(path)), None)
 
 
 def without_carriage_return(line: Column) -> Column:

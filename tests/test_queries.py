@@ -1,10 +1,11 @@
-"""Every named query against its SQL definition, on the sample extracts."""
+"""Every named query against its SQL definition: on the sample, on messy rows and on none."""
 
 import pytest
 
 from starloom.catalog import named_queries
 from starloom.definitions import defined_results
-from tests.helpers import assert_matches_definition
+from tests.helpers import assert_matches_definition, write_extracts
+from tests.messy_extracts import messy_tables
 
 QUERIES = named_queries()
 DEFINED = {name: name for name in QUERIES if name in defined_results()} | {
@@ -12,7 +13,34 @@ DEFINED = {name: name for name in QUERIES if name in defined_results()} | {
 }
 
 
+@pytest.fixture(scope="module")
+def messy(tmp_path_factory):
+    return write_extracts(tmp_path_factory.mktemp("messy"), messy_tables(seed=1))
+
+
+@pytest.fixture(scope="module")
+def empty(tmp_path_factory):
+    return write_extracts(tmp_path_factory.mktemp("empty"), {})
+
+
+def run_and_compare(spark, data_dir, name):
+    """Queries without a definition must at least finish; their own tests judge their rows."""
+    result = QUERIES[name](spark, data_dir)
+    if name in DEFINED:
+        return assert_matches_definition(result, data_dir, DEFINED[name])
+    return len(result.collect())
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert assert_matches_definition(QUERIES[name](spark, data_dir), data_dir, DEFINED[name]) > 0
+def test_query_on_the_sample(spark, data_root, name):
+    assert run_and_compare(spark, str(data_root / "sf0.01"), name) > 0
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_on_messy_rows_with_hot_keys_and_no_broadcasts(spark, messy, at_scale, name):
+    run_and_compare(spark, messy, name)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_on_empty_tables(spark, empty, name):
+    run_and_compare(spark, empty, name)
