@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType
 
 _AFTER_EVERY_DATE = 2**31 - 1
+_SECONDS_PER_DAY = 24 * 60 * 60
 
 
 def parse_yyyymmdd(number: Column) -> Column:
@@ -42,6 +43,11 @@ def newest_first(day: Column) -> Column:
     return F.coalesce(-F.unix_date(day), F.lit(_AFTER_EVERY_DATE))
 
 
+def utc_date(timestamp: Column) -> Column:
+    """The day on which a timestamp falls in UTC."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))
+
+
 def month_start(day: Column) -> Column:
     """The first day of the date's month."""
     return F.trunc(day, "month")

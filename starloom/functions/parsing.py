@@ -17,6 +17,14 @@ _INTEGER = r"[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
+# Everyday values of each type, so short and regular that they are valid without being parsed.
+EVERYDAY_NOTATIONS = {
+    "int": r"-?[0-9]{1,9}+",
+    "bigint": r"-?[0-9]{1,18}+",
+    "double": r"-?[0-9]{1,18}+\.?+[0-9]*+",
+    "date": r"[12][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])",
+}
+
 
 def _if_written_as(text: Column, notation: str) -> Column:
     return F.when(text.rlike(rf"\A *+{notation} *+\z"), text)

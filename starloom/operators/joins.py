@@ -159,14 +159,19 @@ def enrich(df: DataFrame, key: str, *sources: tuple[DataFrame, str]) -> DataFram
     """Add the columns of each (table, key column) source whose business key matches `key`.
 
     Keys match ignoring case and trailing spaces. Rows without a match stay, and a row with
-    several matches is repeated for each combination of them.
+    several matches is repeated for each combination of them. This is meant for master data: `df`
+    is checkpointed along with the sources, so looking for its hot keys does not compute it again.
     """
-    dimensions = {
-        f"_match_{n}": source.withColumn(f"_match_{n}", match_key(F.col(column))).drop(column)
-        for n, (source, column) in enumerate(sources)
-    }
-    keyed = df.withColumns(dict.fromkeys(dimensions, match_key(F.col(key))))
-    return lookup_all(keyed, dimensions).drop(*dimensions)
+
+    def matchable(table: DataFrame, column: str) -> DataFrame:
+        return table.withColumn("_match", match_key(F.col(column)))
+
+    additions = [matchable(source, column).drop(column) for source, column in sources]
+    own, *others = concurrently(df.sparkSession, measure, [matchable(df, key), *additions])
+    joined = own.rows
+    for other in others:
+        joined = prepare_join(own.rows, other, "_match")(joined, other.rows)
+    return joined.drop("_match")
 
 
 def orphans(

@@ -1,10 +1,12 @@
 """The quality step between the silver load and the publication of the star schema."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from starloom import schemas
 from starloom.plans.silver_load import purge_unidentified_customers
 from starloom.quality.suite import Check, standard_checks, summarize
+from starloom.session import concurrently, side_by_side
 from starloom.sources.extracts import Tables
 from starloom.sources.warehouse import Warehouse
 
@@ -13,12 +15,30 @@ def run_quality(warehouse: Warehouse, as_of: date, bronze: Tables | None = None)
     """Run the standard checks and delete the silver customers that have no id.
 
     The first check sees the customers before the delete, so that it reports them; all others see
-    them after it. The counts go to `warehouse.quality_summary`, and the returned checks give
-    their offending rows on demand. What a check finds never stops the run.
+    them after it. The verdicts go to `warehouse.quality_summary`. The rows of each check are left
+    in the session's views `check_01` to `check_23`, behind the warehouse's name if it has one.
+    What a check finds never stops the run.
     """
     before_delete = warehouse.silver[schemas.CUSTOMERS]
     purge_unidentified_customers(warehouse)
     raw = warehouse.bronze if bronze is None else bronze
     checks = standard_checks(raw, warehouse.silver, as_of, loaded_customers=before_delete)
-    warehouse.quality_summary.replace(summarize(checks).hint("rebalance"))
+
+    def store_verdicts() -> None:
+        warehouse.quality_summary.replace(summarize(checks).hint("rebalance"))
+
+    def create_views() -> None:
+        for check in checks:
+            check.findings.rows.createOrReplaceTempView(warehouse.prefixed(check.name))
+
+    side_by_side(warehouse.spark, store_verdicts, create_views)
     return checks
+
+
+def save_findings(warehouse: Warehouse, checks: Sequence[Check], folder: str) -> None:
+    """Keep the rows of every check beyond the session, each in a new Parquet folder."""
+    concurrently(
+        warehouse.spark,
+        lambda check: check.findings.rows.write.parquet(f"{folder}/{check.name}"),
+        checks,
+    )

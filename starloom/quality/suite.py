@@ -25,6 +25,11 @@ class Check:
     title: str
     findings: Findings
 
+    @property
+    def name(self) -> str:
+        """What the view or folder that holds the check's rows is called."""
+        return f"check_{self.number:02d}"
+
     def status(self) -> Column:
         """Aggregate over the checked table: the verdict."""
         return F.when(self.findings.row_count == 0, "pass").otherwise("fail")

@@ -5,7 +5,8 @@ comma and never quoted. Spark's CSV reader would pad short lines, skip blank one
 numbers without telling, so the files are read as text and judged by column expressions.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -15,13 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from starloom import schemas
-from starloom.functions.parsing import parse_field
+from starloom.functions.parsing import EVERYDAY_NOTATIONS, parse_field
+from starloom.functions.text import empty_to_null
 from starloom.operators.ordering import position_in_partition
 from starloom.session import with_settings
 from starloom.sources.files import Files, scratch_folder
 
 MAX_TEXT_LENGTH = 50
 
+# Small files are read several to a task, up to about this size, so they end up in few files.
+_BYTES_PER_TASK = 256 * 2**20
+
 # Where the source systems put each feed within a delivery.
 FEED_FILES = {
     schemas.CUSTOMERS: "source_crm/cust_info.csv",
@@ -54,18 +59,25 @@ def _with_fields(lines: DataFrame, most: int) -> DataFrame:
     return lines.withColumn("_fields", F.split("line_text", ",", most + 1))
 
 
-def _typed_values(schema: StructType) -> list[Column]:
-    return [parse_field(F.get("_fields", n), column.dataType) for n, column in enumerate(schema)]
+def _is_unusual(schema: StructType) -> Column:
+    """Whether a line needs a look at each field. One match clears the others, nearly all."""
+    fields = [
+        f"[^,]{{0,{MAX_TEXT_LENGTH}}}+"
+        if isinstance(column.dataType, StringType)
+        else f"(?:{EVERYDAY_NOTATIONS.get(column.dataType.simpleString(), '')})?+"
+        for column in schema
+    ]
+    return ~F.col("line_text").rlike(rf"\A{','.join(fields)}\z")
 
 
-def _reject_reason(schema: StructType, values: Sequence[Column]) -> Column:
+def _reject_reason(schema: StructType) -> Column:
     too_long, unreadable = [F.lit(False)], [F.lit(False)]
-    for n, (column, value) in enumerate(zip(schema, values, strict=True)):
+    for n, column in enumerate(schema):
         field = F.get("_fields", n)
         if isinstance(column.dataType, StringType):
             too_long.append(F.length(field) > MAX_TEXT_LENGTH)
         else:
-            unreadable.append(value.isNull() & (F.trim(field) != ""))
+            unreadable.append(parse_field(field, column.dataType).isNull() & (F.trim(field) != ""))
     return (
         F.when(F.size("_fields") != len(schema), "field_count")
         .when(reduce(or_, too_long), "too_long")
@@ -76,22 +88,29 @@ def _reject_reason(schema: StructType, values: Sequence[Column]) -> Column:
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add to each `line_text` its typed columns and a `reason`, which is null if it is accepted.
 
-    The reason is the first that applies of `field_count`, `too_long` and `bad_value`.
+    The reason is the first that applies of `field_count`, `too_long` and `bad_value`. The typed
+    columns of a rejected line mean nothing.
     """
-    values = dict(zip(schema.names, _typed_values(schema), strict=True))
-    typed = _with_fields(lines, len(schema)).withColumns(values)
-    reason = _reject_reason(schema, [F.col(name) for name in schema.names])
-    return _with_evaluated_once(typed, "reason", reason).drop("_fields")
+    reason = F.when(_is_unusual(schema), _reject_reason(schema))
+    judged = _with_evaluated_once(_with_fields(lines, len(schema)), "reason", reason)
+    values = {
+        column.name: empty_to_null(F.get("_fields", n)).try_cast(column.dataType)
+        for n, column in enumerate(schema)
+    }
+    return judged.withColumns(values).drop("_fields")
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that cannot be loaded, with their `reason`, from one pass over mixed feeds."""
-    reasons = [
-        F.when(F.col("feed") == feed, _reject_reason(schema, _typed_values(schema)))
-        for feed, schema in schemas.BRONZE.items()
-    ]
-    split = _with_fields(lines, max(map(len, schemas.BRONZE.values())))
-    judged = _with_evaluated_once(split, "reason", F.coalesce(*reasons))
+def rejected_lines(
+    lines: DataFrame, feeds: Mapping[str, StructType] = schemas.BRONZE
+) -> DataFrame:
+    """The lines of `feeds` that cannot be loaded, with their `reason`, in one pass over them all."""
+
+    def for_own_feed(rule: Callable[[StructType], Column]) -> Column:
+        cases = (F.when(F.col("feed") == feed, rule(schema)) for feed, schema in feeds.items())
+        return F.coalesce(*cases)
+
+    unusual = _with_fields(lines.where(for_own_feed(_is_unusual)), max(map(len, feeds.values())))
+    judged = _with_evaluated_once(unusual, "reason", for_own_feed(_reject_reason))
     return judged.where(F.col("reason").isNotNull()).drop("_fields")
 
 
@@ -99,22 +118,28 @@ def _data_lines(spark: SparkSession, path: str) -> DataFrame:
     """The non-empty lines after each file's first, with the name of the file they came in.
 
     A header is known by its position, not by its wording. With the cost of opening a file set
-    to a whole split, every task reads exactly one split, so a header is the first row of a task
-    that starts at byte 0. Large files are still split, and nothing is shuffled.
+    to a whole split, every partition is exactly one split, so a header is the first row of a
+    partition that starts at byte 0. Large files are still split, and nothing is shuffled.
     """
-    one_split_per_task = {
+    settings = {
         "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
         "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+        # Lets a task write accepted and rejected lines at once, instead of sorting them apart.
+        "spark.sql.maxConcurrentOutputFileWriters": "4",
     }
-    reader = with_settings(spark, one_split_per_task).read
-    text = reader.text(path, lineSep="\n", recursiveFileLookup=True)
+    text = with_settings(spark, settings).read.text(path, lineSep="\n", recursiveFileLookup=True)
     is_header = (position_in_partition() + F.col("_metadata.file_block_start")) == 0
-    lines = text.select(
-        F.col("_metadata.file_path").alias("file"),
-        without_carriage_return(F.col("value")).alias("line_text"),
-        is_header.alias("is_header"),
+    tasks = math.ceil(Files(spark).size(path) / _BYTES_PER_TASK)
+    return (
+        text.select(
+            F.col("_metadata.file_path").alias("file"),
+            without_carriage_return(F.col("value")).alias("line_text"),
+            is_header.alias("is_header"),
+        )
+        .where(~F.col("is_header") & (F.col("line_text") != ""))
+        .drop("is_header")
+        .coalesce(max(tasks, spark.sparkContext.defaultParallelism))
     )
-    return lines.where(~F.col("is_header") & (F.col("line_text") != "")).drop("is_header")
 
 
 def _delivered_file(file: Column, feed_path: str) -> Column:

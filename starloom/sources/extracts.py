@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom import schemas
+from starloom.sources.tables import Table
 
 
 class Tables(Protocol):
@@ -16,11 +17,18 @@ class Tables(Protocol):
 
 @dataclass(frozen=True)
 class Extracts:
-    """A folder that holds one Parquet file or folder `<table>.parquet` per source table."""
+    """The raw source tables in a folder.
+
+    The folder holds one Parquet file or folder `<table>.parquet` per table, or else it is a
+    warehouse, whose bronze layer is read.
+    """
 
     spark: SparkSession
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
+        loaded = Table(self.spark, f"{self.folder}/bronze/{name}")
+        if loaded.exists():
+            return loaded.read()
         reader = self.spark.read.schema(schemas.EXTRACTS[name])
         return reader.parquet(f"{self.folder}/{name}.parquet")

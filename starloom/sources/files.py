@@ -13,7 +13,7 @@ class Files:
     """The few folder operations that the warehouse needs besides reading and writing tables."""
 
     def __init__(self, spark: SparkSession):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsc.hadoopConfiguration()
 
     def _locate(self, path: str) -> tuple[Any, Any]:
@@ -30,6 +30,11 @@ class Files:
         system, located = self._locate(path)
         return system.exists(located)
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        system, located = self._locate(path)
+        return system.getContentSummary(located).getLength()
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names in a folder, without those that Spark treats as hidden."""
         system, located = self._locate(folder)

@@ -106,15 +106,20 @@ class Warehouse:
         self.name = name
         self.location = files.qualified(location)
         self.layers = {
-            layer: Layer(spark, f"{self.location}/{layer}", f"{name}_{layer}" if name else layer)
+            layer: Layer(spark, f"{self.location}/{layer}", self.prefixed(layer))
             for layer in ("bronze", "silver", "gold")
         }
         self.bronze, self.silver, self.gold = self.layers.values()
         self.quality_summary = Table(spark, f"{self.location}/audit/quality_summary")
+        self.load_history = Table(spark, f"{self.location}/audit/load_history")
         self.refresh_progress = SavedState(files, f"{self.location}/audit/refresh")
         for layer in self.layers.values():
             layer.register()
 
+    def prefixed(self, name: str) -> str:
+        """The name under which one of this warehouse's databases or views is in the catalog."""
+        return f"{self.name}_{name}" if self.name else name
+
     def rejected_lines(self, feed: str) -> Table:
         """The quarantine of the CSV lines that loads of `feed` could not accept."""
         return Table(self.spark, f"{self.location}/audit/rejected_lines/{feed}")
@@ -122,8 +127,8 @@ class Warehouse:
     def reset(self) -> None:
         """Drop every table and view, then create the twelve empty bronze and silver tables.
 
-        No file is deleted. A managed table that someone added to a layer would lose its files
-        when dropped, so it stops the reset before anything changes.
+        No file is deleted, and the load history stays. A managed table that someone added to a
+        layer would lose its files when dropped, so it stops the reset before anything changes.
         """
         layers = list(self.layers.values())
         listings = concurrently(self.spark, Layer.catalog_entries, layers)
@@ -136,8 +141,8 @@ class Warehouse:
 
         self.refresh_progress.write({})
         stored = [layer.table(name) for layer in layers for name in layer.table_names()]
-        for table in (*stored, *map(self.rejected_lines, schemas.FEEDS), self.quality_summary):
-            table.drop()
+        audit = [*map(self.rejected_lines, schemas.FEEDS), self.quality_summary]
+        concurrently(self.spark, Table.drop, [*stored, *audit])
         concurrently(self.spark, self._create_empty, schemas.FEEDS)
 
     def _create_empty(self, feed: str) -> None:

@@ -1,151 +1,225 @@
-"""The streaming jobs. Each takes a stream and its tables, and returns a writer ready to start.
+"""The streaming jobs.
 
-Every table notes the last batch it has taken, so a batch that Spark repeats after a crash is
-written exactly once. No job has a watermark: rows count however late they are, and a mistyped
-date in the far future cannot shut others out.
+None has a watermark: rows count however late they are, and a mistyped date in the far future
+cannot shut others out. All state is kept by aggregations, which merge the rows of a hot key
+before they are shuffled.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from starloom import schemas
-from starloom.functions.amounts import HALF_CENT, is_inconsistent, money_total, to_cents, total
-from starloom.functions.dates import parse_yyyymmdd, week_start
+from starloom.functions.amounts import HALF_CENT, is_inconsistent, to_cents, total
+from starloom.functions.dates import parse_yyyymmdd, utc_date, week_start
 from starloom.functions.text import order_key
 from starloom.incremental.sales import is_addressed
 from starloom.layers import gold, silver
 from starloom.operators.grouping import last_per_key
-from starloom.operators.joins import lookup
-from starloom.operators.lineage import checkpoint
+from starloom.session import side_by_side
 from starloom.sources.archive import data_lines
-from starloom.sources.csv_feeds import parse_lines
-from starloom.sources.tables import Table
-from starloom.streaming.state import KeyedTable, first_arrivals
+from starloom.sources.csv_feeds import parse_lines, rejected_lines
+from starloom.streaming.runner import StreamJob
+from starloom.streaming.state import RunningTable, first_arrivals
 
-_SECONDS_PER_DAY = 24 * 60 * 60
 
+class FeedIngest(StreamJob):
+    """Validate arriving CSV lines of the sales feed; store them cleaned, or with their reason."""
 
-def _each_batch(
-    stream: DataFrame, mode: str, write: Callable[[DataFrame, int], None]
-) -> DataStreamWriter:
-    """Evaluate every batch exactly once, as state stores require, whatever `write` does with it."""
-    writer = stream.writeStream.outputMode(mode)
-    return writer.foreachBatch(lambda rows, batch: write(checkpoint(rows), batch))
+    source = schemas.FEED_LINES
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.sales = self.table("sales")
+        self.quarantine = self.table("rejected_lines")
 
-def ingest_sales_lines(lines: DataFrame, sales: Table, quarantine: Table) -> DataStreamWriter:
-    """Validate arriving CSV lines of the sales feed; store them cleaned, or with their reason."""
-    schema = schemas.BRONZE[schemas.SALES]
-    sales_lines = data_lines(lines.where(F.col("feed") == schemas.SALES))
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return data_lines(stream.where(F.col("feed") == schemas.SALES))
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        schema = schemas.BRONZE[schemas.SALES]
+        accepted = parse_lines(rows, schema).where(F.col("reason").isNull())
+        cleaned = silver.clean_sales(accepted.select("delivery_date", "file_no", *schema.names))
+        side_by_side(
+            rows.sparkSession,
+            lambda: self.sales.append(cleaned, batch),
+            lambda: self.quarantine.append(rejected_lines(rows, {schemas.SALES: schema}), batch),
+        )
+
+    def read(self) -> DataFrame:
+        return self.sales.read()
+
+
+class FactFeed(StreamJob):
+    """Clean arriving sales lines, look up their surrogate keys and append them to a fact table."""
+
+    source = schemas.SALES
 
-    def write(parsed: DataFrame, batch: int) -> None:
-        is_accepted = F.col("reason").isNull()
-        accepted = parsed.where(is_accepted).select("delivery_date", "file_no", *schema.names)
-        sales.append(silver.clean_sales(accepted), batch)
-        quarantine.append(parsed.where(~is_accepted).drop(*schema.names), batch)
+    def __init__(self, spark: SparkSession, folder: str, keys: gold.SurrogateKeys):
+        super().__init__(spark, folder)
+        self.keys = keys
+        self.fact = self.table("fact_sales")
 
-    return _each_batch(parse_lines(sales_lines, schema), "append", write)
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return silver.clean_sales(stream)
 
+    def store(self, rows: DataFrame, batch: int) -> None:
+        self.fact.append(gold.fact_sales(rows, self.keys), batch)
 
-def feed_fact(raw_sales: DataFrame, keys: gold.SurrogateKeys, fact: Table) -> DataStreamWriter:
-    """Clean arriving sales lines, look up their surrogate keys and append them to the fact."""
-    return silver.clean_sales(raw_sales).writeStream.foreachBatch(
-        lambda sales, batch: fact.append(gold.fact_sales(sales, keys), batch)
-    )
+    def read(self) -> DataFrame:
+        return self.fact.read()
 
 
-def track_customers(records: DataFrame, customers: KeyedTable) -> DataStreamWriter:
+class LatestCustomers(StreamJob):
     """Keep each customer's newest record, cleaned, and the number of `records_seen`."""
-    best = silver.latest_customer_records(silver.identified(records), records_seen=F.count("*"))
-    return _each_batch(silver.conform_customers(best), "update", customers.upsert)
 
+    source = schemas.CUSTOMERS
+    output_mode = "update"
 
-def track_weekly_sales(raw_sales: DataFrame, totals: Table) -> DataStreamWriter:
-    """Add each distinct, dated sales line to the totals of its week; see `weekly_revenue`."""
-    lines = silver.clean_sales(first_arrivals(raw_sales)).select(
-        week_start(F.col("sls_order_dt")).alias("week_start"),
-        F.lit(1).cast("long").alias("lines"),
-        F.col("sls_quantity").cast("long").alias("units"),
-        F.col("sls_sales").alias("revenue"),
-    )
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.customers = RunningTable(self.table("customers"), self._best_informed)
 
-    def write(new_lines: DataFrame, batch: int) -> None:
-        so_far = new_lines.unionByName(totals.read()) if totals.exists() else new_lines
-        sums = (total(name).alias(name) for name in ("lines", "units", "revenue"))
-        totals.replace(so_far.groupBy("week_start").agg(*sums), batch)
+    @staticmethod
+    def _best_informed(states: DataFrame) -> DataFrame:
+        return last_per_key(states, ["cst_id"], ["records_seen"])
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        best = silver.latest_customer_records(silver.identified(stream), records_seen=F.count("*"))
+        return silver.conform_customers(best)
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        self.customers.upsert(rows, batch)
+
+    def read(self) -> DataFrame:
+        return self.customers.read()
 
-    return _each_batch(lines.dropna(subset="week_start"), "update", write)
 
+class WeeklyRevenue(StreamJob):
+    """Add each distinct, dated sales line to the lines, units and revenue of its week."""
 
-def weekly_revenue(totals: Table) -> DataFrame:
-    """The weekly totals to whole cents. They are stored unrounded, so batches add up exactly."""
-    return totals.read().withColumn("revenue", to_cents(F.col("revenue")))
+    source = schemas.SALES
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.weeks = RunningTable(self.table("weeks"), self._added_up, max_parts=1)
+
+    @staticmethod
+    def _added_up(parts: DataFrame) -> DataFrame:
+        sums = (total(name).alias(name) for name in ("lines", "units", "revenue"))
+        return parts.groupBy("week_start").agg(*sums)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        lines = silver.clean_sales(first_arrivals(stream)).select(
+            week_start(F.col("sls_order_dt")).alias("week_start"),
+            F.lit(1).alias("lines"),
+            F.col("sls_quantity").alias("units"),
+            F.col("sls_sales").alias("revenue"),
+        )
+        return lines.dropna(subset="week_start")
 
+    def store(self, rows: DataFrame, batch: int) -> None:
+        self.weeks.upsert(self._added_up(rows), batch)
 
-def track_orders(resends: DataFrame, messages: Table, orders: KeyedTable) -> DataStreamWriter:
+    def read(self) -> DataFrame:
+        """The revenue is rounded only here, so that batch boundaries cannot move a cent."""
+        return self.weeks.read().withColumn("revenue", to_cents(F.col("revenue")))
+
+
+class OrderState(StreamJob):
     """Keep each resent order's number of messages and the size and amount of its newest one.
 
-    A message may be split across batches, so each batch's part of it is logged in `messages`,
-    and the orders that a batch mentions are summed up again from their parts.
+    Every line also announces its message, as a row that holds nothing but order and time. Once
+    repeats are dropped, a batch is left with just the messages and lines that are new, and these
+    are added to the stored state without reading it.
     """
-    lines = silver.clean_sales(first_arrivals(resends.where(is_addressed()))).select(
-        order_key(F.col("sls_ord_num")).alias("order_number"), "sent_at", "sls_sales"
-    )
 
-    def write(new_lines: DataFrame, batch: int) -> None:
-        parts = new_lines.groupBy("order_number", "sent_at").agg(
-            F.count("*").alias("lines"), F.sum("sls_sales").alias("amount")
+    source = schemas.RESENDS
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.orders = RunningTable(self.table("orders"), self._added_up)
+
+    @staticmethod
+    def _added_up(parts: DataFrame) -> DataFrame:
+        history = [F.sum("messages").alias("messages"), F.min("first_sent").alias("first_sent")]
+        content = ("lines", "amount")
+        return (
+            parts.groupBy("order_number", "last_sent")
+            .agg(*history, *(total(name).alias(name) for name in content))
+            .groupBy("order_number")
+            .agg(
+                *history,
+                F.max("last_sent").alias("last_sent"),
+                *(F.max_by(name, "last_sent").alias(name) for name in content),
+            )
+        )
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        is_line = F.col("is_line")
+        line_columns = schemas.BRONZE[schemas.SALES].names
+        entries = (
+            stream.where(is_addressed())
+            .withColumn("order_number", order_key(F.col("sls_ord_num")))
+            .withColumn("is_line", F.explode(F.lit([True, False])))
+            .withColumns({name: F.when(is_line, F.col(name)) for name in line_columns})
         )
-        messages.append(parts, batch)
-        mentioned = new_lines.select("order_number").distinct()
-        their_parts = lookup(messages.read(), mentioned, "order_number", "left_semi")
-        orders.upsert(_order_states(their_parts), batch)
-
-    return _each_batch(lines, "update", write)
-
-
-def _order_states(parts: DataFrame) -> DataFrame:
-    whole_messages = parts.groupBy("order_number", "sent_at").agg(
-        F.sum("lines").alias("lines"), money_total("amount").alias("amount")
-    )
-    newest = last_per_key(
-        whole_messages,
-        ["order_number"],
-        ["sent_at"],
-        messages=F.count("*"),
-        first_sent=F.min("sent_at"),
-    )
-    last_sent = F.col("sent_at").alias("last_sent")
-    return newest.select("order_number", "messages", "first_sent", last_sent, "lines", "amount")
-
-
-def monitor_quality(resends: DataFrame, windows: Table, alert_percent: int = 10) -> DataStreamWriter:
+        return silver.clean_sales(first_arrivals(entries)).select(
+            "order_number",
+            (~is_line).cast("int").alias("messages"),
+            F.col("sent_at").alias("first_sent"),
+            F.col("sent_at").alias("last_sent"),
+            is_line.cast("int").alias("lines"),
+            F.col("sls_sales").alias("amount"),
+        )
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        self.orders.upsert(self._added_up(rows), batch)
+
+    def read(self) -> DataFrame:
+        return self.orders.read().withColumn("amount", to_cents(F.col("amount")))
+
+
+class QualityMonitor(StreamJob):
     """Count defective lines in seven-day windows that start at every midnight UTC.
 
     A window raises its `alert` when more than `alert_percent` of its lines are defective.
     """
-    bad_date, bad_amount = F.col("bad_date"), F.col("bad_amount")
-    counts = (
-        resends.select(
+
+    source = schemas.RESENDS
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, folder: str, alert_percent: int = 10):
+        super().__init__(spark, folder)
+        self.alert_percent = alert_percent
+        self.windows = RunningTable(self.table("windows"), self._best_informed, max_parts=1)
+
+    @staticmethod
+    def _best_informed(states: DataFrame) -> DataFrame:
+        return last_per_key(states, ["window_start"], ["lines"])
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        bad_date, bad_amount = F.col("bad_date"), F.col("bad_amount")
+        judged = stream.select(
             "sent_at",
             parse_yyyymmdd(F.col("sls_order_dt")).isNull().alias("bad_date"),
             is_inconsistent(*silver.sales_figures(), tolerance=HALF_CENT).alias("bad_amount"),
         )
-        .groupBy(F.window("sent_at", "7 days", "1 day"))
-        .agg(
+        counts = judged.groupBy(F.window("sent_at", "7 days", "1 day")).agg(
             F.count("*").alias("lines"),
             F.count_if(bad_date).alias("bad_dates"),
             F.count_if(bad_amount).alias("bad_amounts"),
             F.count_if(bad_date | bad_amount).alias("bad_lines"),
         )
-    )
-    first_day = F.date_from_unix_date((F.unix_seconds("window.start") / _SECONDS_PER_DAY).cast("int"))
-    report = counts.select(
-        first_day.alias("window_start"),
-        *counts.columns[1:],
-        (F.col("bad_lines") * 100 > F.col("lines") * alert_percent).alias("alert"),
-    )
-    return _each_batch(report, "complete", windows.replace)
+        return counts.select(
+            utc_date(F.col("window.start")).alias("window_start"),
+            *counts.columns[1:],
+            (F.col("bad_lines") * 100 > F.col("lines") * self.alert_percent).alias("alert"),
+        )
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        self.windows.upsert(rows, batch)
+
+    def read(self) -> DataFrame:
+        return self.windows.read()

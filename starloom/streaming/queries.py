@@ -1,16 +1,17 @@
 """The streaming jobs, each fed by a replay of the extracts and writing to new scratch tables."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.layers import gold
 from starloom.layers import queries as layers
-from starloom.schemas import CUSTOMERS, FEED_LINES, RESENDS, SALES
 from starloom.session import side_by_side
 from starloom.sources.extracts import Extracts
+from starloom.sources.files import scratch_folder
 from starloom.sources.tables import scratch_table
 from starloom.streaming import jobs
-from starloom.streaming.inputs import replay
-from starloom.streaming.state import KeyedTable
+from starloom.streaming.runner import StreamJob
 
 __all__ = [
     "stream_feed_ingest",
@@ -22,59 +23,48 @@ __all__ = [
 ]
 
 
-def _stored(rows: DataFrame, name: str) -> DataFrame:
-    table = scratch_table(rows.sparkSession, name)
-    table.replace(rows)
+def _replayed(kind: type[StreamJob], spark: SparkSession, data_dir: str, *args: Any) -> DataFrame:
+    job = kind(spark, scratch_folder(spark, "stream"), *args)
+    job.replay(Extracts(spark, data_dir)[job.source])
+    return job.read()
+
+
+def _stored(dimension: DataFrame) -> DataFrame:
+    table = scratch_table(dimension.sparkSession, "dimension")
+    table.replace(dimension)
     return table.read()
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned sales lines of every delivery, ingested from a stream of CSV lines."""
-    sales, quarantine = scratch_table(spark, "sales"), scratch_table(spark, "rejected-lines")
-    lines = Extracts(spark, data_dir)[FEED_LINES]
-    replay(lines, lambda stream: jobs.ingest_sales_lines(stream, sales, quarantine))
-    return sales.read()
+    return _replayed(jobs.FeedIngest, spark, data_dir)
 
 
 def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact, fed from a stream of lines and keyed from the stored dimensions."""
     keys = side_by_side(
         spark,
-        lambda: gold.customer_keys(_stored(layers.gold_dim_customers(spark, data_dir), "customers")),
-        lambda: gold.product_keys(_stored(layers.dated_dim_products(spark, data_dir), "products")),
+        lambda: gold.customer_keys(_stored(layers.gold_dim_customers(spark, data_dir))),
+        lambda: gold.product_keys(_stored(layers.dated_dim_products(spark, data_dir))),
     )
-    fact = scratch_table(spark, "fact-sales")
-    lines = Extracts(spark, data_dir)[SALES]
-    replay(lines, lambda stream: jobs.feed_fact(stream, gold.SurrogateKeys(*keys), fact))
-    return fact.read()
+    return _replayed(jobs.FactFeed, spark, data_dir, gold.SurrogateKeys(*keys))
 
 
 def stream_latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned customers, kept current from a stream of records in any order."""
-    customers = KeyedTable(scratch_table(spark, "customers"), ["cst_id"])
-    records = Extracts(spark, data_dir)[CUSTOMERS]
-    replay(records, lambda stream: jobs.track_customers(stream, customers))
-    return customers.read()
+    return _replayed(jobs.LatestCustomers, spark, data_dir)
 
 
 def stream_weekly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly lines, units and revenue from a stream in which lines may come twice."""
-    totals = scratch_table(spark, "weekly-sales")
-    replay(Extracts(spark, data_dir)[SALES], lambda stream: jobs.track_weekly_sales(stream, totals))
-    return jobs.weekly_revenue(totals)
+    return _replayed(jobs.WeeklyRevenue, spark, data_dir)
 
 
 def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of each resent order, from messages that come late, split or twice."""
-    messages = scratch_table(spark, "order-messages")
-    orders = KeyedTable(scratch_table(spark, "orders"), ["order_number"])
-    resends = Extracts(spark, data_dir)[RESENDS]
-    replay(resends, lambda stream: jobs.track_orders(stream, messages, orders))
-    return orders.read()
+    return _replayed(jobs.OrderState, spark, data_dir)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Defect counts and alerts for every seven-day window of the stream of resent lines."""
-    windows = scratch_table(spark, "quality-windows")
-    replay(Extracts(spark, data_dir)[RESENDS], lambda stream: jobs.monitor_quality(stream, windows))
-    return windows.read()
+    return _replayed(jobs.QualityMonitor, spark, data_dir)

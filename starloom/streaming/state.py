@@ -1,12 +1,11 @@
-"""Building blocks for streams: dropping repeats, and a table that takes upserts cheaply."""
+"""Building blocks for stateful streams: dropping repeats, and keeping a table of totals."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.grouping import last_per_key
 from starloom.sources.tables import Table
 
 
@@ -27,26 +26,27 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A table with one current row per key, for which an upsert costs only the rows it changes.
+class RunningTable:
+    """A table with one current row per key, where a batch costs only the rows that it changes.
 
-    Changed rows are appended with their batch number, and readers take each key's latest. After
-    `compact_after` batches, the superseded rows are dropped in one rewrite.
+    Each batch's changes are stored as a part of their own, and `combine` reduces any number of
+    parts to one row per key. A batch that would exceed `max_parts` rewrites them all as one.
     """
 
     table: Table
-    keys: Sequence[str]
-    compact_after: int = 50
-
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Make `rows` the current rows of their keys; a batch that comes again is ignored."""
-        self.table.append(rows.withColumn("_batch", F.lit(batch).cast("long")), batch)
-        if len(self.table.folders()) > self.compact_after:
-            self.table.replace(self._latest())
+    combine: Callable[[DataFrame], DataFrame]
+    max_parts: int = 50
+
+    def upsert(self, changes: DataFrame, batch: int) -> None:
+        """Take in the changes of a batch; a batch that comes again has no effect."""
+        if self.table.has_taken(batch):
+            # The stream's state moves on only when the batch is computed.
+            changes.write.format("noop").mode("append").save()
+        elif len(self.table.folders()) < self.max_parts:
+            self.table.append(changes, batch)
+        else:
+            self.table.replace(self.combine(changes.unionByName(self.table.read())), batch)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._latest().drop("_batch")
-
-    def _latest(self) -> DataFrame:
-        return last_per_key(self.table.read(), self.keys, ["_batch"])
+        return self.combine(self.table.read())

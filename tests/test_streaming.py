@@ -1,56 +1,98 @@
-"""Streams under crashes: a batch that is cut short and run again must count exactly once."""
+"""Streams under crashes and restarts: however batches are cut, every row counts exactly once."""
 
 from datetime import UTC, date, datetime
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from starloom.schemas import RESENDS
+from starloom.schemas import FEED_LINES, RESENDS, SALES
 from starloom.sources.tables import Table, scratch_table
-from starloom.streaming import inputs, jobs, queries
-from starloom.streaming.state import KeyedTable
+from starloom.streaming import jobs, queries
+from starloom.streaming.runner import StreamJob
+from starloom.streaming.state import RunningTable
 from tests.helpers import assert_matches_definition, assert_rows, frame, raw, settings
 
 
-@pytest.mark.parametrize("after_commit", [False, True], ids=["before-commit", "after-commit"])
-@pytest.mark.parametrize("name", queries.__all__)
-def test_a_crash_neither_loses_nor_doubles_rows(spark, data_root, monkeypatch, name, after_commit):
-    real_commit, real_catch_up, runs = Table.commit, inputs.catch_up, count()
+@pytest.fixture(params=[False, True], ids=["before-commit", "after-commit"])
+def crash_in_second_run(request, monkeypatch):
+    """Let the second run of a stream die as it stores its batch, and start it again."""
+    real_commit, real_catch_up, runs = Table.commit, StreamJob.catch_up, count()
 
     def crash(*arguments):
-        if after_commit:
+        if request.param:
             real_commit(*arguments)
         raise RuntimeError("a crash made up for the test")
 
-    def crash_in_second_run(job, progress_folder):
+    def catch_up(job, inbox):
         if next(runs) == 1:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
                 patch.setattr(Table, "commit", crash)
-                real_catch_up(job, progress_folder)
-        real_catch_up(job, progress_folder)
+                real_catch_up(job, inbox)
+        real_catch_up(job, inbox)
+
+    monkeypatch.setattr(StreamJob, "catch_up", catch_up)
+    yield
+    assert next(runs) > 1
+
 
-    monkeypatch.setattr(inputs, "catch_up", crash_in_second_run)
+@pytest.mark.parametrize("name", queries.__all__)
+def test_a_crash_neither_loses_nor_doubles_rows(spark, data_root, crash_in_second_run, name):
     data_dir = str(data_root / "sf0.001")
     result = getattr(queries, name)(spark, data_dir)
-    assert next(runs) > 1
     assert_matches_definition(result, data_dir, name.replace("stream_fact", "gold_fact"))
 
 
-def test_compaction_keeps_the_latest_rows_and_the_batch_number(spark):
-    keyed = KeyedTable(scratch_table(spark, "keyed"), ["key"], compact_after=2)
-    for batch, rows in [(0, [(1, "z"), (2, "z")]), (1, [(1, "y")]), (2, [(3, "x")]), (2, [(3, "w")])]:
-        keyed.upsert(frame(spark, rows, "key int, value string"), batch)
-    assert_rows(keyed.read(), [(1, "y"), (2, "z"), (3, "x")])
-    assert (len(keyed.table.folders()), keyed.table.count()) == (1, 3)
+def test_a_crash_quarantines_each_bad_line_once(spark, tmp_path, crash_in_second_run):
+    # These lines are made up, and damaged on purpose.
+    texts = ["header", *["too,short"] * 4, *["A,P,1,soon,,,,,"] * 3, *["A,P,1,,,,,,"] * 3]
+    lines = [(date(2025, 1, 1), SALES, 1, n, text) for n, text in enumerate(texts, 1)]
+    job = jobs.FeedIngest(spark, str(tmp_path))
+    job.replay(raw(spark, FEED_LINES, lines).coalesce(1))
+    reasons = job.quarantine.read().groupBy("reason").count()
+    assert_rows(reasons, [("field_count", 4), ("bad_value", 3)])
+    assert job.read().count() == 3
+
+
+def test_a_new_job_goes_on_with_messages_that_are_split_late_or_repeated(spark, tmp_path):
+    older, newer = (datetime(2025, 4, day, tzinfo=UTC) for day in (1, 2))
+
+    def line(order, price, sent_at):
+        return order, "P", "1", 20250301, 0, 0, None, 1, price, sent_at
+
+    def state_after(*lines):
+        inbox = str(tmp_path / "inbox")
+        raw(spark, RESENDS, lines).write.mode("append").parquet(inbox)
+        job = jobs.OrderState(spark, str(tmp_path / "job"))
+        job.catch_up(inbox)
+        return job.read()
+
+    assert_rows(state_after(line("A", 1.004, newer)), [("A", 1, *_utc(newer, newer), 1, 1.0)])
+    late = state_after(line("A", 1.004, newer), line("a ", 1.004, newer), line("A", 9.0, older))
+    assert_rows(late, [("A", 2, *_utc(older, newer), 2, 2.01)])
+
+
+def _utc(*times):
+    return [time.replace(tzinfo=None) for time in times]
+
+
+def test_compaction_keeps_the_totals_and_the_batch_number(spark):
+    def added_up(parts):
+        return parts.groupBy("key").agg(F.sum("n").alias("n"))
+
+    totals = RunningTable(scratch_table(spark, "totals"), added_up, max_parts=2)
+    for batch, rows in [(0, [(1, 1), (2, 1)]), (1, [(1, 2)]), (2, [(3, 4)]), (2, [(3, 8)])]:
+        totals.upsert(frame(spark, rows, "key int, n long"), batch)
+    assert_rows(totals.read(), [(1, 3), (2, 1), (3, 4)])
+    assert (len(totals.table.folders()), totals.table.count()) == (1, 3)
 
 
-def test_quality_windows_follow_utc_in_any_session_time_zone(spark):
+def test_quality_windows_follow_utc_in_any_session_time_zone(spark, tmp_path):
     sent = datetime(2025, 3, 10, 0, 30, tzinfo=UTC)
     sound = ("A", "P", "1", 20250310, 0, 0, 20.004, 2, 10.0, sent)
     undated = ("A", "P", "1", 0, 0, 0, 20.0, 2, 10.0, sent)
-    windows = scratch_table(spark, "windows")
     with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
-        lines = raw(spark, RESENDS, [*[sound] * 9, undated, undated[:-1]])
-        inputs.replay(lines, lambda stream: jobs.monitor_quality(stream, windows), arrivals=2)
-    assert_rows(windows.read(), [(date(2025, 3, day), 10, 1, 0, 1, False) for day in range(4, 11)])
+        job = jobs.QualityMonitor(spark, str(tmp_path))
+        job.replay(raw(spark, RESENDS, [*[sound] * 9, undated, undated[:-1]]), arrivals=2)
+    assert_rows(job.read(), [(date(2025, 3, day), 10, 1, 0, 1, False) for day in range(4, 11)])
