@@ -12,6 +12,7 @@ from starloom.layers.silver import stamp_load_time
 from starloom.plans import bronze_load, gold_publish, quality_run, silver_load
 from starloom.plans.refresh import refresh_warehouse, resume_refresh
 from starloom.plans.report import LoadReport
+from starloom.quality import suite
 from starloom.sources.tables import Table
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming import jobs
@@ -101,6 +102,13 @@ def publish(spark: SparkSession, args: Namespace) -> DataFrame:
     return gold_publish.describe_views(warehouse)
 
 
+def check_star(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Check the keys of the published star schema."""
+    gold = _open(spark, args).gold
+    checks = suite.star_checks(*(gold[stored] for stored in gold_publish.VIEWS.values()))
+    return suite.summarize(checks).orderBy("check_no")
+
+
 def upsert_customers(spark: SparkSession, args: Namespace) -> str:
     """Merge a batch of CRM records into the customer table with stable keys."""
     records = _raw_rows(spark, args, schemas.CUSTOMERS)

@@ -21,6 +21,7 @@ _ARGUMENTS_BY_COMMAND = {
     commands.load_silver: "warehouse --name --load-time",
     commands.check: "warehouse --name --load-time --findings --output",
     commands.publish: "warehouse --name --output",
+    commands.check_star: "warehouse --name --output",
     commands.upsert_customers: "warehouse rows --batch",
     commands.merge_products: "warehouse rows --batch",
     commands.store_sales: "warehouse rows --months --load-time",

@@ -64,11 +64,10 @@ def order_baskets(lines: DataFrame) -> Baskets:
 
 def pair_rules(baskets: Baskets, min_orders: int) -> DataFrame:
     """Pairs of products that share at least `min_orders`, with both confidences and their lift."""
-    pairs, holders, basket_count = side_by_side(
+    pairs, holders = side_by_side(
         baskets.entries.sparkSession,
         lambda: checkpoint(frequent_pairs(baskets, min_orders)),
         lambda: measure(baskets.items.where(F.col("baskets") >= min_orders)),
-        baskets.count,
     )
     counts = {f"product_{end}": holders.renamed(f"product_{end}", f"orders_{end}") for end in "ab"}
     together = F.col("orders")
@@ -76,20 +75,19 @@ def pair_rules(baskets: Baskets, min_orders: int) -> DataFrame:
         {
             "confidence_ab": together / F.col("orders_a"),
             "confidence_ba": together / F.col("orders_b"),
-            "lift": together / F.col("orders_a") * basket_count / F.col("orders_b"),
+            "lift": together / F.col("orders_a") * baskets.count / F.col("orders_b"),
         }
     )
 
 
 def bundles(baskets: Baskets, min_orders: int, min_support: float) -> DataFrame:
     """Sets of products that at least `min_orders`, and that share of all orders, contain."""
-    basket_count = baskets.count()
-    needed = max(min_orders, math.ceil(Fraction(str(min_support)) * basket_count))
+    needed = max(min_orders, math.ceil(Fraction(str(min_support)) * baskets.count))
     return frequent_sets(baskets, needed).select(
         F.col("items").alias("products"),
         F.size("items").alias("set_size"),
         F.col("baskets").alias("orders"),
-        F.try_divide("baskets", F.lit(basket_count)).alias("support"),
+        F.try_divide("baskets", F.lit(baskets.count)).alias("support"),
     )
 
 

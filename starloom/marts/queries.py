@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.defaults import AS_OF
+from starloom.incremental.queries import customer_history
 from starloom.layers import queries as layers
 from starloom.marts import customers, products, revenue, sales, shipping, sketches
 from starloom.operators.baskets import Baskets
@@ -18,9 +19,11 @@ __all__ = [
     "sales_mart",
     "order_summary",
     "sales_at_historic_cost",
+    "sales_at_historic_customer",
     "revenue_rollup",
     "demographic_cube",
     "monthly_revenue_trend",
+    "revenue_bridge",
     "top_products_by_country",
     "product_abc_classes",
     "basket_pairs",
@@ -31,6 +34,7 @@ __all__ = [
     "cohort_retention",
     "rolling_active_customers",
     "shipping_performance",
+    "order_backlog",
     "approx_distinct_buyers",
     "approx_order_value_quantiles",
 ]
@@ -101,6 +105,13 @@ def sales_at_historic_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sales_at_historic_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sales line with its customer as the CRM described them on the order date."""
+    return sales.at_historic_customer(
+        layers.silver_sales(spark, data_dir), customer_history(spark, data_dir)
+    )
+
+
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, units and revenue per product, with subtotals up to the grand total."""
     return revenue.hierarchy_rollup(lines_with(spark, data_dir, "category", "subcategory"))
@@ -116,6 +127,11 @@ def monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.monthly_trend(lines_with(spark, data_dir, "product_line"))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Each category's change in yearly revenue, split into volume, price and range of products."""
+    return revenue.yearly_bridge(lines_with(spark, data_dir, "category"), as_of)
+
+
 def top_products_by_country(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """The best-selling products of each country and year."""
     return products.top_by_country(lines_with(spark, data_dir, "country", "product_number"), places)
@@ -169,6 +185,11 @@ def shipping_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return shipping.shipping_performance(lines_with(spark, data_dir, "country"))
 
 
+def order_backlog(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The lines and amounts that were waiting or overdue at the end of each month."""
+    return shipping.month_end_backlog(lines_with(spark, data_dir, "product_line"), as_of)
+
+
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct buyers per product line and period, estimated from stored monthly summaries."""
     summaries = scratch_table(spark, "buyer-sketches")

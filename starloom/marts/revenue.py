@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.defaults import EARLIEST_ORDER_DATE
 from starloom.functions.amounts import money_total, to_cents, total
 from starloom.functions.dates import completed_years, month_number, month_start
 
@@ -77,3 +78,49 @@ def monthly_trend(lines: DataFrame) -> DataFrame:
             }
         )
     )
+
+
+def _beside_previous_year(lines: DataFrame, as_of: date) -> DataFrame:
+    """Each product's units and revenue in cents for every finished year, and for the one before."""
+    year, is_previous = F.col("order_year"), F.col("years_back") == 1
+    sold = (F.col("quantity") > 0) & (F.col("sales_amount") > 0)
+    figures = ("units", "cents")
+    return (
+        lines.where(sold & (F.col("order_date") >= F.lit(EARLIEST_ORDER_DATE)))
+        .dropna(subset="product_number")
+        .groupBy("category", "product_number", F.year("order_date").alias("order_year"))
+        .agg(F.sum("quantity").alias("units"), F.round(F.sum("sales_amount") * 100).alias("cents"))
+        .withColumn("years_back", F.explode(F.lit([0, 1])))
+        .groupBy("category", "product_number", (year + F.col("years_back")).alias("order_year"))
+        .agg(
+            *(total(F.when(~is_previous, F.col(name))).alias(name) for name in figures),
+            *(total(F.when(is_previous, F.col(name))).alias(f"{name}_before") for name in figures),
+        )
+        .where(year < as_of.year)
+    )
+
+
+def yearly_bridge(lines: DataFrame, as_of: date) -> DataFrame:
+    """Per category, how last year's revenue turned into this year's, to the cent.
+
+    For a product sold in both years, the `volume_effect` is its change in units at last year's
+    mean price, and the `price_effect` is the rest. Other products count as new or as lost.
+    Returns and lines of unknown products are left out.
+    """
+    units, units_before = F.col("units"), F.col("units_before")
+    cents, cents_before = F.col("cents"), F.col("cents_before")
+    continued = (units > 0) & (units_before > 0)
+    at_old_price = F.when(continued, F.round(F.try_divide(cents_before * units, units_before)))
+    steps = {
+        "previous_revenue": cents_before,
+        "lost_products": F.when(units == 0, -cents_before),
+        "volume_effect": at_old_price - cents_before,
+        "price_effect": cents - at_old_price,
+        "new_products": F.when(units_before == 0, cents),
+        "revenue": cents,
+    }
+    return (
+        _beside_previous_year(lines, as_of)
+        .groupBy("category", "order_year")
+        .agg(*((total(step) / 100).alias(name) for name, step in steps.items()))
+    )

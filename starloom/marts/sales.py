@@ -129,3 +129,20 @@ def at_historic_cost(sales: DataFrame, products: DataFrame) -> DataFrame:
     )
     margin = F.col("sls_sales") - F.col("sls_quantity") * F.col("prd_cost")
     return costed.drop("_product").withColumn("margin", to_cents(margin))
+
+
+def at_historic_customer(sales: DataFrame, history: DataFrame) -> DataFrame:
+    """Each cleaned line with the version of its customer that was valid on the order date.
+
+    The dimension knows only today's attributes, so a wedding would move all of a customer's past
+    revenue from single to married. `history` is as `incremental.customers.customer_versions`.
+    """
+    lines = sales.select("sls_ord_num", "sls_cust_id", "sls_order_dt", "sls_sales")
+    described = as_of_join(
+        lines.withColumn("cst_id", gold.buyer_id()),
+        history.select("cst_id", "version_no", "valid_from", "cst_material_status", "cst_gndr"),
+        key="cst_id",
+        on_date="sls_order_dt",
+        start="valid_from",
+    )
+    return described.drop("cst_id")

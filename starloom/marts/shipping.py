@@ -1,9 +1,13 @@
-"""How long orders wait to be shipped."""
+"""How long orders wait to be shipped, and how many are waiting."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import month_start
+from starloom.defaults import EARLIEST_ORDER_DATE
+from starloom.functions.amounts import money_total, total
+from starloom.functions.dates import month_number, month_start
 from starloom.operators.quantiles import distribution, quantile
 
 
@@ -30,3 +34,35 @@ def shipping_performance(lines: DataFrame) -> DataFrame:
             F.try_divide(F.sum("late"), F.sum("due")).alias("late_share"),
         )
     )
+
+
+def month_end_backlog(lines: DataFrame, as_of: date) -> DataFrame:
+    """Per product line, what was ordered but not yet shipped at each month's end before `as_of`.
+
+    A line without a shipping date is still waiting, and one whose due date has come is overdue.
+    Lines are totalled by the months in which they wait, and only those totals are spread out.
+    """
+    ordered, waited = F.col("order_date"), F.col("months_waited")
+    closed = F.least("shipping_date", F.lit(as_of))
+    waits = (
+        lines.where(ordered >= F.lit(EARLIEST_ORDER_DATE))
+        .groupBy(
+            "product_line",
+            month_start(ordered).alias("order_month"),
+            (month_number(closed) - month_number(ordered)).alias("months_open"),
+            (month_number(F.col("due_date")) - month_number(ordered)).alias("months_to_due"),
+        )
+        .agg(F.count("*").alias("lines"), F.sum("sales_amount").alias("amount"))
+        .where(F.col("months_open") > 0)
+    )
+    is_overdue = waited >= F.col("months_to_due")
+    return (
+        waits.withColumn("months_waited", F.explode(F.sequence(F.lit(0), F.col("months_open") - 1)))
+        .groupBy("product_line", F.last_day(F.add_months("order_month", waited)).alias("month_end"))
+        .agg(
+            F.sum("lines").alias("open_lines"),
+            money_total("amount").alias("open_amount"),
+            total(F.when(is_overdue, F.col("lines"))).alias("overdue_lines"),
+            money_total(F.when(is_overdue, F.col("amount"))).alias("overdue_amount"),
+        )
+    )

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.grouping import top_per_key, union_all
-from starloom.operators.joins import lookup, lookup_all, measure
+from starloom.operators.joins import Measured, lookup, lookup_all, measure
 from starloom.operators.lineage import checkpoint
+from starloom.session import side_by_side
 
 # The most items of one basket that a task combines at a time.
 TILE = 512
@@ -15,33 +16,39 @@ TILE = 512
 
 @dataclass(frozen=True)
 class Baskets:
-    """The distinct (`basket`, `item`) entries, and the number of `baskets` that hold each item."""
+    """The distinct (`basket`, `item`) entries, with `baskets` per item and `size` per basket."""
 
     entries: DataFrame
     items: DataFrame
+    sizes: Measured
 
     @classmethod
     def of(cls, df: DataFrame, basket: str, item: str) -> "Baskets":
         """Take the entries from two columns of `df`, leaving out nulls and repeats."""
         entries = checkpoint(df.select(basket, item).toDF("basket", "item").dropna().distinct())
-        return cls(entries, checkpoint(entries.groupBy("item").agg(F.count("*").alias("baskets"))))
+        items, sizes = side_by_side(
+            df.sparkSession,
+            lambda: checkpoint(entries.groupBy("item").agg(F.count("*").alias("baskets"))),
+            lambda: measure(entries.groupBy("basket").agg(F.count("*").alias("size"))),
+        )
+        return cls(entries, items, sizes)
 
+    @property
     def count(self) -> int:
         """The number of baskets."""
-        return self.entries.select("basket").distinct().count()
+        return self.sizes.row_count
 
 
 def frequent_pairs(baskets: Baskets, min_baskets: int, tile: int = TILE) -> DataFrame:
     """Every pair of items `a` < `b` that at least `min_baskets` hold, and how many `baskets` do.
 
-    Items that are too rare by themselves go first. A basket with at most `tile` items left then
-    lists its own pairs. Larger baskets are never gathered in one place, and mostly only confirm
-    pairs that were seen elsewhere; see `_with_large_baskets`.
+    Items that are too rare by themselves go first. A basket of at most `tile` items then lists
+    its own pairs. Larger baskets are never gathered in one place, and mostly only confirm pairs
+    that were seen elsewhere; see `_with_large_baskets`.
     """
     frequent = baskets.items.where(F.col("baskets") >= min_baskets).select("item")
     entries = lookup(baskets.entries, frequent, "item", "left_semi")
-    sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
-    large = measure(sizes.where(F.col("size") > tile))
+    large = measure(baskets.sizes.rows.where(F.col("size") > tile))
     if not large.row_count:
         return _count_pairs(_pairs_within(entries)).where(F.col("baskets") >= min_baskets)
     in_small = _pairs_within(lookup(entries, large, "basket", "left_anti"))

@@ -1,6 +1,4 @@
-"""Audits that compare layers, sources and deliveries, and so see what row checks cannot."""
-
-from itertools import pairwise
+"""Audits that compare layers and sources, and so see what row checks cannot."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +12,6 @@ from starloom.layers.silver import SALES_DATES, identified, sales_repairs
 from starloom.operators.grouping import union_all
 from starloom.operators.joins import lookup
 from starloom.operators.quantiles import distribution, quantile
-from starloom.sources.archive import data_lines, delivery_dates
 
 
 def _repair_action(raw: Column, cleaned: Column) -> Column:
@@ -163,29 +160,3 @@ def version_overlaps(products: DataFrame) -> DataFrame:
         )
         .where(F.col("overlapping_pairs") > 0)
     )
-
-
-def delivery_changes(archive: DataFrame) -> DataFrame:
-    """The lines of each feed whose number of copies differs from the delivery before.
-
-    Every line is counted twice in one aggregation: as part of its own delivery, and as the
-    starting point of the next.
-    """
-    days = delivery_dates(archive)
-    steps = [F.lit(day) for step in pairwise(days) for day in step]
-    next_delivery = F.create_map(*steps).cast("map<date,date>")
-    own = F.col("delivery_date")
-    compared_in = F.array(
-        F.try_element_at(next_delivery, own), F.when(own > F.lit(min(days, default=None)), own)
-    )
-    return (
-        data_lines(archive)
-        .select("feed", "line_text", F.posexplode(compared_in).alias("side", "delivery_date"))
-        .dropna(subset="delivery_date")
-        .groupBy("delivery_date", "feed", "line_text")
-        .agg(
-            F.count_if(F.col("side") == 0).alias("copies_before"),
-            F.count_if(F.col("side") == 1).alias("copies_after"),
-        )
-        .where(F.col("copies_before") != F.col("copies_after"))
-    )

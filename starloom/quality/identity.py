@@ -1,11 +1,12 @@
 """Finding people who are registered under more than one customer id."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.defaults import EARLIEST_BIRTH_DATE
+from starloom.functions.codes import UNKNOWN
 from starloom.functions.text import empty_to_null, match_key
-from starloom.layers.silver import identified
+from starloom.layers.silver import CUSTOMER_ATTRIBUTES, conform_customers, identified
 from starloom.operators.graph import connected_components, star_links
 from starloom.operators.joins import lookup
 from starloom.operators.lineage import checkpoint
@@ -58,3 +59,29 @@ def identity_clusters(people: DataFrame) -> DataFrame:
         F.coalesce("master_id", "customer_id").alias("master_id"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
     )
+
+
+def _newest_known(attribute: str) -> Column:
+    """Aggregate: the value in the newest record that has one; the greater id or value wins ties."""
+    is_known = ~F.trim(attribute).isin("", UNKNOWN)
+    candidate = F.when(is_known, F.struct("cst_create_date", "cst_id", attribute))
+    return F.max(candidate)[attribute].alias(attribute)
+
+
+def golden_records(records: DataFrame, clusters: DataFrame) -> DataFrame:
+    """One record per person, pieced together from the raw records of all their ids.
+
+    The silver layer takes one record whole, so an update that leaves a field empty erases it.
+    Here each attribute comes from the newest record that knows it, and is null if none does.
+    """
+    masters = clusters.withColumnRenamed("customer_id", "cst_id")
+    return (
+        lookup(conform_customers(identified(records)), masters, "cst_id", "inner")
+        .groupBy("master_id", "cluster_size")
+        .agg(
+            F.count("*").alias("records"),
+            *map(_newest_known, CUSTOMER_ATTRIBUTES),
+            F.min("cst_create_date").alias("first_seen"),
+            F.max("cst_create_date").alias("last_seen"),
+        )
+    )

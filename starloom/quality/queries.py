@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from starloom.defaults import AS_OF
 from starloom.functions.text import order_key
+from starloom.layers import gold
 from starloom.layers import queries as layers
 from starloom.layers.silver import conform_demographic_ids, identified
 from starloom.operators.grouping import union_all
-from starloom.quality import audits, checks, identity, profiling, rules
+from starloom.quality import audits, checks, deliveries, identity, profiling, rules, suite
 from starloom.quality.gate import screen_sales
 from starloom.quality.rules import Findings
 from starloom.schemas import CUSTOMERS, DEMOGRAPHICS, FEED_LINES, FEEDS, LOCATIONS, PRODUCTS, SALES
@@ -33,6 +34,7 @@ __all__ = [
     "check_order_dates",
     "check_sales_date_order",
     "check_sales_amounts",
+    "check_star_integrity",
     "profile_code_values",
     "profile_conformed_ids",
     "preview_locations",
@@ -43,11 +45,13 @@ __all__ = [
     "customer_source_coverage",
     "product_version_overlaps",
     "delivery_diff",
+    "delivery_drift",
     "column_profile",
     "approx_heavy_keys",
     "audit_sample",
     "customer_duplicate_candidates",
     "customer_identity_clusters",
+    "customer_golden_records",
 ]
 
 
@@ -134,6 +138,17 @@ def check_sales_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.inconsistent_amounts(layers.silver_sales(spark, data_dir)).rows
 
 
+def check_star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the star's keys are unique and all resolve, and how many rows lack a match."""
+    dimensions = side_by_side(
+        spark,
+        lambda: layers.gold_dim_customers(spark, data_dir),
+        lambda: layers.dated_dim_products(spark, data_dir),
+    )
+    fact = gold.fact_sales(layers.silver_sales(spark, data_dir), gold.SurrogateKeys.of(*dimensions))
+    return suite.summarize(suite.star_checks(*dimensions, fact))
+
+
 def profile_code_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of gender, product line and country that occurs."""
     raw = Extracts(spark, data_dir)
@@ -205,7 +220,12 @@ def product_version_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that each delivery adds to or removes from the one before."""
-    return audits.delivery_changes(Extracts(spark, data_dir)[FEED_LINES])
+    return deliveries.delivery_changes(Extracts(spark, data_dir)[FEED_LINES])
+
+
+def delivery_drift(spark: SparkSession, data_dir: str, threshold: float = 4) -> DataFrame:
+    """How often each column is blank in each delivery, flagged where that changes abruptly."""
+    return deliveries.blank_field_drift(Extracts(spark, data_dir)[FEED_LINES], threshold)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,3 +262,9 @@ def customer_duplicate_candidates(spark: SparkSession, data_dir: str) -> DataFra
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer id with the master id of the person it belongs to."""
     return identity.identity_clusters(_people(spark, data_dir))
+
+
+def customer_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per person, with the newest known value of each attribute across their ids."""
+    clusters = customer_identity_clusters(spark, data_dir)
+    return identity.golden_records(Extracts(spark, data_dir)[CUSTOMERS], clusters)

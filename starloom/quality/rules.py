@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import is_padded
+from starloom.operators.joins import orphans
 
 
 @dataclass(frozen=True, eq=False)
@@ -48,6 +49,12 @@ def null_values(table: DataFrame, column: str) -> Findings:
     return Findings(table, F.col(column).isNull(), [column])
 
 
+def dangling_keys(table: DataFrame, parent: DataFrame, key: str) -> Findings:
+    """Rows that state a value of `key` which no row of `parent` has."""
+    stated = table.dropna(subset=key)
+    return Findings(orphans(stated, F.col(key), parent, F.col(key), null_aware=False))
+
+
 def untrimmed(table: DataFrame, column: str) -> Findings:
     """Values with a leading or trailing space."""
     return Findings(table, is_padded(F.col(column)), [column])

@@ -1,4 +1,4 @@
-"""The standard suite of 23 checks and profiles over the bronze and silver layers."""
+"""The suites: 23 checks and profiles of the bronze and silver layers, and 9 checks of the star."""
 
 from collections import defaultdict
 from collections.abc import Iterable
@@ -110,6 +110,30 @@ def _erp_checks(
     ]
 
 
+def star_checks(customers: DataFrame, products: DataFrame, fact: DataFrame) -> list[Check]:
+    """Checks of the two dimensions and the fact, numbered on from the standard suite.
+
+    The first four fail only if the star was built wrongly or its tables don't belong together.
+    The others show what gaps and repeats in the sources have done to it.
+    """
+    unknown_customers, unknown_products = side_by_side(
+        fact.sparkSession,
+        lambda: rules.dangling_keys(fact, customers, "customer_key"),
+        lambda: rules.dangling_keys(fact, products, "product_key"),
+    )
+    return [
+        Check(24, "customer keys not unique", rules.key_violations(customers, "customer_key")),
+        Check(25, "product keys not unique", rules.key_violations(products, "product_key")),
+        Check(26, "facts with an unknown customer key", unknown_customers),
+        Check(27, "facts with an unknown product key", unknown_products),
+        Check(28, "customers with several rows", rules.key_violations(customers, "customer_id")),
+        Check(29, "customers without a country", rules.null_values(customers, "country")),
+        Check(30, "products without a category", rules.null_values(products, "category")),
+        Check(31, "facts without a customer", rules.null_values(fact, "customer_key")),
+        Check(32, "facts without a product", rules.null_values(fact, "product_key")),
+    ]
+
+
 def summarize(suite: Iterable[Check]) -> DataFrame:
     """One row per check with its verdict and its number of rows; checks on a table share a scan."""
     by_table = defaultdict(list)
