@@ -1,7 +1,7 @@
 """How recently, how often and for how long customers buy.
 
-Every window here runs over one customer's distinct days or months, so even the walk-in account
-brings no more rows than the calendar has.
+Lines are reduced to each customer's distinct days or months before any join or window, so even
+the walk-in account brings no more rows than the calendar has.
 """
 
 from collections.abc import Sequence
@@ -19,7 +19,7 @@ from starloom.operators.quantiles import distribution, quantile
 _QUINTILES = (20, 40, 60, 80)
 
 
-def _of_known_buyers(rows: DataFrame, as_of: date) -> DataFrame:
+def _with_buyer_and_date(rows: DataFrame, as_of: date) -> DataFrame:
     plausible = F.col("order_date").between(F.lit(EARLIEST_ORDER_DATE), F.lit(as_of))
     return rows.where(F.col("customer_id").isNotNull() & plausible)
 
@@ -27,7 +27,7 @@ def _of_known_buyers(rows: DataFrame, as_of: date) -> DataFrame:
 def buying_habits(orders: DataFrame, as_of: date) -> DataFrame:
     """Each buyer's days since their last order, number of orders and spend, as of a day."""
     return (
-        _of_known_buyers(orders, as_of)
+        _with_buyer_and_date(orders, as_of)
         .groupBy("customer_id")
         .agg(
             F.datediff(F.lit(as_of), F.max("order_date")).alias("recency_days"),
@@ -66,16 +66,17 @@ def rfm_scores(habits: DataFrame) -> DataFrame:
     )
 
 
-def cohort_retention(lines: DataFrame, as_of: date) -> DataFrame:
-    """For the customers who first bought in one month: how many buy in each month after it."""
+def cohort_retention(lines: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
+    """Of the `customers` who first bought in one month: how many buy in each month after it."""
     month, cohort = F.col("month"), F.col("cohort_month")
     months_since = month_number(month) - month_number(cohort)
     # Every member is active in the cohort's own month, so no later month has more.
     cohort_size = F.max("active_customers").over(Window.partitionBy(cohort))
     return (
-        _of_known_buyers(lines, as_of)
+        _with_buyer_and_date(lines, as_of)
         .groupBy("customer_id", month_start(F.col("order_date")).alias("month"))
         .agg(F.sum("sales_amount").alias("amount"))
+        .join(customers, "customer_id")
         .withColumn("cohort_month", F.min(month).over(Window.partitionBy("customer_id")))
         .groupBy(cohort, months_since.alias("months_since"))
         .agg(F.count("*").alias("active_customers"), money_total("amount").alias("revenue"))
@@ -90,8 +91,10 @@ def cohort_retention(lines: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def rolling_active(lines: DataFrame, spans: Sequence[int] = (7, 30, 90)) -> DataFrame:
-    """For every calendar day, the exact number of customers who ordered within each span of days.
+def rolling_active(
+    lines: DataFrame, customers: DataFrame, spans: Sequence[int] = (7, 30, 90)
+) -> DataFrame:
+    """For every calendar day, the exact number of `customers` who ordered within each span of days.
 
     On any day, a customer is represented by their latest order so far. Orders are counted by
     date and by how many days they stay the latest, and only those counts are spread over the
@@ -105,6 +108,7 @@ def rolling_active(lines: DataFrame, spans: Sequence[int] = (7, 30, 90)) -> Data
         lines.select("customer_id", ordered)
         .dropna()
         .distinct()
+        .join(customers, "customer_id")
         .select(ordered, last_age.alias("last_age"))
         .groupBy(ordered, "last_age")
         .count()

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from starloom.functions.amounts import money_total, total
 from starloom.functions.dates import month_start
-from starloom.layers.gold import sold_product
 from starloom.operators.baskets import Baskets, frequent_pairs, frequent_sets
 from starloom.operators.graph import page_rank
 from starloom.operators.grouping import top_per_key
@@ -26,22 +25,23 @@ def _best_first() -> list[Column]:
     return [F.col("revenue").desc(), F.col("product_number").asc()]
 
 
-def top_by_country(lines: DataFrame, places: int) -> DataFrame:
-    """The products with the most revenue in each country and year."""
+def top_by_country(lines: DataFrame, catalogue: DataFrame, places: int) -> DataFrame:
+    """The products of the catalogue with the most revenue in each country and year."""
     yearly = (
         lines.dropna(subset=["product_number", "order_date"])
         .groupBy("country", F.year("order_date").alias("order_year"), "product_number")
         .agg(money_total("sales_amount").alias("revenue"), total("quantity").alias("units"))
+        .join(catalogue, "product_number")
     )
     return top_per_key(yearly, ["country", "order_year"], _best_first(), places).select(
         "country", "order_year", "place", "product_number", "revenue", "units"
     )
 
 
-def abc_classes(sales: DataFrame, catalogue: DataFrame) -> DataFrame:
+def abc_classes(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The whole catalogue ranked by revenue in classes A to C; D is for products without any."""
-    sold = sales.groupBy(sold_product().alias("product_number")).agg(
-        F.count("*").alias("lines"), money_total("sls_sales").alias("revenue")
+    sold = lines.groupBy("product_number").agg(
+        F.count("*").alias("lines"), money_total("sales_amount").alias("revenue")
     )
     products = catalogue.join(sold, "product_number", "left").fillna(0)
     earns = F.col("revenue") > 0
@@ -97,29 +97,30 @@ def copurchase_rank(baskets: Baskets, min_orders: int) -> DataFrame:
     return ranks.withColumnRenamed("node", "product_number")
 
 
-def price_elasticity(lines: DataFrame, min_lines: int = 3) -> DataFrame:
+def price_elasticity(lines: DataFrame, products: DataFrame, min_lines: int = 3) -> DataFrame:
     """Per category, the slope of log units on log price over its products' months.
 
     A month counts if the product has `min_lines` in it, and its price is their median. Both logs
     are centred per product, so that differences between products don't pass for a response.
     """
-    sold = lines.dropna(subset=["category", "order_date"]).where(
+    sold = lines.dropna(subset=["product_number", "order_date"]).where(
         (F.col("quantity") > 0) & (F.col("price") > 0)
     )
     monthly = sold.withColumn("month", month_start(F.col("order_date")))
-    observation = ["category", "product_number", "month"]
+    observation = ["product_number", "month"]
     observations = (
         distribution(monthly, observation, "price", units=F.sum("quantity"))
         .where(F.col("group_rows") >= min_lines)
         .groupBy(observation)
         .agg(F.ln(quantile("price", 50)).alias("x"), F.ln(F.sum("units")).alias("y"))
     )
-    products = observations.groupBy("category", "product_number").agg(
+    moments = observations.groupBy("product_number").agg(
         F.count("*").alias("months"),
         F.regr_sxy("y", "x").alias("xy"),
         F.regr_sxx("y", "x").alias("xx"),
     )
-    return products.groupBy("category").agg(
+    categorised = moments.join(products.dropna(subset="category"), "product_number")
+    return categorised.groupBy("category").agg(
         F.count("*").alias("products"),
         F.sum("months").alias("observations"),
         F.when(F.sum("xx") >= 1e-9, F.sum("xy") / F.sum("xx")).alias("elasticity"),

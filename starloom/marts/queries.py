@@ -1,6 +1,6 @@
 """The reports, each run on a folder of extracts and reading only the tables it needs."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,43 +42,45 @@ __all__ = [
 _CUSTOMER_COLUMNS = ("customer_id", "country", "gender", "marital_status", "birthdate")
 
 
-def _customer_profiles(spark: SparkSession, data_dir: str, details: Sequence[str]) -> DataFrame:
+def _customers(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    details = [name for name in columns if name != "customer_id"]
     if not details:
         return sales.known_customers(Extracts(spark, data_dir)[CUSTOMERS])
     cleaned = layers.silver_customers(spark, data_dir)
     locations = layers.silver_locations(spark, data_dir)
-    if set(details) == {"country"}:
+    if details == ["country"]:
         return sales.customer_countries(cleaned, locations)
-    return sales.customer_profiles(cleaned, layers.silver_demographics(spark, data_dir), locations)
+    demographics = layers.silver_demographics(spark, data_dir)
+    return sales.customer_profiles(cleaned, demographics, locations).select("customer_id", *details)
 
 
-def _product_profiles(spark: SparkSession, data_dir: str, details: Sequence[str]) -> DataFrame:
+def _products(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    details = [name for name in columns if name != "product_number"]
     versions = layers.product_versions(spark, data_dir)
     if not details:
         return sales.known_products(versions)
-    if set(details).isdisjoint({"category", "subcategory", "maintenance"}):
-        return sales.product_profiles(versions)
-    return sales.product_profiles(versions, layers.product_categories(spark, data_dir))
+    uncategorised = {"category", "subcategory", "maintenance"}.isdisjoint(details)
+    categories = None if uncategorised else layers.product_categories(spark, data_dir)
+    return sales.product_profiles(versions, categories).select("product_number", *details)
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.stated_lines(layers.silver_sales(spark, data_dir))
 
 
 def lines_with(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The flattened sales lines with just the named customer and product columns, and their keys.
+    """The flattened sales lines, with just the named customer and product columns looked up.
 
     Source tables that none of these columns come from are not read.
     """
-
-    def profiles(build: Callable[..., DataFrame], key: str, wanted: list[str]) -> DataFrame | None:
-        details = [name for name in wanted if name != key]
-        return build(spark, data_dir, details).select(key, *details) if wanted else None
-
     of_customer = [name for name in columns if name in _CUSTOMER_COLUMNS]
     of_product = [name for name in columns if name not in _CUSTOMER_COLUMNS]
-    both = side_by_side(
+    profiles = side_by_side(
         spark,
-        lambda: profiles(_customer_profiles, "customer_id", of_customer),
-        lambda: profiles(_product_profiles, "product_number", of_product),
+        lambda: _customers(spark, data_dir, *of_customer) if of_customer else None,
+        lambda: _products(spark, data_dir, *of_product) if of_product else None,
     )
-    return sales.wide_sales(layers.silver_sales(spark, data_dir), *both)
+    return sales.wide_sales(layers.silver_sales(spark, data_dir), *profiles)
 
 
 def _baskets(spark: SparkSession, data_dir: str) -> Baskets:
@@ -119,7 +121,8 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demographic_cube(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Buyers and revenue for every combination of country, gender, marital status and age."""
-    return revenue.demographic_cube(lines_with(spark, data_dir, *_CUSTOMER_COLUMNS), as_of)
+    profiles = _customers(spark, data_dir, *_CUSTOMER_COLUMNS)
+    return revenue.demographic_cube(_lines(spark, data_dir), profiles, as_of)
 
 
 def monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,18 +132,19 @@ def monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_bridge(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each category's change in yearly revenue, split into volume, price and range of products."""
-    return revenue.yearly_bridge(lines_with(spark, data_dir, "category"), as_of)
+    profiles = _products(spark, data_dir, "category")
+    return revenue.yearly_bridge(_lines(spark, data_dir), profiles, as_of)
 
 
 def top_products_by_country(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """The best-selling products of each country and year."""
-    return products.top_by_country(lines_with(spark, data_dir, "country", "product_number"), places)
+    lines = lines_with(spark, data_dir, "country")
+    return products.top_by_country(lines, _products(spark, data_dir), places)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's rank and class by its share of the revenue."""
-    catalogue = sales.known_products(layers.product_versions(spark, data_dir))
-    return products.abc_classes(layers.silver_sales(spark, data_dir), catalogue)
+    return products.abc_classes(_lines(spark, data_dir), _products(spark, data_dir))
 
 
 def basket_pairs(spark: SparkSession, data_dir: str, min_orders: int = 5) -> DataFrame:
@@ -162,7 +166,8 @@ def product_copurchase_rank(spark: SparkSession, data_dir: str, min_orders: int
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, how strongly monthly units respond to price."""
-    return products.price_elasticity(lines_with(spark, data_dir, "category"))
+    profiles = _products(spark, data_dir, "category")
+    return products.price_elasticity(_lines(spark, data_dir), profiles)
 
 
 def customer_rfm(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -172,12 +177,12 @@ def customer_rfm(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Dat
 
 def cohort_retention(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The share of each month's new customers that buys again in later months."""
-    return customers.cohort_retention(lines_with(spark, data_dir, "customer_id"), as_of)
+    return customers.cohort_retention(_lines(spark, data_dir), _customers(spark, data_dir), as_of)
 
 
 def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct buyers of the last 7, 30 and 90 days, for every calendar day."""
-    return customers.rolling_active(lines_with(spark, data_dir, "customer_id"))
+    return customers.rolling_active(_lines(spark, data_dir), _customers(spark, data_dir))
 
 
 def shipping_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,5 +207,5 @@ def approx_order_value_quantiles(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
     """Estimated percentiles of order value for each year."""
-    orders = sales.summarize_orders(lines_with(spark, data_dir))
+    orders = sales.summarize_orders(_lines(spark, data_dir))
     return sketches.order_value_quantiles(orders, percents)

@@ -27,7 +27,7 @@ def hierarchy_rollup(lines: DataFrame) -> DataFrame:
     )
 
 
-def demographic_cube(lines: DataFrame, as_of: date) -> DataFrame:
+def demographic_cube(lines: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
     """Lines, buyers and revenue for every subset of country, gender, marital status and decade.
 
     A customer lies in exactly one of the finest cells, so counts of distinct customers add up,
@@ -36,12 +36,13 @@ def demographic_cube(lines: DataFrame, as_of: date) -> DataFrame:
     traits = ("country", "gender", "marital_status")
     age_band = (F.floor(completed_years(F.col("birthdate"), as_of) / 10) * 10).cast("int")
     cells = (
-        lines.groupBy("customer_id", *traits, "birthdate")
+        lines.groupBy("customer_id")
         .agg(F.count("*").alias("lines"), F.sum("sales_amount").alias("revenue"))
+        .join(customers.withColumn("is_known", F.lit(True)), "customer_id", "left")
         .groupBy(*traits, age_band.alias("age_band"))
         .agg(
             F.sum("lines").alias("lines"),
-            F.count("customer_id").alias("customers"),
+            F.count("is_known").alias("customers"),
             F.sum("revenue").alias("revenue"),
         )
     )
@@ -80,16 +81,16 @@ def monthly_trend(lines: DataFrame) -> DataFrame:
     )
 
 
-def _beside_previous_year(lines: DataFrame, as_of: date) -> DataFrame:
+def _beside_previous_year(lines: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
     """Each product's units and revenue in cents for every finished year, and for the one before."""
     year, is_previous = F.col("order_year"), F.col("years_back") == 1
     sold = (F.col("quantity") > 0) & (F.col("sales_amount") > 0)
     figures = ("units", "cents")
     return (
         lines.where(sold & (F.col("order_date") >= F.lit(EARLIEST_ORDER_DATE)))
-        .dropna(subset="product_number")
-        .groupBy("category", "product_number", F.year("order_date").alias("order_year"))
+        .groupBy("product_number", F.year("order_date").alias("order_year"))
         .agg(F.sum("quantity").alias("units"), F.round(F.sum("sales_amount") * 100).alias("cents"))
+        .join(products, "product_number")
         .withColumn("years_back", F.explode(F.lit([0, 1])))
         .groupBy("category", "product_number", (year + F.col("years_back")).alias("order_year"))
         .agg(
@@ -100,7 +101,7 @@ def _beside_previous_year(lines: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def yearly_bridge(lines: DataFrame, as_of: date) -> DataFrame:
+def yearly_bridge(lines: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
     """Per category, how last year's revenue turned into this year's, to the cent.
 
     For a product sold in both years, the `volume_effect` is its change in units at last year's
@@ -120,7 +121,7 @@ def yearly_bridge(lines: DataFrame, as_of: date) -> DataFrame:
         "revenue": cents,
     }
     return (
-        _beside_previous_year(lines, as_of)
+        _beside_previous_year(lines, products, as_of)
         .groupBy("category", "order_year")
         .agg(*((total(step) / 100).alias(name) for name, step in steps.items()))
     )

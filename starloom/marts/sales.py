@@ -2,7 +2,8 @@
 
 The published fact repeats a line for each dimension row of its customer, which would inflate
 sums. Here each customer and product is first reduced to one profile. That needs no surrogate
-keys, and a report joins only the profiles that it uses.
+keys, and a report joins only the profiles that it uses. A report that totals by customer or by
+product anyway starts from `stated_lines` instead, and joins the profiles to its totals.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -75,30 +76,35 @@ def product_profiles(products: DataFrame, categories: DataFrame | None = None) -
     return gold.current_versions(gold.described_versions(products, categories))
 
 
+def stated_lines(sales: DataFrame) -> DataFrame:
+    """Cleaned lines under business names, with the ids that they state, whether known or not."""
+    return sales.withColumnsRenamed(gold.SALES_NAMES).select(
+        order_key(F.col("order_number")).alias("order_number"),
+        gold.buyer_id().alias("customer_id"),
+        gold.sold_product().alias("product_number"),
+        *_LINE_COLUMNS,
+    )
+
+
 def wide_sales(
     sales: DataFrame, customers: DataFrame | None = None, products: DataFrame | None = None
 ) -> DataFrame:
-    """One row per cleaned sales line, with the columns of the profiles that are given.
+    """The `stated_lines` with the columns of the profiles that are given.
 
     All columns of a profile, its id or number included, are null for a line that matches none.
     """
-    lines = sales.withColumnsRenamed(gold.SALES_NAMES)
-    profiles, described = {}, []
-    for profile, key, stated in (
-        (customers, "customer_id", gold.buyer_id()),
-        (products, "product_number", gold.sold_product()),
-    ):
+    lines, profiles, described = stated_lines(sales), {}, []
+    for key, profile in (("customer_id", customers), ("product_number", products)):
+        described += [key] if profile is None else profile.columns
         if profile is not None:
-            lines = lines.withColumn(f"_{key}", stated)
-            profiles[f"_{key}"] = profile.withColumn(f"_{key}", F.col(key))
-            described += profile.columns
-    order_number = order_key(F.col("order_number")).alias("order_number")
-    return lookup_all(lines, profiles).select(order_number, *described, *_LINE_COLUMNS)
+            lines = lines.withColumnRenamed(key, f"_stated_{key}")
+            profiles[f"_stated_{key}"] = profile.withColumn(f"_stated_{key}", F.col(key))
+    return lookup_all(lines, profiles).select("order_number", *described, *_LINE_COLUMNS)
 
 
 def summarize_orders(lines: DataFrame) -> DataFrame:
     """One row per numbered order, flagged if its lines disagree on the customer or the date."""
-    header = [name for name in ("customer_id", "order_date") if name in lines.columns]
+    header = ("customer_id", "order_date")
     disagreements = [F.min(name) != F.max(name) for name in header]
     return (
         lines.dropna(subset="order_number")

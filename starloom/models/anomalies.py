@@ -32,6 +32,7 @@ def _most_extreme(value: Column) -> Column:
 
 
 def _order_traits(lines: DataFrame) -> DataFrame:
+    lines = checkpoint(lines.drop("due_date"))
     log_price = F.ln("price")
     usual_prices = lines.groupBy("product_number").agg(F.avg(log_price).alias("usual_price"))
     wait = F.datediff("shipping_date", "order_date")

@@ -1,10 +1,11 @@
 """Product recommendations from each customer's favourite categories and what sells now.
 
-A product's score is its share of recent buyers, raised where the customer buys more in its
-category than people do in general. That order is the same for everyone within one category, so
-products are ranked once on "shelves", one per category and one for the whole range. A customer
-takes from the front of their shelves just enough to be sure of a full list. Customers are never
-paired with all products, and the work grows only with the number of purchases.
+A product's score is its share of recent buyers. In the categories that the customer buys most
+in, it is raised by how much more they buy there than people do in general. The order within a
+category is thus the same for everyone, so products are ranked once on "shelves", one per category
+and one for the whole range. A customer takes from the front of their shelves just enough to be
+sure of the best scores. The lists are those that scoring every product would give, but the work
+grows only with the number of purchases.
 """
 
 from datetime import date
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.grouping import repeat_rows, top_per_key
 from starloom.operators.joins import lookup
-from starloom.operators.lineage import checkpoint_observing
+from starloom.operators.lineage import checkpoint, checkpoint_observing
 from starloom.operators.ordering import add_surrogate_key
 
 FAVOURITE_CATEGORIES = 3
@@ -80,7 +81,7 @@ def _slots_to_try(owned: DataFrame, slots: DataFrame, places: int) -> DataFrame:
         F.sum("popularity").alias("share"),
     )
     own_taste = F.when(F.col("shelf") != _WHOLE_RANGE, F.try_divide("bought", "share"))
-    visits = lookup(favourites.union(overall), shelves, "shelf", "inner").select(
+    visits = lookup(checkpoint(favourites.union(overall)), shelves, "shelf", "inner").select(
         "customer_id",
         "first_slot",
         (1 + F.coalesce(own_taste, F.lit(0)) / PRIOR_PURCHASES).alias("affinity"),

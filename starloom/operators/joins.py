@@ -140,7 +140,9 @@ def lookup(
 ) -> DataFrame:
     """The rows of `facts.join(dimension, on, how)`, whatever the sizes and the skew.
 
-    The columns of `facts` come first. For semi and anti joins, pass distinct keys.
+    The columns of `facts` come first. For semi and anti joins, pass distinct keys. If the
+    dimension is large, the keys of `facts` are read once more to find the hot ones, so checkpoint
+    facts that are costly to compute.
     """
     measured = measure(dimension)
     return prepare_join(facts, measured, on, how)(facts, measured.rows)

@@ -32,7 +32,7 @@ def similar_pairs(
     rows = measure(df.select(block, text, identifier).dropna().toDF("block", "text", "id"))
     texts = checkpoint(rows.rows.groupBy("block", "text").count())
     equal = texts.where(F.col("count") > 1).select("block", "text", "text", F.lit(0))
-    pairs = _close_texts(texts.drop("count"), max_edits, crowd).union(equal)
+    pairs = checkpoint(_close_texts(texts.drop("count"), max_edits, crowd).union(equal))
     for side in ("a", "b"):
         owners = rows.renamed("block", f"text_{side}", f"id_{side}")
         pairs = lookup(pairs, owners, ["block", f"text_{side}"], "inner")

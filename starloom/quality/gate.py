@@ -43,18 +43,17 @@ def screen_sales(
     are therefore counted first and judged once, however many there are.
     """
     columns = raw_sales.columns
-    counted = (
-        raw_sales.groupBy(columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumns({"_customer": buyer_id(), "_product": sold_product()})
-    )
+    keyed = raw_sales.withColumns({"_customer": buyer_id(), "_product": sold_product()})
     known = {
         "_customer": _known(customers, F.col("cst_id"), "_customer"),
         "_product": _known(products, match_key(F.col("prd_key")), "_product"),
     }
     defects = F.concat_ws(",", *(F.when(found, name) for name, found in _defects(as_of).items()))
     judged = checkpoint(
-        lookup_all(counted, known).select(*columns, "_copies", defects.alias("_defects"))
+        lookup_all(keyed, known)
+        .groupBy(*columns, "_customer_known", "_product_known")
+        .agg(F.count("*").alias("_copies"))
+        .select(*columns, "_copies", defects.alias("_defects"))
     )
 
     is_sound = F.col("_defects") == ""

@@ -8,7 +8,7 @@ from starloom.functions.codes import UNKNOWN
 from starloom.functions.text import empty_to_null, match_key
 from starloom.layers.silver import CUSTOMER_ATTRIBUTES, conform_customers, identified
 from starloom.operators.graph import connected_components, star_links
-from starloom.operators.joins import lookup
+from starloom.operators.joins import enrich, lookup
 from starloom.operators.lineage import checkpoint
 from starloom.operators.similarity import similar_pairs
 from starloom.session import concurrently
@@ -18,16 +18,17 @@ def personal_details(customers: DataFrame, demographics: DataFrame) -> DataFrame
     """Each customer's number, lower-cased names and earliest plausible birth date, or nulls."""
     birthdates = (
         demographics.where(F.col("bdate") >= F.lit(EARLIEST_BIRTH_DATE))
-        .groupBy(match_key(F.col("cid")).alias("number"))
+        .groupBy(match_key(F.col("cid")).alias("cid"))
         .agg(F.min("bdate").alias("birthdate"))
     )
     people = identified(customers).select(
         F.col("cst_id").alias("customer_id"),
-        match_key(F.col("cst_key")).alias("number"),
+        F.col("cst_key").alias("number"),
         F.lower(empty_to_null(F.col("cst_firstname"))).alias("first_name"),
         F.lower(empty_to_null(F.col("cst_lastname"))).alias("last_name"),
     )
-    return lookup(people, birthdates, "number").withColumn("number", empty_to_null(F.col("number")))
+    dated = enrich(people, "number", (birthdates, "cid"))
+    return dated.withColumn("number", empty_to_null(match_key(F.col("number"))))
 
 
 def duplicate_candidates(people: DataFrame, max_edits: int = 2) -> DataFrame:
