@@ -1,7 +1,10 @@
 """The named queries: functions of a session and a folder of extracts that return a DataFrame."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
 from importlib import import_module
+from inspect import signature
+from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,3 +17,22 @@ def named_queries() -> dict[str, Query]:
     """Every query that the packages export, by name."""
     modules = [import_module(f"starloom.{package}.queries") for package in _PACKAGES]
     return {name: getattr(module, name) for module in modules for name in module.__all__}
+
+
+def parse_parameters(query: Query, assignments: Sequence[str]) -> dict[str, Any]:
+    """Turn `name=value` texts into keyword arguments of the types that `query` declares."""
+    optional = list(signature(query).parameters.values())[2:]
+    types = {parameter.name: parameter.annotation for parameter in optional}
+    values = {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in types:
+            raise ValueError(f"{query.__name__} has the parameters {list(types)}, not {name!r}")
+        values[name] = _parsed(text, types[name])
+    return values
+
+
+def _parsed(text: str, kind: Any) -> Any:
+    if get_origin(kind) is Sequence:
+        return [_parsed(item, *get_args(kind)) for item in text.split(",")]
+    return kind.fromisoformat(text) if kind in (date, datetime) else kind(text)

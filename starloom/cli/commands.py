@@ -1,4 +1,4 @@
-"""What each command does. The first line of a docstring is the command's help text."""
+"""What each command does. A function's docstring is its command's help text."""
 
 from argparse import Namespace
 from datetime import datetime
@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom import schemas
-from starloom.catalog import named_queries
+from starloom.catalog import named_queries, parse_parameters
 from starloom.incremental import customers, products, sales
 from starloom.layers.silver import stamp_load_time
 from starloom.plans import bronze_load, gold_publish, quality_run, silver_load
@@ -183,4 +183,5 @@ def retired(spark: SparkSession, args: Namespace) -> str:
 
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query on a warehouse's raw tables or on a folder of Parquet extracts."""
-    return named_queries()[args.query](spark, args.source)
+    query = named_queries()[args.query]
+    return query(spark, args.source, **parse_parameters(query, args.set))

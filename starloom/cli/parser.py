@@ -29,7 +29,7 @@ _ARGUMENTS_BY_COMMAND = {
     commands.stream: "warehouse job inbox --name --every --output",
     commands.sql: "warehouse statement --name --output",
     commands.retired: "warehouse --name",
-    commands.run: "query source --output",
+    commands.run: "query source --set --output",
 }
 
 
@@ -54,6 +54,12 @@ def _arguments() -> dict[str, dict[str, Any]]:
         "--batch": {"type": int, "required": True, "help": "rises by batch; a rerun keeps it"},
         "--months": {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST_DAY", "LAST_DAY")},
         "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
+        "--set": {
+            "action": "append",
+            "default": [],
+            "metavar": "NAME=VALUE",
+            "help": "a parameter of the query, such as as_of=2026-06-30",
+        },
         "--output": {"help": "write all rows to this new Parquet folder instead of showing some"},
     }
 

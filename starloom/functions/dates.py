@@ -18,9 +18,10 @@ def parse_yyyymmdd(number: Column) -> Column:
     year = (number / 10000).cast("int")
     month = (number / 100).cast("int") % 100
     day = number % 100
-    well_formed = number.between(10000101, 99991231) & month.between(1, 12) & (day >= 1)
-    in_month = (day <= 28) | (day <= F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1)))))
-    return F.when(well_formed, F.when(in_month, F.make_date(year, month, day)))
+    has_month = number.between(10000101, 99991231) & month.between(1, 12)
+    # A day that the month lacks lands in a neighbouring month, under another number.
+    counted = F.date_add(F.make_date(year, month, F.lit(1)), day - 1)
+    return F.when(has_month, F.when(F.dayofmonth(counted) == day, counted))
 
 
 def to_yyyymmdd(day: date) -> int:

@@ -6,12 +6,10 @@ for anything else.
 """
 
 import sys
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType, StringType
-
-from starloom.functions.text import empty_to_null
 
 _INTEGER = r"[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
@@ -21,7 +19,7 @@ _ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 EVERYDAY_NOTATIONS = {
     "int": r"-?[0-9]{1,9}+",
     "bigint": r"-?[0-9]{1,18}+",
-    "double": r"-?[0-9]{1,18}+\.?+[0-9]*+",
+    "double": r"-?[0-9]{1,18}+(?:\.[0-9]++)?+",
     "date": r"[12][0-9]{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])",
 }
 
@@ -30,7 +28,7 @@ def _if_written_as(text: Column, notation: str) -> Column:
     return F.when(text.rlike(rf"\A *+{notation} *+\z"), text)
 
 
-def parse_integer(text: Column, data_type: DataType | str = "bigint") -> Column:
+def parse_integer(text: Column, data_type: str = "bigint") -> Column:
     """An optional sign and ASCII digits, within the range of `data_type`."""
     return _if_written_as(text, _INTEGER).try_cast(data_type)
 
@@ -46,14 +44,10 @@ def parse_iso_date(text: Column) -> Column:
     return _if_written_as(text, _ISO_DATE).try_cast("date")
 
 
-def parse_field(text: Column, data_type: DataType) -> Column:
-    """A CSV field as a value of its declared type; text stays as written, and empty is null."""
-    if isinstance(data_type, StringType):
-        return empty_to_null(text)
-    if isinstance(data_type, IntegralType):
-        return parse_integer(text, data_type)
-    if isinstance(data_type, DoubleType):
-        return parse_double(text)
-    if isinstance(data_type, DateType):
-        return parse_iso_date(text)
-    raise TypeError(f"a feed cannot carry a column of type {data_type.simpleString()}")
+# The parser of each type that a feed can carry besides text.
+PARSERS = {
+    "int": partial(parse_integer, data_type="int"),
+    "bigint": parse_integer,
+    "double": parse_double,
+    "date": parse_iso_date,
+}

@@ -53,11 +53,11 @@ def month_end_backlog(lines: DataFrame, as_of: date) -> DataFrame:
             (month_number(F.col("due_date")) - month_number(ordered)).alias("months_to_due"),
         )
         .agg(F.count("*").alias("lines"), F.sum("sales_amount").alias("amount"))
-        .where(F.col("months_open") > 0)
     )
+    each_month = F.when(F.col("months_open") > 0, F.sequence(F.lit(0), F.col("months_open") - 1))
     is_overdue = waited >= F.col("months_to_due")
     return (
-        waits.withColumn("months_waited", F.explode(F.sequence(F.lit(0), F.col("months_open") - 1)))
+        waits.withColumn("months_waited", F.explode(each_month))
         .groupBy("product_line", F.last_day(F.add_months("order_month", waited)).alias("month_end"))
         .agg(
             F.sum("lines").alias("open_lines"),

@@ -11,7 +11,7 @@ Texts meet only if they share a signature, and two schemes guarantee that close
 Segments come first. The texts of any crowded segment are matched by deletions instead.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import Measured, lookup, measure
@@ -46,17 +46,17 @@ def similar_pairs(
 
 def _close_texts(texts: DataFrame, max_edits: int, crowd: int) -> DataFrame:
     pieces = range(max_edits + 1)
-    own = [_segment(piece, max_edits) for piece in pieces]
+    own = [[piece, 0, 0] for piece in pieces]
     # Where a piece of a text that is `shorter` by so much can reappear in this one.
     sought = [
-        _segment(piece, max_edits, shorter, shift)
+        [piece, shorter, shift]
         for shorter in pieces
         for piece in pieces
         for shift in range(-piece, piece + 1)
         if abs(shorter - shift) <= max_edits - piece
     ]
-    index = measure(texts.withColumn("signature", F.explode(F.array(*own))))
-    probes = texts.withColumn("signature", F.explode(F.array(*sought)))
+    index = measure(_segment_signatures(texts, own, max_edits))
+    probes = _segment_signatures(texts, sought, max_edits)
     sizes = index.rows.groupBy("signature").count()
     crowded = measure(sizes.where(F.col("count") > crowd).select("signature"))
     if not crowded.row_count:
@@ -72,11 +72,15 @@ def _close_texts(texts: DataFrame, max_edits: int, crowd: int) -> DataFrame:
     )
 
 
-def _segment(piece: int, max_edits: int, shorter: int = 0, shift: int = 0) -> Column:
+def _segment_signatures(texts: DataFrame, cuts: list[list[int]], max_edits: int) -> DataFrame:
+    """One signature per text and cut, which is given as [piece, shorter, shift]."""
+    piece, shorter, shift = (F.col("cut")[n] for n in range(3))
     length = F.length("text") - shorter
     start, end = ((length * n / (max_edits + 1)).cast("int") for n in (piece, piece + 1))
     content = F.substr("text", start + shift + 1, end - start)
-    return F.xxhash64("block", length, F.lit(piece), content)
+    return texts.withColumn("cut", F.explode(F.lit(cuts))).select(
+        "block", "text", F.xxhash64("block", length, piece, content).alias("signature")
+    )
 
 
 def _deletion_signatures(texts: DataFrame, max_edits: int) -> DataFrame:

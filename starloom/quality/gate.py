@@ -1,5 +1,6 @@
 """A gate that lets only sound sales lines through and keeps the others with their reasons."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -15,12 +16,12 @@ from starloom.operators.joins import lookup_all
 from starloom.operators.lineage import checkpoint
 
 
-def _defects(as_of: date) -> dict[str, Column]:
-    cleaned = sales_repairs()
+def _defects(cleaned: Mapping[str, Column], as_of: date) -> Column:
+    """The names of the rules that a line breaks, judged by its `cleaned` values."""
     ordered = cleaned["sls_order_dt"]
     plausible = ordered.between(F.lit(EARLIEST_ORDER_DATE), F.lit(as_of))
     amount, price = cleaned["sls_sales"], cleaned["sls_price"]
-    return {
+    rules = {
         "order_number": order_key(F.col("sls_ord_num")).isNull(),
         "customer": F.col("_customer_known").isNull(),
         "product": F.col("_product_known").isNull(),
@@ -28,6 +29,7 @@ def _defects(as_of: date) -> dict[str, Column]:
         "date_order": ordered > F.least(cleaned["sls_ship_dt"], cleaned["sls_due_dt"]),
         "amount": is_inconsistent(amount, F.col("sls_quantity"), price),
     }
+    return F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items()))
 
 
 def _known(table: DataFrame, key: Column, name: str) -> DataFrame:
@@ -48,11 +50,13 @@ def screen_sales(
         "_customer": _known(customers, F.col("cst_id"), "_customer"),
         "_product": _known(products, match_key(F.col("prd_key")), "_product"),
     }
-    defects = F.concat_ws(",", *(F.when(found, name) for name, found in _defects(as_of).items()))
+    repairs = sales_repairs()
+    defects = _defects({name: F.col(f"_cleaned_{name}") for name in repairs}, as_of)
     judged = checkpoint(
         lookup_all(keyed, known)
         .groupBy(*columns, "_customer_known", "_product_known")
         .agg(F.count("*").alias("_copies"))
+        .withColumns({f"_cleaned_{name}": value for name, value in repairs.items()})
         .select(*columns, "_copies", defects.alias("_defects"))
     )
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -41,10 +42,14 @@ def build_session(
 
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A sibling of `spark` that differs in a few SQL settings, leaving the caller's untouched."""
+    return _sibling(spark, frozenset({**spark.conf.getAll, **settings}.items()))
+
+
+@lru_cache(maxsize=8)
+def _sibling(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    """Siblings are reused, because each new session compiles its generated code anew."""
     sibling = spark.newSession()
-    for key, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
-        sibling.conf.set(key, value)
-    for key, value in settings.items():
+    for key, value in settings - sibling.conf.getAll.items():
         sibling.conf.set(key, value)
     return sibling
 

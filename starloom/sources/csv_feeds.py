@@ -8,15 +8,13 @@ numbers without telling, so the files are read as text and judged by column expr
 import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from starloom import schemas
-from starloom.functions.parsing import EVERYDAY_NOTATIONS, parse_field
+from starloom.functions.parsing import EVERYDAY_NOTATIONS, PARSERS
 from starloom.functions.text import empty_to_null
 from starloom.operators.ordering import position_in_partition
 from starloom.session import with_settings
@@ -50,39 +48,34 @@ def without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def _with_evaluated_once(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column through a generator, so that filters on it don't re-run the whole parse."""
-    return df.withColumn(name, F.explode(F.array(value)))
+def _is_unusual(schema: StructType) -> Column:
+    """Whether a line needs a look at each field. One match clears the others, nearly all."""
+    notations = EVERYDAY_NOTATIONS | {"string": f"[^,]{{1,{MAX_TEXT_LENGTH}}}+"}
+    fields = ",".join(f"(?:{notations[column.dataType.simpleString()]})?+" for column in schema)
+    return ~F.col("line_text").rlike(rf"\A{fields}\z")
 
 
-def _with_fields(lines: DataFrame, most: int) -> DataFrame:
-    return lines.withColumn("_fields", F.split("line_text", ",", most + 1))
+def _type_names(schema: StructType) -> Column:
+    return F.lit([column.dataType.simpleString() for column in schema])
 
 
-def _is_unusual(schema: StructType) -> Column:
-    """Whether a line needs a look at each field. One match clears the others, nearly all."""
-    fields = [
-        f"[^,]{{0,{MAX_TEXT_LENGTH}}}+"
-        if isinstance(column.dataType, StringType)
-        else f"(?:{EVERYDAY_NOTATIONS.get(column.dataType.simpleString(), '')})?+"
-        for column in schema
-    ]
-    return ~F.col("line_text").rlike(rf"\A{','.join(fields)}\z")
-
-
-def _reject_reason(schema: StructType) -> Column:
-    too_long, unreadable = [F.lit(False)], [F.lit(False)]
-    for n, column in enumerate(schema):
-        field = F.get("_fields", n)
-        if isinstance(column.dataType, StringType):
-            too_long.append(F.length(field) > MAX_TEXT_LENGTH)
-        else:
-            unreadable.append(parse_field(field, column.dataType).isNull() & (F.trim(field) != ""))
-    return (
-        F.when(F.size("_fields") != len(schema), "field_count")
-        .when(reduce(or_, too_long), "too_long")
-        .when(reduce(or_, unreadable), "bad_value")
-    )
+def _field_defect(field: Column, type_name: Column) -> Column:
+    cases = (F.when(type_name == name, parse(field).isNull()) for name, parse in PARSERS.items())
+    unreadable = F.coalesce(*cases) & (F.trim(field) != "")
+    too_long = (type_name == "string") & (F.length(field) > MAX_TEXT_LENGTH)
+    return F.when(too_long, "too_long").when(unreadable, "bad_value")
+
+
+def _reject_reason(type_names: Column) -> Column:
+    fields = F.split("line_text", ",", F.size(type_names) + 1)
+    # The greater of the two names, `too_long`, is the one that takes precedence.
+    worst_defect = F.array_max(F.zip_with(fields, type_names, _field_defect))
+    return F.when(F.size(fields) != F.size(type_names), "field_count").otherwise(worst_defect)
+
+
+def _with_reason(lines: DataFrame, reason: Column) -> DataFrame:
+    """The reason passes through a generator, so that a filter on it does not compute it again."""
+    return lines.withColumn("reason", reason).withColumn("reason", F.explode(F.array("reason")))
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -91,27 +84,25 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     The reason is the first that applies of `field_count`, `too_long` and `bad_value`. The typed
     columns of a rejected line mean nothing.
     """
-    reason = F.when(_is_unusual(schema), _reject_reason(schema))
-    judged = _with_evaluated_once(_with_fields(lines, len(schema)), "reason", reason)
+    judged = _with_reason(lines, F.when(_is_unusual(schema), _reject_reason(_type_names(schema))))
     values = {
         column.name: empty_to_null(F.get("_fields", n)).try_cast(column.dataType)
         for n, column in enumerate(schema)
     }
-    return judged.withColumns(values).drop("_fields")
+    split = judged.withColumn("_fields", F.split("line_text", ",", len(schema)))
+    return split.withColumns(values).drop("_fields")
 
 
-def rejected_lines(
-    lines: DataFrame, feeds: Mapping[str, StructType] = schemas.BRONZE
-) -> DataFrame:
-    """The lines of `feeds` that cannot be loaded, with their `reason`, in one pass over them all."""
+def rejected_lines(lines: DataFrame, feeds: Mapping[str, StructType] = schemas.BRONZE) -> DataFrame:
+    """The lines of `feeds` that cannot be loaded, with their `reason`, in one pass over all."""
 
     def for_own_feed(rule: Callable[[StructType], Column]) -> Column:
         cases = (F.when(F.col("feed") == feed, rule(schema)) for feed, schema in feeds.items())
         return F.coalesce(*cases)
 
-    unusual = _with_fields(lines.where(for_own_feed(_is_unusual)), max(map(len, feeds.values())))
-    judged = _with_evaluated_once(unusual, "reason", for_own_feed(_reject_reason))
-    return judged.where(F.col("reason").isNotNull()).drop("_fields")
+    unusual = lines.where(for_own_feed(_is_unusual)).withColumn("_types", for_own_feed(_type_names))
+    judged = _with_reason(unusual, _reject_reason(F.col("_types")))
+    return judged.dropna(subset="reason").drop("_types")
 
 
 def _data_lines(spark: SparkSession, path: str) -> DataFrame:

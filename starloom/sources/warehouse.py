@@ -84,11 +84,9 @@ class Layer:
 
     def catalog_entries(self) -> dict[str, str]:
         """The kind (`VIEW`, `EXTERNAL` or `MANAGED`) of everything in the layer's database."""
-        return {
-            f"{self.database}.`{entry.name}`": entry.tableType
-            for entry in self.spark.catalog.listTables(self.database)
-            if not entry.isTemporary
-        }
+        listed = self.spark.sql(f"SHOW TABLES IN {self.database}").collect()
+        names = [f"{self.database}.`{row.tableName}`" for row in listed if not row.isTemporary]
+        return {name: self.spark.catalog.getTable(name).tableType for name in names}
 
 
 class Warehouse:

@@ -7,6 +7,7 @@ import pytest
 
 from starloom.session import ROWS_PER_TASK, build_session
 from tests.helpers import settings
+from tests.small_delivery import write_delivery
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +31,12 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def deliver(tmp_path_factory):
+    """Write a new copy of the small delivery, with changes, and return its folder."""
+    return lambda changes=None: write_delivery(tmp_path_factory.mktemp("delivery"), changes)
+
+
 @pytest.fixture
 def at_scale(spark):
     """Make small inputs behave like huge ones: no broadcasts, and keys turn hot at 20 rows."""

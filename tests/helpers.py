@@ -39,7 +39,8 @@ def frame(spark, rows, ddl):
 def raw(spark, table, rows):
     """A source table of the given rows; missing trailing values are null."""
     schema = schemas.EXTRACTS[table]
-    return frame(spark, [(*row, *[None] * (len(schema) - len(row))) for row in rows], schema.toDDL())
+    filled = [(*row, *[None] * (len(schema) - len(row))) for row in rows]
+    return frame(spark, filled, schema.toDDL())
 
 
 def write_extracts(folder, tables):
@@ -112,3 +113,12 @@ def assert_matches_definition(df, data_dir, name):
         assert found.type.id == wanted.type.id, f"{found} != {wanted}"
     assert_rows(_tuples(actual), _tuples(expected))
     return actual.num_rows
+
+
+def forget_catalog(spark, name):
+    """Leave the catalog as a new session would find it, without touching any file."""
+    for layer in ("gold", "silver", "bronze"):
+        for entry in spark.catalog.listTables(f"{name}_{layer}"):
+            kind = "VIEW" if entry.tableType == "VIEW" else "TABLE"
+            if not entry.isTemporary:
+                spark.sql(f"DROP {kind} {name}_{layer}.{entry.name}")

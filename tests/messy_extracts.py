@@ -30,6 +30,7 @@ class _Maker:
         return f"KU{self.rng.randint(1, 60)}"
 
     def customer(self):
+        days = (None, date(2024, 12, 31), date(2025, 1, 1), date(2025, 6, 30), date(2025, 7, 1))
         return (
             self.mostly(self.number(80), 2**40, -3),
             self.spelled(self.customer_number()),
@@ -37,7 +38,7 @@ class _Maker:
             self.mostly(self.pick("Lind", "Lindt ", "Lund"), "", "L"),
             self.pick("S", "m ", "Single", None),
             self.pick("F", " m", "Female", None, None),
-            self.pick(None, date(2024, 12, 31), date(2025, 1, 1), date(2025, 6, 30), date(2025, 7, 1)),
+            self.pick(*days),
         )
 
     def product(self):
@@ -55,15 +56,17 @@ class _Maker:
 
     def sale(self):
         def day():
-            usual = self.pick(20240100, 20241200, 20250100, 20250200, 20250800) + self.pick(1, 9, 28)
+            month = self.pick(20240100, 20241200, 20250100, 20250200, 20250800)
+            usual = month + self.pick(1, 9, 28)
             return self.mostly(usual, 0, -2025011, 2025011, 20250230, 202501011, 15821010, 90001231)
 
         customer = self.number(90)
+        odd_ids = (f" 0{customer} ", f"{customer}.0", "9" * 20, "-3", f"{2**40}")
         quantity, price = self.pick(1, 2, 3), self.rng.randint(20, 90) / 4
         return (
             self.spelled(f"ON{self.number(150)}"),
             self.spelled(f"P{self.number(16)}"),
-            self.mostly(f"{customer}", f" 0{customer} ", f"{customer}.0", "9" * 20, "-3", f"{2**40}"),
+            self.mostly(f"{customer}", *odd_ids),
             day(),
             day(),
             day(),
@@ -105,7 +108,9 @@ class _Maker:
             return ",".join("" if value is None else str(value) for value in row)
 
         header = ",".join(schemas.BRONZE[feed].names)
-        damaged = [self.pick(" ", line(make()) + ",", "x" * 60 + line(make())) for _ in range(rejects)]
+        damaged = [
+            self.pick(" ", line(make()) + ",", "x" * 60 + line(make())) for _ in range(rejects)
+        ]
         body = [*map(line, self.rows(make, 30)), *damaged, header, ""]
         line_end = self.pick("", "\r")
         return [text + line_end for text in [header, *self.rng.sample(body, len(body))]]

@@ -25,7 +25,8 @@ def sample(data_root):
 
 def test_estimated_buyers_are_close_in_every_period(spark, sample):
     buyers = defaultdict(list)
-    for line, day, buyer in defined_rows(sample, "sales_mart", "product_line, order_date, customer_id"):
+    sales = defined_rows(sample, "sales_mart", "product_line, order_date, customer_id")
+    for line, day, buyer in sales:
         if day and buyer is not None:
             starts = {"month": day.replace(day=1), "year": date(day.year, 1, 1), "all": None}
             for period in starts.items():
@@ -76,7 +77,11 @@ def test_heavy_keys_are_exactly_those_above_the_share(spark, sample):
 
 def test_a_key_right_on_the_limit_is_found_in_a_long_tail(spark):
     n = F.col("id")
-    key = F.when(n % 100 == 0, "on the limit").when(n.between(1, 99), "").when(n < 60_000, n.cast("string"))
+    key = (
+        F.when(n % 100 == 0, "on the limit")
+        .when(n.between(1, 99), "")
+        .when(n < 60_000, n.cast("string"))
+    )
     table = spark.range(100_000).select(key.alias("key"), F.lit(None).cast("string").alias("void"))
     assert_rows(profiling.heavy_keys(table, ["key", "void"], 0.01), [("key", "on the limit", 1000)])
 

@@ -87,7 +87,8 @@ def test_the_newest_message_replaces_an_order_whenever_it_arrives(spark, arrival
     sales.store_sales(table, raw(spark, SALES, stored), PREVIOUS_LOAD_TIME)
     [february] = [folder for folder in table.folders() if folder.endswith(str(FEBRUARY))]
     for number, index in enumerate(arrival):
-        sales.merge_resends(table, set_aside, raw(spark, RESENDS, batches[index]), number, LOAD_TIME)
+        resends = raw(spark, RESENDS, batches[index])
+        sales.merge_resends(table, set_aside, resends, number, LOAD_TIME)
     assert_rows(
         table.read().select("sls_ord_num", "sls_quantity"),
         [(" a", 3), ("NEW", 1), ("B", 1), ("B", 1), (None, 1)],

@@ -127,7 +127,8 @@ def test_recommendations_are_full_lists_that_beat_the_best_sellers(spark, sample
         lists[customer].append(entry)
     hits = baseline_hits = 0
     for customer, own in owned.items():
-        places, products, scores = zip(*lists[customer], strict=True) if lists[customer] else [()] * 3
+        own_list = lists[customer]
+        places, products, scores = zip(*own_list, strict=True) if own_list else [()] * 3
         assert places == tuple(range(1, min(10, len(buyers) - len(own)) + 1))
         assert len(set(products) - own) == len(products) and all(p in buyers for p in products)
         assert list(scores) == sorted(scores, reverse=True) and all(map(math.isfinite, scores))
@@ -246,7 +247,9 @@ def test_planted_anomalies_rank_first_for_the_right_reason(spark, any_scale):
         shipped = day + timedelta(days=wait)
         return order, customer, product, 10.0, day, shipped, 20.0, quantity, price
 
-    lines = [line(f"O{n}", wait=rng.choice([2, 3, 4])) for n in range(300) for _ in range(1 + n % 2)]
+    lines = [
+        line(f"O{n}", wait=rng.choice([2, 3, 4])) for n in range(300) for _ in range(1 + n % 2)
+    ]
     lines += [line("BULK", quantity=500), line("SLOW", wait=400)]
     lines += [line("TYPO", price=2000.0), line("TYPO"), line(None), ("BLANK", *[None] * 8)]
     ddl = (

@@ -28,12 +28,14 @@ def rng():
 
 def skewed_keys(rng, count):
     """Keys of which a third are `hot`, a sixth are null and the rest are rare."""
-    return [rng.choice(["hot", "hot", None, *rng.sample("abcdefghijklmnop", 3)]) for _ in range(count)]
+    rare = "abcdefghijklmnop"
+    return [rng.choice(["hot", "hot", None, *rng.sample(rare, 3)]) for _ in range(count)]
 
 
 def largest_partition(spark, build):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        return max(row["count"] for row in build().groupBy(F.spark_partition_id()).count().collect())
+        sizes = build().groupBy(F.spark_partition_id()).count().collect()
+    return max(row["count"] for row in sizes)
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -57,8 +59,8 @@ def test_only_a_dimension_within_the_limit_is_broadcast(spark):
     facts = frame(spark, [(1,)], "key int")
     with settings(spark, {BROADCAST_BYTES: "1000"}):
         for length, fits in ((10, True), (1000, False)):
-            dimension = joins.measure(frame(spark, [(1, ["x" * length])], "key int, v array<string>"))
-            assert joins.prepare_join(facts, dimension, "key").broadcast is fits
+            dimension = frame(spark, [(1, ["x" * length])], "key int, v array<string>")
+            assert joins.prepare_join(facts, joins.measure(dimension), "key").broadcast is fits
 
 
 @pytest.mark.parametrize(
@@ -100,7 +102,8 @@ def many_blocks(spark):
 
 
 def test_surrogate_keys_equal_row_number(spark, rng, many_blocks):
-    rows = frame(spark, [(key, rng.randrange(2)) for key in skewed_keys(rng, 500)], "k string, v int")
+    values = [(key, rng.randrange(2)) for key in skewed_keys(rng, 500)]
+    rows = frame(spark, values, "k string, v int")
     order = ["k", F.col("v").desc()]
     expected = rows.select(F.row_number().over(Window.orderBy(*order)) + 9, "*")
     assert_rows(ordering.add_surrogate_key(rows, "key", order, start=10), expected)
@@ -171,7 +174,8 @@ def test_components_of_a_long_chain_a_hub_and_odd_edges(spark, any_scale):
 
 
 def test_a_group_is_linked_by_one_edge_per_member(spark):
-    rows = frame(spark, [(3, "a"), (1, "a"), (2, "a"), (4, "b"), (5, None), (6, None)], "n int, k string")
+    members = [(3, "a"), (1, "a"), (2, "a"), (4, "b"), (5, None), (6, None)]
+    rows = frame(spark, members, "n int, k string")
     assert_rows(star_links(rows, "n", ["k"]), [(1, 2), (1, 3)])
 
 
@@ -183,10 +187,11 @@ def test_page_rank_equals_power_iteration(spark, rng, any_scale):
     strength = {node: sum(row.values()) for node, row in weights.items()}
     scores = dict.fromkeys(weights, 1 / len(weights))
     for _ in range(7):
-        scores = {
-            node: 0.15 / len(weights) + 0.85 * sum(scores[n] * w / strength[n] for n, w in row.items())
+        received = {
+            node: sum(scores[n] * w / strength[n] for n, w in row.items())
             for node, row in weights.items()
         }
+        scores = {node: 0.15 / len(weights) + 0.85 * received[node] for node in weights}
     expected = [(node, len(weights[node]), strength[node], scores[node]) for node in weights]
     assert_rows(page_rank(frame(spark, links, "a int, b int, w int"), iterations=7), expected)
 
@@ -242,7 +247,7 @@ def test_frequent_sets_of_every_size_are_found(spark, rng, any_scale):
     contents = [sorted(rng.sample(range(12), rng.randint(1, 6))) for _ in range(120)]
     contents += [list(range(6))] * 4 + [list(range(12))]
     counts = Counter(
-        subset for items in contents for size in range(2, 13) for subset in combinations(items, size)
+        subset for items in contents for n in range(2, 13) for subset in combinations(items, n)
     )
     expected = [(list(subset), count) for subset, count in counts.items() if count >= 5]
     assert_rows(frequent_sets(baskets_of(spark, contents), min_baskets=5), expected)

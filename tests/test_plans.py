@@ -1,10 +1,9 @@
-"""The load plans on a small delivery: failures, reruns, restarts and the command line."""
+"""The load plans on a small delivery: failures, reruns and restarts."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 import pytest
 
-from starloom import cli
 from starloom.defaults import AS_OF, LOAD_TIME, PREVIOUS_LOAD_TIME
 from starloom.layers import gold
 from starloom.plans import queries
@@ -14,46 +13,9 @@ from starloom.plans.quality_run import run_quality
 from starloom.plans.refresh import refresh_warehouse, resume_refresh
 from starloom.plans.silver_load import load_silver, with_freshness
 from starloom.schemas import BRONZE, CUSTOMERS, FEEDS, PRODUCTS, SALES, SILVER
-from starloom.sources.csv_feeds import FEED_FILES
 from starloom.sources.warehouse import CatalogTable, Warehouse, scratch_place, scratch_warehouse
-from tests.helpers import assert_rows, defined_rows, rows_of, write_extracts
-
-# A made-up delivery; the people in it do not exist.
-LINES = dict(
-    zip(
-        FEEDS,
-        [
-            ["7,KU7, Ada ,Lind,s,,2024-02-01", "7,OLD,A,L,m,f,2020-01-01", ",KU0,No,Id,,,"],
-            ["1,CP-TE-T1,Tent,40,T,2020-01-01,", "2,CP-TE-T1,Tent,45,T,2024-01-01,"],
-            ["ON1,t1,007,20250301,0,20250311,,2,60", "ON2,T9,GUEST,1,,,5,1,5", "not a sale"],
-            ["NASKU7,1990-05-04,female"],
-            ["KU-7,DE"],
-            ["CP_TE,Camp,Tents,Yes"],
-        ],
-        strict=True,
-    )
-)
-STAR = [
-    ("ON1", 2, 1, date(2025, 3, 1), None, date(2025, 3, 11), 120.0, 2, 60.0)
-    + ("KU7", "Germany", "Female", date(1990, 5, 4), "T1", "Camp"),
-    ("ON2", *[None] * 5, 5.0, 1, 5.0, *[None] * 6),
-]
-
-
-@pytest.fixture
-def deliver(tmp_path_factory):
-    """Write a delivery; a feed given as None is left out."""
-
-    def write(changes=None):
-        folder = tmp_path_factory.mktemp("delivery")
-        for feed, lines in (LINES | (changes or {})).items():
-            if lines is not None:
-                path = folder / FEED_FILES[feed]
-                path.parent.mkdir(exist_ok=True)
-                path.write_text("\n".join([",".join(BRONZE[feed].names), *lines, ""]))
-        return str(folder)
-
-    return write
+from tests.helpers import assert_rows, defined_rows, forget_catalog, rows_of, write_extracts
+from tests.small_delivery import STAR
 
 
 @pytest.fixture
@@ -67,14 +29,6 @@ def summary(report, *fields):
     return [tuple(getattr(outcome, field) for field in fields) for outcome in report.outcomes]
 
 
-def forget_catalog(spark, name):
-    """Leave the catalog as a new session would find it, without touching any file."""
-    for layer in ("gold", "silver", "bronze"):
-        for entry in spark.catalog.listTables(f"{name}_{layer}"):
-            kind = "VIEW" if entry.tableType == "VIEW" else "TABLE"
-            spark.sql(f"DROP {kind} {name}_{layer}.{entry.name}")
-
-
 @pytest.mark.parametrize(("sales", "rejects"), [(["bad"] * 11, 11), (None, 0)])
 def test_bronze_stops_at_a_failed_feed_and_keeps_old_rows(loaded, deliver, sales, rejects):
     report = load_bronze(loaded, deliver({CUSTOMERS: ["bad"] * 10, SALES: sales}))
@@ -95,7 +49,9 @@ def test_silver_goes_on_after_a_failed_table_and_keeps_its_rows(loaded):
     loaded.bronze.table(SALES).drop()
     report = load_silver(loaded, LOAD_TIME)
     expected = [
-        (name, "failed", rows, PREVIOUS_LOAD_TIME) if name == SALES else (name, "loaded", rows, LOAD_TIME)
+        (name, "failed", rows, PREVIOUS_LOAD_TIME)
+        if name == SALES
+        else (name, "loaded", rows, LOAD_TIME)
         for name, rows in zip(FEEDS, [2, 2, 2, 1, 1, 1], strict=True)
     ]
     assert_rows(with_freshness(loaded, report).drop("error", "seconds"), expected)
@@ -107,6 +63,7 @@ def test_quality_reports_the_null_id_before_it_is_deleted(loaded):
     load_silver(loaded, LOAD_TIME)
     found = {check.number: check.findings.rows for check in run_quality(loaded, AS_OF)}
     assert (rows_of(found[1]), rows_of(found[2])) == ([(None, 1)], [])
+    assert rows_of(loaded.spark.table(f"{loaded.name}_check_01")) == [(None, 1)]
     counted = loaded.quality_summary.read().select("check_no", "result_rows")
     assert_rows(counted, [(number, rows.count()) for number, rows in found.items()])
     assert (loaded.silver.by_name(CUSTOMERS).count(), loaded.bronze[CUSTOMERS].count()) == (1, 3)
@@ -160,7 +117,7 @@ def test_later_stages_run_after_a_failed_feed(spark, deliver):
     assert summary(report, "status", "table_rows")[-3:] == [("loaded", n) for n in (1, 2, 0)]
 
 
-def test_a_crashed_refresh_resumes_without_redoing_or_exposing_anything(spark, deliver, monkeypatch):
+def test_a_crashed_refresh_resumes_without_redoing_or_exposing_tables(spark, deliver, monkeypatch):
     location, name = scratch_place(spark)
     refresh_warehouse(spark, deliver(), location, LOAD_TIME, name, f"silver.{PRODUCTS}")
     finished = Warehouse(spark, location, name).silver.table(PRODUCTS).folders()
@@ -182,22 +139,6 @@ def test_a_crashed_refresh_resumes_without_redoing_or_exposing_anything(spark, d
     assert resume_refresh(spark, location, name).outcomes == report.outcomes
 
 
-def test_the_command_line_runs_the_stages_one_by_one(spark, deliver, capsys, tmp_path):
-    location, name = scratch_place(spark)
-
-    def run(command, *arguments):
-        return cli.main([command, location, *arguments, "--name", name])
-
-    assert run("setup") == 0
-    assert run("load-bronze", deliver({SALES: None})) == 1
-    assert [run("load-bronze", deliver()), run("load-silver"), run("check"), run("publish")] == [0] * 4
-    assert "sales of unknown products" in capsys.readouterr().out
-    forget_catalog(spark, name)
-    output = str(tmp_path / "total")
-    run("sql", f"SELECT sum(sales_amount) AS n FROM {name}_gold.fact_sales", "--output", output)
-    assert rows_of(spark.read.parquet(output)) == [(125.0,)]
-
-
 @pytest.fixture(scope="module")
 def sample(data_root):
     return str(data_root / "sf0.01")
@@ -236,7 +177,9 @@ def test_a_refresh_in_two_sittings_stores_the_same_rows(spark, sample, latest_de
     def count(name):
         return defined_rows(latest_delivery, name, "count(*)")[0][0]
 
-    raw_rows = {feed: spark.read.parquet(f"{latest_delivery}/{feed}.parquet").count() for feed in FEEDS}
+    raw_rows = {
+        feed: spark.read.parquet(f"{latest_delivery}/{feed}.parquet").count() for feed in FEEDS
+    }
     cleaned_rows = raw_rows | {CUSTOMERS: count("silver_purge_null_customers")}
     expected = [
         *(("bronze", feed, 1, raw_rows[feed]) for feed in FEEDS),

@@ -1,15 +1,19 @@
 """Reading CSV feeds, restoring archived deliveries, and storing tables safely."""
 
+import math
+import random
+import re
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.schemas import BRONZE, DEMOGRAPHICS, FEED_LINES, LOCATIONS
 from starloom.sources import archive
-from starloom.sources.csv_feeds import find_feed, read_feed
+from starloom.sources.csv_feeds import find_feed, parse_lines, read_feed, rejected_lines
 from starloom.sources.files import Files, SavedState
 from starloom.sources.tables import Table
 from tests.helpers import assert_rows, frame, raw, settings
@@ -45,6 +49,62 @@ def test_every_line_is_ignored_accepted_or_rejected(spark, tmp_path, line_end):
     assert (feed.row_count, feed.reject_count) == (4, 6)
 
 
+def plainly_parsed(field, type_name):
+    """A field's value by Python's own conversions; raises `ValueError` if it has none."""
+    text = field if type_name == "string" else field.strip(" ")
+    if not text or type_name == "string":
+        return text or None
+    if type_name == "date" and re.fullmatch(r"\d{4}-\d\d-\d\d", text, re.ASCII):
+        return date.fromisoformat(text)
+    if type_name == "double" and set(text) <= set("0123456789+-.eE") and math.isfinite(float(text)):
+        return float(text)
+    limit = {"int": 2**31, "bigint": 2**63}.get(type_name, 0)
+    if set(text) <= set("0123456789+-") and -limit <= int(text) < limit:
+        return int(text)
+    raise ValueError(field)
+
+
+def plainly_judged(line, type_names):
+    """The reason to reject a line, or else its values."""
+    fields = line.split(",")
+    if len(fields) != len(type_names):
+        return "field_count"
+    if any(name == "string" and len(field) > 50 for field, name in zip(fields, type_names)):
+        return "too_long"
+    try:
+        return tuple(map(plainly_parsed, fields, type_names))
+    except ValueError:
+        return "bad_value"
+
+
+def test_lines_on_the_edge_of_every_rule_are_judged_as_by_plain_python(spark):
+    # These values are made up to lie just inside and just outside what each type accepts.
+    limits = [sign * 2**bits + off for sign in (1, -1) for bits in (31, 63) for off in (-1, 0)]
+    odd = [
+        *map(str, limits),
+        *("", " ", "\t", "+7", " 7 ", "7\r", "-", "٣"),
+        *("1.", ".5", ".", "1e3", "1e999", "NaN", "1d"),
+        *("0" * 30 + "1", "9" * 400, "😀" * 50, "😀" * 51, "a,b", "7\u2028"),
+        *("2024-02-29", "2023-02-29", " 0001-01-01", "0000-01-01", "2024-13-01", "2024-1-01"),
+    ]
+    schema = StructType.fromDDL("a string, b int, c bigint, d double, e date")
+    type_names = [column.dataType.simpleString() for column in schema]
+    usual, rng = ["x", "-5", "12", "3.25", "2024-01-28"], random.Random(3)
+    rows = [[*usual[:n], value, *usual[n + 1 :]] for n in range(5) for value in odd]
+    rows += [[rng.choice([value, value, rng.choice(odd)]) for value in usual] for _ in range(500)]
+    verdicts = {line: plainly_judged(line, type_names) for line in map(",".join, rows)}
+    rejects = [(line, verdict) for line, verdict in verdicts.items() if isinstance(verdict, str)]
+
+    lines = frame(spark, [("odd", line) for line in verdicts], "feed string, line_text string")
+    parsed = parse_lines(lines, schema)
+    assert_rows(rejected_lines(lines, {"odd": schema}).drop("feed"), rejects)
+    assert_rows(parsed.select("line_text", "reason").dropna(), rejects)
+    assert_rows(
+        parsed.where("reason IS NULL").select("line_text", *schema.names),
+        [(line, *verdict) for line, verdict in verdicts.items() if isinstance(verdict, tuple)],
+    )
+
+
 def test_only_the_first_line_of_each_file_is_a_header_however_files_are_split(spark, tmp_path):
     folder = tmp_path / "my feed"
     write(folder / "long.csv", "cid,cntry\n" * 301)
