@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.incremental.merge import replace_keys
-from starloom.layers.silver import VERSION_ORDER, clean_products
+from starloom.layers.silver import VERSION_ORDER, conform_products, with_validity_end
 from starloom.operators.joins import lookup
 from starloom.sources.tables import Table
 
@@ -37,10 +37,13 @@ def merge_versions(table: Table, raw_versions: DataFrame, batch: int, buckets: i
         affected = lookup(stored.withColumn("product", product), in_batch, "product", "left_semi")
         versions = versions.unionByName(affected.select(versions.columns))
 
+    # Of several identical versions only the last is ever in force, and it has to stay the last.
+    was_in_force = ~F.col("stored_end").eqNullSafe(F.date_sub("prd_start_dt", 1))
+    chained = with_validity_end(versions.select("raw.*", "*"), ["inserted_in", was_in_force])
     end_moved = ~F.col("prd_end_dt").eqNullSafe(F.col("stored_end"))
     closed_now = F.when((F.col("inserted_in") < batch) & end_moved, batch)
     merged = (
-        clean_products(versions.select("raw.*", "*"))
+        conform_products(chained)
         .withColumn("closed_in", F.coalesce(closed_now, "closed_in"))
         .withColumn(BUCKET, F.pmod(F.xxhash64(product), F.lit(buckets)))
         .drop("stored_end")

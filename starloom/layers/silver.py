@@ -11,7 +11,7 @@ from starloom.functions import codes
 from starloom.functions.amounts import fill_missing, repair_amount, repair_price
 from starloom.functions.dates import coerce_date, null_if_future, parse_yyyymmdd
 from starloom.functions.text import remove_chars, split_product_key, strip_prefix, trim_text
-from starloom.operators.grouping import latest_per_key
+from starloom.operators.grouping import Ordering, latest_per_key
 from starloom.operators.ordering import with_next_value
 
 # What the ERP puts before a customer number in its demographics extract.
@@ -64,14 +64,16 @@ def identified(customers: DataFrame) -> DataFrame:
     return customers.where(F.col("cst_id").isNotNull())
 
 
-def with_validity_end(versions: DataFrame) -> DataFrame:
+def with_validity_end(versions: DataFrame, ties: Ordering = ()) -> DataFrame:
     """Replace the unreliable raw end dates: a version ends the day before the next one starts.
 
-    Versions of one product share the full raw key, category included.
+    Versions of one product share the full raw key, category included. `ties` orders versions that
+    are equal in all raw values.
     """
     start = coerce_date(F.col("prd_start_dt"), versions.schema["prd_start_dt"].dataType)
     dated = versions.drop("prd_end_dt").withColumn("prd_start_dt", start)
-    chained = with_next_value(dated, ["prd_key"], VERSION_ORDER, "prd_start_dt", "prd_end_dt")
+    order = [*VERSION_ORDER, *ties]
+    chained = with_next_value(dated, ["prd_key"], order, "prd_start_dt", "prd_end_dt")
     return chained.withColumn("prd_end_dt", F.date_sub("prd_end_dt", 1))
 
 

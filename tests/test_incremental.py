@@ -7,6 +7,7 @@ import pytest
 from starloom.defaults import LOAD_TIME, PREVIOUS_LOAD_TIME
 from starloom.incremental import customers, products, sales
 from starloom.layers.silver import clean_products
+from starloom.operators.lineage import checkpoint
 from starloom.schemas import CUSTOMERS, PRODUCTS, RESENDS, SALES
 from starloom.sources.tables import scratch_table
 from tests.helpers import assert_rows, raw
@@ -70,6 +71,17 @@ def test_merged_versions_equal_a_full_load_even_when_backdated(spark, any_scale)
     )
 
 
+def test_one_of_many_identical_versions_is_closed_however_they_are_stored(spark, any_scale):
+    table = scratch_table(spark, "history", products.BUCKET)
+    old, new = ((1, "AA-BB-P", "p", 1.0, "M", start) for start in (JANUARY, MARCH))
+    products.merge_versions(table, raw(spark, PRODUCTS, [old] * 30), batch=1)
+    open_one_first = table.read().coalesce(1).sortWithinPartitions("prd_end_dt")
+    table.replace(checkpoint(open_one_first))
+    products.merge_versions(table, raw(spark, PRODUCTS, [new]), batch=2)
+    closed = products.history_after(table, batch=2).where("action = 'closed'")
+    assert_rows(closed.select("prd_end_dt"), [(date(2025, 2, 28),)])
+
+
 def line(order, day, quantity=1):
     return order, "P", "1", day, None, None, None, quantity, 10.0
 
