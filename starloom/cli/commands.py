@@ -4,10 +4,11 @@ from argparse import Namespace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.catalog import named_queries, parse_parameters
-from starloom.incremental import customers, products, sales
+from starloom.incremental import customers, fact, products, sales
 from starloom.layers.silver import stamp_load_time
 from starloom.plans import bronze_load, gold_publish, quality_run, silver_load
 from starloom.plans.refresh import refresh_warehouse, resume_refresh
@@ -32,6 +33,7 @@ INCREMENTAL_TABLES = {
     "product_history": products.BUCKET,
     "sales": sales.ORDER_MONTH,
     "resends_set_aside": None,
+    "keyed_sales": fact.KEYED_IN,
 }
 
 
@@ -47,9 +49,9 @@ def _raw_rows(spark: SparkSession, args: Namespace, extract: str) -> DataFrame:
     return spark.read.schema(schemas.EXTRACTS[extract]).parquet(args.rows)
 
 
-def _recorded(report: LoadReport, warehouse: Warehouse) -> LoadReport:
-    outcomes = stamp_load_time(report.to_frame(warehouse.spark), datetime.now())
-    warehouse.load_history.append(outcomes.hint("rebalance"))
+def _recorded(report: LoadReport, warehouse: Warehouse, earlier_runs: int = 0) -> LoadReport:
+    outcomes = report.to_frame(warehouse.spark).where(F.col("run_no") > earlier_runs)
+    warehouse.load_history.append(stamp_load_time(outcomes, datetime.now()).hint("rebalance"))
     return report
 
 
@@ -63,8 +65,10 @@ def refresh(spark: SparkSession, args: Namespace) -> LoadReport:
 
 def resume(spark: SparkSession, args: Namespace) -> LoadReport:
     """Finish a refresh that was stopped or that crashed."""
+    warehouse = _open(spark, args)
+    earlier_runs = warehouse.refresh_progress.read().get("run_no", 0)
     report = resume_refresh(spark, args.warehouse, args.name, args.stop_after)
-    return _recorded(report, _open(spark, args))
+    return _recorded(report, warehouse, earlier_runs)
 
 
 def setup(spark: SparkSession, args: Namespace) -> str:
@@ -141,6 +145,13 @@ def merge_resends(spark: SparkSession, args: Namespace) -> str:
     return f"{changed} orders changed"
 
 
+def key_sales(spark: SparkSession, args: Namespace) -> str:
+    """Add sales with stable customer keys, and key earlier lines whose customer has arrived."""
+    table, known = (_incremental(spark, args, name) for name in ("keyed_sales", "customers"))
+    fact.add_keyed_sales(table, _raw_rows(spark, args, schemas.SALES), known.read(), args.batch)
+    return f"{fact.waiting_lines(table).count()} lines are waiting for their customer"
+
+
 def stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a streaming job on the files that have arrived since it last ran."""
     kind, folder = STREAM_JOBS[args.job], f"{args.warehouse}/streams/{args.job}"

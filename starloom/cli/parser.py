@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Sequence
 from datetime import date, datetime
 from typing import Any
@@ -26,6 +27,7 @@ _ARGUMENTS_BY_COMMAND = {
     commands.merge_products: "warehouse rows --batch",
     commands.store_sales: "warehouse rows --months --load-time",
     commands.merge_resends: "warehouse rows --batch --load-time",
+    commands.key_sales: "warehouse rows --batch",
     commands.stream: "warehouse job inbox --name --every --output",
     commands.sql: "warehouse statement --name --output",
     commands.retired: "warehouse --name",
@@ -79,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a table could not be loaded."""
+    """Run one command. The exit status is 1 if a table was not loaded, and 2 for a bad request."""
     args = _parser().parse_args(argv)
     if args.command is None:
         for name, query in named_queries().items():
@@ -89,7 +91,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
     spark = build_session()
-    result = args.command(spark, args)
+    try:
+        result = args.command(spark, args)
+    except (FileNotFoundError, ValueError) as error:
+        print(f"starloom: {error}", file=sys.stderr)
+        return 2
     if isinstance(result, LoadReport):
         result.to_frame(spark).show(truncate=False)
         print(f"finished in {result.seconds:.1f} s")

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.defaults import LOAD_TIME, PREVIOUS_LOAD_TIME
-from starloom.incremental import customers, products, sales
+from starloom.functions.dates import parse_yyyymmdd
+from starloom.incremental import customers, fact, products, sales
 from starloom.schemas import CUSTOMERS, LOAD_STAMP, PRODUCTS, RESENDS, SALES
 from starloom.sources.extracts import Extracts
 from starloom.sources.tables import scratch_table
@@ -19,8 +20,12 @@ __all__ = [
     "product_versions_merge",
     "sales_resend_merge",
     "sales_month_backfill",
+    "sales_late_customer_keys",
 ]
 
+# The days on which the second and the third batch begin.
+BATCH_STARTS = (date(2025, 1, 1), date(2025, 7, 1))
+
 
 def _periods(day: Column, starts: Sequence[date]) -> list[Column]:
     """Conditions that divide rows at each of the `starts`; undated rows go with the oldest."""
@@ -29,9 +34,7 @@ def _periods(day: Column, starts: Sequence[date]) -> list[Column]:
 
 
 def customers_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    batch_starts: Sequence[date] = (date(2025, 1, 1), date(2025, 7, 1)),
+    spark: SparkSession, data_dir: str, batch_starts: Sequence[date] = BATCH_STARTS
 ) -> DataFrame:
     """Build the customer table batch by batch, the last one delivered twice, with stable keys."""
     records = Extracts(spark, data_dir)[CUSTOMERS]
@@ -82,3 +85,18 @@ def sales_month_backfill(
     sales.store_sales(table, raw_sales, PREVIOUS_LOAD_TIME)
     sales.reload_months(table, raw_sales, first, last, LOAD_TIME)
     return sales.month_totals(table)
+
+
+def sales_late_customer_keys(
+    spark: SparkSession, data_dir: str, batch_starts: Sequence[date] = BATCH_STARTS
+) -> DataFrame:
+    """Load customers and sales batch by batch, keying each line once its customer has arrived."""
+    raw = Extracts(spark, data_dir)
+    dimension = scratch_table(spark, "customers", customers.KEY_RANGE)
+    table = scratch_table(spark, "keyed-sales", fact.KEYED_IN)
+    created = _periods(F.col("cst_create_date"), batch_starts)
+    ordered = _periods(parse_yyyymmdd(F.col("sls_order_dt")), batch_starts)
+    for number, (new_records, new_lines) in enumerate(zip(created, ordered, strict=True), start=1):
+        customers.upsert_customers(dimension, raw[CUSTOMERS].where(new_records), number)
+        fact.add_keyed_sales(table, raw[SALES].where(new_lines), dimension.read(), number)
+    return table.read()

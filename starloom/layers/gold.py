@@ -12,6 +12,7 @@ from starloom.layers.silver import identified
 from starloom.operators.grouping import last_per_key
 from starloom.operators.joins import Measured, enrich, lookup_all, measure
 from starloom.operators.ordering import add_surrogate_key
+from starloom.session import side_by_side
 
 # Kept with the product dimension to find a product's current version, but not published.
 VERSION_START = "start_date"
@@ -155,7 +156,12 @@ class SurrogateKeys:
     @classmethod
     def of(cls, customer_dimension: DataFrame, product_dimension: DataFrame) -> "SurrogateKeys":
         """Take the keys from the results of `dim_customers` and `dim_products`."""
-        return cls(customer_keys(customer_dimension), product_keys(product_dimension))
+        customers, products = side_by_side(
+            customer_dimension.sparkSession,
+            lambda: customer_keys(customer_dimension),
+            lambda: product_keys(product_dimension),
+        )
+        return cls(customers, products)
 
 
 def fact_sales(sales: DataFrame, keys: SurrogateKeys) -> DataFrame:

@@ -52,7 +52,8 @@ def _carried_over(blocks: DataFrame, *aggregates: Column) -> list[list[float]]:
 
 
 def _for_block(values: list[float], data_type: str) -> Column:
-    return F.array(*(F.lit(value).cast(data_type) for value in values))[F.col(BLOCK)]
+    entries = ", ".join(f"'{value}'" for value in values)
+    return F.expr(f"array({entries})").cast(f"array<{data_type}>")[F.col(BLOCK)]
 
 
 def add_surrogate_key(df: DataFrame, name: str, order_by: Ordering, start: int = 1) -> DataFrame:

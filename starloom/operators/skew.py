@@ -13,16 +13,21 @@ from starloom.session import rows_per_task
 # A key that just fills a task shows up about this often in the sample.
 _SAMPLED_PER_TASK = 100
 
+# A few slices per shuffle partition even out a hot key. More would only copy its partner rows.
+_SLICES_PER_PARTITION = 4
+
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with too many rows for one task, and the number of `tasks` that each needs."""
     limit = rows_per_task(df.sparkSession)
     fraction = min(1.0, _SAMPLED_PER_TASK / limit)
+    most = _SLICES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = F.least(F.ceil(F.count("*") / (fraction * limit)), F.lit(most))
     return (
         df.select(*keys)
         .sample(fraction, seed=0)
         .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / (fraction * limit)).cast("int").alias("tasks"))
+        .agg(tasks.cast("int").alias("tasks"))
         .where(F.col("tasks") > 1)
     )
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom import schemas
+from starloom.functions.text import empty_to_null
 from starloom.sources.archive import data_lines, delivery_dates
 
 
-def delivery_changes(archive: DataFrame) -> DataFrame:
-    """The lines of each feed whose number of copies differs from the delivery before.
+def _copies_before_and_after(archive: DataFrame) -> DataFrame:
+    """How often each line occurs in each delivery but the first, and in the delivery before.
 
     Every line is counted twice in one aggregation: as part of its own delivery, and as the
     starting point of the next.
@@ -31,7 +32,35 @@ def delivery_changes(archive: DataFrame) -> DataFrame:
             F.count_if(F.col("side") == 0).alias("copies_before"),
             F.count_if(F.col("side") == 1).alias("copies_after"),
         )
-        .where(F.col("copies_before") != F.col("copies_after"))
+    )
+
+
+def changed_lines(archive: DataFrame) -> DataFrame:
+    """The lines of each feed whose number of copies differs from the delivery before."""
+    return _copies_before_and_after(archive).where(F.col("copies_before") != F.col("copies_after"))
+
+
+def changed_keys(archive: DataFrame) -> DataFrame:
+    """The business keys that each delivery inserts, updates or deletes.
+
+    The sources send full extracts, and this turns them into the changes that an incremental load
+    needs. A line's key is its first field, ignoring case and surrounding spaces: the id of a
+    customer, version or category, or the number of an order. Lines without one share a null key.
+    """
+    before, after = F.col("copies_before"), F.col("copies_after")
+    first_field = F.substring_index("line_text", ",", 1)
+    key = F.upper(empty_to_null(F.trim(first_field))).alias("business_key")
+    action = F.when(F.sum(before) == 0, "inserted").when(F.sum(after) == 0, "deleted")
+    return (
+        _copies_before_and_after(archive)
+        .groupBy("delivery_date", "feed", key)
+        .agg(
+            action.when(F.bool_or(before != after), "updated").alias("action"),
+            F.sum(before).alias("lines_before"),
+            F.sum(after).alias("lines_after"),
+            F.sum(F.least(before, after)).alias("lines_kept"),
+        )
+        .dropna(subset="action")
     )
 
 

@@ -45,6 +45,7 @@ __all__ = [
     "customer_source_coverage",
     "product_version_overlaps",
     "delivery_diff",
+    "delivery_changes_by_key",
     "delivery_drift",
     "column_profile",
     "approx_heavy_keys",
@@ -220,7 +221,12 @@ def product_version_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that each delivery adds to or removes from the one before."""
-    return deliveries.delivery_changes(Extracts(spark, data_dir)[FEED_LINES])
+    return deliveries.changed_lines(Extracts(spark, data_dir)[FEED_LINES])
+
+
+def delivery_changes_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers, products and orders that each delivery inserts, updates or deletes."""
+    return deliveries.changed_keys(Extracts(spark, data_dir)[FEED_LINES])
 
 
 def delivery_drift(spark: SparkSession, data_dir: str, threshold: float = 4) -> DataFrame:

@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from starloom.session import ROWS_PER_TASK, build_session
-from tests.helpers import settings
+from starloom.session import build_session
+from tests.helpers import AT_SCALE, settings
 from tests.small_delivery import write_delivery
 
 
@@ -39,8 +39,8 @@ def deliver(tmp_path_factory):
 
 @pytest.fixture
 def at_scale(spark):
-    """Make small inputs behave like huge ones: no broadcasts, and keys turn hot at 20 rows."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_TASK: "20"}):
+    """Run a test with the settings `AT_SCALE`."""
+    with settings(spark, AT_SCALE):
         yield
 
 

@@ -12,7 +12,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from starloom import schemas
 from starloom.definitions import definition
-from starloom.session import literal_frame
+from starloom.session import ROWS_PER_TASK, literal_frame
+
+# Makes small inputs behave like huge ones: no broadcasts, and keys turn hot at 20 rows.
+AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_TASK: "20"}
 
 
 @contextmanager

@@ -52,6 +52,8 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert cli.main(["list"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert list(listed) == list(named_queries())
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert all(f"| `{name}` | {purpose} |" in documented for name, purpose in listed.items())
 
 
 def test_query_parameters_are_read_by_their_declared_types():
@@ -83,8 +85,11 @@ def test_the_stages_run_one_by_one(spark, console, deliver, capsys):
 
 
 def test_reports_and_streams_work_on_a_refreshed_warehouse(spark, console, deliver, capsys):
+    assert console.run("resume") == 2
     assert console.run("refresh", deliver(), "--stop-after", f"silver.{SALES}") == 0
     assert console.run("resume") == 0
+    history = console.result("sql", "SELECT run_no, count(*) AS n FROM load_history GROUP BY 1")
+    assert_rows(history, [(1, 9), (2, 7)])
 
     orders = console.new_path()
     assert cli.main(["run", "order_summary", console.location, "--output", orders]) == 0
@@ -111,6 +116,11 @@ def test_incremental_loads_build_on_what_earlier_commands_stored(console):
     keys = console.result("sql", "SELECT customer_key, cst_id FROM customers")
     assert_rows(keys, [(1, 9), (2, 8)])
 
+    console.load("key-sales", SALES, [sale("EARLY", 0)], "--batch", "2")
+    console.load("upsert-customers", CUSTOMERS, [(7,)], "--batch", "3")
+    console.load("key-sales", SALES, [], "--batch", "3")
+    assert_rows(console.result("sql", "SELECT customer_key FROM keyed_sales"), [(3,)])
+
     for month in (1, 2):
         version = (month, "CP-TE-T1", "Tent", 40.0, "T", date(2025, month, 1))
         console.load("merge-products", PRODUCTS, [version], "--batch", str(month))

@@ -5,12 +5,12 @@ from datetime import UTC, date, datetime
 import pytest
 
 from starloom.defaults import LOAD_TIME, PREVIOUS_LOAD_TIME
-from starloom.incremental import customers, products, sales
+from starloom.incremental import customers, fact, products, sales
 from starloom.layers.silver import clean_products
 from starloom.operators.lineage import checkpoint
 from starloom.schemas import CUSTOMERS, PRODUCTS, RESENDS, SALES
 from starloom.sources.tables import scratch_table
-from tests.helpers import assert_rows, raw
+from tests.helpers import assert_rows, frame, raw
 
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 1) for month in (1, 2, 3))
 
@@ -119,3 +119,22 @@ def test_a_backfill_replaces_its_months_and_empties_those_without_lines(spark):
     totals = sales.month_totals(table).select("order_month", "revenue", "last_loaded")
     assert_rows(totals, [*kept, (JANUARY, 50.0, LOAD_TIME)])
     assert len(folders & set(table.folders())) == 3
+
+
+def test_a_late_customer_keys_the_waiting_lines_and_touches_no_other(spark, any_scale):
+    table = scratch_table(spark, "keyed-sales", fact.KEYED_IN)
+
+    def load(batch, buyers, keys):
+        lines = raw(spark, SALES, [("A", "P", buyer) for buyer in buyers])
+        known = frame(spark, keys, "cst_id long, customer_key long")
+        fact.add_keyed_sales(table, lines, known, batch)
+
+    load(1, ["7", "GUEST", "9", *["8"] * 50], [(7, 1)])
+    [settled] = [folder for folder in table.folders() if folder.endswith("=1")]
+    for _ in range(2):
+        load(2, [" 7"], [(7, 1), (8, 2)])
+    assert_rows(
+        table.read().select("sls_cust_id", "customer_key", fact.KEYED_IN),
+        [("7", 1, 1), ("GUEST", None, 1), ("9", None, None), *[("8", 2, 2)] * 50, (" 7", 1, 2)],
+    )
+    assert settled in table.folders()

@@ -16,7 +16,7 @@ from starloom.models import queries
 from starloom.models.anomalies import score_orders
 from starloom.models.forecast import forecast_demand
 from starloom.models.imputation import suggest_lines
-from starloom.models.recommendations import recommend
+from starloom.models.recommendations import FAVOURITE_CATEGORIES, PRIOR_PURCHASES, recommend
 from starloom.models.repeat_purchase import predict_repeat_purchases
 from starloom.models.segments import segment_customers
 from starloom.schemas import PRODUCTS
@@ -148,6 +148,31 @@ def test_a_customer_who_owns_nearly_everything_gets_exactly_the_rest(spark, any_
     assert_rows(result, [(1, 1, "RARE"), (2, 1, "P07"), (2, 2, "P14"), (2, 3, "P21")])
 
 
+def test_recommendations_equal_those_of_scoring_every_product(spark, any_scale):
+    rng, day = random.Random(5), TRAINING_CUTOFF - timedelta(1)
+    category = {f"P{n:02d}": f"C{n % 6}" for n in range(60)}
+    bought = {(rng.choice([0, 0, *range(40)]), rng.choice(list(category))) for _ in range(400)}
+    buyers = Counter(product for _, product in bought)
+    shelf_buyers = Counter(category[product] for _, product in bought)
+    expected = []
+    for customer in {customer for customer, _ in bought}:
+        own = Counter(category[product] for buyer, product in bought if buyer == customer)
+        favourites = sorted(own, key=lambda shelf: (-own[shelf], shelf))[:FAVOURITE_CATEGORIES]
+        taste = {shelf: own[shelf] * len(bought) / shelf_buyers[shelf] for shelf in favourites}
+        scores = [
+            count / len(bought) * (1 + taste.get(category[product], 0) / PRIOR_PURCHASES)
+            for product, count in buyers.items()
+            if (customer, product) not in bought
+        ]
+        expected += [(customer, *best) for best in enumerate(sorted(scores, reverse=True)[:5], 1)]
+    lines = frame(
+        spark,
+        [(customer, product, category[product], day) for customer, product in sorted(bought)] * 2,
+        "customer_id long, product_number string, category_key string, order_date date",
+    )
+    assert_rows(recommend(lines, TRAINING_CUTOFF, places=5).drop("product_number"), expected)
+
+
 def test_forecast_beats_the_flat_baseline(spark, sample):
     found = queries.demand_forecast(spark, sample).toArrow().to_pandas()
     assert (found.forecast_units >= 0).all()

@@ -1,10 +1,14 @@
 """Every named query against its SQL definition: on the sample, on messy rows and on none."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
 import pytest
 
 from starloom.catalog import named_queries
 from starloom.definitions import defined_results
-from tests.helpers import assert_matches_definition, write_extracts
+from starloom.session import with_settings
+from tests.helpers import AT_SCALE, assert_matches_definition, write_extracts
 from tests.messy_extracts import messy_tables
 
 QUERIES = named_queries()
@@ -13,34 +17,57 @@ DEFINED = {name: name for name in QUERIES if name in defined_results()} | {
 }
 
 
+def run_and_compare(spark, data_dir, name):
+    """Queries without a definition must at least finish; their own tests check their rows."""
+    result = QUERIES[name](spark, data_dir)
+    if name in DEFINED:
+        return assert_matches_definition(result, data_dir, DEFINED[name])
+    return len(result.collect())
+
+
+@contextmanager
+def comparisons(request, spark, data_dir):
+    """Start the comparison of each selected test that uses the requesting fixture.
+
+    A query on so few rows leaves most cores idle, so several run at a time.
+    """
+    selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [item.callspec.params["name"] for item in selected]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {name: pool.submit(run_and_compare, spark, data_dir, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="module")
-def messy(tmp_path_factory):
-    return write_extracts(tmp_path_factory.mktemp("messy"), messy_tables(seed=1))
+def on_the_sample(request, spark, data_root):
+    with comparisons(request, spark, str(data_root / "sf0.01")) as running:
+        yield running
 
 
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return write_extracts(tmp_path_factory.mktemp("empty"), {})
+def on_messy_rows(request, spark, tmp_path_factory):
+    messy = write_extracts(tmp_path_factory.mktemp("messy"), messy_tables(seed=1))
+    with comparisons(request, with_settings(spark, AT_SCALE), messy) as running:
+        yield running
 
 
-def run_and_compare(spark, data_dir, name):
-    """Queries without a definition must at least finish; their own tests judge their rows."""
-    result = QUERIES[name](spark, data_dir)
-    if name in DEFINED:
-        return assert_matches_definition(result, data_dir, DEFINED[name])
-    return len(result.collect())
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, tmp_path_factory):
+    empty = write_extracts(tmp_path_factory.mktemp("empty"), {})
+    with comparisons(request, spark, empty) as running:
+        yield running
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_on_the_sample(spark, data_root, name):
-    assert run_and_compare(spark, str(data_root / "sf0.01"), name) > 0
+def test_query_on_the_sample(on_the_sample, name):
+    assert on_the_sample[name].result() > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_on_messy_rows_with_hot_keys_and_no_broadcasts(spark, messy, at_scale, name):
-    run_and_compare(spark, messy, name)
+def test_query_on_messy_rows_with_hot_keys_and_no_broadcasts(on_messy_rows, name):
+    on_messy_rows[name].result()
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_on_empty_tables(spark, empty, name):
-    run_and_compare(spark, empty, name)
+def test_query_on_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()
