@@ -14,7 +14,8 @@ from starloom.plans import bronze_load, gold_publish, quality_run, silver_load
 from starloom.plans.refresh import refresh_warehouse, resume_refresh
 from starloom.plans.report import LoadReport
 from starloom.quality import suite
-from starloom.sources.tables import Table
+from starloom.sources.files import Files
+from starloom.sources.tables import Table, tables_in
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming import jobs
 
@@ -45,6 +46,10 @@ def _incremental(spark: SparkSession, args: Namespace, name: str) -> Table:
     return Table(spark, f"{args.warehouse}/incremental/{name}", INCREMENTAL_TABLES[name])
 
 
+def _stream_folder(args: Namespace, job: str) -> str:
+    return f"{args.warehouse}/streams/{job}"
+
+
 def _raw_rows(spark: SparkSession, args: Namespace, extract: str) -> DataFrame:
     return spark.read.schema(schemas.EXTRACTS[extract]).parquet(args.rows)
 
@@ -57,6 +62,8 @@ def _recorded(report: LoadReport, warehouse: Warehouse, earlier_runs: int = 0) -
 
 def refresh(spark: SparkSession, args: Namespace) -> LoadReport:
     """Rebuild the whole warehouse from a delivery of CSV files."""
+    if not Files(spark).exists(args.delivery):
+        raise FileNotFoundError(f"there is no delivery at {args.delivery}; nothing was changed")
     report = refresh_warehouse(
         spark, args.delivery, args.warehouse, args.load_time, args.name, args.stop_after
     )
@@ -154,7 +161,7 @@ def key_sales(spark: SparkSession, args: Namespace) -> str:
 
 def stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a streaming job on the files that have arrived since it last ran."""
-    kind, folder = STREAM_JOBS[args.job], f"{args.warehouse}/streams/{args.job}"
+    kind, folder = STREAM_JOBS[args.job], _stream_folder(args, args.job)
     if kind is jobs.FactFeed:
         job = jobs.FactFeed(spark, folder, gold_publish.published_keys(_open(spark, args)))
     else:
@@ -186,8 +193,9 @@ def sql(spark: SparkSession, args: Namespace) -> DataFrame:
 def retired(spark: SparkSession, args: Namespace) -> str:
     """List the folders that no table uses any more, for a retention job to remove."""
     warehouse = _open(spark, args)
-    layers = warehouse.layers.values()
-    tables = [layer.table(name) for layer in layers for name in layer.table_names()]
+    homes = [layer.path for layer in warehouse.layers.values()]
+    homes += [_stream_folder(args, job) for job in STREAM_JOBS]
+    tables = [table for home in homes for table in tables_in(spark, home)]
     tables += _side_tables(warehouse, args).values()
     return "\n".join(folder for table in tables for folder in table.retired_folders())
 

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from typing import Any
 
+from pyspark.sql import functions as F
+
 from starloom.catalog import named_queries
 from starloom.cli import commands
 from starloom.plans.refresh import STEPS
@@ -97,7 +99,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(f"starloom: {error}", file=sys.stderr)
         return 2
     if isinstance(result, LoadReport):
-        result.to_frame(spark).show(truncate=False)
+        result.to_frame(spark).withColumn("seconds", F.round("seconds", 1)).show(truncate=False)
         print(f"finished in {result.seconds:.1f} s")
         return 0 if result.succeeded else 1
     if isinstance(result, str):

@@ -7,6 +7,7 @@ from starloom.functions.dates import newest_first
 from starloom.incremental.merge import replace_keys
 from starloom.layers.silver import CUSTOMER_ATTRIBUTES, conform_customers, identified
 from starloom.operators.grouping import first_per_key
+from starloom.operators.joins import lookup, measure
 from starloom.operators.lineage import checkpoint_observing
 from starloom.operators.ordering import add_surrogate_key
 from starloom.sources.tables import Table
@@ -31,6 +32,22 @@ def _ranked_record() -> Column:
     return F.struct(age, *CUSTOMER_ATTRIBUTES, "cst_create_date")
 
 
+def _inserts(offered: DataFrame, batch: int, first_key: int) -> DataFrame:
+    new = offered.select(
+        "cst_id",
+        F.col("offered").alias("record"),
+        F.lit(batch).alias("first_batch"),
+        F.lit(batch).alias("last_batch"),
+    )
+    return add_surrogate_key(new, "customer_key", ["cst_id"], start=first_key)
+
+
+def _stored_form(changes: DataFrame, keys_per_range: int) -> DataFrame:
+    key_range = F.floor(F.col("customer_key") / keys_per_range).alias(KEY_RANGE)
+    cleaned = conform_customers(changes.select("*", "record.*"))
+    return cleaned.select(*_CURRENT_COLUMNS, "record", key_range)
+
+
 def upsert_customers(
     table: Table, records: DataFrame, batch: int, keys_per_range: int = KEYS_PER_RANGE
 ) -> int:
@@ -40,38 +57,33 @@ def upsert_customers(
     The raw record is stored beside the cleaned one, so that a tie between batches is decided as
     in a full load, and any batch can be replayed without effect.
     """
-    offered = identified(records).groupBy("cst_id").agg(F.min(_ranked_record()).alias("offered"))
-    number = F.lit(batch)
-    if table.exists():
-        stored = table.read()
-    else:
-        unset = {"customer_key": "long", "first_batch": "int", "last_batch": "int"}
-        blank = offered.withColumnRenamed("offered", "record").limit(0)
-        stored = blank.withColumns({name: F.lit(None).cast(kind) for name, kind in unset.items()})
-
-    state = ["customer_key", "record", "first_batch", "last_batch"]
-    is_new = F.col("customer_key").isNull()
+    offered = measure(
+        identified(records).groupBy("cst_id").agg(F.min(_ranked_record()).alias("offered"))
+    )
+    if not table.exists():
+        table.replace(_stored_form(_inserts(offered.rows, batch, first_key=1), keys_per_range))
+        return offered.row_count
+
+    stored, number = table.read(), F.lit(batch)
     seen_before = number.between(F.col("first_batch"), F.col("last_batch"))
-    changes, counts = checkpoint_observing(
-        offered.join(stored.select("cst_id", *state), "cst_id", "left")
-        .where(is_new | (F.col("offered") < F.col("record")) | ~seen_before)
-        .select(
+    is_unchanged = seen_before & (F.col("record") <= F.col("offered"))
+    known, counts = checkpoint_observing(
+        lookup(stored, offered, "cst_id", "inner"), unchanged=F.count_if(is_unchanged)
+    )
+    changed = offered.row_count - counts["unchanged"]
+    if changed:
+        updates = known.where(~is_unchanged).select(
             "customer_key",
             "cst_id",
             F.least("record", "offered").alias("record"),
             F.least("first_batch", number).alias("first_batch"),
             F.greatest("last_batch", number).alias("last_batch"),
-        ),
-        changed=F.count("*"),
-    )
-    if counts["changed"] or not table.exists():
-        next_key = (stored.agg(F.max("customer_key")).first()[0] or 0) + 1
-        unnumbered = changes.where(is_new).drop("customer_key")
-        inserts = add_surrogate_key(unnumbered, "customer_key", ["cst_id"], start=next_key)
-        rows = conform_customers(changes.where(~is_new).union(inserts).select("*", "record.*"))
-        key_range = F.floor(F.col("customer_key") / keys_per_range).alias(KEY_RANGE)
-        replace_keys(table, F.col("cst_id"), rows.select(*_CURRENT_COLUMNS, "record", key_range))
-    return counts["changed"]
+        )
+        last_key = stored.agg(F.max("customer_key")).first()[0] or 0
+        inserts = _inserts(offered.rows.join(known, "cst_id", "left_anti"), batch, last_key + 1)
+        changes = _stored_form(updates.unionByName(inserts), keys_per_range)
+        replace_keys(table, F.col("cst_id"), changes)
+    return changed
 
 
 def current_customers(table: Table) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.layers.gold import buyer_id
 from starloom.layers.silver import clean_sales
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, narrowed_to
 from starloom.sources.tables import Table
 
 # The partition column: the batch that settled a line's key, null while the line is waiting.
@@ -27,11 +27,8 @@ def add_keyed_sales(table: Table, raw_sales: DataFrame, customers: DataFrame, ba
     lines = clean_sales(raw_sales)
     if table.exists():
         lines = lines.unionByName(waiting_lines(table).select(lines.columns))
-    keys = customers.select("cst_id", "customer_key")
+    stated = lines.withColumn("cst_id", buyer_id())
+    keys = narrowed_to(customers.select("cst_id", "customer_key"), stated, "cst_id")
     is_settled = F.col("customer_key").isNotNull() | F.col("cst_id").isNull()
-    keyed = (
-        lookup(lines.withColumn("cst_id", buyer_id()), keys, "cst_id")
-        .withColumn(KEYED_IN, F.when(is_settled, batch))
-        .drop("cst_id")
-    )
-    table.replace_partitions(keyed, [batch, None], batch)
+    keyed = lookup(stated, keys, "cst_id").withColumn(KEYED_IN, F.when(is_settled, batch))
+    table.replace_partitions(keyed.drop("cst_id"), [batch, None], batch)

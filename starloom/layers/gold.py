@@ -10,7 +10,7 @@ from starloom.functions.parsing import parse_integer
 from starloom.functions.text import match_key
 from starloom.layers.silver import identified
 from starloom.operators.grouping import last_per_key
-from starloom.operators.joins import Measured, enrich, lookup_all, measure
+from starloom.operators.joins import Measured, enrich, lookup_all, measure, narrowed_to
 from starloom.operators.ordering import add_surrogate_key
 from starloom.session import side_by_side
 
@@ -75,6 +75,11 @@ def sold_product() -> Column:
     return match_key(F.col("sls_prd_key"))
 
 
+def stated_keys() -> list[Column]:
+    """Both business keys of a sales line, named as in the dimensions."""
+    return [buyer_id().alias("customer_id"), sold_product().alias("product_number")]
+
+
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """CRM customers completed from the ERP and numbered 1 to N by id.
 
@@ -163,16 +168,23 @@ class SurrogateKeys:
         )
         return cls(customers, products)
 
+    def for_batch(self, sales: DataFrame) -> "SurrogateKeys":
+        """The keys for a batch of lines that is small beside the dimensions."""
+        stated = sales.select(stated_keys())
+
+        def needed(keys: Measured, column: str) -> Measured:
+            return keys if keys.fits_broadcast else measure(narrowed_to(keys.rows, stated, column))
+
+        return SurrogateKeys(
+            needed(self.customers, "customer_id"), needed(self.products, "product_number")
+        )
+
 
 def fact_sales(sales: DataFrame, keys: SurrogateKeys) -> DataFrame:
     """Every cleaned sales line with the surrogate keys of its customer and its product.
 
     No line is dropped: an unknown customer or product gives a null key.
     """
-    lines = sales.select(
-        buyer_id().alias("customer_id"),
-        sold_product().alias("product_number"),
-        *(F.col(raw).alias(name) for raw, name in SALES_NAMES.items()),
-    )
+    lines = sales.select(*stated_keys(), *SALES_NAMES).withColumnsRenamed(SALES_NAMES)
     dimensions = {"customer_id": keys.customers, "product_number": keys.products}
     return lookup_all(lines, dimensions).select(*FACT_COLUMNS)

@@ -79,10 +79,7 @@ def product_profiles(products: DataFrame, categories: DataFrame | None = None) -
 def stated_lines(sales: DataFrame) -> DataFrame:
     """Cleaned lines under business names, with the ids that they state, whether known or not."""
     return sales.withColumnsRenamed(gold.SALES_NAMES).select(
-        order_key(F.col("order_number")).alias("order_number"),
-        gold.buyer_id().alias("customer_id"),
-        gold.sold_product().alias("product_number"),
-        *_LINE_COLUMNS,
+        order_key(F.col("order_number")).alias("order_number"), *gold.stated_keys(), *_LINE_COLUMNS
     )
 
 

@@ -43,6 +43,9 @@ class Measured:
         return replace(self, rows=self.rows.toDF(*columns))
 
 
+Dimension = DataFrame | Measured
+
+
 def _byte_size(value: Column, data_type: DataType) -> Column:
     size = F.lit(_WORD_BYTES).cast("long")
     if isinstance(data_type, StringType | BinaryType):
@@ -56,7 +59,7 @@ def _byte_size(value: Column, data_type: DataType) -> Column:
     return size
 
 
-def measure(df: DataFrame | Measured) -> Measured:
+def measure(df: Dimension) -> Measured:
     """Checkpoint `df`, counting its rows and their uncompressed bytes on the way."""
     if isinstance(df, Measured):
         return df
@@ -136,7 +139,7 @@ def prepare_join(
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame | Measured, on: str | Sequence[str], how: str = "left"
+    facts: DataFrame, dimension: Dimension, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
     """The rows of `facts.join(dimension, on, how)`, whatever the sizes and the skew.
 
@@ -148,7 +151,7 @@ def lookup(
     return prepare_join(facts, measured, on, how)(facts, measured.rows)
 
 
-def lookup_all(facts: DataFrame, dimensions: Mapping[str, DataFrame | Measured]) -> DataFrame:
+def lookup_all(facts: DataFrame, dimensions: Mapping[str, Dimension]) -> DataFrame:
     """Left-join several dimensions, each on the column of `facts` that it is listed under."""
     measured = concurrently(facts.sparkSession, measure, dimensions.values())
     joined = facts
@@ -157,6 +160,18 @@ def lookup_all(facts: DataFrame, dimensions: Mapping[str, DataFrame | Measured])
     return joined
 
 
+def narrowed_to(dimension: Dimension, batch: DataFrame, key: str) -> Dimension:
+    """At least the rows of a large dimension that match a batch of facts.
+
+    If the batch has few keys, one scan picks their rows, and the dimension is never shuffled.
+    """
+    keys = measure(batch.select(key).distinct())
+    if not keys.fits_broadcast:
+        return dimension
+    rows = dimension.rows if isinstance(dimension, Measured) else dimension
+    return lookup(rows, keys, key, "left_semi")
+
+
 def enrich(df: DataFrame, key: str, *sources: tuple[DataFrame, str]) -> DataFrame:
     """Add the columns of each (table, key column) source whose business key matches `key`.
 

@@ -14,7 +14,7 @@ Segments come first. The texts of any crowded segment are matched by deletions i
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import Measured, lookup, measure
+from starloom.operators.joins import Dimension, lookup, measure
 from starloom.operators.lineage import checkpoint
 
 # A segment that more texts than this share is crowded: deletions are then the cheaper way.
@@ -93,7 +93,7 @@ def _deletion_signatures(texts: DataFrame, max_edits: int) -> DataFrame:
     return variants.select("block", "text", F.xxhash64("block", rest).alias("signature"))
 
 
-def _verified(probes: DataFrame, index: DataFrame | Measured, max_edits: int) -> DataFrame:
+def _verified(probes: DataFrame, index: Dimension, max_edits: int) -> DataFrame:
     others = measure(index).renamed("block", "other", "signature")
     met = lookup(probes, others, ["block", "signature"], "inner")
     return (

@@ -19,6 +19,7 @@ from starloom.plans.quality_run import run_quality
 from starloom.plans.report import LOADED, LoadReport, Outcome, attempt, log_outcome
 from starloom.plans.silver_load import load_silver
 from starloom.session import concurrently
+from starloom.sources.files import Files
 from starloom.sources.warehouse import Warehouse
 
 # The stages of a refresh in order, and the tables that each one writes.
@@ -45,6 +46,7 @@ def refresh_warehouse(
     is one of `STEPS` and leaves the steps after it to `resume_refresh`.
     """
     steps = _steps_through(stop_after)
+    delivery = Files(spark).qualified(delivery)
     warehouse = Warehouse(spark, location, name)
     warehouse.reset()
     warehouse.refresh_progress.write(

@@ -21,6 +21,7 @@ from starloom.sources.files import Files, SavedState, scratch_folder
 
 PartitionValue = date | int | None
 
+_STATE_FOLDER = "_state"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -36,7 +37,7 @@ class Table:
         self.partition_by = partition_by
         self._files = Files(spark)
         self.path = self._files.qualified(path)
-        self._state = SavedState(self._files, f"{self.path}/_state")
+        self._state = SavedState(self._files, f"{self.path}/{_STATE_FOLDER}")
 
     def exists(self) -> bool:
         """Whether the table has been written and not dropped since."""
@@ -164,6 +165,13 @@ class Table:
         return deleted
 
 
+def tables_in(spark: SparkSession, folder: str) -> list[Table]:
+    """The tables directly below a folder, dropped ones included."""
+    files = Files(spark)
+    paths = (f"{folder}/{name}" for name in files.names_in(folder))
+    return [Table(spark, path) for path in paths if files.exists(f"{path}/{_STATE_FOLDER}")]
+
+
 def scratch_table(spark: SparkSession, name: str, partition_by: str | None = None) -> Table:
     """A table that does not exist yet, in the cluster's shared scratch space."""
     return Table(spark, scratch_folder(spark, name), partition_by)

@@ -63,7 +63,7 @@ class FactFeed(StreamJob):
         return silver.clean_sales(stream)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.fact.append(gold.fact_sales(rows, self.keys), batch)
+        self.fact.append(gold.fact_sales(rows, self.keys.for_batch(rows)), batch)
 
     def read(self) -> DataFrame:
         return self.fact.read()

@@ -88,6 +88,7 @@ def test_reports_and_streams_work_on_a_refreshed_warehouse(spark, console, deliv
     assert console.run("resume") == 2
     assert console.run("refresh", deliver(), "--stop-after", f"silver.{SALES}") == 0
     assert console.run("resume") == 0
+    assert console.run("refresh", "mistyped/delivery") == 2
     history = console.result("sql", "SELECT run_no, count(*) AS n FROM load_history GROUP BY 1")
     assert_rows(history, [(1, 9), (2, 7)])
 

@@ -63,6 +63,13 @@ def test_only_a_dimension_within_the_limit_is_broadcast(spark):
             assert joins.prepare_join(facts, joins.measure(dimension), "key").broadcast is fits
 
 
+@pytest.mark.parametrize(("limit", "kept"), [(1000, [3, 5]), (10, range(500))])
+def test_a_dimension_is_narrowed_only_to_a_small_batch(spark, limit, kept):
+    batch = frame(spark, [(3,), (3,), (5,), (None,), (-1,)], "id long")
+    with settings(spark, {BROADCAST_BYTES: str(limit)}):
+        assert_rows(joins.narrowed_to(spark.range(500), batch, "id"), [(key,) for key in kept])
+
+
 @pytest.mark.parametrize(
     ("parent", "certain", "plain"),
     [([1, 1], [2, 2], [2, 2, None]), ([1, None], [], [2, 2, None]), ([], *[[1, 2, 2, None]] * 2)],
