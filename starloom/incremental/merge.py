@@ -11,10 +11,11 @@ def replace_keys(table: Table, key: Column, rows: DataFrame, batch: int | None =
     """Let `rows` replace all stored rows that have one of their keys, and insert the rest.
 
     Only the partitions that lose or gain a row are rewritten, and with no rows nothing is. To
-    find them, just the stored table's key is read.
+    find them, just the stored table's key is read. Their other rows are copied without a shuffle
+    as long as the incoming keys can be broadcast.
     """
     if not table.exists():
-        table.replace(rows, batch)
+        table.replace(table.clustered(rows), batch)
         return
     incoming = measure(rows)
     if not incoming.row_count:
@@ -26,4 +27,6 @@ def replace_keys(table: Table, key: Column, rows: DataFrame, batch: int | None =
     touched = [row[0] for row in losing.union(incoming.rows.select(partition)).distinct().collect()]
     is_touched = partition.isin(touched) | (partition.isNull() & F.lit(None in touched))
     kept = lookup(stored.where(is_touched), keys, "_key", "left_anti").drop("_key")
-    table.replace_partitions(kept.unionByName(incoming.rows), touched, batch)
+    if not keys.fits_broadcast:
+        kept = table.clustered(kept)
+    table.replace_partitions(kept.unionByName(table.clustered(incoming.rows)), touched, batch)

@@ -27,7 +27,7 @@ def _stored_form(raw_lines: DataFrame, load_time: datetime) -> DataFrame:
 
 def store_sales(table: Table, raw_sales: DataFrame, load_time: datetime) -> None:
     """Clean all lines and store them in a table partitioned by `ORDER_MONTH`."""
-    table.replace(_stored_form(raw_sales, load_time))
+    table.replace(table.clustered(_stored_form(raw_sales, load_time)))
 
 
 def reload_months(
@@ -43,7 +43,7 @@ def reload_months(
         raise ValueError(f"the range of months from {first} to {last} is empty")
     in_range = F.col("sls_order_dt").between(to_yyyymmdd(months[0]), to_yyyymmdd(months[-1]) + 30)
     rows = _stored_form(raw_sales.where(in_range), load_time).dropna(subset=ORDER_MONTH)
-    table.replace_partitions(rows, months)
+    table.replace_partitions(table.clustered(rows), months)
 
 
 def month_totals(table: Table) -> DataFrame:

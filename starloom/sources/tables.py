@@ -87,15 +87,20 @@ class Table:
         """An unused folder to write to; readers ignore it until it is committed."""
         return f"{self.path}/load={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Bring scattered rows together by partition, so that writing them gives few files.
+
+        A partition that is too large for one task is still split.
+        """
+        return rows.hint("rebalance", self.partition_by)
+
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows without showing them to readers, and return their folders."""
         folder = self.new_folder()
         if not self.partition_by:
             rows.write.parquet(folder)
             return [folder]
-        # Rebalancing gives few files per partition, yet splits a partition that is very large.
-        balanced = rows.hint("rebalance", self.partition_by)
-        balanced.write.partitionBy(self.partition_by).parquet(folder)
+        rows.write.partitionBy(self.partition_by).parquet(folder)
         return [f"{folder}/{name}" for name in self._files.names_in(folder)]
 
     def commit(self, folders: Sequence[str], schema: StructType, batch: int | None = None) -> None:
