@@ -70,6 +70,7 @@ def _arguments() -> dict[str, dict[str, Any]]:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starloom", description="A sales warehouse on Spark.")
+    parser.add_argument("--local", action="store_true", help="tune Spark for this one machine")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     subparsers.add_parser("list", help="List the named queries.").set_defaults(command=None)
     arguments = _arguments()
@@ -92,7 +93,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
-    spark = build_session()
+    spark = build_session("local[*]" if args.local else None)
     try:
         result = args.command(spark, args)
     except (FileNotFoundError, ValueError) as error:

@@ -18,12 +18,15 @@ _PRECISION = 1_000_000
 
 
 def _latest_versions(products: DataFrame) -> DataFrame:
+    """Name, category and `product_line`. Among tied versions, the line never picks the name."""
     versions = products.dropna(subset="prd_key").withColumn(
         "product_number", match_key(F.col("prd_key"))
     )
     highest_id_first = [F.col("prd_id").isNull(), F.bitwise_not("prd_id")]
-    order = [newest_first(F.col("prd_start_dt")), *highest_id_first, "prd_line"]
-    return first_per_key(versions, ["product_number"], order)
+    order = [newest_first(F.col("prd_start_dt")), *highest_id_first]
+    line = F.min(F.struct(*order, "prd_line"))["prd_line"]
+    described_by = [*order, "prd_nm", "cat_key"]
+    return first_per_key(versions, ["product_number"], described_by, product_line=line)
 
 
 def _clues() -> Column:
@@ -42,9 +45,7 @@ def suggest_lines(products: DataFrame) -> DataFrame:
     label = F.col("product_line")
     tallies = {name: F.count_if(label == line) for name, line in lines.items()}
     described, line_sizes = checkpoint_observing(
-        _latest_versions(products).select(
-            "product_number", F.col("prd_line").alias("product_line"), _clues().alias("clues")
-        ),
+        _latest_versions(products).select("product_number", label, _clues().alias("clues")),
         **tallies,
     )
     mentions = described.select("product_number", label, F.explode("clues").alias("clue"))
