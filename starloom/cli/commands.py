@@ -173,6 +173,14 @@ def stream(spark: SparkSession, args: Namespace) -> DataFrame:
     return job.read()
 
 
+def compact(spark: SparkSession, args: Namespace) -> str:
+    """Merge the many small files in the tables of a streaming job that is not running."""
+    tables = tables_in(spark, _stream_folder(args, args.job))
+    for table in tables:
+        table.compact()
+    return f"{len(tables)} tables compacted"
+
+
 def _side_tables(warehouse: Warehouse, args: Namespace) -> dict[str, Table]:
     audit = {"quality_summary": warehouse.quality_summary, "load_history": warehouse.load_history}
     quarantines = {f"rejected_{feed}": warehouse.rejected_lines(feed) for feed in schemas.FEEDS}

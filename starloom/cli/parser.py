@@ -31,6 +31,7 @@ _ARGUMENTS_BY_COMMAND = {
     commands.merge_resends: "warehouse rows --batch --load-time",
     commands.key_sales: "warehouse rows --batch",
     commands.stream: "warehouse job inbox --name --every --output",
+    commands.compact: "warehouse job",
     commands.sql: "warehouse statement --name --output",
     commands.retired: "warehouse --name",
     commands.run: "query source --set --output",

@@ -92,7 +92,7 @@ class Table:
 
         A partition that is too large for one task is still split.
         """
-        return rows.hint("rebalance", self.partition_by)
+        return rows.hint("rebalance", *([self.partition_by] if self.partition_by else []))
 
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows without showing them to readers, and return their folders."""
@@ -161,6 +161,15 @@ class Table:
         kept = [folder for folder in self.folders() if not folder.endswith(replaced)]
         self.commit(kept + staged, rows.schema, batch)
 
+    def compact(self) -> None:
+        """Rewrite the rows that many small batches have added as few files in one folder."""
+        before = self._existing_state()
+        rows = self.read()
+        staged = self.stage(self.clustered(rows))
+        if self._state.read() != before:
+            raise RuntimeError(f"{self.path} was written meanwhile, and is left as it is")
+        self.commit(staged, rows.schema)
+
     def delete_where(self, condition: Column) -> int:
         """Delete the rows for which `condition` is true, and return how many there were."""
         rows = self.read()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import schemas
-from starloom.session import with_settings
+from starloom.session import is_local, with_settings
 from starloom.sources.files import Files
 from starloom.sources.tables import Table
 
@@ -24,6 +24,15 @@ _STATE_ON_DISK = {
 }
 
 
+def _streaming_session(spark: SparkSession) -> SparkSession:
+    """Each shuffle partition opens a state store, so one machine gets no more than it has cores."""
+    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
+    partitions = int(spark.conf.get(setting))
+    if is_local(context.master):
+        partitions = min(partitions, context.defaultParallelism)
+    return with_settings(spark, _STATE_ON_DISK | {setting: str(partitions)})
+
+
 class StreamJob(ABC):
     """A streaming job that keeps its tables and its progress in `folder`.
 
@@ -38,7 +47,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._streaming = with_settings(spark, _STATE_ON_DISK)
+        self._streaming = _streaming_session(spark)
 
     def table(self, name: str) -> Table:
         """One of the job's tables."""

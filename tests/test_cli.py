@@ -99,6 +99,7 @@ def test_reports_and_streams_work_on_a_refreshed_warehouse(spark, console, deliv
 
     inbox = console.parquet(SALES, [sale("ON3", 0)])
     assert console.run("stream", "fact-sales", inbox) == 0
+    assert cli.main(["compact", console.location, "fact-sales"]) == 0
     fact = console.result("stream", "fact-sales", console.parquet(SALES, [sale("ON4", 0)], inbox))
     keys = fact.select("order_number", "customer_key", "product_key")
     assert_rows(keys, [("ON3", 1, 2), ("ON4", 1, 2)])
@@ -106,9 +107,9 @@ def test_reports_and_streams_work_on_a_refreshed_warehouse(spark, console, deliv
     capsys.readouterr()
     assert console.run("retired") == 0
     retired = [Path(line.removeprefix("file:")) for line in capsys.readouterr().out.splitlines()]
-    # The twelve empty tables of the setup, and the customers from before the delete.
+    # The twelve empty tables of the setup, and what the delete and the compaction replaced.
     with_files = [folder.parts[-3:-1] for folder in retired if any(folder.iterdir())]
-    assert (len(retired), with_files) == (13, [("silver", CUSTOMERS)])
+    assert (len(retired), with_files) == (14, [("silver", CUSTOMERS), ("fact-sales", "fact_sales")])
 
 
 def test_incremental_loads_build_on_what_earlier_commands_stored(console):

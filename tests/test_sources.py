@@ -116,6 +116,7 @@ def test_only_the_first_line_of_each_file_is_a_header_however_files_are_split(sp
     with settings(spark, packed):
         feed = read_feed(spark, str(folder), BRONZE[LOCATIONS])
     assert_rows(feed.rows.groupBy("cid").count(), [("cid", 300), ("short", 20), ("kept", 1)])
+    assert len(feed.rows.inputFiles()) <= spark.sparkContext.defaultParallelism
 
 
 def test_rejects_are_counted_per_delivered_file_across_its_parts(spark, tmp_path):
@@ -179,6 +180,23 @@ def test_a_batch_is_taken_once(spark, tmp_path):
     assert_rows(Table(spark, str(tmp_path / "t")).read(), [(0,), (1,)])
 
 
+def test_compaction_keeps_rows_and_batches_and_yields_to_another_writer(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "t"))
+    for batch in range(3):
+        table.append(spark.range(2), batch)
+    table.compact()
+    assert (len(table.read().inputFiles()), table.count(), table.has_taken(2)) == (1, 6, True)
+
+    class Interrupted(Table):
+        def stage(self, rows):
+            table.append(spark.range(2), batch=3)
+            return super().stage(rows)
+
+    with pytest.raises(RuntimeError, match="meanwhile"):
+        Interrupted(spark, table.path).compact()
+    assert table.count() == 8
+
+
 def test_replacing_partitions_leaves_the_others_in_place(spark, tmp_path):
     ddl = "part int, value string"
     table = Table(spark, str(tmp_path / "t"), partition_by="part")

@@ -56,10 +56,10 @@ def test_a_crash_quarantines_each_bad_line_once(spark, tmp_path, crash_in_second
 
 
 def test_a_new_job_goes_on_with_messages_that_are_split_late_or_repeated(spark, tmp_path):
-    older, newer = (datetime(2025, 4, day, tzinfo=UTC) for day in (1, 2))
+    older, newer = datetime(2025, 4, 1), datetime(2025, 4, 2)
 
     def line(order, price, sent_at):
-        return order, "P", "1", 20250301, 0, 0, None, 1, price, sent_at
+        return order, "P", "1", 20250301, 0, 0, None, 1, price, sent_at.replace(tzinfo=UTC)
 
     def state_after(*lines):
         inbox = str(tmp_path / "inbox")
@@ -68,13 +68,30 @@ def test_a_new_job_goes_on_with_messages_that_are_split_late_or_repeated(spark,
         job.catch_up(inbox)
         return job.read()
 
-    assert_rows(state_after(line("A", 1.004, newer)), [("A", 1, *_utc(newer, newer), 1, 1.0)])
+    assert_rows(state_after(line("A", 1.004, newer)), [("A", 1, newer, newer, 1, 1.0)])
     late = state_after(line("A", 1.004, newer), line("a ", 1.004, newer), line("A", 9.0, older))
-    assert_rows(late, [("A", 2, *_utc(older, newer), 2, 2.01)])
+    assert_rows(late, [("A", 2, older, newer, 2, 2.01)])
 
 
-def _utc(*times):
-    return [time.replace(tzinfo=None) for time in times]
+def test_a_following_job_picks_up_files_while_it_runs(spark, tmp_path):
+    inbox = str(tmp_path / "inbox")
+
+    def arrive(*orders):
+        lines = [(order, "P", "1", 20250309, 0, 0, None, 2, 5.0) for order in orders]
+        raw(spark, SALES, lines).write.mode("append").parquet(inbox)
+
+    class TwoBatches(jobs.WeeklyRevenue):
+        def store(self, rows, batch):
+            super().store(rows, batch)
+            if batch == 1:
+                raise RuntimeError("a stop made up for the test")
+            arrive("A", "B")
+
+    arrive("A")
+    job = TwoBatches(spark, str(tmp_path / "job"))
+    with pytest.raises(StreamingQueryException, match="made up"):
+        job.follow(inbox, "1 second")
+    assert_rows(job.read(), [(date(2025, 3, 3), 2, 4, 20.0)])
 
 
 def test_compaction_keeps_the_totals_and_the_batch_number(spark):
