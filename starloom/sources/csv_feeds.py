@@ -49,7 +49,7 @@ def without_carriage_return(line: Column) -> Column:
 
 
 def _is_unusual(schema: StructType) -> Column:
-    """Whether a line needs a look at each field. One match clears the others, nearly all."""
+    """Whether a line needs a look at each field. Nearly all are cleared by this one match."""
     notations = EVERYDAY_NOTATIONS | {"string": f"[^,]{{1,{MAX_TEXT_LENGTH}}}+"}
     fields = ",".join(f"(?:{notations[column.dataType.simpleString()]})?+" for column in schema)
     return ~F.col("line_text").rlike(rf"\A{fields}\z")

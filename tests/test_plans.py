@@ -1,6 +1,7 @@
-"""The load plans on a small delivery: failures, reruns and restarts."""
+"""The load plans: failures, reruns and restarts, and their results against brute force."""
 
 from datetime import datetime
+from itertools import takewhile
 
 import pytest
 
@@ -15,6 +16,7 @@ from starloom.plans.silver_load import load_silver, with_freshness
 from starloom.schemas import BRONZE, CUSTOMERS, FEEDS, PRODUCTS, SALES, SILVER
 from starloom.sources.warehouse import CatalogTable, Warehouse, scratch_place, scratch_warehouse
 from tests.helpers import assert_rows, defined_rows, forget_catalog, rows_of, write_extracts
+from tests.messy_extracts import messy_tables
 from tests.small_delivery import STAR
 
 
@@ -139,22 +141,25 @@ def test_a_crashed_refresh_resumes_without_redoing_or_exposing_tables(spark, del
     assert resume_refresh(spark, location, name).outcomes == report.outcomes
 
 
-@pytest.fixture(scope="module")
-def sample(data_root):
-    return str(data_root / "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "messy"])
+def sample(request, data_root, tmp_path_factory):
+    """A folder of extracts. In the messy one, a feed of the latest delivery fails."""
+    if request.param == "messy":
+        return write_extracts(tmp_path_factory.mktemp("messy"), messy_tables(seed=2))
+    return str(data_root / request.param)
 
 
 @pytest.fixture(scope="module")
 def latest_delivery(sample, tmp_path_factory):
-    """The sample's latest delivery as typed extracts, parsed by the SQL definitions."""
-    tables = {
-        feed: defined_rows(
-            sample, "bronze_master_ingest", ", ".join(BRONZE[feed].names), f"table_name = '{feed}'"
-        )
-        for feed in FEEDS
-        if feed != SALES
-    }
-    tables[SALES] = defined_rows(sample, "bronze_sales_ingest")
+    """The latest delivery up to its first failed feed, parsed by the SQL definitions."""
+
+    def accepted(feed):
+        if feed == SALES:
+            return defined_rows(sample, "bronze_sales_ingest")
+        columns = ", ".join(BRONZE[feed].names)
+        return defined_rows(sample, "bronze_master_ingest", columns, f"table_name = '{feed}'")
+
+    tables = dict(zip(FEEDS, takewhile(bool, map(accepted, FEEDS)), strict=False))
     return write_extracts(tmp_path_factory.mktemp("typed"), tables)
 
 
