@@ -10,12 +10,13 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from starloom.functions.text import match_key
+from starloom.operators.grouping import union_all
 from starloom.operators.lineage import checkpoint_observing
 from starloom.operators.skew import hot_keys
-from starloom.session import broadcast_bytes, concurrently
+from starloom.session import broadcast_bytes, concurrently, rows_per_task
 
 # Keys beyond the hottest 10,000 hold under 0.01% of the rows each, and are joined unsalted.
 MAX_SALTED_KEYS = 10_000
@@ -54,6 +55,8 @@ def _byte_size(value: Column, data_type: DataType) -> Column:
         return sum((_byte_size(value[field.name], field.dataType) for field in data_type), size)
     if isinstance(data_type, ArrayType):
         element = data_type.elementType
+        if isinstance(element, NumericType):
+            return size + size * F.coalesce(F.array_size(value), F.lit(0))
         filled = F.aggregate(value, size, lambda so_far, item: so_far + _byte_size(item, element))
         return F.coalesce(filled, size)
     return size
@@ -116,8 +119,16 @@ class KeyedJoin:
         )
 
 
+def _rows(side: Dimension) -> DataFrame:
+    return side.rows if isinstance(side, Measured) else side
+
+
+def _may_overload_a_task(side: Dimension) -> bool:
+    return not isinstance(side, Measured) or side.row_count > rows_per_task(side.rows.sparkSession)
+
+
 def prepare_join(
-    facts: DataFrame, dimension: Measured, on: str | Sequence[str], how: str = "left"
+    facts: Dimension, dimension: Measured, on: str | Sequence[str], how: str = "left"
 ) -> KeyedJoin:
     """Choose between a broadcast, a plain shuffle and a salted shuffle for these two sides."""
     if how not in _JOIN_TYPES:
@@ -125,30 +136,36 @@ def prepare_join(
     keys = [on] if isinstance(on, str) else list(on)
     if dimension.fits_broadcast:
         return KeyedJoin(keys, how, broadcast=True)
-    splittable = dimension.rows.limit(0) if how in _FILTERING_JOINS else dimension.rows
-    in_facts = hot_keys(facts, keys).withColumnRenamed("tasks", "_fact_tasks")
-    in_dimension = hot_keys(splittable.dropna(subset=keys), keys)
+    sampled = []
+    if _may_overload_a_task(facts):
+        sampled.append(hot_keys(_rows(facts), keys).select(*keys, "tasks", F.lit(1)))
+    if _may_overload_a_task(dimension) and how not in _FILTERING_JOINS:
+        matchable = dimension.rows.dropna(subset=keys)
+        sampled.append(hot_keys(matchable, keys).select(*keys, F.lit(1), "tasks"))
+    if not sampled:
+        return KeyedJoin(keys, how)
+    tasks = ("_fact_tasks", "_dimension_tasks")
     hot = measure(
-        in_facts.unionByName(in_dimension, allowMissingColumns=True)
+        union_all(side.toDF(*keys, *tasks) for side in sampled)
         .groupBy(*keys)
-        .agg(F.max("_fact_tasks").alias("_fact_tasks"), F.max("tasks").alias("_dimension_tasks"))
-        .orderBy(F.greatest("_fact_tasks", "_dimension_tasks").desc())
+        .agg(*(F.max(name).alias(name) for name in tasks))
+        .orderBy(F.greatest(*tasks).desc())
         .limit(MAX_SALTED_KEYS)
     )
     return KeyedJoin(keys, how, hot=hot.rows if hot.row_count else None)
 
 
 def lookup(
-    facts: DataFrame, dimension: Dimension, on: str | Sequence[str], how: str = "left"
+    facts: Dimension, dimension: Dimension, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
     """The rows of `facts.join(dimension, on, how)`, whatever the sizes and the skew.
 
     The columns of `facts` come first. For semi and anti joins, pass distinct keys. If the
-    dimension is large, the keys of `facts` are read once more to find the hot ones, so checkpoint
+    dimension is large, the keys of `facts` are read once more to find the hot ones, so measure
     facts that are costly to compute.
     """
     measured = measure(dimension)
-    return prepare_join(facts, measured, on, how)(facts, measured.rows)
+    return prepare_join(facts, measured, on, how)(_rows(facts), measured.rows)
 
 
 def lookup_all(facts: DataFrame, dimensions: Mapping[str, Dimension]) -> DataFrame:
@@ -168,8 +185,7 @@ def narrowed_to(dimension: Dimension, batch: DataFrame, key: str) -> Dimension:
     keys = measure(batch.select(key).distinct())
     if not keys.fits_broadcast:
         return dimension
-    rows = dimension.rows if isinstance(dimension, Measured) else dimension
-    return lookup(rows, keys, key, "left_semi")
+    return lookup(dimension, keys, key, "left_semi")
 
 
 def enrich(df: DataFrame, key: str, *sources: tuple[DataFrame, str]) -> DataFrame:

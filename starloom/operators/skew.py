@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.session import rows_per_task
+from starloom.session import rows_per_task, shuffle_partitions
 
 # A key that just fills a task shows up about this often in the sample.
 _SAMPLED_PER_TASK = 100
@@ -21,7 +21,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with too many rows for one task, and the number of `tasks` that each needs."""
     limit = rows_per_task(df.sparkSession)
     fraction = min(1.0, _SAMPLED_PER_TASK / limit)
-    most = _SLICES_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = _SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession)
     tasks = F.least(F.ceil(F.count("*") / (fraction * limit)), F.lit(most))
     return (
         df.select(*keys)

@@ -1,6 +1,7 @@
 """Spark sessions, the library's two settings, and small helpers around a session."""
 
 import os
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache
@@ -71,10 +72,21 @@ def _sibling(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> Spark
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """The largest measured size that may be broadcast; negative if broadcasts are turned off."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    """The largest measured size that may be broadcast; negative if broadcasts are turned off.
+
+    Without the library's own setting, a threshold that was set for Spark holds, or else 64 MB.
+    """
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "64m")
+    if threshold.startswith("-"):
         return -1
-    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
+    size = spark.conf.get(BROADCAST_BYTES, threshold).strip().lower()
+    number, unit = re.fullmatch(r"(\d+)([kmgt]?)b?", size).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t").index(unit)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def rows_per_task(spark: SparkSession) -> int:
