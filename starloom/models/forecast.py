@@ -16,7 +16,8 @@ from starloom.functions.dates import month_number
 from starloom.operators.joins import lookup
 from starloom.operators.lineage import checkpoint
 
-HISTORY_MONTHS = 48
+# A year's seasons count this much beside those of the year after.
+YEARLY_WEIGHT = 0.9
 
 # A wider group's ratio weighs as much as this many of the narrower group's own orders.
 PRIOR_ORDERS = 1000
@@ -61,7 +62,7 @@ def forecast_demand(lines: DataFrame, cutoff: date, months: int) -> DataFrame:
 def _monthly_series(lines: DataFrame, cutoff: date, months: int) -> DataFrame:
     """Per subcategory with history: its `sales` by month, counted from 0 at the cut-off."""
     month = F.col("month")
-    is_past, is_used = month < 0, month.between(-HISTORY_MONTHS, months - 1)
+    is_past = month < 0
     offset = month_number(F.col("order_date")) - month_number(F.lit(cutoff))
     entry = F.struct(month, F.struct("units", "orders"))
     return (
@@ -74,11 +75,10 @@ def _monthly_series(lines: DataFrame, cutoff: date, months: int) -> DataFrame:
         .groupBy("subcategory")
         .agg(
             F.coalesce(F.min(F.when(is_past, F.col("category"))), F.lit("")).alias("category"),
-            F.map_from_entries(F.collect_list(F.when(is_used, entry))).alias("sales"),
-            F.min(F.when(is_used & is_past, month)).alias("first_month"),
-            F.bool_or(is_past).alias("has_history"),
+            F.map_from_entries(F.collect_list(F.when(month < months, entry))).alias("sales"),
+            F.min(F.when(is_past, month)).alias("first_month"),
         )
-        .where("has_history")
+        .dropna(subset="first_month")
     )
 
 
@@ -98,26 +98,30 @@ def _year_from(first: Column, term: Callable[[Column], Column] = _orders_in) ->
     return _sum_over(F.sequence(first, first + 11), term)
 
 
+def _on_sale_by(month: Column) -> Column:
+    """Whether there were orders in the year up to `month`. A stray early date starts no series."""
+    return _year_from(month - 11) > 0
+
+
 def _season_evidence(step: Column) -> list[Column]:
-    """The orders of the same month in past years, and what their centred yearly means predict."""
+    """The orders of the same month in all past years, and what their centred means predict."""
 
     def has_full_year_around(month: Column) -> Column:
-        return (month - 6 >= F.col("first_month")) & (month + 6 < 0)
+        return (month + 6 < 0) & _on_sale_by(month - 6)
 
     def centred_mean(month: Column) -> Column:
         return (_year_from(month - 6) + _year_from(month - 5)) / 24
 
-    same_months = F.sequence(step - HISTORY_MONTHS, step - 12, F.lit(12))
-    usable = F.filter(same_months, has_full_year_around)
-    return [
-        _sum_over(usable, _orders_in).alias("season_seen"),
-        _sum_over(usable, centred_mean).alias("season_base"),
-    ]
+    def weighted(term: Callable[[Column], Column]) -> Column:
+        return _sum_over(usable, lambda month: term(month) * F.pow(YEARLY_WEIGHT, -month / 12 - 1))
+
+    usable = F.filter(F.sequence(step, "first_month", F.lit(-12)), has_full_year_around)
+    return [weighted(_orders_in).alias("season_seen"), weighted(centred_mean).alias("season_base")]
 
 
 def _growth_evidence() -> list[Column]:
     """The orders of the last two years, if the subcategory was on sale throughout."""
-    is_established = F.col("first_month") <= -24
+    is_established = _on_sale_by(F.lit(-24))
     return [
         F.when(is_established, _year_from(F.lit(first))).otherwise(0.0).alias(name)
         for name, first in (("growth_seen", -12), ("growth_base", -24))

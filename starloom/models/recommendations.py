@@ -1,6 +1,6 @@
-"""Product recommendations from each customer's favourite categories and what sells now.
+"""Product recommendations from the categories that each customer buys in and what sells now.
 
-A product's score is its share of recent buyers. In the categories that the customer buys most
+A product's score is its share of recent buyers. In every category that the customer has bought
 in, it is raised by how much more they buy there than people do in general. The order within a
 category is thus the same for everyone, so products are ranked once on "shelves", one per category
 and one for the whole range. A customer takes from the front of their shelves just enough to be
@@ -18,8 +18,6 @@ from starloom.operators.joins import lookup
 from starloom.operators.lineage import checkpoint, checkpoint_observing
 from starloom.operators.ordering import add_surrogate_key
 
-FAVOURITE_CATEGORIES = 3
-
 # A purchase counts half as much towards a product's popularity after this many days.
 HALF_LIFE_DAYS = 365
 
@@ -69,9 +67,6 @@ def _shelved_products(owned: DataFrame, total_weight: int) -> DataFrame:
 def _slots_to_try(owned: DataFrame, slots: DataFrame, places: int) -> DataFrame:
     """The front of each shelf that a customer looks at, with their `affinity` for that shelf."""
     per_shelf = owned.groupBy("customer_id", "shelf").agg(F.count("*").alias("bought"))
-    favourites = top_per_key(
-        per_shelf, ["customer_id"], [F.col("bought").desc(), "shelf"], FAVOURITE_CATEGORIES
-    ).drop("place")
     overall = per_shelf.groupBy("customer_id", F.lit(_WHOLE_RANGE).alias("shelf")).agg(
         F.sum("bought").alias("bought")
     )
@@ -81,7 +76,7 @@ def _slots_to_try(owned: DataFrame, slots: DataFrame, places: int) -> DataFrame:
         F.sum("popularity").alias("share"),
     )
     own_taste = F.when(F.col("shelf") != _WHOLE_RANGE, F.try_divide("bought", "share"))
-    visits = lookup(checkpoint(favourites.union(overall)), shelves, "shelf", "inner").select(
+    visits = lookup(checkpoint(per_shelf.union(overall)), shelves, "shelf", "inner").select(
         "customer_id",
         "first_slot",
         (1 + F.coalesce(own_taste, F.lit(0)) / PRIOR_PURCHASES).alias("affinity"),

@@ -16,7 +16,7 @@ from starloom.models import queries
 from starloom.models.anomalies import score_orders
 from starloom.models.forecast import forecast_demand
 from starloom.models.imputation import suggest_lines
-from starloom.models.recommendations import FAVOURITE_CATEGORIES, PRIOR_PURCHASES, recommend
+from starloom.models.recommendations import PRIOR_PURCHASES, recommend
 from starloom.models.repeat_purchase import predict_repeat_purchases
 from starloom.models.segments import segment_customers
 from starloom.schemas import PRODUCTS
@@ -157,8 +157,7 @@ def test_recommendations_equal_those_of_scoring_every_product(spark, any_scale):
     expected = []
     for customer in {customer for customer, _ in bought}:
         own = Counter(category[product] for buyer, product in bought if buyer == customer)
-        favourites = sorted(own, key=lambda shelf: (-own[shelf], shelf))[:FAVOURITE_CATEGORIES]
-        taste = {shelf: own[shelf] * len(bought) / shelf_buyers[shelf] for shelf in favourites}
+        taste = {shelf: own[shelf] * len(bought) / shelf_buyers[shelf] for shelf in own}
         scores = [
             count / len(bought) * (1 + taste.get(category[product], 0) / PRIOR_PURCHASES)
             for product, count in buyers.items()
@@ -173,6 +172,39 @@ def test_recommendations_equal_those_of_scoring_every_product(spark, any_scale):
     assert_rows(recommend(lines, TRAINING_CUTOFF, places=5).drop("product_number"), expected)
 
 
+def test_a_fourth_category_counts_towards_a_recommendation(spark):
+    bought = [(1, f"{shelf}{n}") for shelf in "ABC" for n in (1, 2)]
+    bought += [(1, "D1"), (2, "D2"), (3, "E1"), (4, "E1")]
+    lines = frame(
+        spark,
+        [(customer, product, product[0], date(2025, 1, 1)) for customer, product in bought],
+        "customer_id long, product_number string, category_key string, order_date date",
+    )
+    # D2 has a tenth of all purchases; one purchase in D, which has a fifth, doubles that.
+    result = recommend(lines, TRAINING_CUTOFF, places=2).where("customer_id = 1")
+    assert_rows(result.select("product_number", "score"), [("D2", 0.2), ("E1", 0.2)])
+
+
+def test_forecast_learns_a_season_from_more_than_four_years_ago(spark):
+    months = [
+        ("Camp", "Tents", date(year, month, 1), 3000 if month == 9 and year < 2020 else 1000, 1)
+        for year in range(2016, 2026)
+        for month in range(1, 13)
+    ]
+    ddl = "category string, subcategory string, order_date date, orders int, quantity int"
+
+    def forecast(rows):
+        orders = F.explode(F.sequence(F.lit(1), "orders"))
+        lines = frame(spark, rows, ddl).withColumn("order_number", orders)
+        found = forecast_demand(lines, TRAINING_CUTOFF, 3).orderBy("forecast_month").collect()
+        return [row.forecast_units for row in found]
+
+    july, august, september = forecast(months)
+    assert max(july, august) < 1000 and september > 1200
+    stray = ("Camp", "Tents", date(1900, 1, 1), 1, 1)
+    assert forecast([*months, stray]) == pytest.approx([july, august, september])
+
+
 def test_forecast_beats_the_flat_baseline(spark, sample):
     found = queries.demand_forecast(spark, sample).toArrow().to_pandas()
     assert (found.forecast_units >= 0).all()
