@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import nested, offsets_of, owners_of, ranges, run_heads
@@ -31,6 +31,7 @@ BUCKET_BYTES = 8 * 1024 * 1024
 MAX_FREQUENT = 1_000_000
 
 _SAMPLED_WHEN_FREQUENT = 100
+_TASKS_PER_PARTITION = 4
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _TOKEN_BYTES = 6
 
@@ -119,15 +120,19 @@ def shingle_sets(docs: DataFrame, text_bytes: int, width: int, min_shared: float
     """
     spark = docs.sparkSession
     texts = docs.where(F.col("text") != "").select(text_node(), "text")
-    buckets = max(ceil(text_bytes / BUCKET_BYTES), 2 * shuffle_partitions(spark)) | 1
+    # An odd count makes the bucket depend on the bits of the hash that do not travel.
+    buckets = max(ceil(text_bytes / BUCKET_BYTES), spark.sparkContext.defaultParallelism) | 1
+    tasks = min(buckets, _TASKS_PER_PARTITION * shuffle_partitions(spark))
     frequent = spark.sparkContext.broadcast(_frequent(texts, width))
-    return (
-        texts.mapInArrow(partial(_scatter, width, buckets, frequent), _PARCELS)
-        .groupBy("bucket")
-        .applyInArrow(lambda parcels: _count(parcels, buckets), _PARCELS)
-        .groupBy("bucket")
-        .applyInArrow(lambda parcels: _gather(parcels, min_shared), _SETS)
-    )
+    scattered = texts.mapInArrow(partial(_scatter, width, buckets, frequent), _PARCELS)
+    counted = _by_bucket(scattered, tasks).applyInArrow(lambda own: _count(own, buckets), _PARCELS)
+    return _by_bucket(counted, tasks).applyInArrow(lambda own: _gather(own, min_shared), _SETS)
+
+
+def _by_bucket(parcels: DataFrame, tasks: int) -> GroupedData:
+    """Deal the buckets out in turn. They are equally large, and hashing would pile some up."""
+    placed = parcels.withColumn("task", (F.col("bucket") % tasks).cast("int"))
+    return placed.repartitionById(tasks, "task").groupBy("task", "bucket")
 
 
 def _frequent(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
