@@ -11,8 +11,12 @@ from starloom.session import is_local, with_settings
 from starloom.sources.files import Files
 from starloom.sources.tables import Table
 
-# Spark would otherwise pass over a file that is a week older than the newest it has seen.
-_INBOX_OPTIONS = {"recursiveFileLookup": True, "maxBytesPerTrigger": 2**36, "maxFileAge": "3650d"}
+_INBOX_OPTIONS = {
+    "recursiveFileLookup": True,
+    "maxBytesPerTrigger": 2**36,
+    # No file is too old. Spark would pass over one that is a week older than the newest it knows.
+    "maxFileAge": f"{2**63 - 1}ms",
+}
 
 # No row is ever too late, so state is never evicted and has to live on disk, not on the heap.
 _STATE_ON_DISK = {

@@ -1,5 +1,6 @@
 """Streams under crashes and restarts: however batches are cut, every row counts exactly once."""
 
+import os
 from datetime import UTC, date, datetime
 from itertools import count
 
@@ -55,6 +56,17 @@ def test_a_crash_quarantines_each_bad_line_once(spark, tmp_path, crash_in_second
     assert job.read().count() == 3
 
 
+def test_a_file_of_any_age_is_ingested_after_a_newer_one(spark, tmp_path):
+    job, inbox = jobs.FeedIngest(spark, str(tmp_path / "job")), tmp_path / "inbox"
+    for order, modified in (("NEW", None), ("OLD", (0, 0))):
+        line = (date(2025, 1, 1), SALES, 1, 2, f"{order},P,1,,,,,,")
+        raw(spark, FEED_LINES, [line]).write.parquet(str(inbox / order))
+        for file in (inbox / order).iterdir():
+            os.utime(file, modified)
+        job.catch_up(str(inbox))
+    assert_rows(job.read().select("sls_ord_num"), [("NEW",), ("OLD",)])
+
+
 def test_a_new_job_goes_on_with_messages_that_are_split_late_or_repeated(spark, tmp_path):
     older, newer = datetime(2025, 4, 1), datetime(2025, 4, 2)
 
