@@ -1,6 +1,6 @@
 """The star schema: a customer dimension, a product dimension and the sales fact."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,14 @@ from starloom.functions.parsing import parse_integer
 from starloom.functions.text import match_key
 from starloom.layers.silver import identified
 from starloom.operators.grouping import last_per_key
-from starloom.operators.joins import Measured, enrich, lookup_all, measure, narrowed_to
+from starloom.operators.joins import (
+    Measured,
+    enrich,
+    lookup_all,
+    measure,
+    measure_repeating,
+    narrowed_to,
+)
 from starloom.operators.ordering import add_surrogate_key
 from starloom.session import side_by_side
 
@@ -142,7 +149,8 @@ def current_versions(versions: DataFrame) -> DataFrame:
 
 def customer_keys(customer_dimension: DataFrame) -> Measured:
     """The surrogate keys of each customer id."""
-    return measure(customer_dimension.select("customer_id", "customer_key"))
+    keys = customer_dimension.select("customer_id", "customer_key")
+    return measure_repeating(keys, "customer_id")
 
 
 def product_keys(product_dimension: DataFrame) -> Measured:
@@ -173,7 +181,9 @@ class SurrogateKeys:
         stated = sales.select(stated_keys())
 
         def needed(keys: Measured, column: str) -> Measured:
-            return keys if keys.fits_broadcast else measure(narrowed_to(keys.rows, stated, column))
+            if keys.fits_broadcast:
+                return keys
+            return replace(measure(narrowed_to(keys, stated, column)), crowded=keys.crowded)
 
         return SurrogateKeys(
             needed(self.customers, "customer_id"), needed(self.products, "product_number")

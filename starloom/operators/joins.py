@@ -3,23 +3,29 @@
 The dimension is checkpointed and weighed in one pass. If it is small it is broadcast, and the
 large table is not shuffled at all. Otherwise both sides are shuffled, and each hot key is salted
 over as many tasks as it needs.
+
+A key that the dimension repeats can give far more rows than either side has. Such crowded keys
+are joined apart, in tiles that are cut by the size of their output.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from math import sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from starloom.functions.text import match_key
-from starloom.operators.grouping import union_all
-from starloom.operators.lineage import checkpoint_observing
-from starloom.operators.skew import hot_keys
-from starloom.session import broadcast_bytes, concurrently, rows_per_task
+from starloom.operators.lineage import checkpoint, checkpoint_observing
+from starloom.operators.skew import HotKeys, find_hot_keys, has_hot_key
+from starloom.session import broadcast_bytes, concurrently, rows_per_task, shuffle_partitions
+
+# A key with more dimension rows than this is crowded.
+MAX_FAN_OUT = 100
 
-# Keys beyond the hottest 10,000 hold under 0.01% of the rows each, and are joined unsalted.
-MAX_SALTED_KEYS = 10_000
+# Tiles are small beside a task's share, so that hashing them to tasks comes out even.
+_TILES_PER_TASK = 16
 
 _WORD_BYTES = 8
 _FILTERING_JOINS = ("left_semi", "left_anti")
@@ -28,11 +34,15 @@ _JOIN_TYPES = ("left", "inner", *_FILTERING_JOINS)
 
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed DataFrame and its size. Measure a dimension once to join it many times."""
+    """A checkpointed DataFrame and its size. Measure a dimension once to join it many times.
+
+    `crowded` lists the crowded keys with their numbers of rows, if `measure_repeating` found any.
+    """
 
     rows: DataFrame
     row_count: int
     byte_size: int
+    crowded: "Measured | None" = None
 
     @property
     def fits_broadcast(self) -> bool:
@@ -47,6 +57,14 @@ class Measured:
 Dimension = DataFrame | Measured
 
 
+def _rows(side: Dimension) -> DataFrame:
+    return side.rows if isinstance(side, Measured) else side
+
+
+def _listed(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
 def _byte_size(value: Column, data_type: DataType) -> Column:
     size = F.lit(_WORD_BYTES).cast("long")
     if isinstance(data_type, StringType | BinaryType):
@@ -71,6 +89,16 @@ def measure(df: Dimension) -> Measured:
     return Measured(rows, size["rows"], size["bytes"] or 0)
 
 
+def measure_repeating(dimension: Dimension, on: str | Sequence[str]) -> Measured:
+    """Measure a dimension that may repeat its keys `on`, and count the crowded ones exactly."""
+    measured, keys = measure(dimension), _listed(on)
+    limit = min(MAX_FAN_OUT, rows_per_task(measured.rows.sparkSession))
+    if measured.row_count <= limit:
+        return measured
+    crowded = measured.rows.dropna(subset=keys).groupBy(keys).count().where(F.col("count") > limit)
+    return measured if crowded.isEmpty() else replace(measured, crowded=measure(crowded))
+
+
 @dataclass(frozen=True)
 class KeyedJoin:
     """An equi-join tuned to its inputs, reusable for inputs of the same shape in a loop."""
@@ -78,49 +106,64 @@ class KeyedJoin:
     keys: list[str]
     how: str
     broadcast: bool = False
-    hot: DataFrame | None = None
+    hot: HotKeys | None = None
+    crowded: Measured | None = None
 
     def __call__(self, facts: DataFrame, dimension: DataFrame) -> DataFrame:
         added = [name for name in dimension.columns if name not in self.keys]
         columns = facts.columns + ([] if self.how in _FILTERING_JOINS else added)
+        if self.crowded is None:
+            return self._join(facts, dimension).select(columns)
+        crowded = self.crowded.renamed(*self.keys, "_matches")
+        ordinary, wide = (
+            [lookup(side, crowded, self.keys, how) for side in (facts, dimension)]
+            for how in ("left_anti", "left_semi")
+        )
+        tiled = self._tiled_join(*wide, crowded.rows)
+        return self._join(*ordinary).select(columns).union(tiled.select(columns))
+
+    def _join(self, facts: DataFrame, dimension: DataFrame) -> DataFrame:
         if self.hot is not None:
-            return self._salted_join(facts, dimension).select(columns)
+            sliced, copied = self.hot.sliced(facts), self.hot.copied(dimension)
+            return sliced.join(copied, [*self.keys, HotKeys.SALT], self.how)
         if self.broadcast:
             dimension = F.broadcast(dimension)
-        return facts.join(dimension, self.keys, self.how).select(columns)
+        return facts.join(dimension, self.keys, self.how)
 
-    def _salted_join(self, facts: DataFrame, dimension: DataFrame) -> DataFrame:
-        """Cut both sides of a hot key into slices, and join every two slices in their own task.
+    def _tiled_join(self, facts: DataFrame, dimension: DataFrame, crowded: DataFrame) -> DataFrame:
+        """Cut both sides of each key into slices, and join every two slices in a tile of their own.
 
-        Salts must not change when a task is retried. Facts are therefore salted by input
-        partition, which is indifferent to row order; the checkpointed dimension by position.
+        Both sides are checkpointed, so that a retried task slices them alike. The number of
+        partitions is stated, or Spark would merge them because their input is small.
         """
-        matchable = dimension.dropna(subset=self.keys).withColumn("_matched", F.lit(True))
-        left = self._salt(facts, F.spark_partition_id(), own="_fact", other="_dimension")
-        right = self._salt(
-            matchable, F.monotonically_increasing_id(), own="_dimension", other="_fact"
-        ).drop("_fact_tasks", "_dimension_tasks")
-        joined = left.join(right, [*self.keys, "_fact_salt", "_dimension_salt"], self.how)
-        if self.how != "left":
-            return joined
-        # A key that is hot in the dimension has matches, even if one of its slices is empty.
-        return joined.where(F.col("_matched") | (F.col("_dimension_tasks") == 1))
-
-    def _salt(self, side: DataFrame, position: Column, own: str, other: str) -> DataFrame:
-        renamed = {key: f"_hot_{key}" for key in self.keys}
-        is_hot = [F.col(key).eqNullSafe(F.col(hot_key)) for key, hot_key in renamed.items()]
-        every_other_slice = F.sequence(F.lit(0), F.col(f"{other}_tasks") - 1)
-        return (
-            side.join(F.broadcast(self.hot.withColumnsRenamed(renamed)), is_hot, "left")
-            .drop(*renamed.values())
-            .fillna(1, [f"{own}_tasks", f"{other}_tasks"])
-            .withColumn(f"{own}_salt", (position % F.col(f"{own}_tasks")).cast("int"))
-            .withColumn(f"{other}_salt", F.explode(every_other_slice))
+        spark, keys = facts.sparkSession, self.keys
+        tile = max(rows_per_task(spark) / _TILES_PER_TASK, MAX_FAN_OUT)
+        row = F.monotonically_increasing_id().alias("_row")
+        left, right = (measure(side.select("*", row)) for side in (facts, dimension))
+        count, matches = F.col("_facts"), F.col("_matches")
+        matches_per_tile = F.least(matches, F.greatest(F.lit(sqrt(tile)), tile / count))
+        slices = measure(
+            left.rows.groupBy(keys)
+            .agg(F.count("*").alias("_facts"))
+            .join(crowded, keys)
+            .select(
+                *keys,
+                F.ceil(count * matches_per_tile / tile).alias("_left_slices"),
+                F.ceil(matches / matches_per_tile).alias("_right_slices"),
+            )
         )
+        tile_keys = [*keys, "_left_slice", "_right_slice"]
 
+        def dealt(side: Measured, own: str, other: str) -> DataFrame:
+            return (
+                lookup(side, slices, keys, "inner")
+                .withColumn(own, F.pmod(F.xxhash64("_row"), F.col(f"{own}s")))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+                .repartition(shuffle_partitions(spark), *tile_keys)
+            )
 
-def _rows(side: Dimension) -> DataFrame:
-    return side.rows if isinstance(side, Measured) else side
+        partners = dealt(right, "_right_slice", "_left_slice").hint("merge")
+        return dealt(left, "_left_slice", "_right_slice").join(partners, tile_keys)
 
 
 def _may_overload_a_task(side: Dimension) -> bool:
@@ -133,26 +176,15 @@ def prepare_join(
     """Choose between a broadcast, a plain shuffle and a salted shuffle for these two sides."""
     if how not in _JOIN_TYPES:
         raise ValueError(f"join type must be one of {_JOIN_TYPES}, not {how!r}")
-    keys = [on] if isinstance(on, str) else list(on)
+    keys, multiplies = _listed(on), how not in _FILTERING_JOINS
+    crowded = dimension.crowded if multiplies else None
     if dimension.fits_broadcast:
-        return KeyedJoin(keys, how, broadcast=True)
-    sampled = []
-    if _may_overload_a_task(facts):
-        sampled.append(hot_keys(_rows(facts), keys).select(*keys, "tasks", F.lit(1)))
-    if _may_overload_a_task(dimension) and how not in _FILTERING_JOINS:
-        matchable = dimension.rows.dropna(subset=keys)
-        sampled.append(hot_keys(matchable, keys).select(*keys, F.lit(1), "tasks"))
-    if not sampled:
-        return KeyedJoin(keys, how)
-    tasks = ("_fact_tasks", "_dimension_tasks")
-    hot = measure(
-        union_all(side.toDF(*keys, *tasks) for side in sampled)
-        .groupBy(*keys)
-        .agg(*(F.max(name).alias(name) for name in tasks))
-        .orderBy(F.greatest(*tasks).desc())
-        .limit(MAX_SALTED_KEYS)
-    )
-    return KeyedJoin(keys, how, hot=hot.rows if hot.row_count else None)
+        return KeyedJoin(keys, how, broadcast=True, crowded=crowded)
+    if multiplies and crowded is None and _may_overload_a_task(dimension):
+        if has_hot_key(dimension.rows, keys):
+            crowded = measure_repeating(dimension, keys).crowded
+    hot = find_hot_keys(_rows(facts), keys) if _may_overload_a_task(facts) else None
+    return KeyedJoin(keys, how, hot=hot, crowded=crowded)
 
 
 def lookup(
@@ -160,9 +192,10 @@ def lookup(
 ) -> DataFrame:
     """The rows of `facts.join(dimension, on, how)`, whatever the sizes and the skew.
 
-    The columns of `facts` come first. For semi and anti joins, pass distinct keys. If the
-    dimension is large, the keys of `facts` are read once more to find the hot ones, so measure
-    facts that are costly to compute.
+    The columns of `facts` come first. For semi and anti joins, pass distinct keys; for others,
+    pass a dimension that may repeat its keys through `measure_repeating`. If the dimension is
+    large, the keys of `facts` are read once more to find the hot ones, so measure facts that are
+    costly to compute.
     """
     measured = measure(dimension)
     return prepare_join(facts, measured, on, how)(_rows(facts), measured.rows)
@@ -192,21 +225,59 @@ def enrich(df: DataFrame, key: str, *sources: tuple[DataFrame, str]) -> DataFram
     """Add the columns of each (table, key column) source whose business key matches `key`.
 
     Keys match ignoring case and trailing spaces. Rows without a match stay, and a row with
-    several matches is repeated for each combination of them. This is meant for master data: `df`
-    is checkpointed along with the sources, so looking for its hot keys does not compute it again.
+    several matches is repeated for each combination of them. This is meant for master data: the
+    rows are checkpointed before any join that has to look at them twice.
     """
 
     def matchable(table: DataFrame, column: str) -> DataFrame:
         return table.withColumn("_match", match_key(F.col(column)))
 
-    additions = [matchable(source, column).drop(column) for source, column in sources]
-    own, *others = concurrently(df.sparkSession, measure, [matchable(df, key), *additions])
-    joined = own.rows
-    for other in others:
-        joined = prepare_join(own.rows, other, "_match")(joined, other.rows)
+    def prepared(source: tuple[DataFrame, str]) -> Measured:
+        return measure_repeating(matchable(*source).drop(source[1]), "_match")
+
+    joined = matchable(df, key)
+    for source in concurrently(df.sparkSession, prepared, sources):
+        in_one_pass = source.fits_broadcast and source.crowded is None
+        joined = lookup(joined if in_one_pass else checkpoint(joined), source, "_match")
     return joined.drop("_match")
 
 
+@dataclass(frozen=True)
+class ForeignKey:
+    """A child's key and the keys that its parent has. Only a `suspect` row can be an orphan."""
+
+    value: Column
+    known: Measured
+    suspect: Column
+
+    @classmethod
+    def to(
+        cls,
+        value: Column,
+        parent: DataFrame,
+        primary_key: Column,
+        null_aware: bool = True,
+        is_stated: Column | None = None,
+    ) -> "ForeignKey":
+        """Collect a parent's distinct keys; see `orphans` for the arguments."""
+        known, suspect = measure(parent.select(primary_key.alias("_key")).distinct()), F.lit(True)
+        if null_aware and known.row_count:
+            is_certain = known.rows.where(F.col("_key").isNull()).isEmpty()
+            suspect = F.lit(is_certain) & (value.isNotNull() if is_stated is None else is_stated)
+        return cls(value, known, suspect)
+
+    def orphans(self, child: DataFrame) -> DataFrame:
+        """The orphans among the rows of `child`."""
+        suspects = child.where(self.suspect).withColumn("_key", self.value)
+        return lookup(suspects, self.known, "_key", "left_anti").drop("_key")
+
+    def flagged(self, child: DataFrame, name: str) -> DataFrame:
+        """All rows of `child`, with the column `name` saying whether each is an orphan."""
+        marked = replace(self.known, rows=self.known.rows.withColumn(name, F.lit(False)))
+        joined = lookup(child.withColumn("_key", self.value), marked, "_key").drop("_key")
+        return joined.withColumn(name, F.coalesce(name, self.suspect))
+
+
 def orphans(
     child: DataFrame,
     foreign_key: Column,
@@ -222,9 +293,4 @@ def orphans(
     is an orphan only if the parent is empty. `is_stated` tells a missing key from an unreadable
     one, and defaults to the key not being null. Without `null_aware` it is a plain anti join.
     """
-    known = measure(parent.select(primary_key.alias("_key")).distinct())
-    if null_aware and known.row_count:
-        if not known.rows.where(F.col("_key").isNull()).isEmpty():
-            return child.where(F.lit(False))
-        child = child.where(foreign_key.isNotNull() if is_stated is None else is_stated)
-    return lookup(child.withColumn("_key", foreign_key), known, "_key", "left_anti").drop("_key")
+    return ForeignKey.to(foreign_key, parent, primary_key, null_aware, is_stated).orphans(child)

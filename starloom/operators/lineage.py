@@ -5,9 +5,11 @@ re-sampling, what came before it.
 """
 
 import tempfile
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.session import is_local
 
@@ -33,6 +35,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def counting(df: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """`df`, and a function that gives its number of rows once it has been written."""
+    observation = Observation()
+    return df.observe(observation, F.count("*").alias("rows")), lambda: observation.get["rows"]
+
+
 def checkpoint_observing(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint `df` and compute named aggregates over it in the same pass."""
     observation = Observation()

@@ -14,7 +14,7 @@ Segments come first. The texts of any crowded segment are matched by deletions i
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import Dimension, lookup, measure
+from starloom.operators.joins import Dimension, lookup, measure, measure_repeating
 from starloom.operators.lineage import checkpoint
 
 # A segment that more texts than this share is crowded: deletions are then the cheaper way.
@@ -33,9 +33,10 @@ def similar_pairs(
     texts = checkpoint(rows.rows.groupBy("block", "text").count())
     equal = texts.where(F.col("count") > 1).select("block", "text", "text", F.lit(0))
     pairs = checkpoint(_close_texts(texts.drop("count"), max_edits, crowd).union(equal))
+    owners = measure_repeating(rows, ["block", "text"])
     for side in ("a", "b"):
-        owners = rows.renamed("block", f"text_{side}", f"id_{side}")
-        pairs = lookup(pairs, owners, ["block", f"text_{side}"], "inner")
+        named = owners.renamed("block", f"text_{side}", f"id_{side}")
+        pairs = lookup(pairs, named, ["block", f"text_{side}"], "inner")
     return pairs.where((F.col("distance") > 0) | (F.col("id_a") < F.col("id_b"))).select(
         F.least("id_a", "id_b").alias(f"{identifier}_a"),
         F.greatest("id_a", "id_b").alias(f"{identifier}_b"),

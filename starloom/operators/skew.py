@@ -1,15 +1,22 @@
-"""Detection of hot keys from a thin sample.
+"""Detection of hot keys from a thin sample, and salting of the joins on them.
 
 The sample only decides how work is divided among tasks. It never decides which rows are kept.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from starloom.operators.lineage import checkpoint_observing
 from starloom.session import rows_per_task, shuffle_partitions
 
+# Hot keys are hashed to this many slots, which bounds their broadcast however many there are.
+SLOTS = 2**20
+
 # A key that just fills a task shows up about this often in the sample.
 _SAMPLED_PER_TASK = 100
 
@@ -17,21 +24,87 @@ _SAMPLED_PER_TASK = 100
 _SLICES_PER_PARTITION = 4
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with too many rows for one task, and the number of `tasks` that each needs."""
+def _sample(df: DataFrame, *columns: str | Column) -> tuple[DataFrame, float]:
+    """A sample of some columns, and how many of its rows stand for a full task."""
     limit = rows_per_task(df.sparkSession)
     fraction = min(1.0, _SAMPLED_PER_TASK / limit)
+    return df.select(*columns).sample(fraction, seed=0), fraction * limit
+
+
+def _hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with too many rows for one task, and the number of `tasks` that each needs.
+
+    A key is `bunched` if a single input partition holds too many of its rows.
+    """
+    sample, full = _sample(df, *keys, F.spark_partition_id().alias("_origin"))
     most = _SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession)
-    tasks = F.least(F.ceil(F.count("*") / (fraction * limit)), F.lit(most))
+    tasks = F.least(F.ceil(F.sum("_sampled") / full), F.lit(most))
+    bunched = F.max("_sampled") > full
     return (
-        df.select(*keys)
-        .sample(fraction, seed=0)
+        sample.groupBy(*keys, "_origin")
+        .agg(F.count("*").alias("_sampled"))
         .groupBy(*keys)
-        .agg(tasks.cast("int").alias("tasks"))
+        .agg(tasks.cast("int").alias("tasks"), bunched.alias("bunched"))
         .where(F.col("tasks") > 1)
     )
 
 
 def has_hot_key(df: DataFrame, keys: Sequence[str]) -> bool:
     """Whether a window partitioned by `keys` would overload a task."""
-    return not hot_keys(df, keys).isEmpty()
+    sample, full = _sample(df, *keys)
+    counts = sample.groupBy(*keys).agg(F.count("*").alias("_sampled"))
+    return not counts.where(F.col("_sampled") > full).isEmpty()
+
+
+def _slot(keys: StructType) -> Column:
+    """A key's slot. The cast lets a side with another integer type find the same one."""
+    typed = (F.col(key.name).try_cast(key.dataType) for key in keys.toNullable())
+    return F.pmod(F.xxhash64(*typed), F.lit(SLOTS))
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """How many slices the hot keys of a table are cut into. A key that shares a slot is cut too."""
+
+    SALT: ClassVar[str] = "_salt"
+
+    keys: StructType
+    slices: DataFrame
+    bunched: bool
+
+    def _with_slices(self, side: DataFrame) -> DataFrame:
+        slotted = side.withColumn("_slot", _slot(self.keys))
+        return slotted.join(F.broadcast(self.slices), "_slot", "left").fillna(1, "_slices")
+
+    def sliced(self, facts: DataFrame) -> DataFrame:
+        """Give each row the `SALT` of one of its key's slices.
+
+        Salts must not change when a task is retried, although the order of its rows may. So they
+        follow the input partition, or, for bunched keys, the position once the partition is sorted.
+        """
+        columns, position = facts.columns, F.spark_partition_id()
+        if self.bunched:
+            # A sum of doubles may differ in its last digits between attempts, so those come last.
+            ordered = sorted(facts.dtypes, key=lambda column: column[1] == "double")
+            facts = facts.sortWithinPartitions(*(name for name, _ in ordered))
+            position = F.xxhash64(F.monotonically_increasing_id())
+        placed = self._with_slices(facts.withColumn("_deal", position))
+        return placed.select(*columns, F.pmod("_deal", "_slices").cast("int").alias(self.SALT))
+
+    def copied(self, dimension: DataFrame) -> DataFrame:
+        """Repeat each row with the `SALT` of every slice of its key."""
+        salts = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+        return self._with_slices(dimension).select(*dimension.columns, salts.alias(self.SALT))
+
+
+def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """What it takes to salt joins of `df` on `keys`, or None if no key is hot."""
+    schema = df.select(*keys).schema
+    slots, found = checkpoint_observing(
+        _hot_keys(df, keys)
+        .groupBy(_slot(schema).alias("_slot"))
+        .agg(F.max("tasks").alias("_slices"), F.bool_or("bunched").alias("bunched")),
+        count=F.count("*"),
+        bunched=F.bool_or("bunched"),
+    )
+    return HotKeys(schema, slots.drop("bunched"), found["bunched"]) if found["count"] else None

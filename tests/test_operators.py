@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starloom.operators import grouping, joins, ordering
+from starloom.operators import grouping, joins, ordering, skew
 from starloom.operators.asof import as_of_join
 from starloom.operators.baskets import Baskets, frequent_pairs, frequent_sets
 from starloom.operators.graph import connected_components, page_rank, star_links
@@ -55,6 +55,50 @@ def test_lookup_spreads_a_hot_key_over_tasks(spark, at_scale):
     assert largest_partition(spark, lambda: joined) <= 3200 / 3
 
 
+def test_lookup_spreads_identical_rows_that_lie_in_one_partition(spark, at_scale):
+    facts = spark.range(0, 3200, numPartitions=1).select(F.sign("id").alias("key"))
+    joined = joins.lookup(facts, frame(spark, [(1.0, "x")], "key double, label string"), "key")
+    assert largest_partition(spark, lambda: joined) <= 3200 / 3
+
+
+def test_more_hot_keys_than_slots_are_all_split(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(skew, "SLOTS", 2)
+    facts = spark.range(0, 4000, numPartitions=8).select((F.col("id") % 10).cast("int").alias("id"))
+    joined = joins.lookup(facts, spark.range(5, 50).withColumn("known", F.lit(1)), "id")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = rows_of(joined.withColumn("task", F.spark_partition_id()))
+    assert Counter(row[:2] for row in rows) == {(n, 1 if n >= 5 else None): 400 for n in range(10)}
+    assert max(Counter(rows).values()) <= 400 / 2
+
+
+@pytest.fixture(params=["64m", "-1"], ids=["broadcast", "shuffled"])
+def either_join(request, spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
+        yield
+
+
+def rows_and_checksum_by_task(df, checksum):
+    totals = df.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum(checksum)).collect()
+    return [row[1] for row in totals], sum(row[2] or 0 for row in totals)
+
+
+def test_a_key_that_two_sources_repeat_is_multiplied_out_by_many_tasks(spark, either_join):
+    customers = frame(spark, [("K",), ("alone",)], "key string")
+    sources = [spark.range(2000).select(F.lit("k"), "id").toDF("cid", name) for name in "ab"]
+    merged = joins.enrich(customers, "key", *((source, "cid") for source in sources))
+    sizes, checksum = rows_and_checksum_by_task(merged, F.col("a") * F.col("b"))
+    assert (sum(sizes), checksum) == (2000**2 + 1, sum(range(2000)) ** 2)
+    assert max(sizes) <= sum(sizes) / 3
+
+
+def test_the_pairs_of_many_namesakes_are_written_by_many_tasks(spark, either_join):
+    people = spark.range(2000).select("id", F.lit(1).alias("born"), F.lit("ann lind").alias("name"))
+    pairs = similar_pairs(people, "id", "born", "name", max_edits=2)
+    sizes, checksum = rows_and_checksum_by_task(pairs, F.col("id_b") - F.col("id_a"))
+    assert (sum(sizes), checksum) == (1_999_000, 1999 * 2000 * 2001 // 6)
+    assert max(sizes) <= sum(sizes) / 3
+
+
 def test_only_a_dimension_within_the_limit_is_broadcast(spark):
     facts = frame(spark, [(1,)], "key int")
     with settings(spark, {BROADCAST_BYTES: "1000"}):
