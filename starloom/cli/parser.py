@@ -56,7 +56,7 @@ def _arguments() -> dict[str, dict[str, Any]]:
         },
         "--stop-after": {"choices": STEPS, "default": STEPS[-1], "metavar": "LAYER.TABLE"},
         "--findings": {"help": "write the rows of every check below this folder"},
-        "--batch": {"type": int, "required": True, "help": "rises by batch; a rerun keeps it"},
+        "--batch": {"type": int, "required": True, "help": "one per batch; a rerun keeps it"},
         "--months": {"type": date.fromisoformat, "nargs": 2, "metavar": ("FIRST_DAY", "LAST_DAY")},
         "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
         "--set": {

@@ -25,11 +25,24 @@ _STATE_FOLDER = "_state"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def _with_number(ranges: list[list[int]], number: int | None) -> list[list[int]]:
+    """Add a number to inclusive ranges, joining those that come to touch."""
+    if number is None:
+        return ranges
+    joined: list[list[int]] = []
+    for low, high in sorted([*ranges, [number, number]]):
+        if joined and low <= joined[-1][1] + 1:
+            joined[-1][1] = max(joined[-1][1], high)
+        else:
+            joined.append([low, high])
+    return joined
+
+
 class Table:
     """A table at `path`, optionally with one folder per value of a date or integer column.
 
-    The writing methods take an optional, increasing `batch` number. A batch that the table has
-    already taken is ignored, which makes replays and restarted streams harmless.
+    The writing methods take an optional `batch` number. A batch that the table has already taken
+    is ignored, which makes replays and restarted streams harmless. Batches may come in any order.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
@@ -53,9 +66,16 @@ class Table:
         written = self._files.names_in(self.path)
         return [f"{self.path}/{name}" for name in written if name not in in_use]
 
+    def built_from(self) -> list[str]:
+        """The loads of other tables that the latest commit named as its origin."""
+        return self._state.read().get("built_from", [])
+
     def has_taken(self, batch: int | None) -> bool:
-        """Whether this batch, or a later one, is already in the table."""
-        return batch is not None and batch <= self._state.read().get("batch", -1)
+        """Whether this very batch is already in the table."""
+        return batch is not None and any(low <= batch <= high for low, high in self._batches())
+
+    def _batches(self) -> list[list[int]]:
+        return self._state.read().get("batches", [])
 
     def _existing_state(self) -> dict[str, Any]:
         state = self._state.read()
@@ -103,21 +123,29 @@ class Table:
         rows.write.partitionBy(self.partition_by).parquet(folder)
         return [f"{folder}/{name}" for name in self._files.names_in(folder)]
 
-    def commit(self, folders: Sequence[str], schema: StructType, batch: int | None = None) -> None:
+    def commit(
+        self,
+        folders: Sequence[str],
+        schema: StructType,
+        batch: int | None = None,
+        built_from: Sequence[str] = (),
+    ) -> None:
         """Make `folders` the table's whole content, in one step."""
         self._state.write(
             {
                 "schema": schema.toNullable().jsonValue(),
                 "folders": [folder.removeprefix(f"{self.path}/") for folder in folders],
-                "batch": self._state.read().get("batch", -1) if batch is None else batch,
+                "batches": _with_number(self._batches(), batch),
+                "built_from": list(built_from),
             }
         )
 
     def create(self, schema: StructType) -> None:
-        """Make this an empty table with the given columns."""
+        """Make this an empty table with the given columns, which has taken no batch."""
         folder = self.new_folder()
         self._files.make_folder(folder)
-        self.commit([folder], schema, batch=-1)
+        self.drop()
+        self.commit([folder], schema)
 
     def drop(self) -> None:
         """Make the table cease to exist, which retires all its folders."""

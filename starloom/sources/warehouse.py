@@ -25,11 +25,17 @@ class CatalogTable(Table):
         super().__init__(spark, path)
         self.name = name
 
-    def commit(self, folders: Sequence[str], schema: StructType, batch: int | None = None) -> None:
+    def commit(
+        self,
+        folders: Sequence[str],
+        schema: StructType,
+        batch: int | None = None,
+        built_from: Sequence[str] = (),
+    ) -> None:
         """Switch both the table and its catalog entry to a new folder."""
         if len(folders) != 1:
             raise ValueError(f"{self.name} can only be replaced as a whole")
-        super().commit(folders, schema, batch)
+        super().commit(folders, schema, batch, built_from)
         self._point_to(folders[0], schema)
 
     def register(self) -> None:

@@ -180,6 +180,14 @@ def test_a_batch_is_taken_once(spark, tmp_path):
     assert_rows(Table(spark, str(tmp_path / "t")).read(), [(0,), (1,)])
 
 
+def test_a_batch_that_comes_after_a_later_one_is_still_taken(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "t"))
+    for batch in (5, 1, 1, 3, 2, 5):
+        table.append(spark.range(batch, batch + 1), batch)
+    assert_rows(table.read(), [(1,), (2,), (3,), (5,)])
+    assert [batch for batch in range(7) if table.has_taken(batch)] == [1, 2, 3, 5]
+
+
 def test_compaction_keeps_rows_and_batches_and_yields_to_another_writer(spark, tmp_path):
     table = Table(spark, str(tmp_path / "t"))
     for batch in range(3):
