@@ -20,12 +20,10 @@ from starloom.plans.report import (
     log_outcome,
 )
 from starloom.session import concurrently
-from starloom.sources.csv_feeds import find_feed, read_feed
+from starloom.sources.csv_feeds import MAX_REJECTS_PER_FILE, find_feed, read_feed
 from starloom.sources.extracts import Tables
 from starloom.sources.warehouse import Warehouse
 
-MAX_REJECTS_PER_FILE = 10
-
 
 def load_bronze(
     warehouse: Warehouse,

@@ -1,5 +1,5 @@
 -- Every data line of the six feeds with its fields and, if it cannot be loaded, the reason.
-SELECT delivery_date, feed, file_no, line_text, fields,
+SELECT delivery_date, feed, file_no, line_text, fields, kinds,
        CASE
            WHEN len(fields) <> len(kinds) THEN 'field_count'
            WHEN list_bool_or([kinds[i] = 'text' AND length(f) > 50 FOR f, i IN fields])

@@ -7,27 +7,21 @@ from pyspark.sql import functions as F
 
 from starloom import schemas
 from starloom.functions.text import empty_to_null
+from starloom.operators.joins import lookup
 from starloom.sources.archive import data_lines, delivery_dates
+from starloom.sources.csv_feeds import MAX_REJECTS_PER_FILE, accepted_lines, rejected_lines
 
 
-def _copies_before_and_after(archive: DataFrame) -> DataFrame:
-    """How often each line occurs in each delivery but the first, and in the delivery before.
+def _copies_before_and_after(lines: DataFrame, identity: str, compared_in: Column) -> DataFrame:
+    """How often each line occurs in a delivery, and in the one that it is compared with.
 
-    Every line is counted twice in one aggregation: as part of its own delivery, and as the
-    starting point of the next.
+    Every line is counted twice in one aggregation: as the starting point of the first delivery
+    that `compared_in` names, and as part of the second.
     """
-    days = delivery_dates(archive)
-    steps = [F.lit(day) for step in pairwise(days) for day in step]
-    next_delivery = F.create_map(*steps).cast("map<date,date>")
-    own = F.col("delivery_date")
-    compared_in = F.array(
-        F.try_element_at(next_delivery, own), F.when(own > F.lit(min(days, default=None)), own)
-    )
     return (
-        data_lines(archive)
-        .select("feed", "line_text", F.posexplode(compared_in).alias("side", "delivery_date"))
+        lines.select("feed", identity, F.posexplode(compared_in).alias("side", "delivery_date"))
         .dropna(subset="delivery_date")
-        .groupBy("delivery_date", "feed", "line_text")
+        .groupBy("delivery_date", "feed", identity)
         .agg(
             F.count_if(F.col("side") == 0).alias("copies_before"),
             F.count_if(F.col("side") == 1).alias("copies_after"),
@@ -37,23 +31,50 @@ def _copies_before_and_after(archive: DataFrame) -> DataFrame:
 
 def changed_lines(archive: DataFrame) -> DataFrame:
     """The lines of each feed whose number of copies differs from the delivery before."""
-    return _copies_before_and_after(archive).where(F.col("copies_before") != F.col("copies_after"))
+    days = delivery_dates(archive)
+    steps = [F.lit(day) for step in pairwise(days) for day in step]
+    next_delivery = F.create_map(*steps).cast("map<date,date>")
+    own = F.col("delivery_date")
+    compared_in = F.array(
+        F.try_element_at(next_delivery, own), F.when(own > F.lit(min(days, default=None)), own)
+    )
+    copies = _copies_before_and_after(data_lines(archive), "line_text", compared_in)
+    return copies.where(F.col("copies_before") != F.col("copies_after"))
+
+
+def _loadable_feeds(archive: DataFrame) -> DataFrame:
+    """Each feed of each delivery that a load would take, and the deliveries it is `compared_in`.
+
+    Those are the feed's next loadable delivery, and its own unless it is the first.
+    """
+    load = ["delivery_date", "feed"]
+    rejects = rejected_lines(data_lines(archive)).groupBy(*load, "file_no").count()
+    spoilt = rejects.where(F.col("count") > MAX_REJECTS_PER_FILE)
+    loadable = archive.select(load).distinct().join(spoilt, load, "left_anti")
+    day, in_turn = F.col("delivery_date"), Window.partitionBy("feed").orderBy("delivery_date")
+    own = F.when(F.row_number().over(in_turn) > 1, day)
+    return loadable.withColumn("compared_in", F.array(F.lead(day).over(in_turn), own))
 
 
 def changed_keys(archive: DataFrame) -> DataFrame:
     """The business keys that each delivery inserts, updates or deletes.
 
     The sources send full extracts, and this turns them into the changes that an incremental load
-    needs. A line's key is its first field, ignoring case and surrounding spaces: the id of a
-    customer, version or category, or the number of an order. Lines without one share a null key.
+    needs. It compares what a load would store: accepted lines, by their typed values. A feed that
+    is missing or has too many rejects changes nothing, and its next delivery is compared with the
+    last one that could be loaded.
+
+    A line's key is its first value, ignoring case and surrounding spaces: the id of a customer,
+    version or category, or the number of an order. Lines without one share a null key.
     """
     before, after = F.col("copies_before"), F.col("copies_after")
-    first_field = F.substring_index("line_text", ",", 1)
-    key = F.upper(empty_to_null(F.trim(first_field))).alias("business_key")
+    key = F.upper(empty_to_null(F.trim(F.col("content")[0]))).alias("business_key")
     action = F.when(F.sum(before) == 0, "inserted").when(F.sum(after) == 0, "deleted")
+    load = ["delivery_date", "feed"]
+    lines = accepted_lines(lookup(data_lines(archive), _loadable_feeds(archive), load, "inner"))
     return (
-        _copies_before_and_after(archive)
-        .groupBy("delivery_date", "feed", key)
+        _copies_before_and_after(lines, "content", F.col("compared_in"))
+        .groupBy(*load, key)
         .agg(
             action.when(F.bool_or(before != after), "updated").alias("action"),
             F.sum(before).alias("lines_before"),

@@ -21,6 +21,7 @@ from starloom.session import with_settings
 from starloom.sources.files import Files, scratch_folder
 
 MAX_TEXT_LENGTH = 50
+MAX_REJECTS_PER_FILE = 10
 
 # Small files are read several to a task, up to about this size, so they end up in few files.
 _BYTES_PER_TASK = 256 * 2**20
@@ -78,6 +79,13 @@ def _with_reason(lines: DataFrame, reason: Column) -> DataFrame:
     return lines.withColumn("reason", reason).withColumn("reason", F.explode(F.array("reason")))
 
 
+def _typed_fields(schema: StructType) -> dict[str, Column]:
+    return {
+        column.name: empty_to_null(F.get("_fields", n)).try_cast(column.dataType)
+        for n, column in enumerate(schema)
+    }
+
+
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add to each `line_text` its typed columns and a `reason`, which is null if it is accepted.
 
@@ -85,24 +93,37 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     columns of a rejected line mean nothing.
     """
     judged = _with_reason(lines, F.when(_is_unusual(schema), _reject_reason(_type_names(schema))))
-    values = {
-        column.name: empty_to_null(F.get("_fields", n)).try_cast(column.dataType)
-        for n, column in enumerate(schema)
-    }
     split = judged.withColumn("_fields", F.split("line_text", ",", len(schema)))
-    return split.withColumns(values).drop("_fields")
+    return split.withColumns(_typed_fields(schema)).drop("_fields")
+
+
+def _by_feed(feeds: Mapping[str, StructType], rule: Callable[[StructType], Column]) -> Column:
+    cases = (F.when(F.col("feed") == feed, rule(schema)) for feed, schema in feeds.items())
+    return F.coalesce(*cases)
 
 
 def rejected_lines(lines: DataFrame, feeds: Mapping[str, StructType] = schemas.BRONZE) -> DataFrame:
     """The lines of `feeds` that cannot be loaded, with their `reason`, in one pass over all."""
+    unusual = lines.where(_by_feed(feeds, _is_unusual))
+    typed = unusual.withColumn("_types", _by_feed(feeds, _type_names))
+    judged = _with_reason(typed, _reject_reason(F.col("_types")))
+    return judged.dropna(subset="reason").drop("_types")
 
-    def for_own_feed(rule: Callable[[StructType], Column]) -> Column:
-        cases = (F.when(F.col("feed") == feed, rule(schema)) for feed, schema in feeds.items())
-        return F.coalesce(*cases)
 
-    unusual = lines.where(for_own_feed(_is_unusual)).withColumn("_types", for_own_feed(_type_names))
-    judged = _with_reason(unusual, _reject_reason(F.col("_types")))
-    return judged.dropna(subset="reason").drop("_types")
+def accepted_lines(lines: DataFrame, feeds: Mapping[str, StructType] = schemas.BRONZE) -> DataFrame:
+    """The other lines of `feeds`, with their `content`: each loaded value, spelled in one way."""
+
+    def spelled(schema: StructType) -> Column:
+        return F.array(*(value.cast("string") for value in _typed_fields(schema).values()))
+
+    typed = lines.withColumn("_types", _by_feed(feeds, _type_names)).dropna(subset="_types")
+    reason = F.when(_by_feed(feeds, _is_unusual), _reject_reason(F.col("_types")))
+    return (
+        _with_reason(typed, reason)
+        .where(F.col("reason").isNull())
+        .withColumn("_fields", F.split("line_text", ","))
+        .select(*lines.columns, _by_feed(feeds, spelled).alias("content"))
+    )
 
 
 def _data_lines(spark: SparkSession, path: str) -> DataFrame:
