@@ -13,5 +13,8 @@ AS_OF = LOAD_TIME.date()
 EARLIEST_ORDER_DATE = date(1900, 1, 1)
 EARLIEST_BIRTH_DATE = date(1924, 1, 1)
 
+# The sources write these days, or days beyond them, where they mean "unknown" or "never".
+STAND_IN_DATES = (date(1900, 1, 1), date(2099, 12, 31))
+
 # Models learn from what happened before this day and are judged on the months after it.
 TRAINING_CUTOFF = date(2025, 7, 1)

@@ -10,7 +10,8 @@ from starloom.incremental.queries import customer_history
 from starloom.layers import queries as layers
 from starloom.marts import customers, products, revenue, sales, shipping, sketches
 from starloom.operators.baskets import Baskets
-from starloom.schemas import CUSTOMERS
+from starloom.operators.skew import has_hot_key
+from starloom.schemas import CUSTOMERS, SALES
 from starloom.session import side_by_side
 from starloom.sources.extracts import Extracts
 from starloom.sources.tables import scratch_table
@@ -116,7 +117,13 @@ def sales_at_historic_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, units and revenue per product, with subtotals up to the grand total."""
-    return revenue.hierarchy_rollup(lines_with(spark, data_dir, "category", "subcategory"))
+    numbered = _lines(spark, data_dir).dropna(subset="order_number")
+    lines, has_hot_order = side_by_side(
+        spark,
+        lambda: lines_with(spark, data_dir, "category", "subcategory"),
+        lambda: has_hot_key(numbered, ["order_number"]),
+    )
+    return revenue.hierarchy_rollup(lines, has_hot_order)
 
 
 def demographic_cube(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -192,7 +199,8 @@ def shipping_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_backlog(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The lines and amounts that were waiting or overdue at the end of each month."""
-    return shipping.month_end_backlog(lines_with(spark, data_dir, "product_line"), as_of)
+    profiles = _products(spark, data_dir, "product_line")
+    return shipping.month_end_backlog(Extracts(spark, data_dir)[SALES], profiles, as_of)
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Revenue along the product hierarchy, across demographics and over time."""
 
 from datetime import date
+from itertools import accumulate
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,18 +12,41 @@ from starloom.functions.amounts import money_total, to_cents, total
 from starloom.functions.dates import completed_years, month_number, month_start
 
 
-def hierarchy_rollup(lines: DataFrame) -> DataFrame:
-    """Lines, orders, units and revenue per product (depth 3), subcategory, category and in all."""
-    hierarchy = ("category", "subcategory", "product_number")
+def hierarchy_rollup(lines: DataFrame, has_hot_order: bool = True) -> DataFrame:
+    """Lines, orders, units and revenue per product (depth 3), subcategory, category and in all.
+
+    Within each order, one row is marked for every group that the order reaches, so counts of
+    orders add up like the other figures. That takes one shuffle of the lines. If an order may be
+    too large for a task, another first reduces it to one row per product.
+    """
+    hierarchy, order = ("category", "subcategory", "product_number"), F.col("order_number")
+    # Lines without an order count as none, so any way to keep them apart will do.
+    stray = F.when(order.isNull(), F.spark_partition_id())
+    lines = lines.withColumns({"stray": stray, "lines": F.lit(1)})
+    sums = [F.sum(name).alias(name) for name in ("lines", "quantity", "sales_amount")]
+    if has_hot_order:
+        lines = lines.groupBy(order, "stray", *hierarchy).agg(*sums)
+    in_order = Window.partitionBy(order, "stray").orderBy(*hierarchy)
+    levels = (order, *map(F.col, hierarchy))
+    changes = (~level.eqNullSafe(F.lag(level).over(in_order)) for level in levels)
+    opens = {
+        f"orders_{depth}": order.isNotNull() & changed
+        for depth, changed in enumerate(accumulate(changes, or_))
+    }
+    per_product = (
+        lines.withColumns(opens)
+        .groupBy(*hierarchy)
+        .agg(*sums, *(F.count_if(name).alias(name) for name in opens))
+    )
+    depth = len(hierarchy) - F.bit_count(F.grouping_id())
     figures = {
-        "lines": F.count("*"),
-        "orders": F.count_distinct("order_number"),
+        "lines": F.sum("lines"),
+        "orders": F.array(*map(F.sum, opens))[depth],
         "units": total("quantity"),
         "revenue": money_total("sales_amount"),
     }
-    depth = len(hierarchy) - F.bit_count(F.grouping_id())
     return (
-        lines.rollup(*hierarchy)
+        per_product.rollup(*hierarchy)
         .agg(depth.alias("depth"), *(figure.alias(name) for name, figure in figures.items()))
         .select("depth", *hierarchy, *figures)
     )

@@ -5,9 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.defaults import EARLIEST_ORDER_DATE
+from starloom.defaults import STAND_IN_DATES
 from starloom.functions.amounts import money_total, total
 from starloom.functions.dates import month_number, month_start
+from starloom.layers.gold import sold_product
+from starloom.layers.silver import SALES_DATES, clean_sales
+from starloom.operators.joins import lookup
 from starloom.operators.quantiles import distribution, quantile
 
 
@@ -36,33 +39,54 @@ def shipping_performance(lines: DataFrame) -> DataFrame:
     )
 
 
-def month_end_backlog(lines: DataFrame, as_of: date) -> DataFrame:
+def _if_real(day: Column) -> Column:
+    earliest, latest = map(F.lit, STAND_IN_DATES)
+    return F.when((day > earliest) & (day < latest), day)
+
+
+def month_end_backlog(raw_sales: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
     """Per product line, what was ordered but not yet shipped at each month's end before `as_of`.
 
-    A line without a shipping date is still waiting, and one whose due date has come is overdue.
-    Lines are totalled by the months in which they wait, and only those totals are spread out.
+    Only a raw shipping date of 0 says that a line is still waiting. It is overdue once its due
+    date has come. Lines whose dates cannot tell open no backlog and are counted apart:
+
+    * `untraceable_lines`, in the month of the order: the shipping date is missing, unreadable, a
+      stand-in or before the order.
+    * `undated_lines`, with a null `month_end`: the order date is missing, unreadable or a stand-in.
+
+    `products` gives each `product_number` its `product_line`. Lines are totalled by the months in
+    which they wait, and only those totals are spread out.
     """
-    ordered, waited = F.col("order_date"), F.col("months_waited")
-    closed = F.least("shipping_date", F.lit(as_of))
+    lines = clean_sales(raw_sales.withColumn("unshipped", F.col("sls_ship_dt") == 0))
+    ordered, shipped, due = (_if_real(F.col(name)) for name in SALES_DATES)
+    is_traceable = F.col("unshipped") | (shipped >= ordered)
+    months_open = month_number(F.least(shipped, F.lit(as_of))) - month_number(ordered)
     waits = (
-        lines.where(ordered >= F.lit(EARLIEST_ORDER_DATE))
+        lookup(lines.withColumn("product_number", sold_product()), products, "product_number")
+        .where(ordered.isNull() | (ordered < F.lit(as_of.replace(day=1))))
         .groupBy(
             "product_line",
             month_start(ordered).alias("order_month"),
-            (month_number(closed) - month_number(ordered)).alias("months_open"),
-            (month_number(F.col("due_date")) - month_number(ordered)).alias("months_to_due"),
+            F.when(is_traceable, months_open).alias("months_open"),
+            (month_number(due) - month_number(ordered)).alias("months_to_due"),
         )
-        .agg(F.count("*").alias("lines"), F.sum("sales_amount").alias("amount"))
+        .agg(F.count("*").alias("lines"), F.sum("sls_sales").alias("amount"))
     )
-    each_month = F.when(F.col("months_open") > 0, F.sequence(F.lit(0), F.col("months_open") - 1))
-    is_overdue = waited >= F.col("months_to_due")
+
+    months, waited = F.coalesce("months_open", F.lit(1)), F.col("months_waited")
+    is_open, is_dated = F.col("months_open").isNotNull(), F.col("order_month").isNotNull()
+    is_overdue = is_open & (waited >= F.col("months_to_due"))
+    count, amount = F.col("lines"), F.col("amount")
     return (
-        waits.withColumn("months_waited", F.explode(each_month))
+        waits.where(months > 0)
+        .withColumn("months_waited", F.explode(F.sequence(F.lit(0), months - 1)))
         .groupBy("product_line", F.last_day(F.add_months("order_month", waited)).alias("month_end"))
         .agg(
-            F.sum("lines").alias("open_lines"),
-            money_total("amount").alias("open_amount"),
-            total(F.when(is_overdue, F.col("lines"))).alias("overdue_lines"),
-            money_total(F.when(is_overdue, F.col("amount"))).alias("overdue_amount"),
+            total(F.when(is_open, count)).alias("open_lines"),
+            money_total(F.when(is_open, amount)).alias("open_amount"),
+            total(F.when(is_overdue, count)).alias("overdue_lines"),
+            money_total(F.when(is_overdue, amount)).alias("overdue_amount"),
+            total(F.when(is_dated & ~is_open, count)).alias("untraceable_lines"),
+            total(F.when(~is_dated, count)).alias("undated_lines"),
         )
     )

@@ -7,10 +7,10 @@ from starloom.layers.silver import clean_sales
 from starloom.marts.revenue import yearly_bridge
 from starloom.marts.sales import at_historic_customer
 from starloom.marts.shipping import month_end_backlog
-from starloom.quality.deliveries import blank_field_drift
+from starloom.quality.deliveries import blank_field_drift, changed_keys
 from starloom.quality.identity import golden_records
 from starloom.quality.suite import star_checks, summarize
-from starloom.schemas import CUSTOMERS, FEED_LINES, LOCATIONS, SALES
+from starloom.schemas import BRONZE, CUSTOMERS, FEED_LINES, LOCATIONS, SALES
 from tests.helpers import assert_rows, frame, raw
 
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 1) for month in (1, 2, 3))
@@ -33,23 +33,61 @@ def test_the_bridge_leads_from_one_year_to_the_next(spark):
     )
 
 
+def backlog(spark, dates):
+    """The backlog of lines with these raw dates, whose amounts are 1, 2, 4 and so on."""
+    lines = [("A", "P", "1", *days, None, 1, 2.0**n) for n, days in enumerate(dates)]
+    products = frame(spark, [("P", "Road")], "product_number string, product_line string")
+    return month_end_backlog(raw(spark, SALES, lines), products, date(2025, 3, 31))
+
+
 def test_a_line_is_in_the_backlog_until_the_month_in_which_it_ships(spark):
-    lines = frame(
-        spark,
+    dates = [
+        (20250101, 0, 20250228),
+        (20250101, 20250201, 19000101),
+        (20250101, 20250131, 20250101),
+        (20250301, 0, None),
+    ]
+    assert_rows(
+        backlog(spark, dates),
         [
-            ("Road", JANUARY, None, date(2025, 2, 28), 1.0),
-            ("Road", JANUARY, FEBRUARY, None, 2.0),
-            ("Road", JANUARY, date(2025, 1, 31), JANUARY, 4.0),
-            ("Road", FEBRUARY, JANUARY, JANUARY, 8.0),
-            ("Road", MARCH, None, None, 16.0),
-            ("Road", None, None, None, 32.0),
+            ("Road", date(2025, 1, 31), 2, 3.0, 0, 0.0, 0, 0),
+            ("Road", date(2025, 2, 28), 1, 1.0, 1, 1.0, 0, 0),
         ],
-        "product_line string, order_date date, shipping_date date, due_date date, "
-        "sales_amount double",
     )
+
+
+def test_garbled_and_stand_in_dates_are_counted_apart_and_open_no_backlog(spark):
+    shipping_dates = (2025011, 20250230, None, 20991231, 20250101)
+    untraceable = [(20250105, day, 20250106) for day in shipping_dates]
+    undated = [(day, 0, None) for day in (19000101, 18991231, 20991231, 0)]
+    assert_rows(
+        backlog(spark, untraceable + undated),
+        [("Road", date(2025, 1, 31), 0, 0.0, 0, 0.0, 5, 0), ("Road", None, 0, 0.0, 0, 0.0, 0, 4)],
+    )
+
+
+def test_only_what_a_load_would_store_counts_as_a_change(spark):
+    # These customers are made up, and some of their lines are damaged on purpose.
+    header, ann, bob = ",".join(BRONZE[CUSTOMERS].names), ",K7,Ann,,,,", "8,K8,Bob,,,,"
+    files = {
+        (JANUARY, CUSTOMERS): [header, f"7{ann}", bob, header],
+        (FEBRUARY, CUSTOMERS): [header, f"007{ann}", bob, f"9,{'x' * 51},,,,,"],
+        (MARCH, CUSTOMERS): [header, "7,K7,Anna,,,,", "9,K9,Cy,,,,"],
+        (JANUARY, LOCATIONS): ["", "K7,DE", "K8,US"],
+        (MARCH, LOCATIONS): ["", "K7,DE"],
+        (JANUARY, SALES): ["", "A,P,7,,,,1.50,,"],
+        (FEBRUARY, SALES): ["", *["spoilt"] * 11],
+        (MARCH, SALES): ["", "A,P,7,,,,1.5,,"],
+    }
+    lines = [(*file, 1, *line) for file, texts in files.items() for line in enumerate(texts, 1)]
     assert_rows(
-        month_end_backlog(lines, date(2025, 3, 31)),
-        [("Road", date(2025, 1, 31), 2, 3.0, 0, 0.0), ("Road", date(2025, 2, 28), 1, 1.0, 1, 1.0)],
+        changed_keys(raw(spark, FEED_LINES, lines)),
+        [
+            (MARCH, CUSTOMERS, "7", "updated", 1, 1, 0),
+            (MARCH, CUSTOMERS, "8", "deleted", 1, 0, 0),
+            (MARCH, CUSTOMERS, "9", "inserted", 0, 1, 0),
+            (MARCH, LOCATIONS, "K8", "deleted", 1, 0, 0),
+        ],
     )
 
 
