@@ -3,9 +3,12 @@
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from starloom import schemas
+from starloom.plans.gold_publish import VIEWS
 from starloom.plans.silver_load import purge_unidentified_customers
-from starloom.quality.suite import Check, standard_checks, summarize
+from starloom.quality.suite import Check, standard_checks, star_checks, summarize
 from starloom.session import concurrently, side_by_side
 from starloom.sources.extracts import Tables
 from starloom.sources.warehouse import Warehouse
@@ -35,6 +38,11 @@ def run_quality(warehouse: Warehouse, as_of: date, bronze: Tables | None = None)
     return checks
 
 
+def check_star(warehouse: Warehouse) -> DataFrame:
+    """The verdicts of the star checks on the tables behind the published views."""
+    return summarize(star_checks(*(warehouse.gold[stored] for stored in VIEWS.values())))
+
+
 def save_findings(warehouse: Warehouse, checks: Sequence[Check], folder: str) -> None:
     """Keep the rows of every check beyond the session, each in a new Parquet folder."""
     concurrently(

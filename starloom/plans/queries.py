@@ -64,6 +64,16 @@ def _with_silver(
     return warehouse
 
 
+def published_warehouse(
+    spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
+) -> Warehouse:
+    """A scratch warehouse with the cleaned tables and the published star of the extracts."""
+    warehouse = _with_silver(spark, data_dir, load_time)
+    purge_unidentified_customers(warehouse)
+    publish_gold(warehouse)
+    return warehouse
+
+
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset a warehouse that holds the extracts, and list the columns of what is there now."""
     warehouse = scratch_warehouse(spark)
@@ -155,10 +165,7 @@ def quality_suite(spark: SparkSession, data_dir: str, load_time: datetime = LOAD
 
 def gold_publish(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """Publish the star schema, and describe its three views as a reader finds them."""
-    warehouse = _with_silver(spark, data_dir, load_time)
-    purge_unidentified_customers(warehouse)
-    publish_gold(warehouse)
-    return describe_views(warehouse)
+    return describe_views(published_warehouse(spark, data_dir, load_time))
 
 
 def warehouse_refresh(

@@ -18,7 +18,6 @@ from starloom.plans.gold_publish import VIEWS, publish_gold
 from starloom.plans.quality_run import run_quality
 from starloom.plans.report import LOADED, LoadReport, Outcome, attempt, log_outcome
 from starloom.plans.silver_load import load_silver
-from starloom.session import concurrently
 from starloom.sources.files import Files
 from starloom.sources.warehouse import Warehouse
 
@@ -58,7 +57,10 @@ def refresh_warehouse(
 def resume_refresh(
     spark: SparkSession, location: str, name: str = "", stop_after: str = STEPS[-1]
 ) -> LoadReport:
-    """Continue the latest refresh of the warehouse at `location`, and report on all its runs."""
+    """Continue the latest refresh of the warehouse at `location`, and report on all its runs.
+
+    Tables that failed are tried again. If one loads now, all that was built on it is redone.
+    """
     return _Run(Warehouse(spark, location, name), _steps_through(stop_after)).execute()
 
 
@@ -68,6 +70,14 @@ def _steps_through(last: str) -> tuple[str, ...]:
     return STEPS[: STEPS.index(last) + 1]
 
 
+def _built_on(outcome: Outcome) -> list[str]:
+    """The steps that read a table, directly or not."""
+    if outcome.layer not in ("bronze", "silver"):
+        return []
+    cleaned = [f"silver.{outcome.table_name}"] if outcome.layer == "bronze" else []
+    return cleaned + [step for step in STEPS if step.startswith(("audit.", "gold."))]
+
+
 class _Run:
     """One attempt at the unfinished steps of a refresh."""
 
@@ -84,35 +94,31 @@ class _Run:
         """Run what is pending, stage by stage."""
         started, warehouse = time.monotonic(), self._warehouse
         load_time = datetime.fromisoformat(self._progress["load_time"])
-        pending = self._pending_tables()
-        load_bronze(warehouse, self._progress["delivery"], pending["bronze"], listener=self._save)
-        load_silver(warehouse, load_time, tables=pending["silver"], listener=self._save)
-        if pending["audit"]:
+        delivery = self._progress["delivery"]
+        load_bronze(warehouse, delivery, self._pending("bronze"), listener=self._save)
+        load_silver(warehouse, load_time, tables=self._pending("silver"), listener=self._save)
+        if self._pending("audit"):
             self._check_quality(load_time)
-        if pending["gold"]:
+        if self._pending("gold"):
             self._publish()
-        return LoadReport.since(started, self._outcomes())
+        saved = self._progress["outcomes"]
+        return LoadReport.since(started, (Outcome(**saved[s]) for s in STEPS if s in saved))
 
-    def _outcomes(self) -> list[Outcome]:
+    def _pending(self, stage: str) -> list[str]:
+        """The tables of a stage that this run may write and that are not loaded."""
         saved = self._progress["outcomes"]
-        return [Outcome(**saved[step]) for step in STEPS if step in saved]
-
-    def _pending_tables(self) -> dict[str, list[str]]:
-        """The tables not loaded yet, except in stages that a later stage has built on."""
-        loaded = [outcome for outcome in self._outcomes() if outcome.status == LOADED]
-        stages = list(STAGES)
-        open_stages = stages[stages.index(loaded[-1].layer) :] if loaded else stages
-        wanted = set(self._steps) - {f"{done.layer}.{done.table_name}" for done in loaded}
-        return {
-            stage: [name for name in tables if stage in open_stages and f"{stage}.{name}" in wanted]
-            for stage, tables in STAGES.items()
-        }
+        due = {step for step in self._steps if saved.get(step, {}).get("status") != LOADED}
+        return [name for name in STAGES[stage] if f"{stage}.{name}" in due]
 
     def _save(self, outcome: Outcome) -> None:
+        """Record an outcome. New rows void, in the same step, all that was built on the old."""
         log_outcome(outcome)
         numbered = replace(outcome, run_no=self._progress["run_no"])
         with self._saving:
-            self._progress["outcomes"][f"{outcome.layer}.{outcome.table_name}"] = asdict(numbered)
+            saved = self._progress["outcomes"]
+            saved[f"{outcome.layer}.{outcome.table_name}"] = asdict(numbered)
+            for step in _built_on(outcome) if outcome.status == LOADED else ():
+                saved.pop(step, None)
             self._warehouse.refresh_progress.write(self._progress)
 
     def _check_quality(self, load_time: datetime) -> None:
@@ -126,11 +132,8 @@ class _Run:
 
     def _publish(self) -> None:
         """The views are published together, so they share one status and one time."""
-        warehouse = self._warehouse
-        published = attempt("gold", "star schema", lambda: publish_gold(warehouse))
-
-        def save(view: str) -> None:
-            rows = warehouse.gold.table(VIEWS[view]).count()
+        warehouse, written = self._warehouse, {}
+        published = attempt("gold", "star schema", lambda: written.update(publish_gold(warehouse)))
+        for view, stored in VIEWS.items():
+            rows = written[view] if written else warehouse.gold.table(stored).count()
             self._save(replace(published, table_name=view, table_rows=rows))
-
-        concurrently(warehouse.spark, save, VIEWS)

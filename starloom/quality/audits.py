@@ -58,7 +58,7 @@ def price_outliers(sales: DataFrame, factor: float) -> DataFrame:
     return lookup(priced, medians, "product_number", "inner").where(is_outlier)
 
 
-def reconcile_layers(raw_sales: DataFrame, sales: DataFrame, fact: DataFrame) -> DataFrame:
+def reconcile_layers(raw_sales: DataFrame, fact: DataFrame) -> DataFrame:
     """Rows and amounts of bronze, silver and gold per order month, and the fact's missing keys."""
 
     def monthly(table: DataFrame, order_date: Column, *aggregates: Column) -> DataFrame:
@@ -70,8 +70,8 @@ def reconcile_layers(raw_sales: DataFrame, sales: DataFrame, fact: DataFrame) ->
             sales_repairs()["sls_order_dt"],
             F.count("*").alias("bronze_rows"),
             money_total("sls_sales").alias("bronze_amount"),
+            money_total(sales_repairs()["sls_sales"]).alias("silver_amount"),
         ),
-        monthly(sales, F.col("sls_order_dt"), money_total("sls_sales").alias("silver_amount")),
         monthly(
             fact,
             F.col("order_date"),

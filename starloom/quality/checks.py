@@ -11,7 +11,7 @@ from starloom.functions.dates import to_yyyymmdd
 from starloom.functions.text import match_key
 from starloom.layers.gold import buyer_id, sold_product
 from starloom.layers.silver import identified, sales_figures
-from starloom.operators.joins import orphans
+from starloom.operators.joins import ForeignKey
 from starloom.quality import rules
 from starloom.quality.rules import Findings
 
@@ -31,17 +31,25 @@ def padded_order_numbers(raw_sales: DataFrame) -> Findings:
     return rules.untrimmed(raw_sales, "sls_ord_num").showing("*")
 
 
+def product_reference(products: DataFrame) -> ForeignKey:
+    """How raw sales lines refer to the cleaned products."""
+    return ForeignKey.to(sold_product(), products, match_key(F.col("prd_key")))
+
+
+def customer_reference(customers: DataFrame) -> ForeignKey:
+    """How raw sales lines refer to customers. Text that is no id at all refers to none."""
+    stated = F.col("sls_cust_id").isNotNull()
+    return ForeignKey.to(buyer_id(), identified(customers), F.col("cst_id"), is_stated=stated)
+
+
 def sales_of_unknown_products(raw_sales: DataFrame, products: DataFrame) -> Findings:
     """Sales lines whose product is certainly not among the cleaned products."""
-    return Findings(orphans(raw_sales, sold_product(), products, match_key(F.col("prd_key"))))
+    return Findings(product_reference(products).orphans(raw_sales))
 
 
 def sales_to_unknown_customers(raw_sales: DataFrame, customers: DataFrame) -> Findings:
     """Sales lines that state a customer who does not exist, or text that is no id at all."""
-    stated = F.col("sls_cust_id").isNotNull()
-    return Findings(
-        orphans(raw_sales, buyer_id(), identified(customers), F.col("cst_id"), is_stated=stated)
-    )
+    return Findings(customer_reference(customers).orphans(raw_sales))
 
 
 def bad_order_dates(raw_sales: DataFrame, as_of: date) -> dict[str, Findings]:

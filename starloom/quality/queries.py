@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from starloom.defaults import AS_OF
 from starloom.functions.text import order_key
-from starloom.layers import gold
 from starloom.layers import queries as layers
 from starloom.layers.silver import conform_demographic_ids, identified
 from starloom.operators.grouping import union_all
-from starloom.quality import audits, checks, deliveries, identity, profiling, rules, suite
+from starloom.plans.quality_run import check_star
+from starloom.plans.queries import published_warehouse
+from starloom.quality import audits, checks, deliveries, identity, profiling, rules
 from starloom.quality.gate import screen_sales
 from starloom.quality.rules import Findings
 from starloom.schemas import CUSTOMERS, DEMOGRAPHICS, FEED_LINES, FEEDS, LOCATIONS, PRODUCTS, SALES
@@ -140,14 +141,8 @@ def check_sales_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the star's keys are unique and all resolve, and how many rows lack a match."""
-    dimensions = side_by_side(
-        spark,
-        lambda: layers.gold_dim_customers(spark, data_dir),
-        lambda: layers.dated_dim_products(spark, data_dir),
-    )
-    fact = gold.fact_sales(layers.silver_sales(spark, data_dir), gold.SurrogateKeys.of(*dimensions))
-    return suite.summarize(suite.star_checks(*dimensions, fact))
+    """Publish the star, and check that its stored keys are unique and all resolve."""
+    return check_star(published_warehouse(spark, data_dir))
 
 
 def profile_code_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,11 +193,8 @@ def sales_price_outliers(spark: SparkSession, data_dir: str, factor: float = 5)
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales rows and amounts in each layer, to show where they part ways."""
-    return audits.reconcile_layers(
-        Extracts(spark, data_dir)[SALES],
-        layers.silver_sales(spark, data_dir),
-        layers.gold_fact_sales(spark, data_dir),
-    )
+    fact = layers.gold_fact_sales(spark, data_dir)
+    return audits.reconcile_layers(Extracts(spark, data_dir)[SALES], fact)
 
 
 def customer_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

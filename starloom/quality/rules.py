@@ -7,8 +7,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.amounts import total
 from starloom.functions.text import is_padded
-from starloom.operators.joins import orphans
+from starloom.operators.joins import ForeignKey, orphans
 
 
 @dataclass(frozen=True, eq=False)
@@ -16,11 +17,13 @@ class Findings:
     """The rows of `table` for which `flagged` is true, or all of them without a condition.
 
     Table and condition are kept apart, so that many rules on one table are counted in one scan.
+    Where the table is a summary, the column `weight` says how many rows each of its own stands for.
     """
 
     table: DataFrame
     flagged: Column | None = None
     shown: Sequence[Column | str] = ("*",)
+    weight: str | None = None
 
     @property
     def rows(self) -> DataFrame:
@@ -31,7 +34,8 @@ class Findings:
     @property
     def row_count(self) -> Column:
         """Aggregate over `table`: how many rows offend."""
-        return F.count("*") if self.flagged is None else F.count_if(self.flagged)
+        flagged = F.lit(True) if self.flagged is None else self.flagged
+        return total(F.when(flagged, F.col(self.weight))) if self.weight else F.count_if(flagged)
 
     def showing(self, *columns: Column | str) -> "Findings":
         """The same findings with other output columns."""
@@ -55,6 +59,25 @@ def dangling_keys(table: DataFrame, parent: DataFrame, key: str) -> Findings:
     return Findings(orphans(stated, F.col(key), parent, F.col(key), null_aware=False))
 
 
+def broken_references(
+    table: DataFrame, references: Sequence[ForeignKey]
+) -> tuple[DataFrame, list[Findings]]:
+    """The orphans under each reference, and the table for other rules to share their scan with.
+
+    Keys that can be broadcast are checked in that scan. Others need a shuffle of their own.
+    """
+    flags = {n: f"_orphan_{n}" for n, each in enumerate(references) if each.known.fits_broadcast}
+    shared = table
+    for n, flag in flags.items():
+        shared = references[n].flagged(shared, flag)
+    return shared, [
+        Findings(shared, F.col(flags[n]), table.columns)
+        if n in flags
+        else Findings(reference.orphans(table))
+        for n, reference in enumerate(references)
+    ]
+
+
 def untrimmed(table: DataFrame, column: str) -> Findings:
     """Values with a leading or trailing space."""
     return Findings(table, is_padded(F.col(column)), [column])

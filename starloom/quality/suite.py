@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.layers.silver import conform_demographic_ids
 from starloom.operators.grouping import union_all
+from starloom.operators.lineage import checkpoint
 from starloom.quality import checks, rules
 from starloom.quality.rules import Findings
 from starloom.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
@@ -79,20 +80,22 @@ def _product_checks(raw: DataFrame) -> list[Check]:
 
 
 def _sales_checks(raw: DataFrame, silver: Tables, as_of: date) -> list[Check]:
-    unknown_products, unknown_customers = side_by_side(
+    references = side_by_side(
         raw.sparkSession,
-        lambda: checks.sales_of_unknown_products(raw, silver[PRODUCTS]),
-        lambda: checks.sales_to_unknown_customers(raw, silver[CUSTOMERS]),
+        lambda: checks.product_reference(silver[PRODUCTS]),
+        lambda: checks.customer_reference(silver[CUSTOMERS]),
     )
-    order_dates = checks.bad_order_dates(raw, as_of)
+    lines, (unknown_products, unknown_customers) = rules.broken_references(raw, references)
+    order_dates = checks.bad_order_dates(lines, as_of)
+    misdated = checks.sales_dates_out_of_order(lines).showing(*raw.columns)
     return [
-        Check(10, "padded order numbers", checks.padded_order_numbers(raw)),
+        Check(10, "padded order numbers", checks.padded_order_numbers(lines).showing(*raw.columns)),
         Check(11, "sales of unknown products", unknown_products),
         Check(12, "sales to unknown customers", unknown_customers),
         Check(13, "malformed order dates", order_dates["malformed"]),
         Check(14, "order dates in the future", order_dates["future"]),
         Check(15, "order dates out of range", order_dates["out_of_range"]),
-        Check(16, "ordered after shipped or due", checks.sales_dates_out_of_order(raw)),
+        Check(16, "ordered after shipped or due", misdated),
         Check(17, "amounts still inconsistent", checks.inconsistent_amounts(silver[SALES])),
     ]
 
@@ -114,12 +117,24 @@ def star_checks(customers: DataFrame, products: DataFrame, fact: DataFrame) -> l
     """Checks of the two dimensions and the fact, numbered on from the standard suite.
 
     The first four fail only if the star was built wrongly or its tables don't belong together.
-    The others show what gaps and repeats in the sources have done to it.
+    The others show what gaps and repeats in the sources have done to it. The fact is read once,
+    and its checks list the offending keys with their number of `lines`.
     """
+    keys = ("customer_key", "product_key")
+    counts = checkpoint(
+        fact.select(F.posexplode(F.array(*keys))).groupBy("pos", "col").agg(F.count("*"))
+    )
+    by_customer, by_product = (
+        counts.where(F.col("pos") == n).drop("pos").toDF(key, "lines") for n, key in enumerate(keys)
+    )
+
+    def of_lines(findings: Findings) -> Findings:
+        return replace(findings, weight="lines")
+
     unknown_customers, unknown_products = side_by_side(
         fact.sparkSession,
-        lambda: rules.dangling_keys(fact, customers, "customer_key"),
-        lambda: rules.dangling_keys(fact, products, "product_key"),
+        lambda: of_lines(rules.dangling_keys(by_customer, customers, "customer_key")),
+        lambda: of_lines(rules.dangling_keys(by_product, products, "product_key")),
     )
     return [
         Check(24, "customer keys not unique", rules.key_violations(customers, "customer_key")),
@@ -129,8 +144,8 @@ def star_checks(customers: DataFrame, products: DataFrame, fact: DataFrame) -> l
         Check(28, "customers with several rows", rules.key_violations(customers, "customer_id")),
         Check(29, "customers without a country", rules.null_values(customers, "country")),
         Check(30, "products without a category", rules.null_values(products, "category")),
-        Check(31, "facts without a customer", rules.null_values(fact, "customer_key")),
-        Check(32, "facts without a product", rules.null_values(fact, "product_key")),
+        Check(31, "facts without a customer", of_lines(rules.null_values(by_customer, keys[0]))),
+        Check(32, "facts without a product", of_lines(rules.null_values(by_product, keys[1]))),
     ]
 
 

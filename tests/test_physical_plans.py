@@ -5,8 +5,16 @@ import re
 import pytest
 
 from starloom.catalog import named_queries
+from starloom.defaults import AS_OF, LOAD_TIME
+from starloom.layers.gold import described_versions
+from starloom.layers.silver import conform_products, silver_rows
+from starloom.operators.lineage import checkpoint
+from starloom.quality.suite import standard_checks, summarize
+from starloom.schemas import CATEGORIES, FEEDS, PRODUCTS
+from starloom.sources.extracts import Extracts
 
 QUERIES = named_queries()
+WIDE_STEPS = ("Exchange", "Window", "HashAggregate", "Expand")
 UNSCALABLE = r"CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython|InPandas|InArrow"
 
 
@@ -51,7 +59,33 @@ def test_sales_are_not_shuffled_to_meet_small_dimensions(plan_of, name):
 def test_sales_are_salted_to_meet_large_dimensions(plan_of, at_scale):
     plan = plan_of("gold_fact_sales")
     for key in ("customer_id", "product_number"):
-        assert f"hashpartitioning({key}, _fact_salt, _dimension_salt" in plan
+        assert f"hashpartitioning({key}, _salt" in plan
+
+
+def test_the_rollup_shuffles_the_lines_once_and_expands_only_totals(plan_of):
+    found = [step for step in steps(plan_of("revenue_rollup")) if step in WIDE_STEPS]
+    assert found[:4] == ["Exchange", "Window", "HashAggregate", "Exchange"]
+    assert found.count("Exchange") == 3 and found.index("Expand") > 3
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"), [("layer_reconciliation", 2), ("check_star_integrity", 0)]
+)
+def test_audits_do_not_read_the_sales_again(plan_of, name, scans):
+    assert len(re.findall(r"ReadSchema: .*(sls_|order_number)", plan_of(name))) == scans
+
+
+def test_all_checks_of_raw_sales_share_one_scan(spark, data_root, capsys):
+    raw = Extracts(spark, str(data_root / "sf0.001"))
+    cleaned = {name: checkpoint(silver_rows(name, raw[name], LOAD_TIME)) for name in FEEDS}
+    summarize(standard_checks(raw, cleaned, AS_OF)).explain("formatted")
+    assert len(re.findall(r"ReadSchema: .*sls_", capsys.readouterr().out)) == 1
+
+
+def test_products_meet_their_categories_without_being_stored_first(spark, data_root):
+    raw = Extracts(spark, str(data_root / "sf0.001"))
+    [file] = described_versions(conform_products(raw[PRODUCTS]), raw[CATEGORIES]).inputFiles()
+    assert PRODUCTS in file
 
 
 def test_customer_records_are_reduced_before_their_only_shuffle(plan_of):

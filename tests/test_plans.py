@@ -4,13 +4,14 @@ from datetime import datetime
 from itertools import takewhile
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.defaults import AS_OF, LOAD_TIME, PREVIOUS_LOAD_TIME
-from starloom.layers import gold
+from starloom.layers import gold, silver
 from starloom.plans import queries
 from starloom.plans.bronze_load import all_rejected_lines, load_bronze
-from starloom.plans.gold_publish import VIEWS, publish_gold, read_star
-from starloom.plans.quality_run import run_quality
+from starloom.plans.gold_publish import VIEWS, publish_gold, read_star, stale_views
+from starloom.plans.quality_run import check_star, run_quality
 from starloom.plans.refresh import refresh_warehouse, resume_refresh
 from starloom.plans.silver_load import load_silver, with_freshness
 from starloom.schemas import BRONZE, CUSTOMERS, FEEDS, PRODUCTS, SALES, SILVER
@@ -119,6 +120,41 @@ def test_later_stages_run_after_a_failed_feed(spark, deliver):
     assert summary(report, "status", "table_rows")[-3:] == [("loaded", n) for n in (1, 2, 0)]
 
 
+def test_resume_repairs_a_failed_table_and_redoes_what_was_built_on_it(spark, deliver, monkeypatch):
+    location, name = scratch_place(spark)
+    with monkeypatch.context() as patch:
+        patch.setattr(silver, "clean_sales", lambda _: 1 / 0)
+        assert not refresh_warehouse(spark, deliver(), location, LOAD_TIME, name).succeeded
+    assert read_star(Warehouse(spark, location, name)).isEmpty()
+
+    report = resume_refresh(spark, location, name)
+    redone = [table for table, run_no in summary(report, "table_name", "run_no") if run_no == 2]
+    assert report.succeeded and redone == [SALES, "quality_summary", *VIEWS]
+    assert_rows(read_star(Warehouse(spark, location, name)), STAR)
+
+
+def test_the_star_checks_see_damage_to_the_stored_tables(loaded):
+    load_silver(loaded, LOAD_TIME)
+    publish_gold(loaded)
+    loaded.gold.table(VIEWS["dim_products"]).delete_where(F.col("product_key") == 2)
+    failed = check_star(loaded).where("check_no < 28 AND status = 'fail'")
+    assert_rows(failed.select("check_no", "result_rows"), [(27, 1)])
+
+
+def test_only_views_whose_sources_were_reloaded_are_stale_and_rebuilt(spark, loaded):
+    load_silver(loaded, LOAD_TIME)
+    assert publish_gold(loaded, only_stale=True) == dict(zip(VIEWS, (1, 2, 2), strict=True))
+    customers = loaded.gold.table(VIEWS["dim_customers"]).folders()
+    load_silver(loaded, LOAD_TIME, tables=[PRODUCTS])
+
+    reopened = Warehouse(spark, loaded.location, loaded.name)
+    assert stale_views(reopened) == ["dim_products", "fact_sales"]
+    assert list(publish_gold(reopened, only_stale=True)) == ["dim_products", "fact_sales"]
+    assert not stale_views(reopened) and not publish_gold(reopened, only_stale=True)
+    assert reopened.gold.table(VIEWS["dim_customers"]).folders() == customers
+    assert_rows(read_star(reopened), STAR)
+
+
 def test_a_crashed_refresh_resumes_without_redoing_or_exposing_tables(spark, deliver, monkeypatch):
     location, name = scratch_place(spark)
     refresh_warehouse(spark, deliver(), location, LOAD_TIME, name, f"silver.{PRODUCTS}")
