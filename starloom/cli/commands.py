@@ -13,7 +13,6 @@ from starloom.layers.silver import stamp_load_time
 from starloom.plans import bronze_load, gold_publish, quality_run, silver_load
 from starloom.plans.refresh import refresh_warehouse, resume_refresh
 from starloom.plans.report import LoadReport
-from starloom.quality import suite
 from starloom.sources.files import Files
 from starloom.sources.tables import Table, tables_in
 from starloom.sources.warehouse import Warehouse
@@ -31,10 +30,10 @@ STREAM_JOBS = {
 # The tables that incremental loads keep beside the layers, and their partition columns.
 INCREMENTAL_TABLES = {
     "customers": customers.KEY_RANGE,
-    "product_history": products.BUCKET,
+    "product_history": products.SEGMENT,
     "sales": sales.ORDER_MONTH,
     "resends_set_aside": None,
-    "keyed_sales": fact.KEYED_IN,
+    "keyed_sales": fact.SEGMENT,
 }
 
 
@@ -115,9 +114,7 @@ def publish(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def check_star(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check the keys of the published star schema."""
-    gold = _open(spark, args).gold
-    checks = suite.star_checks(*(gold[stored] for stored in gold_publish.VIEWS.values()))
-    return suite.summarize(checks).orderBy("check_no")
+    return quality_run.check_star(_open(spark, args)).orderBy("check_no")
 
 
 def upsert_customers(spark: SparkSession, args: Namespace) -> str:

@@ -5,30 +5,44 @@ from pyspark.sql import functions as F
 
 from starloom.layers.gold import buyer_id
 from starloom.layers.silver import clean_sales
-from starloom.operators.joins import lookup, narrowed_to
+from starloom.operators.joins import lookup, measure, narrowed_to
 from starloom.sources.tables import Table
 
-# The partition column: the batch that settled a line's key, null while the line is waiting.
+# The batch that settled a line's key, null while the line is waiting.
 KEYED_IN = "keyed_in"
 
+# The partition column: `KEYED_IN`, or for a waiting line -1 minus the batch that brought it.
+SEGMENT = "segment"
+
 
 def waiting_lines(table: Table) -> DataFrame:
     """The stored lines whose customer has not arrived yet."""
-    return table.read().where(F.col(KEYED_IN).isNull())
+    return table.read().where(F.col(SEGMENT) < 0)
 
 
 def add_keyed_sales(table: Table, raw_sales: DataFrame, customers: DataFrame, batch: int) -> None:
     """Add cleaned lines with their `customer_key`, and key the earlier lines that were waiting.
 
     `customers` are those of `customers.upsert_customers`, whose keys never change, so a settled
-    line is never read again. A line whose customer is not known yet waits in a partition of its
-    own, which is all that a batch rewrites. One that states no usable id is settled without a key.
+    line is never read again. A line that states no usable id is settled without a key. The lines
+    of a batch whose customers are not known yet wait in a segment of their own. Later batches read
+    just its ids, and rewrite it only when one of those customers has arrived.
     """
-    lines = clean_sales(raw_sales)
-    if table.exists():
-        lines = lines.unionByName(waiting_lines(table).select(lines.columns))
-    stated = lines.withColumn("cst_id", buyer_id())
-    keys = narrowed_to(customers.select("cst_id", "customer_key"), stated, "cst_id")
+    if table.has_taken(batch):
+        return
+    own_segment = -1 - batch
+    lines = clean_sales(raw_sales).withColumn(SEGMENT, F.lit(own_segment))
+    waiting = waiting_lines(table).select(lines.columns) if table.exists() else lines.limit(0)
+    lines, waiting = (side.withColumn("cst_id", buyer_id()) for side in (lines, waiting))
+    known = customers.select("cst_id", "customer_key")
+    keys = measure(narrowed_to(known, lines.union(waiting), "cst_id"))
+    arrived = lookup(waiting.select(SEGMENT, "cst_id"), keys, "cst_id", "left_semi")
+    reopened = [row[SEGMENT] for row in arrived.select(SEGMENT).distinct().collect()]
+
     is_settled = F.col("customer_key").isNotNull() | F.col("cst_id").isNull()
-    keyed = lookup(stated, keys, "cst_id").withColumn(KEYED_IN, F.when(is_settled, batch))
-    table.replace_partitions(keyed.drop("cst_id"), [batch, None], batch)
+    keyed = (
+        lookup(lines.union(waiting.where(F.col(SEGMENT).isin(reopened))), keys, "cst_id")
+        .withColumn(KEYED_IN, F.when(is_settled, batch))
+        .withColumn(SEGMENT, F.coalesce(KEYED_IN, SEGMENT))
+    )
+    table.replace_partitions(keyed.drop("cst_id"), [batch, own_segment, *reopened], batch)

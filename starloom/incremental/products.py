@@ -1,54 +1,63 @@
 """A stored history of product versions that takes new versions as they come."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.incremental.merge import replace_keys
 from starloom.layers.silver import VERSION_ORDER, conform_products, with_validity_end
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, measure
+from starloom.session import rows_per_task
 from starloom.sources.tables import Table
 
-# The history is partitioned by a hash of the key, so a product's versions lie together.
-BUCKET = "bucket"
+# The partition column. Each batch writes segments of its own, of bounded size, and keeps the
+# versions that are still open apart from the closed ones.
+SEGMENT = "segment"
 
-_BOOKKEEPING = ("raw", "inserted_in", "closed_in", BUCKET)
+_MAX_SEGMENTS = 1_000_000
+_IDENTITY = ("inserted_in", "row_no")
+_BOOKKEEPING = ("raw", *_IDENTITY, "closed_in", SEGMENT)
 
 
-def merge_versions(table: Table, raw_versions: DataFrame, batch: int, buckets: int = 16) -> None:
-    """Add raw versions to a history partitioned by `BUCKET`, and close those they supersede.
+def merge_versions(table: Table, raw_versions: DataFrame, batch: int) -> None:
+    """Add raw versions to a history partitioned by `SEGMENT`, and close those they supersede.
 
     End dates are derived again for just the products in the batch, from their stored and new
     versions together, so a backdated version falls into place too. The raw values that order
-    the versions are stored for that purpose. A batch that was merged before is ignored.
+    the versions are stored for that purpose. Only a segment in which an end date moves is
+    rewritten: none for a new product, and one of closed versions only after a backdated version.
+    A batch that was merged before is ignored.
     """
     if table.has_taken(batch):
         return
-    versions = raw_versions.select(
-        F.struct("prd_key", *VERSION_ORDER).alias("raw"),
-        F.lit(batch).alias("inserted_in"),
-        F.lit(None).cast("int").alias("closed_in"),
-        F.lit(None).cast("date").alias("stored_end"),
+    new = measure(
+        raw_versions.select(
+            F.struct("prd_key", *VERSION_ORDER).alias("raw"),
+            F.lit(batch).alias("inserted_in"),
+            F.monotonically_increasing_id().alias("row_no"),
+            F.lit(None).cast("date").alias("stored_end"),
+        )
     )
-    # Inside a struct, null keys equal each other, as they do in a full load.
-    product = F.struct(F.col("raw.prd_key"))
+    versions = new.rows
     if table.exists():
-        stored = table.read().withColumnRenamed("prd_end_dt", "stored_end")
-        in_batch = versions.select(product.alias("product")).distinct()
-        affected = lookup(stored.withColumn("product", product), in_batch, "product", "left_semi")
+        # Inside a struct, null keys equal each other, as they do in a full load.
+        product = F.struct(F.col("raw.prd_key")).alias("product")
+        stored = table.read().withColumnRenamed("prd_end_dt", "stored_end").select("*", product)
+        affected = lookup(stored, versions.select(product).distinct(), "product", "left_semi")
         versions = versions.unionByName(affected.select(versions.columns))
 
-    # Of several identical versions only the last is ever in force, and it has to stay the last.
-    was_in_force = ~F.col("stored_end").eqNullSafe(F.date_sub("prd_start_dt", 1))
-    chained = with_validity_end(versions.select("raw.*", "*"), ["inserted_in", was_in_force])
-    end_moved = ~F.col("prd_end_dt").eqNullSafe(F.col("stored_end"))
-    closed_now = F.when((F.col("inserted_in") < batch) & end_moved, batch)
-    merged = (
-        conform_products(chained)
-        .withColumn("closed_in", F.coalesce(closed_now, "closed_in"))
-        .withColumn(BUCKET, F.pmod(F.xxhash64(product), F.lit(buckets)))
+    is_new, end = F.col("inserted_in") == batch, F.col("prd_end_dt")
+    segments = min(_MAX_SEGMENTS, max(1, ceil(new.row_count / rows_per_task(table.spark))))
+    shelf = (2 * batch + end.isNull().cast("long")) * _MAX_SEGMENTS
+    changed = (
+        conform_products(with_validity_end(versions.select("raw.*", "*"), _IDENTITY))
+        .where(is_new | ~end.eqNullSafe(F.col("stored_end")))
+        .withColumn("closed_in", F.when(~is_new, batch))
+        .withColumn(SEGMENT, shelf + F.pmod(F.xxhash64("raw.prd_key"), F.lit(segments)))
         .drop("stored_end")
     )
-    replace_keys(table, product, merged, batch)
+    replace_keys(table, F.struct(*_IDENTITY), changed, batch)
 
 
 def history_after(table: Table, batch: int) -> DataFrame:

@@ -55,7 +55,7 @@ def product_versions_merge(
 ) -> DataFrame:
     """Store the versions from before `cutoff`, merge in the later ones, and show what changed."""
     versions = Extracts(spark, data_dir)[PRODUCTS]
-    table = scratch_table(spark, "product-history", products.BUCKET)
+    table = scratch_table(spark, "product-history", products.SEGMENT)
     is_old, is_new = _periods(F.col("prd_start_dt"), [cutoff])
     products.merge_versions(table, versions.where(is_old), batch=1)
     products.merge_versions(table, versions.where(is_new), batch=2)
@@ -93,10 +93,10 @@ def sales_late_customer_keys(
     """Load customers and sales batch by batch, keying each line once its customer has arrived."""
     raw = Extracts(spark, data_dir)
     dimension = scratch_table(spark, "customers", customers.KEY_RANGE)
-    table = scratch_table(spark, "keyed-sales", fact.KEYED_IN)
+    table = scratch_table(spark, "keyed-sales", fact.SEGMENT)
     created = _periods(F.col("cst_create_date"), batch_starts)
     ordered = _periods(parse_yyyymmdd(F.col("sls_order_dt")), batch_starts)
     for number, (new_records, new_lines) in enumerate(zip(created, ordered, strict=True), start=1):
         customers.upsert_customers(dimension, raw[CUSTOMERS].where(new_records), number)
         fact.add_keyed_sales(table, raw[SALES].where(new_lines), dimension.read(), number)
-    return table.read()
+    return table.read().drop(fact.SEGMENT)

@@ -35,7 +35,8 @@ def reload_months(
 ) -> None:
     """Replace the months from that of `first` through that of `last`, and touch no other.
 
-    The range is applied to the raw integer dates, so the scan skips what lies outside it.
+    The range is applied to the raw integer dates, so the scan skips what lies outside it. An order
+    that was resent stays as it was resent, whichever months its old and new lines lie in.
     """
     numbers = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
     months = [date(number // 12, number % 12 + 1, 1) for number in numbers]
@@ -43,6 +44,11 @@ def reload_months(
         raise ValueError(f"the range of months from {first} to {last} is empty")
     in_range = F.col("sls_order_dt").between(to_yyyymmdd(months[0]), to_yyyymmdd(months[-1]) + 30)
     rows = _stored_form(raw_sales.where(in_range), load_time).dropna(subset=ORDER_MONTH)
+    if table.exists():
+        resent, order = table.read().dropna(subset="sent_at"), order_key(F.col("sls_ord_num"))
+        replaced = resent.select(order.alias("order")).distinct()
+        rows = lookup(rows.withColumn("order", order), replaced, "order", "left_anti").drop("order")
+        rows = rows.unionByName(resent.where(F.col(ORDER_MONTH).isin(months)))
     table.replace_partitions(table.clustered(rows), months)
 
 

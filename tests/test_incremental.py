@@ -10,7 +10,7 @@ from starloom.layers.silver import clean_products
 from starloom.operators.lineage import checkpoint
 from starloom.schemas import CUSTOMERS, PRODUCTS, RESENDS, SALES
 from starloom.sources.tables import scratch_table
-from tests.helpers import assert_rows, frame, raw
+from tests.helpers import assert_rows, frame, raw, rows_of
 
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 1) for month in (1, 2, 3))
 
@@ -60,7 +60,7 @@ def test_merged_versions_equal_a_full_load_even_when_backdated(spark, any_scale)
         (5, "AA-BB-Q", "q", 1.0, "R", JANUARY),
     ]
     new = [(2, "AA-BB-P", "p", 2.0, "M", FEBRUARY), (6, None, "keyless", None, None, MARCH)]
-    table = scratch_table(spark, "history", products.BUCKET)
+    table = scratch_table(spark, "history", products.SEGMENT)
     for batch, versions in ((1, old), (2, new), (2, new)):
         products.merge_versions(table, raw(spark, PRODUCTS, versions), batch)
     history = products.history_after(table, batch=2)
@@ -72,7 +72,7 @@ def test_merged_versions_equal_a_full_load_even_when_backdated(spark, any_scale)
 
 
 def test_one_of_many_identical_versions_is_closed_however_they_are_stored(spark, any_scale):
-    table = scratch_table(spark, "history", products.BUCKET)
+    table = scratch_table(spark, "history", products.SEGMENT)
     old, new = ((1, "AA-BB-P", "p", 1.0, "M", start) for start in (JANUARY, MARCH))
     products.merge_versions(table, raw(spark, PRODUCTS, [old] * 30), batch=1)
     open_one_first = table.read().coalesce(1).sortWithinPartitions("prd_end_dt")
@@ -82,6 +82,41 @@ def test_one_of_many_identical_versions_is_closed_however_they_are_stored(spark,
     assert_rows(closed.select("prd_end_dt"), [(date(2025, 2, 28),)])
 
 
+def test_new_versions_leave_the_files_of_closed_ones_alone(spark):
+    def versions(numbers, start):
+        return [(n, f"AA-BB-{n}", "p", 1.0, "M", start) for n in numbers]
+
+    def files(condition):
+        return set(rows_of(table.read().where(condition).select(F.input_file_name())))
+
+    batches = [
+        versions(range(100), date(2024, 1, 1)) + versions(range(100), FEBRUARY),
+        versions(range(100, 160), MARCH),
+        versions(range(60), MARCH),
+        versions([7], JANUARY),
+    ]
+    table = scratch_table(spark, "history", products.SEGMENT)
+    products.merge_versions(table, raw(spark, PRODUCTS, batches[0]), 0)
+    everything, closed = files("true"), files("prd_end_dt IS NOT NULL")
+    for batch, untouched in ((1, everything), (2, closed), (3, set())):
+        products.merge_versions(table, raw(spark, PRODUCTS, batches[batch]), batch)
+        assert untouched <= files("true")
+    full_load = clean_products(raw(spark, PRODUCTS, sum(batches, [])))
+    assert_rows(products.history_after(table, 3).drop("action"), full_load)
+
+
+def test_a_batch_that_is_rerun_after_a_later_one_loses_nothing(spark):
+    history = scratch_table(spark, "history", products.SEGMENT)
+    keyed = scratch_table(spark, "keyed-sales", fact.SEGMENT)
+    known = frame(spark, [(1, 10)], "cst_id long, customer_key long")
+    for batch in (2, 1, 1):
+        version = (batch, "AA-BB-P", "p", 1.0, "M", date(2025, batch, 1))
+        products.merge_versions(history, raw(spark, PRODUCTS, [version]), batch)
+        fact.add_keyed_sales(keyed, raw(spark, SALES, [("A", "P", str(batch))]), known, batch)
+    assert_rows(history.read().select("prd_id", "prd_end_dt"), [(1, date(2025, 1, 31)), (2, None)])
+    assert_rows(keyed.read().select("sls_cust_id", "customer_key"), [("1", 10), ("2", None)])
+
+
 def line(order, day, quantity=1):
     return order, "P", "1", day, None, None, None, quantity, 10.0
 
@@ -98,8 +133,8 @@ def test_the_newest_message_replaces_an_order_whenever_it_arrives(spark, arrival
     set_aside = scratch_table(spark, "set-aside")
     sales.store_sales(table, raw(spark, SALES, stored), PREVIOUS_LOAD_TIME)
     [february] = [folder for folder in table.folders() if folder.endswith(str(FEBRUARY))]
-    for number, index in enumerate(arrival):
-        resends = raw(spark, RESENDS, batches[index])
+    for number in arrival:
+        resends = raw(spark, RESENDS, batches[number])
         sales.merge_resends(table, set_aside, resends, number, LOAD_TIME)
     assert_rows(
         table.read().select("sls_ord_num", "sls_quantity"),
@@ -121,8 +156,26 @@ def test_a_backfill_replaces_its_months_and_empties_those_without_lines(spark):
     assert len(folders & set(table.folders())) == 3
 
 
+@pytest.mark.parametrize("steps", [("merge", "reload"), ("reload", "merge")])
+def test_a_reload_keeps_what_was_resent(spark, steps):
+    stored = raw(spark, SALES, [line("A", 20250301), line("B", 20250302), line(None, 20250303)])
+    sent = datetime(2025, 5, 1, tzinfo=UTC)
+    resends = raw(spark, RESENDS, [(*line("a ", 20250401, 2), sent), (*line("N", 20250309), sent)])
+    table, set_aside = scratch_table(spark, "sales", sales.ORDER_MONTH), scratch_table(spark, "x")
+    sales.store_sales(table, stored, PREVIOUS_LOAD_TIME)
+    for step in steps:
+        if step == "merge":
+            sales.merge_resends(table, set_aside, resends, 1, LOAD_TIME)
+        else:
+            sales.reload_months(table, stored, MARCH, MARCH, LOAD_TIME)
+    assert_rows(
+        table.read().select("sls_ord_num", "sls_quantity", sales.ORDER_MONTH),
+        [("a ", 2, date(2025, 4, 1)), ("B", 1, MARCH), ("N", 1, MARCH), (None, 1, MARCH)],
+    )
+
+
 def test_a_late_customer_keys_the_waiting_lines_and_touches_no_other(spark, any_scale):
-    table = scratch_table(spark, "keyed-sales", fact.KEYED_IN)
+    table = scratch_table(spark, "keyed-sales", fact.SEGMENT)
 
     def load(batch, buyers, keys):
         lines = raw(spark, SALES, [("A", "P", buyer) for buyer in buyers])
@@ -138,3 +191,6 @@ def test_a_late_customer_keys_the_waiting_lines_and_touches_no_other(spark, any_
         [("7", 1, 1), ("GUEST", None, 1), ("9", None, None), *[("8", 2, 2)] * 50, (" 7", 1, 2)],
     )
     assert settled in table.folders()
+    before = table.folders()
+    load(3, ["7", "6"], [(7, 1), (8, 2)])
+    assert set(before) < set(table.folders()) and fact.waiting_lines(table).count() == 2
