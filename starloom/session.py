@@ -4,11 +4,13 @@ import os
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from functools import lru_cache
 from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -67,7 +69,9 @@ def _sibling(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> Spark
     """Siblings are reused, because each new session compiles its generated code anew."""
     sibling = spark.newSession()
     for key, value in settings - sibling.conf.getAll.items():
-        sibling.conf.set(key, value)
+        # A second `getOrCreate` leaves cluster settings in a session, where they have no effect.
+        with suppress(AnalysisException):
+            sibling.conf.set(key, value)
     return sibling
 
 
