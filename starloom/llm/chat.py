@@ -23,7 +23,8 @@ OPEN, TEXT, MORE, CLOSE = "<turn>", "<text>", "<more>", "</turn>\n"
 
 _REST_OF_MARKER = r"(?=\\*(?:turn|text|more|/turn)>)"
 _NO_BLOCKS = "cast(array() as array<struct<role:string,texts:array<string>>>)"
-_NOTHING_WRITTEN = "named_struct('at', 0L, 'spans', cast(array() as array<struct<start:long,end:long>>))"
+_NO_SPANS = "cast(array() as array<struct<start:long,end:long>>)"
+_NOTHING_WRITTEN = f"named_struct('at', 0L, 'spans', {_NO_SPANS})"
 
 
 def escape(text: Column) -> Column:

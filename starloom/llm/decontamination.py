@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import nested, offsets_of, ranges, records, run_heads
+from starloom.llm.arrays import nested, ranges, records, run_heads
 from starloom.llm.documents import (
     apply_findings,
     bind,

@@ -25,6 +25,7 @@ class Feistel:
     def permute(self, digits: Column, radices: Column, tweak: Column) -> Column:
         """Map an array of digits to another with the same radices. Each tweak has its own map."""
         passes = list(range(PASSES))[:: -1 if self.inverse else 1]
+        context = F.lit(self.key), tweak, radices.cast("string")
 
         def one_pass(state: Column, number: Column) -> Column:
             def changes(place: Column) -> Column:
@@ -40,7 +41,6 @@ class Feistel:
                 return F.transform(state, shift)
 
             others = F.filter(state, lambda _, place: ~changes(place)).cast("string")
-            message = F.concat_ws(":", F.lit(self.key), tweak, radices.cast("string"), number, others)
-            return bind(F.sha2(message, 256), shifted)
+            return bind(F.sha2(F.concat_ws(":", *context, number, others), 256), shifted)
 
         return F.aggregate(F.lit(passes), digits.cast("array<int>"), one_pass)

@@ -44,6 +44,11 @@ def linked_groups(links: DataFrame) -> Measured:
     return measure(groups.toDF("node", "group"))
 
 
+def with_leaders(groups: DataFrame) -> DataFrame:
+    """The rows of `linked_groups`, and each group's smallest node as a member of it too."""
+    return groups.union(groups.select(F.col("group").alias("node"), "group").distinct())
+
+
 def _span(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if received := list(batches):
         links = pa.Table.from_batches(received)

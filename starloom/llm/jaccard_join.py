@@ -11,28 +11,43 @@ others are compared with the rest of the pivot's group, by scanning inverted lis
 bounded size. A crowd of near copies thus costs linear work, and no connection is lost.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import owners_of, ranges, unnested
 from starloom.llm.documents import document_key, unused_name
-from starloom.llm.groups import LINKS, TILE, linked_groups, spanning_links, tile_sides, tiled
+from starloom.llm.groups import (
+    LINKS,
+    TILE,
+    linked_groups,
+    spanning_links,
+    tile_sides,
+    tiled,
+    with_leaders,
+)
 from starloom.llm.shingles import shingle_sets, text_node
 from starloom.operators.joins import Measured, lookup, measure
 from starloom.operators.lineage import checkpoint
 
+Counts = TypeVar("Counts", Column, np.ndarray)
+
 # Shuffling a signature costs about as much as scanning this many entries of an inverted list.
 SIGNATURE_COST = 1000
 
-# The shingles that one side of a tile holds. A set counts a few more than it has.
+# The shingles that one side of a tile holds. A set counts more than it has, to bound the pairs too.
 TILE_SHINGLES = 2**17
-_SET_OVERHEAD = 16
+_SET_OVERHEAD = 128
+
+# Longer inverted lists are settled by their pivot, or cut into tiles, rather than scanned whole.
+_LONGEST_SCAN = 8192
 
 # A member's kind in its group is the sum of those of these that hold for it.
 _LINKED_TO_PIVOT, _MAY_BE_SMALLER = 1, 2
@@ -45,7 +60,7 @@ class _Threshold:
     over: int
     under: int
 
-    def links(self, overlap, size, other_size):
+    def links(self, overlap: Counts, size: Counts | int, other_size: Counts) -> Counts:
         """Whether two sets are similar enough; for columns and arrays alike."""
         return (self.over + self.under) * overlap >= self.over * (size + other_size)
 
@@ -59,35 +74,54 @@ class _Threshold:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, width: int = 5, similarity: float = 0.75, boundary: int | None = None
+    docs: DataFrame,
+    width: int = 5,
+    similarity: float = 0.75,
+    boundary: int | None = None,
+    count_links: bool = False,
 ) -> DataFrame:
     """For each row its `doc_id`, `n_shingles`, `component_id` and whether it is the one `kept`.
 
     Words are separated by ASCII white space, with A-Z lower-cased. A text's set holds its distinct
     runs of `width` words, or its whole sequence if that is shorter. Texts link if their Jaccard
     similarity is at least `similarity`, and `component_id` is the smallest id reachable by links.
-    Sets smaller than `boundary` enumerate subsets; it never changes the result.
+    Sets smaller than `boundary` enumerate subsets; it never changes the result. `count_links` adds
+    `n_links`, the other documents linked directly. That takes work quadratic in the number of
+    different texts in a group, though still in bounded tiles.
 
     A text that is null or has no word links with nothing. Texts of any length are compared whole.
     Rows equal in id and text are one document and get one result. Null ids come last, so only a
     group without any id has a null `component_id`; equal ids are ordered by a hash of the text.
     Other columns are ignored, and an empty table gives an empty table.
     """
-    return _grouped(docs, width, similarity, boundary).drop("doc")
+    return _grouped(docs, width, similarity, boundary, count_links).drop("doc")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.75) -> DataFrame:
     """One unchanged row of each of the `near_duplicate_groups`: that with the smallest id.
 
-    Of rows equal in id and text, one stays as well.
+    Of rows equal in id and text one stays as well: the least when its columns are read as text.
     """
-    kept = _grouped(docs, width, similarity, None).where("kept").select("doc")
-    name = unused_name(docs)
+    kept = _grouped(docs, width, similarity).where("kept").select("doc")
+    name, rest = unused_name(docs), unused_name(docs, "rest")
     keyed = docs.withColumn(name, document_key())
-    return keyed.join(kept.toDF(name), name, "left_semi").dropDuplicates([name]).drop(name)
+    repeats = Window.partitionBy(name).orderBy(rest)
+    return (
+        keyed.join(kept.toDF(name), name, "left_semi")
+        .withColumn(rest, F.struct("*").dropFields("text").cast("string"))
+        .withColumn(rest, F.row_number().over(repeats))
+        .where(F.col(rest) == 1)
+        .drop(name, rest)
+    )
 
 
-def _grouped(docs: DataFrame, width: int, similarity: float, boundary: int | None) -> DataFrame:
+def _grouped(
+    docs: DataFrame,
+    width: int,
+    similarity: float,
+    boundary: int | None = None,
+    count_links: bool = False,
+) -> DataFrame:
     if width < 1 or not 0 < similarity <= 1:
         raise ValueError(f"need width >= 1 and 0 < similarity <= 1, not {width} and {similarity}")
     threshold = _Threshold(*Fraction(similarity).limit_denominator(10_000).as_integer_ratio())
@@ -99,7 +133,9 @@ def _grouped(docs: DataFrame, width: int, similarity: float, boundary: int | Non
 
     group = F.coalesce("group", "node").alias("group")
     texts = sets.join(groups.rows, "node", "left").select("node", "size", group)
-    members = measure(lookup(rows, texts, "node").select("doc_id", "doc", "size", "group"))
+    if count_links:
+        texts = texts.join(_link_counts(rows, sets, groups, threshold), "node")
+    members = measure(lookup(rows, texts, "node").drop("node", "bytes"))
     first = F.min(F.struct("doc", "doc_id")).alias("first")
     firsts = members.rows.where(F.col("group").isNotNull()).groupBy("group").agg(first)
     leader = F.coalesce("first", F.struct("doc", "doc_id"))
@@ -108,6 +144,7 @@ def _grouped(docs: DataFrame, width: int, similarity: float, boundary: int | Non
         F.coalesce("size", F.lit(0)).alias("n_shingles"),
         leader["doc_id"].alias("component_id"),
         (leader["doc"] == F.col("doc")).alias("kept"),
+        *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []),
     )
 
 
@@ -139,7 +176,7 @@ def _links(sets: DataFrame, threshold: _Threshold, boundary: int | None) -> Data
         tiled(members, 4, must_meet, TILE_SHINGLES)
         .join(contents, "node")
         .groupBy(*TILE)
-        .applyInArrow(lambda tile: _scan(tile, threshold), LINKS)
+        .applyInArrow(lambda tile: _connect_in_tile(tile, threshold), LINKS)
         .union(to_pivots.select("node", "group"))
     )
 
@@ -147,11 +184,10 @@ def _links(sets: DataFrame, threshold: _Threshold, boundary: int | None) -> Data
 def _cheapest_boundary(sets: DataFrame, threshold: _Threshold) -> int:
     """The power of two below which sets enumerate subsets, by the total cost of both ways."""
     prefix = threshold.prefix().cast("double")
-    longest_list = TILE_SHINGLES // _SET_OVERHEAD
     scanned = F.aggregate(
         F.slice("frequencies", 1, threshold.prefix()),
         F.lit(0.0),
-        lambda total, frequency: total + F.least(frequency, F.lit(longest_list)),
+        lambda total, frequency: total + F.least(frequency, F.lit(_LONGEST_SCAN)),
     )
     saving = scanned + SIGNATURE_COST * (prefix - prefix * (prefix + 1) / 2)
     by_bits = sets.groupBy(F.length(F.bin("size")).alias("bits")).agg(F.sum(saving))
@@ -190,23 +226,53 @@ def _pivot_groups(signatures: DataFrame) -> DataFrame:
     return met.where(F.col("node") != F.col("group")).select("node", "group").distinct()
 
 
-def _scan(tile: pa.Table, threshold: _Threshold) -> pa.Table:
-    """Count each set's overlaps with the tile's other side by scanning its inverted lists."""
-    probing, indexed = tile_sides(tile)
+def _link_counts(
+    rows: Measured, sets: DataFrame, groups: Measured, threshold: _Threshold
+) -> DataFrame:
+    """For each text, how many documents link to one that has it: its copies and similar texts'."""
+    copies = checkpoint(rows.rows.groupBy("node").agg(F.count_distinct("doc").alias("copies")))
+    linked = checkpoint(with_leaders(groups.rows).join(sets, "node").join(copies, "node"))
+    weight = (F.size("shared") + _SET_OVERHEAD).alias("weight")
+    members = measure(linked.select("group", "node", F.lit(0).alias("kind"), weight))
+    return (
+        tiled(members, 1, lambda *_: True, TILE_SHINGLES)
+        .join(linked.select("node", "size", "shared", "copies"), "node")
+        .groupBy(*TILE)
+        .applyInArrow(lambda tile: _count_in_tile(tile, threshold), "node long, n_links long")
+        .union(copies.select("node", F.col("copies") - 1))
+        .groupBy("node")
+        .agg(F.sum("n_links").alias("n_links"))
+    )
+
+
+def _scan(probing: pa.Table, indexed: pa.Table, threshold: _Threshold) -> Iterator[np.ndarray]:
+    """For each probing set, its links as pairs of rows, by scanning the others' inverted lists."""
     bounds, shingles = unnested(indexed["shared"])
     order = np.argsort(shingles)
-    shingles, holders = shingles[order], owners_of(bounds)[order]
-    sizes, nodes = indexed["size"].to_numpy(), indexed["node"].to_numpy()
+    shingles, holders, sizes = shingles[order], owners_of(bounds)[order], indexed["size"].to_numpy()
 
     bounds, sought = unnested(probing["shared"])
     starts = np.searchsorted(shingles, sought)
     lengths = np.searchsorted(shingles, sought, "right") - starts
-    partners = []
     for row, size in enumerate(probing["size"].to_pylist()):
         own = slice(bounds[row], bounds[row + 1])
-        overlaps = np.bincount(holders[ranges(starts[own], lengths[own])], minlength=len(nodes))
-        partners.append(nodes[threshold.links(overlaps, size, sizes)])
-    counts = np.array([len(found) for found in partners], np.int64)
-    return spanning_links(
-        np.repeat(probing["node"].to_numpy(), counts), np.concatenate([nodes[:0], *partners])
-    )
+        overlaps = np.bincount(holders[ranges(starts[own], lengths[own])], minlength=len(sizes))
+        partners = np.flatnonzero(threshold.links(overlaps, size, sizes))
+        partners = partners[partners > row] if probing is indexed else partners
+        yield np.array([np.full(len(partners), row), partners], np.int32)
+
+
+def _connect_in_tile(tile: pa.Table, threshold: _Threshold) -> pa.Table:
+    sides = tile_sides(tile)
+    pairs = np.hstack([np.empty((2, 0), np.int32), *_scan(*sides, threshold)])
+    return spanning_links(*(side["node"].to_numpy()[pairs[n]] for n, side in enumerate(sides)))
+
+
+def _count_in_tile(tile: pa.Table, threshold: _Threshold) -> pa.Table:
+    probing, indexed = tile_sides(tile)
+    both = pa.concat_tables([probing, indexed])
+    copies, links = both["copies"].to_numpy(), np.zeros(len(both), np.int64)
+    for row, (_, partners) in enumerate(_scan(probing, indexed, threshold)):
+        links[row] += copies[len(probing) + partners].sum()
+        links[len(probing) + partners] += copies[row]
+    return pa.table({"node": both["node"], "n_links": links})

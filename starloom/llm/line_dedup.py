@@ -45,9 +45,8 @@ def _stretches(docs: DataFrame) -> DataFrame:
     It is the unique lines that are sent back to their documents, so no frequent line is joined.
     """
     ids = F.transform(F.split("text", "\n"), lambda line: F.unhex(F.md5(line)))
-    sequences = checkpoint(
-        docs.where(F.col("text") != "").select(document_key(), ids.alias("ids")).dropDuplicates(["doc"])
-    )
+    encoded = docs.where(F.col("text") != "").select(document_key(), ids.alias("ids"))
+    sequences = checkpoint(encoded.dropDuplicates(["doc"]))
     lines = sequences.select("doc", F.posexplode("ids").alias("position", "symbol"))
     unique = (
         lines.groupBy("symbol")

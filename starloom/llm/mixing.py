@@ -22,7 +22,8 @@ from starloom.operators.lineage import checkpoint
 
 _STEPS_PER_CHECKPOINT = 10
 
-# With each domain's error weighed by its size the curvature is at most 1, so any step below 2 is safe.
+# Each domain's squared error is divided by its size. That bounds the curvature by 1, so any step
+# below 2 converges.
 _STEP_SIZE = 1.4
 
 
@@ -129,7 +130,8 @@ def with_rates(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
         )
 
     rated = with_fields(docs, bind(mixture.classifier.prediction(docs.sparkSession), described))
-    return rated.withColumn("n_copies", F.floor(F.col("rate") + uniform(document_key(), F.lit(seed))))
+    luck = uniform(document_key(), F.lit(seed))
+    return rated.withColumn("n_copies", F.floor(F.col("rate") + luck))
 
 
 def resample(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:

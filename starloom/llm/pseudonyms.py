@@ -8,7 +8,6 @@ lookup table and no shuffle. Whoever has the key can restore them.
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +26,8 @@ def _numbers(value: Column) -> Column:
 
 def _refilled(value: Column, slot: str, contents: Column) -> Column:
     """`value` with each match of the pattern `slot` replaced by the next of `contents`."""
-    texts = contents.cast("array<string>")
-    return F.concat_ws("", F.flatten(F.zip_with(F.split(value, slot), texts, lambda a, b: F.array(a, b))))
+    gaps, texts = F.split(value, slot), contents.cast("array<string>")
+    return F.array_join(F.flatten(F.zip_with(gaps, texts, lambda a, b: F.array(a, b))), "")
 
 
 def _padded(number: Column, width: int) -> Column:
@@ -69,7 +68,8 @@ class Card(Format):
         def weighed(digit: Column, place: Column) -> Column:
             return F.when(place % 2 == 0, digit).otherwise(2 * digit + (digit > 4).cast("int"))
 
-        return F.aggregate(F.transform(F.reverse(digits), weighed), F.lit(0), lambda a, b: a + b) % 10
+        terms = F.transform(F.reverse(digits), weighed)
+        return F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10
 
     def is_valid(self, value: Column) -> Column:
         return self._luhn(_decimals(value)) == 0
@@ -142,7 +142,7 @@ class Date(Format):
     _NOTATIONS = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "MM/dd/yyyy"}
     _FIRST = "1900-01-01"
     # The 73,049 days of the two centuries, as a product.
-    _HIGH, _LOW = 17, 4297
+    _LOW, _HIGH = 17, 4297
 
     def _in_notation(self, value: Column, convert: Callable[[str], Column]) -> Column:
         cases = self._NOTATIONS.items()
@@ -150,7 +150,8 @@ class Date(Format):
 
     def _day_number(self, value: Column) -> Column:
         def as_iso(form: str) -> Column:
-            fields = (F.substring(value, form.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd"))
+            parts = ("yyyy", "MM", "dd")
+            fields = (F.substring(value, form.index(part) + 1, len(part)) for part in parts)
             return F.concat_ws("-", *fields)
 
         return F.datediff(self._in_notation(value, as_iso).try_cast("date"), F.lit(self._FIRST))
@@ -159,13 +160,14 @@ class Date(Format):
         return self._day_number(value).between(0, self._HIGH * self._LOW - 1)
 
     def digits(self, value: Column) -> Column:
-        return bind(self._day_number(value), lambda day: F.array(day % self._HIGH, F.floor(day / self._HIGH)))
+        day = self._day_number(value)
+        return F.array(day % self._LOW, F.floor(day / self._LOW))
 
     def radices(self, value: Column) -> Column:
-        return F.lit([self._HIGH, self._LOW])
+        return F.lit([self._LOW, self._HIGH])
 
     def written(self, value: Column, digits: Column) -> Column:
-        day = F.date_add(F.lit(self._FIRST), digits[0] + self._HIGH * digits[1])
+        day = F.date_add(F.lit(self._FIRST), digits[0] + self._LOW * digits[1])
         return self._in_notation(value, lambda form: F.date_format(day, form))
 
 
@@ -173,7 +175,9 @@ class Phone(Format):
     """A North American number, or 8 to 15 digits after a plus. A country code set apart stays."""
 
     name = "phone"
-    pattern = r"\+\d(?:(?:[ .-]| ?\(|\) ?)?\d){7,14}|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
+    _NORTH_AMERICAN = r"(?:\+1[ .-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
+    _INTERNATIONAL = r"\+\d(?:(?:[ .-]| ?\(|\) ?)?\d){7,14}"
+    pattern = f"{_NORTH_AMERICAN}|{_INTERNATIONAL}"
 
     _COUNTRY = r"^(?:\+\d{1,3}(?=\D))?"
 
@@ -257,7 +261,16 @@ class AccessToken(_Spelled):
     letters = 6
 
 
-FORMATS = (Email(), AccessToken(), Iban(), Phone(), Card(), SocialSecurityNumber(), Date(), IpAddress())
+FORMATS = (
+    Email(),
+    AccessToken(),
+    Iban(),
+    Phone(),
+    Card(),
+    SocialSecurityNumber(),
+    Date(),
+    IpAddress(),
+)
 
 
 def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
@@ -284,7 +297,8 @@ def _permute_identifiers(docs: DataFrame, cipher: Feistel, formats: Sequence[For
     if not cipher.key or not formats:
         raise ValueError("pseudonyms need a key and at least one format")
     text = F.col("text")
-    pattern = r"(?<![A-Za-z\d])(?:{})(?![A-Za-z\d])".format("|".join(each.pattern for each in formats))
+    any_format = "|".join(each.pattern for each in formats)
+    pattern = rf"(?<![A-Za-z\d])(?:{any_format})(?![A-Za-z\d])"
 
     def rewritten(found: Column) -> Column:
         kinds = F.array_compact(found["kind"])
@@ -308,7 +322,7 @@ def _replacement(value: Column, cipher: Feistel, formats: Sequence[Format]) -> C
 
     def replace(kind: Column) -> Column:
         def by_kind(step: Callable[[Format], Column]) -> Column:
-            return reduce(lambda cases, each: cases.when(kind == each.name, step(each)), formats, F)
+            return F.coalesce(*(F.when(kind == each.name, step(each)) for each in formats))
 
         digits = by_kind(lambda each: each.digits(value).cast("array<int>"))
         permuted = bind(

@@ -29,7 +29,14 @@ PSEUDONYM_KEY = "spark.starloom.pseudonym.secret"
 _TRIAL_KEY = "public key for trial runs"
 
 # The wanted shares of tokens: good text by language, and a little of the rest.
-DOMAIN_WEIGHTS = {"en": 0.48, "de": 0.16, "fr": 0.16, "es": 0.13, "low_quality": 0.04, "toxic": 0.03}
+DOMAIN_WEIGHTS = {
+    "en": 0.48,
+    "de": 0.16,
+    "fr": 0.16,
+    "es": 0.13,
+    "low_quality": 0.04,
+    "toxic": 0.03,
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

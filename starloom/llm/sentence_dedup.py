@@ -27,7 +27,8 @@ _CLOSERS = list(b"\"')]")
 _WIDE_STOPS = {"。".encode(): b".  ", "！".encode(): b"!  ", "？".encode(): b"?  "}
 
 _SPANS = "high long, low long, id long, tag long, span int"
-_REWRITTEN = "text string, n_sentences long, n_removed long, removed array<struct<start:long,end:long>>"
+_STRETCH = "struct<start:long,end:long>"
+_REWRITTEN = f"text string, n_sentences long, n_removed long, removed array<{_STRETCH}>"
 
 
 @dataclass(frozen=True)
@@ -48,9 +49,8 @@ class SpanRule:
 
     def shortest_ends(self, offsets: np.ndarray) -> np.ndarray:
         """From each sentence, the end of the shortest run that counts; beyond the last if none."""
-        enough, plenty = (
-            np.searchsorted(offsets, offsets[:-1] + size) for size in (self.min_bytes, self.long_bytes)
-        )
+        enough = np.searchsorted(offsets, offsets[:-1] + self.min_bytes)
+        plenty = np.searchsorted(offsets, offsets[:-1] + self.long_bytes)
         return np.minimum(np.maximum(np.arange(len(enough)) + self.sentences, enough), plenty)
 
 

@@ -97,7 +97,8 @@ def _with_pair_ranks(rows: DataFrame, count: int) -> DataFrame:
     table = F.expr("array({})".format(", ".join(f"X'{splitter.hex()}'" for splitter in splitters)))
 
     def advance(place: Column, stride: Column) -> Column:
-        return F.when(F.get(table, place + stride) <= F.col("pair"), place + stride).otherwise(place)
+        further = place + stride
+        return F.when(F.get(table, further) <= F.col("pair"), further).otherwise(place)
 
     strides = [2**power for power in reversed(range(len(splitters).bit_length()))]
     on_splitter = table[F.col("splitter")] == F.col("pair")

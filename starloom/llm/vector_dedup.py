@@ -17,7 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import nested, unnested
-from starloom.llm.groups import LINKS, TILE, linked_groups, spanning_links, tile_sides, tiled
+from starloom.llm.groups import (
+    LINKS,
+    TILE,
+    linked_groups,
+    spanning_links,
+    tile_sides,
+    tiled,
+    with_leaders,
+)
 from starloom.operators.grouping import first_per_key
 from starloom.operators.joins import Measured, lookup, measure
 from starloom.operators.lineage import checkpoint
@@ -65,9 +73,7 @@ def near_duplicate_vectors(
     vectors = checkpoint(_usable(embeddings))
     largest = vectors.groupBy("space").count().agg(F.max("count")).first()[0] or 0
     passes = passes_needed(largest, cosine, window, recall)
-    groups = linked_groups(_neighbour_links(vectors, cosine, window, passes)).rows
-    leaders = groups.select(F.col("group").alias("node"), "group").distinct()
-    found = groups.union(leaders)
+    found = with_leaders(linked_groups(_neighbour_links(vectors, cosine, window, passes)).rows)
     if count_links:
         found = _with_link_counts(measure(found.join(vectors.drop("space"), "node")), cosine)
 

@@ -10,7 +10,8 @@ from starloom.llm.chat import format_conversations, masked_texts, read_turns
 from tests.helpers import frame
 from tests.llm.corpus import runs_python, with_clashing_columns
 
-FRAGMENTS = ["<turn>", "</turn>\n", "<text>", "<more>", "<", "\\", "<\\", "turn>", "more>", "é🙂", "\n"]
+MARKERS = ["<turn>", "</turn>\n", "<text>", "<more>"]
+FRAGMENTS = [*MARKERS, "<", "\\", "<\\", "turn>", "more>", "é🙂", "\n"]
 
 
 def turns(spark, rows):
@@ -19,10 +20,13 @@ def turns(spark, rows):
 
 
 def test_adjacent_turns_merge_and_the_mask_covers_only_assistant_texts(spark):
-    rows = [(1, 3, "assistant", "</turn>"), (1, 0, "user", "Hé"), (1, 2, "assistant", "🙂"), (1, 1, "user", None)]
+    rows = [(1, 3, "assistant", "</turn>"), (1, 0, "user", "Hé")]
+    rows += [(1, 2, "assistant", "🙂"), (1, 1, "user", None)]
     formatted = format_conversations(turns(spark, rows))
     [row] = formatted.collect()
-    assert row.formatted == "<turn>user<text>Hé<more></turn>\n<turn>assistant<text>🙂<more><\\/turn></turn>\n"
+    assert row.formatted == (
+        "<turn>user<text>Hé<more></turn>\n<turn>assistant<text>🙂<more><\\/turn></turn>\n"
+    )
     assert (row.part, row.n_turns, row.n_blocks) == (0, 4, 2)
     assert [row.formatted[start:end] for start, end in row.loss_spans] == ["🙂", "<\\/turn>"]
     assert not runs_python(formatted)
@@ -42,13 +46,15 @@ def test_every_turn_can_be_read_back(spark, turns_per_part):
     ]
     rows += [*rows[:5], (99, 0, "assistant", "very <more> long " * 100_000)]
     expected = defaultdict(list)
-    for conv_id, _, role, text in sorted(rows, key=lambda r: (r[1] is None, r[1] or 0, r[2] or "", r[3] or "")):
+    in_order = sorted(rows, key=lambda r: (r[1] is None, r[1] or 0, r[2] or "", r[3] or ""))
+    for conv_id, _, role, text in in_order:
         expected[conv_id].append((role or "", text or ""))
 
     parts = format_conversations(turns(spark, rows), turns_per_part=turns_per_part).orderBy("part")
     read, masked = defaultdict(list), defaultdict(list)
     mask = masked_texts(parts.formatted, parts.loss_spans)
-    for conv_id, count, own, trained in parts.select("conv_id", "n_turns", read_turns(parts.formatted), mask).collect():
+    parsed = parts.select("conv_id", "n_turns", read_turns(parts.formatted), mask)
+    for conv_id, count, own, trained in parsed.collect():
         assert len(own) == count <= turns_per_part
         read[conv_id] += map(tuple, own)
         masked[conv_id] += trained

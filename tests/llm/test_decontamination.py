@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starloom.llm.decontamination import SuffixArray, decontaminate, find_contamination
-from tests.helpers import frame
+from tests.helpers import assert_rows, frame
 from tests.llm.corpus import ODD_ROWS, documents, passed_through, plan_of, prose
 
 
@@ -48,7 +48,8 @@ def test_matches_equal_those_of_brute_force(spark, block_bytes):
     items += [(20, "W0, " * 9), (21, "第二。"), (None, "row that"), (22, None), (23, "?!"), items[0]]
     rows = [(n, prose(100 + n, n, vocabulary=3 + n % 3)) for n in range(40)]
     rows += [(50, "w0-" * 30), (51, items[3][1]), *ODD_ROWS]
-    found = passed_through(find_contamination(documents(spark, rows), benchmark(spark, items), 5, block_bytes))
+    tables = documents(spark, rows), benchmark(spark, items)
+    found = passed_through(find_contamination(*tables, 5, block_bytes))
     assert len(found) == len(rows)
     for row in found:
         own = words(row["text"])
@@ -57,9 +58,10 @@ def test_matches_equal_those_of_brute_force(spark, block_bytes):
             for item_id, text in items
             for start, end in maximal_matches(own, words(text), 5)
         }
-        assert sorted((tuple(match.values()) for match in row["matches"]), key=str) == sorted(matches, key=str)
+        hit = {n for start, length, _ in matches for n in range(start, start + length)}
+        assert_rows([tuple(match.values()) for match in row["matches"]], matches)
         assert row["n_words"] == len(own)
-        assert row["n_hit"] == len({n for start, length, _ in matches for n in range(start, start + length)})
+        assert row["n_hit"] == len(hit)
         assert row["longest_match"] == max((length for _, length, _ in matches), default=0)
         assert row["item_ids"] == sorted({item_id for _, _, item_id in matches if item_id})
 
@@ -68,7 +70,8 @@ def test_quoting_documents_go_without_a_shuffle_and_long_texts_are_searched_whol
     item = prose(1, 30).split()
     rows = [(1, " ".join(item[:9])), (2, " ".join(item[9:18])), (3, None)]
     rows.append((4, f"{prose(2, 800_000)} {' '.join(item[5:15])}"))
-    kept = decontaminate(documents(spark, rows).coalesce(1), benchmark(spark, [(1, " ".join(item))]))
+    docs = documents(spark, rows).coalesce(1)
+    kept = decontaminate(docs, benchmark(spark, [(1, " ".join(item))]))
     assert [(row["doc_id"], row["text"]) for row in passed_through(kept)] == rows[:3]
     assert "Exchange" not in plan_of(kept) and plan_of(kept).count("ArrowEvalPython") == 1
 

@@ -1,6 +1,7 @@
 """The Jaccard join against a comparison of all pairs of shingle sets."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -33,7 +34,8 @@ def families():
         for _ in range(24):
             words = list(chance.choice(family))
             for _ in range(chance.randint(1, 2)):
-                place = chance.choice([0, len(words) - 1, len(words), chance.randrange(len(words) + 1)])
+                end = len(words)
+                place = chance.choice([0, end - 1, end, chance.randrange(end + 1)])
                 words[place : place + 1] = prose(chance.random(), chance.randint(0, 2), 4).split()
             family.append(words)
         texts += [" ".join(words) for words in family]
@@ -47,7 +49,7 @@ def families():
     [(5, 0.75, None, AT_SCALE), (5, 0.75, 16, {}), (2, 0.5, 1000, {}), (3, 0.8, 0, {})],
 )
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, similarity, boundary, scale):
-    monkeypatch.setattr(jaccard_join, "TILE_SHINGLES", 300)
+    monkeypatch.setattr(jaccard_join, "TILE_SHINGLES", 1000)
     rows = families()
     ordered = in_corpus_order(spark, rows)
     sets = [shingles(text, width) for _, text in ordered]
@@ -57,16 +59,21 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, similarity,
         if one and Fraction(len(one & other), len(one | other)) >= Fraction(str(similarity))
     ]
     first = smallest_reachable(range(len(sets)), links)
-    places = map(ordered.index, rows)
-    expected = [(ordered[n][0], len(sets[n]), ordered[first[n]][0], first[n] == n) for n in places]
+    degrees = Counter(end for link in links for end in link)
+    expected = [
+        (ordered[n][0], len(sets[n]), ordered[first[n]][0], first[n] == n, degrees[n])
+        for n in map(ordered.index, rows)
+    ]
     with settings(spark, scale):
-        assert_rows(near_duplicate_groups(documents(spark, rows), width, similarity, boundary), expected)
+        docs = documents(spark, rows)
+        found = near_duplicate_groups(docs, width, similarity, boundary, count_links=boundary == 16)
+        assert_rows(found, [row[: len(found.columns)] for row in expected])
 
 
 def test_subsets_are_enumerated_only_where_lists_are_long(spark):
     def boundary(frequency):
-        rows = [(size, size, list(range(size)), [frequency] * size) for size in (6, 20, 3000)]
-        sets = frame(spark, rows, "node long, size long, shared array<long>, frequencies array<int>")
+        rows = [(size, list(range(size)), [frequency] * size) for size in (6, 20, 3000)]
+        sets = frame(spark, rows, "size long, shared array<long>, frequencies array<int>")
         return jaccard_join._cheapest_boundary(sets, jaccard_join._Threshold(3, 4))
 
     assert [boundary(frequency) for frequency in (2, 1000, 10**9)] == [1, 8, 32]

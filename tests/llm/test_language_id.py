@@ -51,7 +51,7 @@ def model(spark):
 
 def test_the_forward_pass_sums_all_segmentations():
     weights = np.random.default_rng(0).uniform(-6, -1, (len(TRIE.pieces), 2))
-    sums = [sum(np.exp(weights[path].sum(axis=0)) for path in segmentations(word)) for word in WORDS]
+    sums = [sum(np.exp(weights[path].sum(0)) for path in segmentations(word)) for word in WORDS]
     assert Lattice(WORDS, TRIE).log_likelihoods(weights) == pytest.approx(np.log(sums))
 
 
@@ -88,7 +88,7 @@ def test_exactly_the_texts_without_a_letter_are_undetermined(spark, model):
 
 
 def test_only_wanted_languages_are_kept(spark, model):
-    docs = documents(spark, [(1, sentence("north", 7)), (2, sentence("east", 7)), (3, None), (4, "?")])
+    docs = documents(spark, enumerate([None, sentence("north", 7), sentence("east", 7), "?"]))
     assert sorted(row["doc_id"] for row in passed_through(keep_languages(docs, model))) == [1, 2]
     assert [row["doc_id"] for row in passed_through(keep_languages(docs, model, ["east"]))] == [2]
 
@@ -101,6 +101,6 @@ def test_a_tie_goes_to_the_first_language(spark):
 
 def test_nothing_to_learn_from_and_nothing_to_predict(spark, model):
     ignorant, docs = fitted(spark, []), documents(spark, [(1, "words"), (2, "1")])
-    assert {row["lang_pred"] for row in passed_through(identify_languages(docs, ignorant))} == {"und"}
+    assert {row.lang_pred for row in identify_languages(docs, ignorant).collect()} == {"und"}
     assert passed_through(keep_languages(docs, ignorant)) == [{"doc_id": 1, "text": "words"}]
     assert passed_through(identify_languages(documents(spark, []), model)) == []

@@ -1,13 +1,17 @@
 """Line deduplication against a comparison of every position with every earlier one."""
 
 import random
-from itertools import takewhile
 
 from starloom.llm import suffixes
 from starloom.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpus import ODD_ROWS, documents, in_corpus_order, passed_through
 
 
+def common_prefix(one, other):
+    shorter = min(len(one), len(other))
+    return next((n for n in range(shorter) if one[n] != other[n]), shorter)
+
+
 def brute_force(ordered, min_lines, min_chars):
     earlier, results = [], {}
     for doc_id, text in ordered:
@@ -15,8 +19,7 @@ def brute_force(ordered, min_lines, min_chars):
         runs, gone, reach = [], set(), 0
         for start in range(len(lines)):
             rest = lines[start:]
-            pairs = (zip(rest, other, strict=False) for other in earlier)
-            length = max((len(list(takewhile(lambda p: p[0] == p[1], each))) for each in pairs), default=0)
+            length = max((common_prefix(rest, other) for other in earlier), default=0)
             earlier.append(rest)
             is_maximal, reach = start + length > reach, max(reach, start + length)
             chars = sum(len(line.strip()) for line in rest[:length])
@@ -51,7 +54,8 @@ def test_runs_equal_those_of_brute_force(spark, at_scale, monkeypatch):
 def test_short_lines_go_only_inside_a_long_run_and_long_texts_are_searched_whole(spark):
     notice = "This notice is long enough to count as a repeat by itself."
     long = "\n".join(f"line {n}" for n in range(30_000))
-    rows = [(1, f"{notice}\n}}\nfirst"), (2, "}\nsecond"), (3, f"{long}\n{notice}\n}}"), (4, notice)]
+    rows = [(1, f"{notice}\n}}\nfirst"), (2, "}\nsecond"), (3, f"{long}\n{notice}\n}}")]
+    rows.append((4, notice))
     found = passed_through(remove_repeated_lines(documents(spark, rows)))
     assert {row["doc_id"]: row["text"] for row in found} == dict(rows) | {3: long, 4: ""}
 

@@ -39,15 +39,17 @@ def classifier(spark, docs):
 
 def as_arrays(rows):
     posteriors = np.array([[share for _, share in row["posteriors"]] for row in rows])
-    return posteriors, *(np.array([row[name] for row in rows]) for name in ("n_words", "rate", "n_copies"))
+    figures = ("n_words", "rate", "n_copies")
+    return posteriors, *(np.array([row[name] for row in rows]) for name in figures)
 
 
 def test_rates_meet_the_targets_by_held_out_posteriors(docs, classifier):
-    mixture = fit_mixture(docs, classifier, {"code": 4, "law": 3, "news": 3, "unknown": 5}, budget=20_000)
+    weights = {"code": 4, "law": 3, "news": 3, "unknown": 5}
+    mixture = fit_mixture(docs, classifier, weights, budget=20_000)
     rows = passed_through(with_rates(docs, mixture))
     posteriors, words, rates, copies = as_arrays(rows)
     assert classifier.domains == DOMAINS and len(rows) == len(TRUTH) + len(ODD_ROWS)
-    guesses = {row["doc_id"]: DOMAINS[best] for row, best in zip(rows, posteriors.argmax(axis=1), strict=True)}
+    guesses = {row["doc_id"]: DOMAINS[posteriors[n].argmax()] for n, row in enumerate(rows)}
     assert sum(guesses[n] == TRUTH[n] for n in range(300, 600)) >= 290
 
     assert (words * rates) @ posteriors == pytest.approx([8000, 6000, 6000], rel=0.002)
@@ -77,6 +79,6 @@ def test_tokens_may_be_given_and_long_texts_count_whole(spark, classifier):
 
 def test_without_labels_or_documents_nothing_is_reweighted(spark, docs, classifier):
     even = fit_mixture(docs, fit_domains(docs, labels(spark, [])), {"code": 1})
-    assert all(row["n_copies"] == (row["n_words"] > 0) for row in passed_through(with_rates(docs, even)))
+    assert all(row.n_copies == (row.n_words > 0) for row in with_rates(docs, even).collect())
     nothing = documents(spark, [])
     assert resample(nothing, fit_mixture(nothing, classifier, {"code": 1})).isEmpty()

@@ -10,7 +10,10 @@ from tests.helpers import frame
 from tests.llm.corpus import with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
-SYLLABLES = {"en": ["th", "ing", "wh", "ly", "ed", "ou"], "de": ["sch", "ung", "ä", "keit", "pf", "ie"]}
+SYLLABLES = {
+    "en": ["th", "ing", "wh", "ly", "ed", "ou"],
+    "de": ["sch", "ung", "ä", "keit", "pf", "ie"],
+}
 
 
 def paragraph(seed, lang="en"):

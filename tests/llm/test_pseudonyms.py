@@ -1,9 +1,9 @@
 """Pseudonyms by round trip and by validators. All keys and identifiers here are made up."""
 
-import ipaddress
 import random
 import re
 from datetime import datetime
+from ipaddress import ip_address
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.llm.feistel import Feistel
 from starloom.llm.pseudonyms import pseudonymize, restore
 from tests.helpers import assert_rows
-from tests.llm.corpus import ODD_ROWS, documents, passed_through, runs_python
+from tests.llm.corpus import ODD_ROWS, documents, passed_through, passes_luhn, runs_python
 
 KEY = "a key made up for the tests"
 
@@ -42,11 +42,6 @@ LOOKALIKES = [
 ]
 
 
-def passes_luhn(value):
-    digits = [int(digit) for digit in reversed(re.findall(r"\d", value))]
-    return (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
-
-
 def passes_mod_97(value):
     moved = (value[4:] + value[:4]).replace(" ", "")
     return int("".join(str(int(symbol, 36)) for symbol in moved)) % 97 == 1
@@ -71,7 +66,8 @@ def test_the_network_permutes_its_whole_domain(spark):
     digits, radices = F.array(F.col("id") % 3, F.col("id") % 5, F.col("id") % 7), F.lit([3, 5, 7])
     there = Feistel(KEY).permute(digits, radices, F.lit("tweak"))
     back = Feistel(KEY, inverse=True).permute(there, radices, F.lit("tweak"))
-    plain, permuted, restored = zip(*spark.range(105).select(digits, there, back).collect(), strict=True)
+    rows = spark.range(105).select(digits, there, back).collect()
+    plain, permuted, restored = zip(*rows, strict=True)
     assert sorted(permuted) == sorted(plain) and restored == plain
     assert sum(a == b for a, b in zip(plain, permuted, strict=True)) < 6
 
@@ -79,7 +75,7 @@ def test_the_network_permutes_its_whole_domain(spark):
 def test_pseudonyms_are_valid_linked_and_keyed(spark):
     found = pseudonyms(spark, [*IDENTIFIERS, *LOOKALIKES])
     other = pseudonyms(spark, IDENTIFIERS, "another key")
-    validators = {"card": passes_luhn, "iban": passes_mod_97, "date": as_day, "ip": ipaddress.ip_address}
+    validators = {"card": passes_luhn, "iban": passes_mod_97, "date": as_day, "ip": ip_address}
     for value, kind in IDENTIFIERS.items():
         pseudonym, kinds = found[value]
         assert kinds == [kind] and shape(pseudonym) == shape(value)

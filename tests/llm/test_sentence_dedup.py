@@ -17,7 +17,7 @@ def solid(text):
 def brute_force(ordered):
     seen, results = set(), {}
     for doc_id, text in ordered:
-        sentences = [solid(each) for each in re.split(r"(?<=[.!?])\s|\n", text or "") if each.strip()]
+        sentences = list(filter(None, map(solid, re.split(r"(?<=[.!?])\s|\n", text or ""))))
         gone = set()
         for start, end in combinations(range(len(sentences) + 1), 2):
             run = "".join(sentences[start:end]).encode().lower()

@@ -27,16 +27,17 @@ def allocated(text, sections, rule):
     for start, end in encoder.encode(text, add_special_tokens=False).offsets:
         overlaps = Counter(section_at[start:end])
         crossing += len(overlaps) > 1
-        winner = {"first": min(overlaps), "last": max(overlaps)}.get(rule, overlaps.most_common()[0][0])
+        [(largest, _)] = overlaps.most_common(1)
+        winner = {"first": min(overlaps), "last": max(overlaps), "majority": largest}.get(rule)
         for section, overlap in overlaps.items():
-            tokens[section] += overlap / (end - start) if rule == "proportional" else section == winner
+            tokens[section] += overlap / (end - start) if winner is None else section == winner
     return tokens, crossing
 
 
 @pytest.mark.parametrize("rule", RULES)
 def test_tokens_across_boundaries_follow_the_rule(spark, rule):
-    counted = count_section_tokens(documents(spark, ROWS), tokenizer_file(RANKS), "(?s).{1,3}", rule)
-    rows = passed_through(counted)
+    docs = documents(spark, ROWS)
+    rows = passed_through(count_section_tokens(docs, tokenizer_file(RANKS), "(?s).{1,3}", rule))
     assert len(rows) == len(ROWS) and any(row["n_crossing"] for row in rows)
     for row in rows:
         text = row["text"] or ""
@@ -51,7 +52,8 @@ def test_paragraphs_tile_the_text_and_add_up(spark, name):
     assert "Exchange" not in plan_of(counted)
     for row in passed_through(counted):
         text, sections = row["text"] or "", row["sections"]
-        assert [text[each["start"] : each["end"]] for each in sections] == re.findall(PARAGRAPHS, text)
+        pieces = [text[each["start"] : each["end"]] for each in sections]
+        assert pieces == re.findall(PARAGRAPHS, text)
         assert sum(each["tokens"] for each in sections) == row["n_tokens"]
 
 
@@ -64,8 +66,8 @@ def test_text_between_matches_forms_sections_too(spark):
 def test_fields_share_a_token_that_spans_them(spark):
     rows = frame(spark, [("hel", "lo", 7), (None, "world", 7)], "a string, b string, n_tokens int")
     counted = count_field_tokens(rows, ["a", "b"], tokenizer_file(RANKS), "", "proportional")
-    found = {row.b: (row.n_tokens, [each.tokens for each in row.sections]) for row in counted.collect()}
-    assert found == {"lo": (1, [0.6, 0.4]), "world": (1, [0.0, 1.0])}
+    found = counted.select("b", "n_tokens", "sections.tokens").collect()
+    assert sorted(map(tuple, found)) == [("lo", 1, [0.6, 0.4]), ("world", 1, [0.0, 1.0])]
 
 
 def test_very_long_texts_are_encoded_whole(spark):

@@ -11,7 +11,8 @@ from tests.llm.corpus import smallest_reachable, with_clashing_columns
 
 
 def embeddings(spark, rows):
-    return with_clashing_columns(frame(spark, rows, "vec_id long, embedding array<double>, label int"))
+    columns = "vec_id long, embedding array<double>, label int"
+    return with_clashing_columns(frame(spark, rows, columns))
 
 
 def unit(vectors):
@@ -51,8 +52,9 @@ def test_larger_labels_take_more_passes():
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     alone = [(10 + n, vector, 0) for n, vector in enumerate(unusable * 2)]
-    alone += [(30, [1.0, 1.0], None), (31, [1.0, 1.0], None), (32, [1.0, 1.0, 0.0], 0), (None, [1.0, 1.0], 0)]
-    linked = [(1, [1.0, 1.0], 0), (1, [1.0, 1.0], 0), (2, [1e300, 1e300], 0), (3, [1e-300, 1e-300], 0)]
+    plain = [1.0, 1.0]
+    alone += [(30, plain, None), (31, plain, None), (32, [*plain, 0.0], 0), (None, plain, 0)]
+    linked = [(1, plain, 0), (1, plain, 0), (2, [1e300, 1e300], 0), (3, [1e-300, 1e-300], 0)]
     expected = [(n, 0, n, True) for n, _, _ in alone] + [(n, 2, 1, n == 1) for n, _, _ in linked]
     assert_rows(near_duplicate_vectors(embeddings(spark, alone + linked)), expected)
 
