@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.defaults import AS_OF
 from starloom.incremental.queries import customer_history
 from starloom.layers import queries as layers
-from starloom.marts import customers, products, revenue, sales, shipping, sketches
+from starloom.marts import customers, products, returns, revenue, sales, shipping, sketches
 from starloom.operators.baskets import Baskets
 from starloom.operators.skew import has_hot_key
 from starloom.schemas import CUSTOMERS, SALES
@@ -36,6 +36,7 @@ __all__ = [
     "rolling_active_customers",
     "shipping_performance",
     "order_backlog",
+    "sales_return_matching",
     "approx_distinct_buyers",
     "approx_order_value_quantiles",
 ]
@@ -203,6 +204,16 @@ def order_backlog(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
     return shipping.month_end_backlog(Extracts(spark, data_dir)[SALES], profiles, as_of)
 
 
+def sales_return_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store which purchases each return takes back, and report return rates and net revenue."""
+    lines = lines_with(spark, data_dir, "customer_id", "product_number")
+    matched = returns.match_returns(lines)
+    matches = scratch_table(spark, "return-matches")
+    matches.replace(matched.matches)
+    scratch_table(spark, "unmatched-returns").replace(matched.unmatched)
+    return returns.return_rates(lines, matches.read())
+
+
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct buyers per product line and period, estimated from stored monthly summaries."""
     summaries = scratch_table(spark, "buyer-sketches")

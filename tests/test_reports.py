@@ -4,6 +4,7 @@ from datetime import date
 
 from starloom.incremental.customers import customer_versions
 from starloom.layers.silver import clean_sales
+from starloom.marts.returns import match_returns, return_rates
 from starloom.marts.revenue import yearly_bridge
 from starloom.marts.sales import at_historic_customer
 from starloom.marts.shipping import month_end_backlog
@@ -91,6 +92,36 @@ def test_only_what_a_load_would_store_counts_as_a_change(spark):
     )
 
 
+def test_returns_take_back_the_latest_units_first_and_none_twice(spark, any_scale):
+    moves = [
+        ("EARLY", 1, -1),
+        ("A", 2, 100),
+        ("B", 5, 2),
+        ("R1", 5, -1),
+        ("R2", 8, -71),
+        ("C", 9, 1),
+        ("C", 9, 1),
+        ("R3", 10, -40),
+        ("LATE", 11, 5),
+    ]
+    lines = frame(
+        spark,
+        [(order, 7, "P", date(2025, 1, day), units, 1.0) for order, day, units in moves]
+        + [("GUEST", None, "P", MARCH, -3, -2.0), ("BLANK", 7, "P", MARCH, None, None)],
+        "order_number string, customer_id long, product_number string, order_date date, "
+        "quantity int, sales_amount double",
+    )
+    found = match_returns(lines)
+    assert_rows(
+        found.matches.select("return_order", "purchase_order", "units"),
+        [("R1", "B", 1), ("R2", "B", 1), ("R2", "A", 70), *[("R3", "C", 1)] * 2, ("R3", "A", 30)],
+    )
+    left = found.unmatched.select("return_order", "unmatched_units")
+    assert_rows(left, [("EARLY", 1), ("R3", 8), ("GUEST", 3)])
+    rates = return_rates(lines, found.matches)
+    assert_rows(rates, [("P", 109, 116, 104, 104 / 109, 665 / 104, -1)])
+
+
 def test_a_sale_sees_the_customer_as_they_were_on_that_day(spark):
     records = [(1, "K", None, None, "S", "F", JANUARY), (1, "K", None, None, "M", "F", MARCH)]
     expected = {20241231: None, 20250228: "Single", 20250301: "Married", 0: None}
