@@ -11,7 +11,9 @@ from starloom.catalog import named_queries, parse_parameters
 from starloom.incremental import customers, fact, products, sales
 from starloom.layers.silver import stamp_load_time
 from starloom.plans import bronze_load, gold_publish, quality_run, silver_load
+from starloom.plans.erasure import erase_customers
 from starloom.plans.refresh import refresh_warehouse, resume_refresh
+from starloom.plans.releases import Releases
 from starloom.plans.report import LoadReport
 from starloom.sources.files import Files
 from starloom.sources.tables import Table, tables_in
@@ -112,6 +114,30 @@ def publish(spark: SparkSession, args: Namespace) -> DataFrame:
     return gold_publish.describe_views(warehouse)
 
 
+def stale(spark: SparkSession, args: Namespace) -> str:
+    """List the views that lag behind the cleaned tables."""
+    return "\n".join(gold_publish.stale_views(_open(spark, args)))
+
+
+def republish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rebuild just the stale views, and show how many rows that changed."""
+    return gold_publish.republish_stale(_open(spark, args))
+
+
+def release(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep the star of a complete delivery as a release, and show the months that it restates."""
+    releases = Releases(spark, f"{args.warehouse}/releases")
+    if not releases.add(args.delivery, args.day, args.load_time):
+        raise ValueError(f"the delivery is held back: {releases.held_back()[args.day]}")
+    is_own = F.col("delivery_date") == F.lit(args.day)
+    return releases.restatements().where(is_own & F.col("restated")).orderBy("order_month")
+
+
+def erase(spark: SparkSession, args: Namespace) -> str:
+    """Erase the customers last active before a day, and list the old folders left to remove."""
+    return "\n".join(erase_customers(_open(spark, args), args.day, args.load_time))
+
+
 def check_star(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check the keys of the published star schema."""
     return quality_run.check_star(_open(spark, args)).orderBy("check_no")

@@ -24,6 +24,10 @@ _ARGUMENTS_BY_COMMAND = {
     commands.load_silver: "warehouse --name --load-time",
     commands.check: "warehouse --name --load-time --findings --output",
     commands.publish: "warehouse --name --output",
+    commands.stale: "warehouse --name",
+    commands.republish: "warehouse --name --output",
+    commands.release: "warehouse delivery day --load-time --output",
+    commands.erase: "warehouse day --name --load-time",
     commands.check_star: "warehouse --name --output",
     commands.upsert_customers: "warehouse rows --batch",
     commands.merge_products: "warehouse rows --batch",
@@ -42,6 +46,7 @@ def _arguments() -> dict[str, dict[str, Any]]:
     return {
         "warehouse": {"help": "folder that holds the warehouse"},
         "delivery": {"help": "folder that holds the CSV files of the six feeds"},
+        "day": {"type": date.fromisoformat, "help": "a date such as 2025-12-31"},
         "rows": {"help": "Parquet file or folder of raw rows"},
         "job": {"choices": commands.STREAM_JOBS},
         "inbox": {"help": "folder in which Parquet files of raw rows arrive"},

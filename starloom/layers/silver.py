@@ -118,9 +118,19 @@ def clean_sales(lines: DataFrame) -> DataFrame:
     return lines.withColumns(sales_repairs())
 
 
+def demographic_number() -> Column:
+    """The CRM's customer number in a raw row of demographics."""
+    return strip_prefix(F.col("cid"), ERP_ID_PREFIX)
+
+
+def location_number() -> Column:
+    """The CRM's customer number in a raw row of locations."""
+    return remove_chars(F.col("cid"), "-")
+
+
 def conform_demographic_ids(demographics: DataFrame) -> DataFrame:
     """Drop the ERP's prefix, so that ids equal the CRM's customer numbers."""
-    return demographics.withColumn("cid", strip_prefix(F.col("cid"), ERP_ID_PREFIX))
+    return demographics.withColumn("cid", demographic_number())
 
 
 def clean_demographics(demographics: DataFrame, as_of: date) -> DataFrame:
@@ -136,7 +146,7 @@ def clean_demographics(demographics: DataFrame, as_of: date) -> DataFrame:
 def clean_locations(locations: DataFrame) -> DataFrame:
     """Conform the id to the CRM's customer number and standardise the country."""
     return locations.withColumns(
-        {"cid": remove_chars(F.col("cid"), "-"), "cntry": codes.normalize_country(F.col("cntry"))}
+        {"cid": location_number(), "cntry": codes.normalize_country(F.col("cntry"))}
     )
 
 

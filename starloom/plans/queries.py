@@ -1,23 +1,26 @@
 """The load plans, each run on a folder of extracts against a new scratch warehouse."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.defaults import LOAD_TIME
+from starloom.functions.dates import parse_yyyymmdd
 from starloom.operators.grouping import union_all
 from starloom.plans.bronze_load import load_bronze, store_bronze
-from starloom.plans.gold_publish import describe_views, publish_gold, read_star
+from starloom.plans.erasure import erase_customers, stored_rows
+from starloom.plans.gold_publish import describe_views, publish_gold, read_star, republish_stale
 from starloom.plans.quality_run import run_quality
 from starloom.plans.refresh import refresh_warehouse, resume_refresh
+from starloom.plans.releases import Releases
 from starloom.plans.report import LoadReport
 from starloom.plans.silver_load import load_silver, purge_unidentified_customers, with_freshness
 from starloom.schemas import BRONZE, CATEGORIES, CUSTOMERS, FEED_LINES, FEEDS, PRODUCTS, SALES
 from starloom.session import literal_frame
 from starloom.sources import archive, csv_feeds
-from starloom.sources.extracts import Extracts
+from starloom.sources.extracts import Extracts, Tables
 from starloom.sources.files import scratch_folder
 from starloom.sources.tables import scratch_table
 from starloom.sources.warehouse import Warehouse, scratch_place, scratch_warehouse
@@ -35,6 +38,9 @@ __all__ = [
     "gold_publish",
     "warehouse_refresh",
     "warehouse_refresh_resume",
+    "gold_freshness",
+    "gold_releases",
+    "customer_erasure",
 ]
 
 
@@ -64,14 +70,18 @@ def _with_silver(
     return warehouse
 
 
+def _published(warehouse: Warehouse, raw: Tables, load_time: datetime) -> Warehouse:
+    load_silver(warehouse, load_time, raw).raise_on_failure()
+    purge_unidentified_customers(warehouse)
+    publish_gold(warehouse)
+    return warehouse
+
+
 def published_warehouse(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
 ) -> Warehouse:
     """A scratch warehouse with the cleaned tables and the published star of the extracts."""
-    warehouse = _with_silver(spark, data_dir, load_time)
-    purge_unidentified_customers(warehouse)
-    publish_gold(warehouse)
-    return warehouse
+    return _published(scratch_warehouse(spark), Extracts(spark, data_dir), load_time)
 
 
 def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,3 +203,57 @@ def warehouse_refresh_resume(
         .where(F.col("layer") != "audit")
         .select("layer", "table_name", "run_no", "table_rows")
     )
+
+
+def gold_freshness(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = date(2025, 1, 1),
+    load_time: datetime = LOAD_TIME,
+) -> DataFrame:
+    """Publish as of `cutoff`, catch up one CRM table at a time, and rebuild only stale views."""
+    raw = Extracts(spark, data_dir)
+    days = {
+        CUSTOMERS: F.col("cst_create_date"),
+        PRODUCTS: F.col("prd_start_dt"),
+        SALES: parse_yyyymmdd(F.col("sls_order_dt")),
+    }
+    earlier = {name: raw[name] for name in FEEDS} | {
+        name: raw[name].where(day.isNull() | (day < F.lit(cutoff))) for name, day in days.items()
+    }
+    warehouse = _published(scratch_warehouse(spark), earlier, load_time)
+    reports = []
+    for number, reloaded in enumerate(([CUSTOMERS], [PRODUCTS], [SALES], []), start=1):
+        load_silver(warehouse, load_time, raw, reloaded).raise_on_failure()
+        reports.append(republish_stale(warehouse).select(F.lit(number).alias("round_no"), "*"))
+    return union_all(reports)
+
+
+def gold_releases(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
+    """Release every complete delivery, and show which closed months each release restates."""
+    lines = Extracts(spark, data_dir)[FEED_LINES]
+    deliveries = scratch_folder(spark, "deliveries")
+    archive.restore_files(lines, deliveries)
+    releases = Releases(spark, scratch_folder(spark, "releases"))
+    for day in archive.delivery_dates(lines):
+        releases.add(archive.delivery_folder(deliveries, day), day, load_time)
+    return releases.restatements()
+
+
+def customer_erasure(
+    spark: SparkSession,
+    data_dir: str,
+    before: date = date(2023, 1, 1),
+    load_time: datetime = LOAD_TIME,
+) -> DataFrame:
+    """Erase the customers last active `before` a day from a warehouse, and count its rows."""
+    warehouse = scratch_warehouse(spark)
+    store_bronze(warehouse, Extracts(spark, data_dir))
+    earlier = stored_rows(_published(warehouse, warehouse.bronze, load_time))
+    erase_customers(warehouse, before, load_time)
+    return literal_frame(
+        spark,
+        [(*table, earlier[table][0], *now) for table, now in stored_rows(warehouse).items()],
+        "layer string, table_name string, rows_before bigint, rows_after bigint, "
+        "unlinked_rows bigint",
+    )

@@ -8,6 +8,15 @@ from pyspark.sql import SparkSession
 
 from starloom.operators.lineage import shared_folder
 
+_OWN_FOLDERS: set[str] = set()
+
+
+def unique_folder(prefix: str) -> str:
+    """A path that nothing uses yet, so that whatever comes to lie there is this application's."""
+    folder = f"{prefix}-{uuid.uuid4().hex[:8]}"
+    _OWN_FOLDERS.add(folder)
+    return folder
+
 
 class Files:
     """The few folder operations that the warehouse needs besides reading and writing tables."""
@@ -54,6 +63,13 @@ class Files:
         if system.exists(located) or not system.rename(self._path(source), located):
             raise FileExistsError(f"cannot move {source} to {target}")
 
+    def delete_if_own(self, folder: str) -> bool:
+        """Delete a folder if this application made it through `unique_folder`; say if it did."""
+        if folder not in _OWN_FOLDERS:
+            return False
+        system, located = self._locate(folder)
+        return system.delete(located, True)
+
     def read_json(self, path: str) -> Any:
         """The content of a small JSON file."""
         system, located = self._locate(path)

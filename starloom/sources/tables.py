@@ -2,12 +2,11 @@
 
 Overwriting plain Parquet deletes the old files first, so a failed job leaves an empty table, and
 a job cannot rewrite the table it reads. Here every write goes to a new folder, and the table
-switches to it only afterwards, by saving the list of its current folders. Files are never
-changed or deleted; `retired_folders` lists what a retention job may remove. A table has one
-writer at a time.
+switches to it only afterwards, by saving the list of its current folders. No write changes
+or deletes a file; `retired_folders` lists what a retention job may remove. A table has one writer
+at a time.
 """
 
-import uuid
 from collections.abc import Collection, Sequence
 from datetime import UTC, date, datetime
 from typing import Any
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.session import literal_frame
-from starloom.sources.files import Files, SavedState, scratch_folder
+from starloom.sources.files import Files, SavedState, scratch_folder, unique_folder
 
 PartitionValue = date | int | None
 
@@ -66,6 +65,10 @@ class Table:
         written = self._files.names_in(self.path)
         return [f"{self.path}/{name}" for name in written if name not in in_use]
 
+    def discard_own_retired(self) -> list[str]:
+        """Delete the retired folders that this application wrote, and return the others."""
+        return [each for each in self.retired_folders() if not self._files.delete_if_own(each)]
+
     def built_from(self) -> list[str]:
         """The loads of other tables that the latest commit named as its origin."""
         return self._state.read().get("built_from", [])
@@ -105,7 +108,7 @@ class Table:
 
     def new_folder(self) -> str:
         """An unused folder to write to; readers ignore it until it is committed."""
-        return f"{self.path}/load={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        return unique_folder(f"{self.path}/load={datetime.now(UTC):%Y%m%dT%H%M%S}")
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Bring scattered rows together by partition, so that writing them gives few files.
