@@ -83,6 +83,13 @@ def test_the_stages_run_one_by_one(spark, console, deliver, capsys):
     failed = console.result("check-star").where("status = 'fail'")
     assert_rows(failed.select("check_no", "result_rows"), [(31, 1), (32, 1)])
 
+    capsys.readouterr()
+    assert run("erase", "2026-01-01") == run("stale") == 0 and not capsys.readouterr().out.strip()
+    views = console.result("republish").select("stale", "view_rows")
+    assert_rows(views, [(False, 0), (False, 2), (False, 2)])
+    assert cli.main(["release", console.location, deliver({CUSTOMERS: None}), "2025-12-31"]) == 2
+    assert "held back" in capsys.readouterr().err
+
 
 def test_reports_and_streams_work_on_a_refreshed_warehouse(spark, console, deliver, capsys):
     assert console.run("resume") == 2
