@@ -22,6 +22,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from starloom.llm.arrays import offsets_of, run_heads
+from starloom.operators.joins import lookup
+from starloom.operators.skew import has_hot_key
 
 # A task works on about this much text at a time; its arrays take some twenty times as much.
 SLICE_BYTES = 2 * 1024 * 1024
@@ -52,6 +54,17 @@ def with_fields(df: DataFrame, result: Column) -> DataFrame:
     return added.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Each row of `docs` as the struct `row`, joined to `findings` by the document key.
+
+    Only a document whose row is repeated very often can be hot, and its id alone tells that.
+    """
+    packed = docs.select(F.struct("*").alias("row"), document_key())
+    if has_hot_key(docs, ["doc_id"]):
+        return lookup(packed, findings, "doc", how)
+    return packed.join(findings, "doc", how)
+
+
 def apply_findings(
     docs: DataFrame, findings: DataFrame, rewrite: Callable[[Column], Column]
 ) -> DataFrame:
@@ -60,9 +73,8 @@ def apply_findings(
     `findings` has the document key and one more column, which is null for documents it lacks.
     """
     name = unused_name(docs)
-    key, finding = (F.col(name)[column] for column in findings.columns)
-    joined = docs.join(findings.select(F.struct("*").alias(name)), document_key() == key, "left")
-    return with_fields(joined, rewrite(finding)).drop(name)
+    joined = join_findings(docs, findings.toDF("doc", name), "left").select("row.*", name)
+    return with_fields(joined, rewrite(F.col(name))).drop(name)
 
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:

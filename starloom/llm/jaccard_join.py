@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import owners_of, ranges, unnested
-from starloom.llm.documents import document_key, unused_name
+from starloom.llm.documents import document_key, join_findings
 from starloom.llm.groups import (
     LINKS,
     TILE,
@@ -102,17 +102,10 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.
 
     Of rows equal in id and text one stays as well: the least when its columns are read as text.
     """
-    kept = _grouped(docs, width, similarity).where("kept").select("doc")
-    name, rest = unused_name(docs), unused_name(docs, "rest")
-    keyed = docs.withColumn(name, document_key())
-    repeats = Window.partitionBy(name).orderBy(rest)
-    return (
-        keyed.join(kept.toDF(name), name, "left_semi")
-        .withColumn(rest, F.struct("*").dropFields("text").cast("string"))
-        .withColumn(rest, F.row_number().over(repeats))
-        .where(F.col(rest) == 1)
-        .drop(name, rest)
-    )
+    kept = _grouped(docs, width, similarity).where("kept").select("doc").distinct()
+    repeats = Window.partitionBy("doc").orderBy(F.col("row").dropFields("text").cast("string"))
+    numbered = join_findings(docs, kept, "left_semi").withColumn("n", F.row_number().over(repeats))
+    return numbered.where(F.col("n") == 1).select("row.*")
 
 
 def _grouped(

@@ -77,17 +77,13 @@ def near_duplicate_vectors(
     if count_links:
         found = _with_link_counts(measure(found.join(vectors.drop("space"), "node")), cosine)
 
-    vec_id = F.col("vec_id")
-    component = F.coalesce("group", vec_id.cast("long"))
-    return (
-        embeddings.select(vec_id)
-        .join(found, vec_id == F.col("node"), "left")
-        .select(
-            vec_id,
-            *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []),
-            component.alias("component_id"),
-            component.eqNullSafe(vec_id).alias("kept"),
-        )
+    component = F.coalesce("group", "node")
+    rows = embeddings.select("vec_id", F.col("vec_id").cast("long").alias("node"))
+    return lookup(rows, found, "node").select(
+        "vec_id",
+        *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []),
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("node")).alias("kept"),
     )
 
 

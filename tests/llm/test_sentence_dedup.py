@@ -2,9 +2,13 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from starloom.llm.sentence_dedup import SpanRule, remove_repeated_passages
+from tests.helpers import settings
 from tests.llm.corpus import ODD_ROWS, documents, in_corpus_order, passed_through, prose
 
 RULE = SpanRule(sentences=3, min_bytes=14, long_bytes=26)
@@ -70,5 +74,15 @@ def test_what_is_left_keeps_its_lines_and_long_texts_are_searched_whole(spark):
     assert {row["doc_id"]: row["text"] for row in found} == dict(enumerate(cases.values()))
 
 
+def test_a_row_that_fills_the_table_is_one_document_and_is_spread_over_tasks(spark, at_scale):
+    passage = f"{prose(1, 30)}."
+    docs = documents(spark, [(1, passage), *[(2, f"{passage} Own.")] * 600])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        cleaned = remove_repeated_passages(docs).withColumn("task", F.spark_partition_id())
+        found = passed_through(cleaned)
+    assert Counter(row["text"] for row in found) == {passage: 1, "Own.": 600}
+    assert max(Counter(row["task"] for row in found).values()) <= 200
+
+
 def test_no_rows_give_no_rows(spark):
     assert passed_through(remove_repeated_passages(documents(spark, []))) == []
