@@ -19,8 +19,9 @@ from starloom.operators.grouping import first_per_key
 
 FEATURE_BITS = 18
 
-_STEM_BYTES, _ENDING_BYTES = 6, 2
-_BATCH, _LEARNING_RATE, _LEAST_STEPS = 32, 0.05, 400
+_STEM_BYTES, _ENDING_BYTES = 8, 2
+_BATCH, _LEARNING_RATE, _LEAST_STEPS = 32, 15, 400
+_MARGIN, _DOUBT, _LEAST_EVIDENCE = 3, 10, 0.001
 
 
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -99,8 +100,29 @@ def fit_domains(
     return DomainClassifier(domains, _fitted(sample["features"], classes, len(domains), epochs))
 
 
+def _step_sizes(examples: pa.ChunkedArray, classes: np.ndarray, count: int) -> np.ndarray:
+    """A step size for each weight, by how surely its feature marks its domain.
+
+    The evidence is the share of the feature's texts that are in the domain, beyond the usual share
+    and a margin for chance (after Wang and Manning, 2012). It is scaled to sum to 1 over a typical
+    text of the domain, so that a domain marked by one word is not drowned by one marked by all.
+    """
+    sizes = np.zeros((2**FEATURE_BITS, count))
+    for domain in range(count):
+        own = unnested(examples.filter(classes == domain))[1]
+        sizes[:, domain] = np.bincount(own, minlength=len(sizes))
+    texts = sizes.sum(axis=1)
+    for domain, seen in enumerate(sizes.T):
+        usual = texts * seen.sum() / texts.sum()
+        surplus = seen - usual - _MARGIN * np.sqrt(usual)
+        evidence = np.maximum(surplus / (texts - usual + _DOUBT), _LEAST_EVIDENCE)
+        sizes[:, domain] = _LEARNING_RATE * evidence * np.sum(classes == domain) / (evidence @ seen)
+    return sizes
+
+
 def _fitted(examples: pa.ChunkedArray, classes: np.ndarray, count: int, epochs: int) -> np.ndarray:
     weights, squares = np.zeros((2, 2**FEATURE_BITS, count))
+    rates = _step_sizes(examples, classes, count)
     random, steps = np.random.default_rng(0), 0
     while len(classes) and (epochs > 0 or steps < _LEAST_STEPS):
         order = random.permutation(len(classes))
@@ -111,7 +133,7 @@ def _fitted(examples: pa.ChunkedArray, classes: np.ndarray, count: int, epochs:
             by_domain = errors[owners_of(offsets)].T
             gradient = np.array([np.bincount(place, domain) for domain in by_domain]).T
             squares[used] += gradient**2
-            weights[used] -= _LEARNING_RATE * gradient / np.sqrt(squares[used] + 1)
+            weights[used] -= rates[used] * gradient / np.sqrt(squares[used] + 1)
             steps += 1
         epochs -= 1
     return weights
