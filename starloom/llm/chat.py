@@ -54,36 +54,36 @@ def format_conversations(
     """
     content = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
     entry = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", *content)
-    parts = _with_parts(turns.select("conv_id", entry.alias("entry")), turns_per_part)
-    ordered = F.sort_array(F.collect_list("entry"))
-    return (
-        parts.repartition("conv_id", "part")
-        .groupBy("conv_id", "part")
-        .agg(F.count("*").alias("n_turns"), _merged(ordered).alias("blocks"))
-        .select(
-            *("conv_id", "part", "n_turns"),
-            F.size("blocks").cast("long").alias("n_blocks"),
-            F.array_join(F.transform("blocks", _written), "").alias("formatted"),
-            _loss_spans(F.col("blocks"), loss_roles).alias("loss_spans"),
-        )
+    parts = _parts(turns.select("conv_id", entry.alias("entry")), turns_per_part)
+    return parts.withColumn("blocks", _merged(F.col("entries"))).select(
+        *("conv_id", "part"),
+        F.size("entries").cast("long").alias("n_turns"),
+        F.size("blocks").cast("long").alias("n_blocks"),
+        F.array_join(F.transform("blocks", _written), "").alias("formatted"),
+        _loss_spans(F.col("blocks"), loss_roles).alias("loss_spans"),
     )
 
 
-def _with_parts(entries: DataFrame, turns_per_part: int) -> DataFrame:
-    """Number the parts of long conversations by a sort that is spread over the cluster."""
-    entries = entries.withColumn("key", F.struct("conv_id"))
-    sizes = entries.groupBy("key").count()
+def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The sorted `entries` of each part. Long conversations are cut by a range sort."""
+
+    def collected(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+
+    def whole(rows: DataFrame) -> DataFrame:
+        return collected(rows, "conv_id").withColumn("part", F.lit(0).cast("long"))
+
+    turns = turns.withColumn("key", F.struct("conv_id"))
+    sizes = turns.groupBy("key").count()
     long = measure(sizes.where(F.col("count") > turns_per_part).select("key"))
-    first_part = F.lit(0).cast("long").alias("part")
     if not long.row_count:
-        return entries.select("conv_id", "entry", first_part)
-    short, rest = (lookup(entries, long, "key", how) for how in ("left_anti", "left_semi"))
+        return whole(turns)
+    short, rest = (lookup(turns, long, "key", how) for how in ("left_anti", "left_semi"))
     numbered = add_surrogate_key(rest, "place", ["conv_id", "entry"])
     starts = numbered.groupBy("key").agg(F.min("place").alias("start"))
     part = F.expr(f"(place - start) div {turns_per_part}")
-    return short.select("conv_id", "entry", first_part).union(
-        lookup(numbered, starts, "key").select("conv_id", "entry", part)
-    )
+    cut = lookup(numbered, starts, "key").withColumn("part", part)
+    return whole(short).unionByName(collected(cut, "conv_id", "part"))
 
 
 def _merged(entries: Column) -> Column:

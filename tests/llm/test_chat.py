@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.chat import format_conversations, masked_texts, read_turns
 from tests.helpers import frame
-from tests.llm.corpus import runs_python, with_clashing_columns
+from tests.llm.corpus import plan_of, runs_python, with_clashing_columns
 
 MARKERS = ["<turn>", "</turn>\n", "<text>", "<more>"]
 FRAGMENTS = [*MARKERS, "<", "\\", "<\\", "turn>", "more>", "é🙂", "\n"]
@@ -30,6 +30,7 @@ def test_adjacent_turns_merge_and_the_mask_covers_only_assistant_texts(spark):
     assert (row.part, row.n_turns, row.n_blocks) == (0, 4, 2)
     assert [row.formatted[start:end] for start, end in row.loss_spans] == ["🙂", "<\\/turn>"]
     assert not runs_python(formatted)
+    assert plan_of(formatted.groupBy("conv_id").count()).count("Exchange") == 1
 
 
 @pytest.mark.parametrize("turns_per_part", [1000, 7])
