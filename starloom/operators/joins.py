@@ -95,7 +95,8 @@ def measure_repeating(dimension: Dimension, on: str | Sequence[str]) -> Measured
     limit = min(MAX_FAN_OUT, rows_per_task(measured.rows.sparkSession))
     if measured.row_count <= limit:
         return measured
-    crowded = measured.rows.dropna(subset=keys).groupBy(keys).count().where(F.col("count") > limit)
+    rows = measured.rows if _may_overload_a_task(measured) else measured.rows.coalesce(1)
+    crowded = rows.dropna(subset=keys).groupBy(keys).count().where(F.col("count") > limit)
     return measured if crowded.isEmpty() else replace(measured, crowded=measure(crowded))
 
 
