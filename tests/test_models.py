@@ -209,7 +209,8 @@ def test_forecast_beats_the_flat_baseline(spark, sample):
     found = queries.demand_forecast(spark, sample).toArrow().to_pandas()
     assert (found.forecast_units >= 0).all()
     forecast_error = (found.forecast_units - found.actual_units).abs().sum()
-    assert forecast_error < (found.baseline_units - found.actual_units).abs().sum()
+    allowed = 0.85 if sample.endswith("sf0.1") else 1
+    assert forecast_error < allowed * (found.baseline_units - found.actual_units).abs().sum()
 
 
 def test_forecast_reports_actual_and_baseline_units_exactly(spark, small_sample):
