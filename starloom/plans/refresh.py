@@ -59,7 +59,7 @@ def resume_refresh(
 ) -> LoadReport:
     """Continue the latest refresh of the warehouse at `location`, and report on all its runs.
 
-    Tables that failed are tried again. If one loads now, all that was built on it is redone.
+    A silver table that failed is tried again. If it loads now, all that was built on it is redone.
     """
     return _Run(Warehouse(spark, location, name), _steps_through(stop_after)).execute()
 
@@ -105,9 +105,15 @@ class _Run:
         return LoadReport.since(started, (Outcome(**saved[s]) for s in STEPS if s in saved))
 
     def _pending(self, stage: str) -> list[str]:
-        """The tables of a stage that this run may write and that are not loaded."""
+        """The tables of a stage that this run may write and that are not loaded.
+
+        A feed fails because of its files, so bronze is final once a later stage has built on it.
+        """
         saved = self._progress["outcomes"]
-        due = {step for step in self._steps if saved.get(step, {}).get("status") != LOADED}
+        loaded = {step for step, outcome in saved.items() if outcome["status"] == LOADED}
+        if stage == "bronze" and any(not step.startswith("bronze.") for step in loaded):
+            return []
+        due = set(self._steps) - loaded
         return [name for name in STAGES[stage] if f"{stage}.{name}" in due]
 
     def _save(self, outcome: Outcome) -> None:
