@@ -1,7 +1,7 @@
 """Personal identifiers replaced by pseudonyms of the same format, in Spark expressions alone.
 
 A value that passes its format's validation is read as digits, permuted under a secret key and
-written back in place, with the same length, separators and case, and with valid check digits.
+written back in place, with the same notation, separators and case, and with valid check digits.
 Equal values get equal pseudonyms in every document and different values different ones, with no
 lookup table and no shuffle. Whoever has the key can restore them.
 """
@@ -79,8 +79,21 @@ class Card(Format):
 
     def written(self, value: Column, digits: Column) -> Column:
         body = F.array_prepend(digits, _decimals(value)[0])
-        check = F.pmod(-self._luhn(F.array_append(body, 0)), F.lit(10))
-        return _refilled(value, r"\d", F.array_append(body, check))
+        missing = self._luhn(_decimals(value)) - self._luhn(F.array_append(body, 0))
+        return _refilled(value, r"\d", F.array_append(body, F.pmod(missing, F.lit(10))))
+
+
+class MistypedCard(Card):
+    """Sixteen digits in a card's layout that fail the Luhn check, as their pseudonym does too.
+
+    A card number with one wrong digit still gives away the other fifteen.
+    """
+
+    name = "mistyped_card"
+    pattern = r"\d{16}|\d{4}(?:[ -]\d{4}){3}"
+
+    def is_valid(self, value: Column) -> Column:
+        return ~super().is_valid(value)
 
 
 class Iban(Format):
@@ -131,15 +144,29 @@ class SocialSecurityNumber(Format):
 
 
 class Date(Format):
-    """A real day from 1900 to 2099, as year-month-day, day.month.year or month/day/year.
+    """A real day from 1900 to 2099, in figures or with the English name of its month.
 
-    It is the day that is permuted, so it keeps one pseudonym in all three notations.
+    The notations are 1990-03-05, 05.03.1990, 03/05/1990, March 5, 1990 and 5 March 1990. It is the
+    day that is permuted, so it keeps one pseudonym in all of them.
     """
 
     name = "date"
-    pattern = r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}"
-
-    _NOTATIONS = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "MM/dd/yyyy"}
+    _MONTHS = (
+        *("January", "February", "March", "April", "May", "June"),
+        *("July", "August", "September", "October", "November", "December"),
+    )
+    _MONTH = f"(?:{'|'.join(_MONTHS)})"
+    _IN_FIGURES = r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}"
+    pattern = rf"{_IN_FIGURES}|(?:{_MONTH} [1-9]\d?,|[1-9]\d? {_MONTH}) \d{{4}}"
+
+    # A value has the notation of the first of these marks that it holds.
+    _NOTATIONS = {
+        "-": "yyyy-MM-dd",
+        ".": "dd.MM.yyyy",
+        "/": "MM/dd/yyyy",
+        ",": "MMMM d, yyyy",
+        " ": "d MMMM yyyy",
+    }
     _FIRST = "1900-01-01"
     # The 73,049 days of the two centuries, as a product.
     _LOW, _HIGH = 17, 4297
@@ -150,6 +177,11 @@ class Date(Format):
 
     def _day_number(self, value: Column) -> Column:
         def as_iso(form: str) -> Column:
+            if "MMMM" in form:
+                name = F.regexp_extract(value, self._MONTH, 0)
+                month = F.find_in_set(name, F.lit(",".join(self._MONTHS)))
+                day = F.regexp_extract(value, r"\d+", 0)
+                return F.concat_ws("-", F.right(value, F.lit(4)), month, day)
             parts = ("yyyy", "MM", "dd")
             fields = (F.substring(value, form.index(part) + 1, len(part)) for part in parts)
             return F.concat_ws("-", *fields)
@@ -272,6 +304,9 @@ FORMATS = (
     IpAddress(),
 )
 
+# For corpora where a leaked card number does more harm than a changed serial number.
+CAUTIOUS_FORMATS = (*FORMATS, MistypedCard())
+
 
 def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """Replace the valid identifiers in `text` by pseudonyms under the secret `key`.

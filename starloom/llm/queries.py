@@ -16,7 +16,7 @@ from starloom.llm.jaccard_join import near_duplicate_groups
 from starloom.llm.language_id import fit_languages, identify_languages
 from starloom.llm.line_dedup import remove_repeated_lines
 from starloom.llm.mixing import Mixture, fit_mixture, with_rates
-from starloom.llm.pseudonyms import pseudonymize
+from starloom.llm.pseudonyms import CAUTIOUS_FORMATS, pseudonymize
 from starloom.llm.sentence_dedup import remove_repeated_passages
 from starloom.llm.token_counts import count_section_tokens
 from starloom.llm.vector_dedup import near_duplicate_vectors
@@ -99,13 +99,13 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document with its personal identifiers replaced by pseudonyms.
+    """Each document with its personal identifiers, mistyped cards too, replaced by pseudonyms.
 
     The key is the setting `spark.starloom.pseudonym.secret`. Without it a public key is used,
     which is good for a trial run only, since anyone can undo it.
     """
     key = spark.conf.get(PSEUDONYM_KEY, _TRIAL_KEY)
-    masked = pseudonymize(read_table(spark, folder, "documents"), key)
+    masked = pseudonymize(read_table(spark, folder, "documents"), key, CAUTIOUS_FORMATS)
     return masked.select("doc_id", "text", "n_replaced", "replaced")
 
 

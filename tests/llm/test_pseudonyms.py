@@ -2,14 +2,14 @@
 
 import random
 import re
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from ipaddress import ip_address
 
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm.feistel import Feistel
-from starloom.llm.pseudonyms import pseudonymize, restore
+from starloom.llm.pseudonyms import CAUTIOUS_FORMATS, FORMATS, pseudonymize, restore
 from tests.helpers import assert_rows
 from tests.llm.corpus import ODD_ROWS, documents, passed_through, passes_luhn, runs_python
 
@@ -56,9 +56,9 @@ def shape(value):
     return re.sub(r"\d", "9", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", value)))
 
 
-def pseudonyms(spark, values, key=KEY):
+def pseudonyms(spark, values, key=KEY, formats=FORMATS):
     docs = documents(spark, enumerate(values))
-    rows = passed_through(pseudonymize(docs.withColumn("old", docs.text), key))
+    rows = passed_through(pseudonymize(docs.withColumn("old", docs.text), key, formats))
     return {row["old"]: (row["text"], row["replaced"]) for row in rows}
 
 
@@ -89,6 +89,39 @@ def test_pseudonyms_are_valid_linked_and_keyed(spark):
     assert len({as_day(new[day]) for day in ("2000-02-29", "29.02.2000", "02/29/2000")}) == 1
 
 
+def assert_restored(spark, found, formats=FORMATS):
+    hidden = documents(spark, enumerate(pseudonym for pseudonym, _ in found.values()))
+    assert_rows(restore(hidden, KEY, formats).select("doc_id", "text"), list(enumerate(found)))
+
+
+def test_mistyped_cards_are_hidden_on_request_and_stay_invalid(spark):
+    starts = ("411111111111111", "5500 0000 0000 000")
+    cards = [f"{start}{last}" for start in starts for last in range(10)]
+    serial = "41111111111111112"
+    found = pseudonyms(spark, [*cards, serial], formats=CAUTIOUS_FORMATS)
+    for card in cards:
+        pseudonym, kinds = found[card]
+        assert kinds == ["card" if passes_luhn(card) else "mistyped_card"]
+        assert pseudonym[:-1] != card[:-1] and shape(pseudonym) == shape(card)
+        assert passes_luhn(pseudonym) == passes_luhn(card)
+    assert found[serial] == (serial, [])
+    assert_restored(spark, found, CAUTIOUS_FORMATS)
+
+
+def test_a_day_with_its_month_spelled_out_gets_the_pseudonym_of_its_figures(spark):
+    def notations(day):
+        return [f"{day:%Y-%m-%d}", f"{day:%B} {day.day}, {day:%Y}", f"{day.day} {day:%B %Y}"]
+
+    days = [date(2000, 2, 29) + timedelta(27 * step) for step in range(14)]
+    no_days = ["30 February 2000", "April 31, 1990", "5 March 1850", "May 1990", "5 Marching 1990"]
+    found = pseudonyms(spark, [*(value for day in days for value in notations(day)), *no_days])
+    for day in days:
+        new = [found[value][0] for value in notations(day)]
+        assert new == notations(as_day(new[0])) != notations(day)
+    assert all(found[value] == (value, []) for value in no_days)
+    assert_restored(spark, found)
+
+
 def test_texts_are_restored_exactly(spark):
     chance = random.Random(6)
     values = [*IDENTIFIERS, *LOOKALIKES]

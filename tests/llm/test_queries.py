@@ -68,13 +68,15 @@ def test_no_long_sentence_is_left_twice_and_none_is_lost(spark, sample, docs):
     assert long_sentences(row.text for row in rows) == dict.fromkeys(before, 1)
 
 
-def test_every_valid_identifier_is_replaced_in_one_scan_and_nothing_else(spark, sample, docs):
+def test_every_identifier_is_replaced_in_one_scan_and_nothing_else(spark, sample, docs):
     masked = queries.pseudonymized_documents(spark, sample)
     assert not runs_python(masked) and "Exchange" not in plan_of(masked)
     for row in one_row_each(masked, docs):
         old = docs[row.doc_id]["text"]
-        for value in re.findall(IDENTIFIER, old):
-            assert (value in row.text) == (value.isdigit() and not passes_luhn(value))
+        values, pseudonyms = (re.findall(IDENTIFIER, text) for text in (old, row.text))
+        for value, pseudonym in zip(values, pseudonyms, strict=True):
+            assert value not in row.text
+            assert not value.isdigit() or passes_luhn(pseudonym) == passes_luhn(value)
         assert re.split(IDENTIFIER, row.text) == re.split(IDENTIFIER, old)
 
 
