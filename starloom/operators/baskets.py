@@ -2,13 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.grouping import top_per_key, union_all
 from starloom.operators.joins import Measured, lookup, lookup_all, measure
 from starloom.operators.lineage import checkpoint
-from starloom.session import side_by_side
+from starloom.session import shuffle_partitions, side_by_side
 
 # The most items of one basket that a task combines at a time.
 TILE = 512
@@ -126,36 +126,85 @@ def _with_large_baskets(
 def frequent_sets(baskets: Baskets, min_baskets: int, tile: int = TILE) -> DataFrame:
     """Every sorted set of two or more `items` that at least `min_baskets` hold.
 
-    Sets grow by one item per pass, starting from the frequent pairs. A basket is first reduced
-    to the items of frequent pairs, of which there are at most entries / `min_baskets`, and equal
-    remainders are merged. An item can extend a set only if it also extended the set's parent.
+    Sets grow by one item per pass, starting from the frequent pairs. A set is a `prefix` and a
+    last `item`, and can be extended only by its `siblings`, the other frequent endings of that
+    prefix. A basket of at most `tile` items lists its own extensions. Larger baskets are never
+    gathered in one place: each extension is looked up among their entries.
     """
     pairs = frequent_pairs(baskets, min_baskets, tile)
-    level = measure(pairs.select(F.array("a").alias("prefix"), F.col("b").alias("item"), "baskets"))
-    levels = [level.rows]
-    grown = F.array_append("prefix", F.col("item"))
-
-    paired = level.rows.select(F.explode(grown).alias("item")).distinct()
-    remainders = (
-        _contents(lookup(baskets.entries, paired, "item", "left_semi"))
-        .where(F.size("rest") > 2)
-        .groupBy("rest")
-        .agg(F.count("*").alias("baskets"))
-    )
-    growing = _take_each(remainders).select(F.array("item").alias("prefix"), "rest", "baskets")
-    while True:
-        siblings = level.rows.groupBy("prefix").agg(F.collect_list("item").alias("siblings"))
-        extendable = measure(siblings.where(F.size("siblings") > 1))
-        if not extendable.row_count:
-            return union_all(levels).select(grown.alias("items"), "baskets")
-        viable = lookup(growing, extendable, "prefix", "inner").select(
-            "prefix", F.array_intersect("rest", "siblings").alias("rest"), "baskets"
-        )
-        growing = checkpoint(_take_each(viable).select(grown.alias("prefix"), "rest", "baskets"))
-        level = measure(
-            growing.select("prefix", F.explode("rest").alias("item"), "baskets")
+    level = checkpoint(pairs.select(F.array("a"), "b", "baskets").toDF("prefix", "item", "baskets"))
+    levels, extendable = [level], _extendable(level)
+
+    paired = level.select(F.explode(_whole_set()).alias("item")).distinct()
+    entries = lookup(baskets.entries, paired, "item", "left_semi")
+    large = measure(baskets.sizes.rows.where(F.col("size") > tile).select("basket"))
+    holders = [_GatheredBaskets(lookup(entries, large, "basket", "left_anti"))]
+    if large.row_count:
+        holders.append(_SpreadBaskets(lookup(entries, large, "basket", "left_semi"), extendable))
+    while extendable.row_count:
+        level = checkpoint(
+            union_all(each.extend(extendable) for each in holders)
             .groupBy("prefix", "item")
             .agg(F.sum("baskets").alias("baskets"))
             .where(F.col("baskets") >= min_baskets)
         )
-        levels.append(level.rows)
+        levels.append(level)
+        extendable = _extendable(level)
+    return union_all(levels).select(_whole_set().alias("items"), "baskets")
+
+
+def _whole_set() -> Column:
+    return F.array_append("prefix", F.col("item"))
+
+
+def _extendable(level: DataFrame) -> Measured:
+    siblings = level.groupBy("prefix").agg(F.collect_list("item").alias("siblings"))
+    return measure(siblings.where(F.size("siblings") > 1))
+
+
+class _GatheredBaskets:
+    """Small baskets as arrays, equal ones merged. A prefix carries the `rest` that may follow."""
+
+    def __init__(self, entries: DataFrame):
+        contents = _contents(entries).where(F.size("rest") > 2)
+        merged = contents.groupBy("rest").agg(F.count("*").alias("baskets"))
+        self._rows = _take_each(merged).select(F.array("item").alias("prefix"), "rest", "baskets")
+
+    def extend(self, extendable: Measured) -> DataFrame:
+        """Go on to the sets of one more item, and return them with counts of `baskets` to sum."""
+        viable = lookup(self._rows, extendable, "prefix", "inner").select(
+            "prefix", F.array_intersect("rest", "siblings").alias("rest"), "baskets"
+        )
+        grown = _take_each(viable).select(_whole_set().alias("prefix"), "rest", "baskets")
+        self._rows = checkpoint(grown)
+        return self._rows.select("prefix", F.explode("rest").alias("item"), "baskets")
+
+
+class _SpreadBaskets:
+    """Large baskets as one row for each set that they hold, dealt out to all tasks."""
+
+    def __init__(self, entries: DataFrame, pairs: Measured):
+        self._entries = measure(entries)
+        firsts = self._dealt(self._entries.rows.select("basket", F.array("item").alias("prefix")))
+        self._rows = self._held(lookup(firsts, pairs, "prefix", "inner"))
+
+    @staticmethod
+    def _dealt(rows: DataFrame) -> DataFrame:
+        """The number of partitions is stated, or Spark would merge them before they expand."""
+        return rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
+
+    def _held(self, prefixes: DataFrame) -> DataFrame:
+        proposed = prefixes.select("basket", "prefix", F.explode("siblings").alias("item"))
+        confirmed = lookup(proposed, self._entries, ["basket", "item"], "left_semi")
+        return checkpoint(self._dealt(confirmed))
+
+    def extend(self, extendable: Measured) -> DataFrame:
+        """Go on to the sets of one more item, and return them with counts of `baskets` to sum."""
+        item = F.col("item")
+        later = F.filter("siblings", lambda sibling: sibling > item)
+        self._rows = self._held(
+            lookup(self._rows, extendable, "prefix", "inner")
+            .where(F.array_contains("siblings", item))
+            .select("basket", _whole_set().alias("prefix"), later.alias("siblings"))
+        )
+        return self._rows.select("prefix", "item", F.lit(1).alias("baskets"))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starloom.operators import grouping, joins, ordering, skew
+from starloom.operators import baskets, grouping, joins, ordering, skew
 from starloom.operators.asof import as_of_join
 from starloom.operators.baskets import Baskets, frequent_pairs, frequent_sets
 from starloom.operators.graph import connected_components, page_rank, star_links
@@ -294,14 +294,31 @@ def test_a_giant_basket_is_never_expanded_into_its_pairs(spark):
     assert rows_of(pairs.groupBy(F.col("b") - F.col("a"), "baskets").count()) == [(1, 2, 50_000)]
 
 
-def test_frequent_sets_of_every_size_are_found(spark, rng, any_scale):
+@pytest.mark.parametrize("tile", [512, 4])
+def test_frequent_sets_of_every_size_are_found(spark, rng, any_scale, tile):
     contents = [sorted(rng.sample(range(12), rng.randint(1, 6))) for _ in range(120)]
     contents += [list(range(6))] * 4 + [list(range(12))]
     counts = Counter(
         subset for items in contents for n in range(2, 13) for subset in combinations(items, n)
     )
     expected = [(list(subset), count) for subset, count in counts.items() if count >= 5]
-    assert_rows(frequent_sets(baskets_of(spark, contents), min_baskets=5), expected)
+    assert_rows(frequent_sets(baskets_of(spark, contents), 5, tile), expected)
+
+
+def test_a_large_basket_counts_towards_frequent_sets_without_being_gathered(spark, monkeypatch):
+    gathered, gather = [], baskets._contents
+
+    def recorded(entries):
+        gathered.append(gather(entries))
+        return gathered[-1]
+
+    monkeypatch.setattr(baskets, "_contents", recorded)
+    items = spark.range(30_000).toDF("item")
+    giant = items.select(F.lit(-1).alias("basket"), "item")
+    triples = items.select(F.floor(F.col("item") / 3).alias("basket"), "item")
+    sets = frequent_sets(Baskets.of(giant.union(triples), "basket", "item"), min_baskets=2)
+    assert_rows(sets.groupBy(F.size("items"), "baskets").count(), [(2, 2, 30_000), (3, 2, 10_000)])
+    assert grouping.union_all(gathered).agg(F.max(F.size("rest"))).first()[0] == 3
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
