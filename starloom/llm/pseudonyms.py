@@ -8,6 +8,7 @@ lookup table and no shuffle. Whoever has the key can restore them.
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,8 @@ class Format(ABC):
 
     name: str
     pattern: str
+    # What the first character of every match is.
+    opening = r"[A-Z\d+(]"
 
     def is_valid(self, value: Column) -> Column:
         """Whether a match of the pattern really is such an identifier."""
@@ -249,6 +252,7 @@ class IpAddress(Format):
 class _Spelled(Format):
     """An identifier whose digits stay digits, and whose ASCII letters stay letters of that case."""
 
+    opening = r"\S"
     symbol: str
     letters: int
 
@@ -328,12 +332,19 @@ def restore(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> D
     return _permute_identifiers(docs, Feistel(key, inverse=True), formats)
 
 
+def _any_format(formats: Sequence[Format]) -> str:
+    """One pattern for all formats. A word's first character rules most of them out at once."""
+    choices = (
+        f"(?={opening})(?:{'|'.join(each.pattern for each in alike)})"
+        for opening, alike in groupby(formats, lambda each: each.opening)
+    )
+    return rf"(?<![A-Za-z\d])(?:{'|'.join(choices)})(?![A-Za-z\d])"
+
+
 def _permute_identifiers(docs: DataFrame, cipher: Feistel, formats: Sequence[Format]) -> DataFrame:
     if not cipher.key or not formats:
         raise ValueError("pseudonyms need a key and at least one format")
-    text = F.col("text")
-    any_format = "|".join(each.pattern for each in formats)
-    pattern = rf"(?<![A-Za-z\d])(?:{any_format})(?![A-Za-z\d])"
+    text, pattern = F.col("text"), _any_format(formats)
 
     def rewritten(found: Column) -> Column:
         kinds = F.array_compact(found["kind"])
