@@ -171,10 +171,8 @@ def _may_overload_a_task(side: Dimension) -> bool:
     return not isinstance(side, Measured) or side.row_count > rows_per_task(side.rows.sparkSession)
 
 
-def prepare_join(
-    facts: Dimension, dimension: Measured, on: str | Sequence[str], how: str = "left"
-) -> KeyedJoin:
-    """Choose between a broadcast, a plain shuffle and a salted shuffle for these two sides."""
+def _join_for(dimension: Measured, on: str | Sequence[str], how: str) -> KeyedJoin:
+    """The join that suits a dimension, before anything is known of the facts."""
     if how not in _JOIN_TYPES:
         raise ValueError(f"join type must be one of {_JOIN_TYPES}, not {how!r}")
     keys, multiplies = _listed(on), how not in _FILTERING_JOINS
@@ -184,8 +182,23 @@ def prepare_join(
     if multiplies and crowded is None and _may_overload_a_task(dimension):
         if has_hot_key(dimension.rows, keys):
             crowded = measure_repeating(dimension, keys).crowded
-    hot = find_hot_keys(_rows(facts), keys) if _may_overload_a_task(facts) else None
-    return KeyedJoin(keys, how, hot=hot, crowded=crowded)
+    return KeyedJoin(keys, how, crowded=crowded)
+
+
+def _salted(facts: Dimension, joins: list[KeyedJoin]) -> list[KeyedJoin]:
+    """Tell the joins that shuffle which keys of `facts` are hot, from one scan for all of them."""
+    shuffled = [join.keys for join in joins if not join.broadcast]
+    if not shuffled or not _may_overload_a_task(facts):
+        return joins
+    hot = iter(find_hot_keys(_rows(facts), shuffled))
+    return [join if join.broadcast else replace(join, hot=next(hot)) for join in joins]
+
+
+def prepare_join(
+    facts: Dimension, dimension: Measured, on: str | Sequence[str], how: str = "left"
+) -> KeyedJoin:
+    """Choose between a broadcast, a plain shuffle and a salted shuffle for these two sides."""
+    return _salted(facts, [_join_for(dimension, on, how)])[0]
 
 
 def lookup(
@@ -205,9 +218,10 @@ def lookup(
 def lookup_all(facts: DataFrame, dimensions: Mapping[str, Dimension]) -> DataFrame:
     """Left-join several dimensions, each on the column of `facts` that it is listed under."""
     measured = concurrently(facts.sparkSession, measure, dimensions.values())
+    plain = [_join_for(side, key, "left") for key, side in zip(dimensions, measured, strict=True)]
     joined = facts
-    for key, dimension in zip(dimensions, measured, strict=True):
-        joined = prepare_join(facts, dimension, key)(joined, dimension.rows)
+    for join, dimension in zip(_salted(facts, plain), measured, strict=True):
+        joined = join(joined, dimension.rows)
     return joined
 
 

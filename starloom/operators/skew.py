@@ -31,19 +31,30 @@ def _sample(df: DataFrame, *columns: str | Column) -> tuple[DataFrame, float]:
     return df.select(*columns).sample(fraction, seed=0), fraction * limit
 
 
-def _hot_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with too many rows for one task, and the number of `tasks` that each needs.
+def _hash(keys: StructType) -> Column:
+    """A key's hash. The cast lets a side with another integer type get the same one."""
+    return F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in keys.toNullable()))
+
+
+def _slot(key_hash: Column) -> Column:
+    return F.pmod(key_hash, F.lit(SLOTS))
+
+
+def _hot_keys(df: DataFrame, joins: Sequence[StructType]) -> DataFrame:
+    """For each join, the keys with too many rows for one task and the `tasks` that each needs.
 
     A key is `bunched` if a single input partition holds too many of its rows.
     """
-    sample, full = _sample(df, *keys, F.spark_partition_id().alias("_origin"))
+    columns = dict.fromkeys(name for keys in joins for name in keys.names)
+    sample, full = _sample(df, *columns, F.spark_partition_id().alias("_origin"))
     most = _SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession)
     tasks = F.least(F.ceil(F.sum("_sampled") / full), F.lit(most))
     bunched = F.max("_sampled") > full
     return (
-        sample.groupBy(*keys, "_origin")
+        sample.select(F.posexplode(F.array(*map(_hash, joins))).alias("_join", "_hash"), "_origin")
+        .groupBy("_join", "_hash", "_origin")
         .agg(F.count("*").alias("_sampled"))
-        .groupBy(*keys)
+        .groupBy("_join", "_hash")
         .agg(tasks.cast("int").alias("tasks"), bunched.alias("bunched"))
         .where(F.col("tasks") > 1)
     )
@@ -56,12 +67,6 @@ def has_hot_key(df: DataFrame, keys: Sequence[str]) -> bool:
     return not counts.where(F.col("_sampled") > full).isEmpty()
 
 
-def _slot(keys: StructType) -> Column:
-    """A key's slot. The cast lets a side with another integer type find the same one."""
-    typed = (F.col(key.name).try_cast(key.dataType) for key in keys.toNullable())
-    return F.pmod(F.xxhash64(*typed), F.lit(SLOTS))
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """How many slices the hot keys of a table are cut into. A key that shares a slot is cut too."""
@@ -73,7 +78,7 @@ class HotKeys:
     bunched: bool
 
     def _with_slices(self, side: DataFrame) -> DataFrame:
-        slotted = side.withColumn("_slot", _slot(self.keys))
+        slotted = side.withColumn("_slot", _slot(_hash(self.keys)))
         return slotted.join(F.broadcast(self.slices), "_slot", "left").fillna(1, "_slices")
 
     def sliced(self, facts: DataFrame) -> DataFrame:
@@ -97,14 +102,22 @@ class HotKeys:
         return self._with_slices(dimension).select(*dimension.columns, salts.alias(self.SALT))
 
 
-def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """What it takes to salt joins of `df` on `keys`, or None if no key is hot."""
-    schema = df.select(*keys).schema
+def find_hot_keys(df: DataFrame, joins: Sequence[Sequence[str]]) -> list[HotKeys | None]:
+    """For each list of keys, what it takes to salt a join of `df` on it; None if no key is hot.
+
+    `df` is read once, however many joins there are.
+    """
+    schemas = [df.select(*keys).schema for keys in joins]
+    of_join = [F.col("_join") == number for number in range(len(joins))]
     slots, found = checkpoint_observing(
-        _hot_keys(df, keys)
-        .groupBy(_slot(schema).alias("_slot"))
+        _hot_keys(df, schemas)
+        .groupBy("_join", _slot(F.col("_hash")).alias("_slot"))
         .agg(F.max("tasks").alias("_slices"), F.bool_or("bunched").alias("bunched")),
-        count=F.count("*"),
-        bunched=F.bool_or("bunched"),
+        # Null for a join without a hot key.
+        bunched=F.array(*(F.bool_or(F.when(own, F.col("bunched"))) for own in of_join)),
     )
-    return HotKeys(schema, slots.drop("bunched"), found["bunched"]) if found["count"] else None
+    slices = (slots.where(own).select("_slot", "_slices") for own in of_join)
+    return [
+        None if bunched is None else HotKeys(keys, own, bunched)
+        for keys, own, bunched in zip(schemas, slices, found["bunched"], strict=True)
+    ]

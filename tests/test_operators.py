@@ -71,6 +71,23 @@ def test_more_hot_keys_than_slots_are_all_split(spark, at_scale, monkeypatch):
     assert max(Counter(rows).values()) <= 400 / 2
 
 
+def test_one_scan_finds_the_hot_keys_of_all_large_dimensions(spark, at_scale):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    keys = F.col("id").alias("rare"), F.sign("id").cast("long").alias("hot")
+    facts = spark.range(0, 1600, numPartitions=4).mapInArrow(counted, "id long").select(*keys)
+    known = spark.range(3).select("id", -F.col("id"))
+    joined = joins.lookup_all(facts, {key: known.toDF(key, f"{key}_of") for key in facts.columns})
+    assert scanned.value == 1600
+    assert_rows(joined, [(n, min(n, 1), -n if n < 3 else None, -min(n, 1)) for n in range(1600)])
+    assert largest_partition(spark, lambda: joined) <= 1600 / 3
+
+
 @pytest.fixture(params=["64m", "-1"], ids=["broadcast", "shuffled"])
 def either_join(request, spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
