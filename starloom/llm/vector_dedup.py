@@ -1,15 +1,23 @@
 """Near-duplicate embeddings by sorted projection passes (Charikar, 2002).
 
-In each pass a vector's signs under 63 random projections are concatenated into a key. Vectors are
-sorted by it within their label, and each is compared with a bounded window of its successors. The
-pairs that pass the exact cosine test in any pass are united into groups.
+In each pass the signs of a vector, less its label's mean, under 63 random projections are
+concatenated into a key. Vectors are sorted by it within their label, and each is compared with a
+bounded window of its successors. The pairs that pass the exact cosine test in any pass are united
+into groups.
+
+A crowd wider than the window hides its members from the vectors around it, so all vectors within
+its reach are compared with it exactly. Recall is then measured in each label, by comparing a sample
+of probes with the whole label. A label that falls short gets more passes until it does not, or has
+all its pairs compared once that is cheaper.
 
 A window cannot see all pairs of a crowd, so links are then counted exactly within each group.
 Vectors within half the threshold angle of their group's centre are all linked to each other and
 are only counted. The others are compared with the whole group, in tiles of bounded size.
 """
 
+from collections.abc import Callable
 from math import acos, ceil, log, log2, pi, sqrt
+from operator import ne, or_
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import nested, unnested
+from starloom.llm.documents import bind, uniform
 from starloom.llm.groups import (
     LINKS,
     TILE,
@@ -34,6 +43,9 @@ from starloom.operators.ordering import add_surrogate_key
 # How many vectors of the sorted order, or of one side of a tile, a task takes at a time.
 BLOCK = 1024
 
+# One in so many vectors of a label is a probe, and at least about a block of them.
+_PROBE_EVERY = 20
+
 _KEY_BITS = 63
 _CENTRAL, _OUTER = 0, 1
 
@@ -63,6 +75,9 @@ def near_duplicate_vectors(
     reachable as `component_id`, and whether it is that one, `kept`. Counting links takes quadratic
     work in a group that is a long chain rather than a cluster; `count_links=False` leaves it out.
 
+    No link is false. `recall` is the share of links to be found in each label, however dense it is.
+    Measuring it compares a twentieth of a label with all of it. Labels of up to `BLOCK` are exact.
+
     A row links with nothing if its id or label is null, or if its vector is null, empty or zero or
     has a null or non-finite component. Rows with one id are one vector, that of their smallest
     usable label and embedding, and get one result. Equal vectors with different ids link. Other
@@ -71,9 +86,7 @@ def near_duplicate_vectors(
     if not (0 < cosine <= 1 and 0 < recall < 1 and 0 < window <= BLOCK):
         raise ValueError(f"need 0 < cosine <= 1, 0 < recall < 1 and 0 < window <= {BLOCK}")
     vectors = checkpoint(_usable(embeddings))
-    largest = vectors.groupBy("space").count().agg(F.max("count")).first()[0] or 0
-    passes = passes_needed(largest, cosine, window, recall)
-    found = with_leaders(linked_groups(_neighbour_links(vectors, cosine, window, passes)).rows)
+    found = with_leaders(_find_groups(vectors, cosine, window, recall))
     if count_links:
         found = _with_link_counts(measure(found.join(vectors.drop("space"), "node")), cosine)
 
@@ -104,6 +117,149 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return first_per_key(rows, ["node"], ["space"])
 
 
+def _find_groups(vectors: DataFrame, cosine: float, window: int, recall: float) -> DataFrame:
+    """The rows of `linked_groups`, once every space has had its passes and meets `recall`."""
+    groups = vectors.select("node", F.col("node").alias("group")).limit(0)
+    spaces, done = measure(_planned_spaces(vectors, cosine, window, recall)), 0
+    while spaces.row_count:
+        largest, planned = spaces.rows.agg(F.max("size"), F.max("passes")).first()
+        waiting = lookup(vectors, spaces, "space", "inner")
+        if done:
+            passes = range(done, max(planned, 2 * done))
+            # Tiles move a vector once per block of its space, and passes once each.
+            if largest <= len(passes) * BLOCK:
+                links = _probe_links(_with_groups(waiting, groups), F.lit(True), cosine)
+                return _united(groups, links)
+        else:
+            passes = range(min(planned, 2 * passes_needed(largest, cosine, window, recall)))
+        groups = _united(groups, _neighbour_links(waiting, cosine, window, passes))
+        groups = _with_crowd_edges(waiting, groups, cosine, window)
+        done = passes.stop
+
+        # Probes are drawn anew, as the links of earlier ones are all known.
+        share = F.greatest(F.lit(1 / _PROBE_EVERY), BLOCK / F.col("size"))
+        is_probe = uniform("node", F.lit(done)) < share
+        probed = checkpoint(_probe_links(_with_groups(waiting, groups), is_probe, cosine))
+        groups = _united(groups, probed)
+        spaces = measure(_unsettled(spaces, probed, done, recall))
+    return groups
+
+
+def _planned_spaces(vectors: DataFrame, cosine: float, window: int, recall: float) -> DataFrame:
+    """Each space's `size`, `centre` and `passes`. From a dense space's centre, pairs look wider."""
+
+    def passes(sizes: pa.Array, spreads: pa.Array) -> pa.Array:
+        centred = 1 - (1 - cosine) / np.clip(spreads.to_numpy(), max(1 - cosine, 1e-9), 1)
+        each = zip(sizes.to_pylist(), centred.tolist(), strict=True)
+        return pa.array([passes_needed(*space, window, recall) for space in each], pa.int64())
+
+    spread = 1 - _dot(F.col("centre"), F.col("centre"))
+    spaces = _centres(vectors, "space").withColumn("spread", spread)
+    return spaces.withColumn("passes", F.arrow_udf(passes, "long")("size", "spread")).drop("spread")
+
+
+def _unsettled(spaces: Measured, probed: DataFrame, done: int, recall: float) -> DataFrame:
+    """The spaces that are owed passes, or whose probes show too many missed links.
+
+    All links within a group count as one, so that a crowd cannot outweigh lone pairs. Misses are
+    raised by two standard deviations, since they come from a sample.
+    """
+    missed = F.count_if(F.col("a") != F.col("b"))
+    is_short = missed + 2 * F.sqrt(missed) > (1 - recall) * F.count("*")
+    return (
+        spaces.rows.join(probed.groupBy("space").agg(is_short.alias("short")), "space", "left")
+        .where((F.col("size") > BLOCK) & (F.col("short") | (F.col("passes") > done)))
+        .drop("short")
+    )
+
+
+def _united(groups: DataFrame, links: DataFrame) -> DataFrame:
+    new = measure(links.select("a", "b").where("a != b").distinct())
+    return linked_groups(groups.union(new.rows)).rows if new.row_count else groups
+
+
+def _with_groups(vectors: DataFrame, groups: DataFrame) -> DataFrame:
+    return vectors.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+
+
+def _with_crowd_edges(
+    vectors: DataFrame, groups: DataFrame, cosine: float, window: int
+) -> DataFrame:
+    """Unite each group that is wider than the window with all that link to any of its members.
+
+    Such a vector is at most the threshold angle further from the centre than the outermost member.
+    """
+    wide = measure(groups.groupBy("group").count().where(F.col("count") >= window).select("group"))
+    if not wide.row_count:
+        return groups
+    grouped = _with_groups(vectors.select("node", "space", "embedding"), groups)
+    members = measure(lookup(grouped, wide, "group", "left_semi"))
+    centres = measure(_centres(members.rows, "group"))
+    # Members that cancel out have no mean direction, and any other will do.
+    has_direction = F.exists("centre", lambda value: value != 0)
+    diagonal = F.array_repeat(F.lit(1.0), F.size("centre"))
+    centre = F.when(has_direction, F.col("centre")).otherwise(diagonal)
+    angle = F.acos(F.greatest(F.lit(-1.0), _dot(_unit(F.col("embedding")), _unit(centre)) - 1e-9))
+    reach = F.cos(F.least(F.max(angle) + acos(cosine), F.lit(pi))) - 1e-9
+    reaches = lookup(members, centres, "group").groupBy("space", "group").agg(reach.alias("reach"))
+
+    crowds = reaches.join(centres.rows, "group")
+    crowds = crowds.withColumns({"node": F.col("group"), "embedding": centre})
+    around = _side(crowds, "space", True, F.col("reach")).union(_side(grouped, "space", False, 1.0))
+    near = _compared(around, ne, _within_reach).toDF("space", "crowd", "node").drop("space")
+    guests = _side(near.join(grouped, "node"), "crowd", False, cosine)
+    meeting = _side(members.rows, "group", True, cosine).union(guests)
+    return _united(groups, _compared(meeting, ne, _group_pairs))
+
+
+def _probe_links(grouped: DataFrame, is_probe: Column, cosine: float) -> DataFrame:
+    """The distinct pairs of groups `a` and `b`, equal or not, that the probes' links connect."""
+    return _compared(_side(grouped, "space", is_probe, cosine), or_, _group_pairs).distinct()
+
+
+def _side(grouped: DataFrame, within: str, asks: Column | bool, least: Column | float) -> DataFrame:
+    """Vectors as members for `_compared`. Each one that `asks` seeks cosines of at `least`."""
+    least = F.lit(least).cast("double").alias("least")
+    return grouped.select(
+        F.col(within).alias("group"),
+        F.struct("node", "group", "embedding", least).alias("node"),
+        F.lit(asks).cast("int").alias("kind"),
+        F.lit(1).alias("weight"),
+    )
+
+
+def _compared(members: DataFrame, must_meet: Callable, report: Callable) -> DataFrame:
+    """Compare members exactly, in tiles. Gives the pairs `a` and `b` that `report` picks."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        sides, pairs = tile_sides(tile), np.zeros((2, 0), np.int64)
+        if len(sides[0]):
+            by_kind = sorted(sides, key=lambda side: side["chunk"][0].as_py() % 2)
+            other, asking = (pa.Table.from_struct_array(side["node"]) for side in by_kind)
+            cosines = _directions(asking["embedding"]) @ _directions(other["embedding"]).T
+            pairs = report(asking, other, cosines >= asking["least"].to_numpy()[:, None])
+        space = tile["group"].take(np.zeros(len(pairs[0]), np.int64))
+        return pa.table([space, *pairs], ["space", "a", "b"])
+
+    schema = members.select(F.col("group").alias("space")).schema.add("a", "long").add("b", "long")
+    return tiled(measure(members), 2, must_meet, BLOCK).groupBy(*TILE).applyInArrow(compare, schema)
+
+
+def _within_reach(crowds: pa.Table, vectors: pa.Table, close: np.ndarray) -> tuple:
+    crowd = crowds["group"].to_numpy()
+    rows, columns = np.nonzero(close & (crowd[:, None] != vectors["group"].to_numpy()))
+    return crowd[rows], vectors["node"].to_numpy()[columns]
+
+
+def _group_pairs(left: pa.Table, right: pa.Table, close: np.ndarray) -> tuple:
+    groups, of_row = np.unique(np.append(left["group"], right["group"]), return_inverse=True)
+    rows, columns = np.nonzero(close)
+    linked = np.zeros((len(groups), len(groups)), bool)
+    linked[of_row[rows], of_row[len(left) + columns]] = True
+    a, b = (groups[side] for side in np.divmod(np.flatnonzero(linked), len(groups)))
+    return np.minimum(a, b), np.maximum(a, b)
+
+
 def _directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length as the rows of a matrix, each of norm 1."""
     matrix = unnested(vectors)[1].astype(np.float64).reshape(len(vectors), -1)
@@ -111,32 +267,33 @@ def _directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _sort_keys(passes: int, vectors: pa.Array) -> pa.Array:
-    keys = np.zeros((len(vectors), passes), np.int64)
+def _sort_keys(passes: range, vectors: pa.Array, centres: pa.Array) -> pa.Array:
+    keys = np.zeros((len(vectors), len(passes)), np.int64)
     lengths = vectors.value_lengths().to_numpy()
     for length in np.unique(lengths):
         rows = np.flatnonzero(lengths == length)
-        directions = _directions(vectors.take(rows))
-        for number in range(passes):
+        means = unnested(centres.take(rows))[1].reshape(len(rows), -1)
+        centred = _directions(vectors.take(rows)) - means
+        for column, number in enumerate(passes):
             planes = np.random.default_rng(number).standard_normal((length, _KEY_BITS))
-            keys[rows, number] = (directions @ planes > 0) @ (1 << np.arange(_KEY_BITS))
-    return nested(np.arange(len(vectors) + 1) * passes, keys.ravel())
+            keys[rows, column] = (centred @ planes > 0) @ (1 << np.arange(_KEY_BITS))
+    return nested(np.arange(len(vectors) + 1) * len(passes), keys.ravel())
 
 
-def _neighbour_links(vectors: DataFrame, cosine: float, window: int, passes: int) -> DataFrame:
+def _neighbour_links(vectors: DataFrame, cosine: float, window: int, passes: range) -> DataFrame:
     """Sort the keys of all passes at once, then bring the vectors to blocks of that order.
 
     The last vectors of a block are in the next one too, so every window is whole.
     """
-    keys = F.arrow_udf(lambda batch: _sort_keys(passes, batch), "array<long>")("embedding")
-    keyed = checkpoint(vectors.select("node", "space", keys.alias("keys")))
+    keys = F.arrow_udf(lambda batch, centres: _sort_keys(passes, batch, centres), "array<long>")
+    keyed = checkpoint(vectors.select("node", "space", keys("embedding", "centre").alias("keys")))
     entries = keyed.select("node", "space", F.posexplode("keys").alias("pass", "key"))
     order = ["pass", "space", "key", F.xxhash64("pass", "node")]
     own, reached = (F.expr(f"(place + {shift}) div {BLOCK}") for shift in (0, window))
     return (
         add_surrogate_key(entries, "place", order, start=0)
         .select("node", "pass", "place", F.explode(F.sequence(own, reached)).alias("block"))
-        .join(vectors, "node")
+        .join(vectors.select("node", "space", "embedding"), "node")
         .groupBy("block", "pass", "space")
         .applyInArrow(lambda block: _compare_windows(block, cosine, window), LINKS)
     )
@@ -156,6 +313,29 @@ def _dot(left: Column, right: Column) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
 
 
+def _unit(vector: Column) -> Column:
+    """The vector at norm 1. It is scaled first, so that no square overflows or vanishes."""
+
+    def divided(values: Column, by: Column) -> Column:
+        return F.zip_with(values, F.array_repeat(by, F.size(values)), lambda a, b: a / b)
+
+    vector = vector.cast("array<double>")
+    scaled = divided(vector, F.greatest(F.array_max(vector), -F.array_min(vector)))
+    return bind(scaled, lambda values: divided(values, F.sqrt(_dot(values, values))))
+
+
+def _centres(vectors: DataFrame, key: str) -> DataFrame:
+    """For each `key`, the `size` of its set of vectors and their mean direction, the `centre`."""
+    centre = F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"]
+    return (
+        vectors.select(key, F.posexplode(_unit(F.col("embedding"))))
+        .groupBy(key, "pos")
+        .agg(F.avg("col").alias("mean"), F.count("*").alias("size"))
+        .groupBy(key)
+        .agg(F.max("size").alias("size"), centre.alias("centre"))
+    )
+
+
 def _with_link_counts(grouped: Measured, cosine: float) -> DataFrame:
     """Each `node` with its `group` and its exact number of links there."""
     members = measure(_with_kinds(grouped, cosine))
@@ -173,25 +353,12 @@ def _with_link_counts(grouped: Measured, cosine: float) -> DataFrame:
 
 def _with_kinds(grouped: Measured, cosine: float) -> DataFrame:
     """Tell central members from outer ones. Any centre would do; the mean makes most central."""
-    vector = F.col("embedding").cast("array<double>")
-    largest = F.array_repeat(F.greatest(F.array_max(vector), -F.array_min(vector)), F.size(vector))
-    scaled = F.zip_with(vector, largest, lambda value, scale: value / scale)
-    centres = (
-        grouped.rows.select("group", F.posexplode(scaled))
-        .groupBy("group", "pos")
-        .agg(F.avg("col").alias("mean"))
-        .groupBy("group")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("centre"))
-    )
-    own, centre = F.col("scaled"), F.col("centre")
+    own, centre = _unit(F.col("embedding")), F.col("centre")
     half_angle_cosine = sqrt((1 + cosine) / 2) + 1e-9
-    central = _dot(own, centre) > half_angle_cosine * F.sqrt(_dot(own, own) * _dot(centre, centre))
+    central = _dot(own, centre) > half_angle_cosine * F.sqrt(_dot(centre, centre))
     kind = F.when(central, _CENTRAL).otherwise(_OUTER)
-    return (
-        lookup(grouped, centres, "group")
-        .withColumn("scaled", scaled)
-        .select("group", "node", kind.alias("kind"), F.lit(1).alias("weight"))
-    )
+    centred = lookup(grouped, _centres(grouped.rows, "group"), "group")
+    return centred.select("group", "node", kind.alias("kind"), F.lit(1).alias("weight"))
 
 
 def _count_in_tile(tile: pa.Table, cosine: float) -> pa.Table:

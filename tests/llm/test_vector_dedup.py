@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from starloom.llm import vector_dedup
 from starloom.llm.vector_dedup import near_duplicate_vectors, passes_needed
@@ -44,6 +45,41 @@ def test_lone_pairs_at_the_threshold_are_found_and_none_below_it(spark):
     assert len(copies) >= 980
 
 
+def turned(random, vectors, cosine):
+    """Each unit vector turned in a random direction, to this cosine with itself."""
+    aside = random.normal(size=vectors.shape)
+    aside = unit(aside - vectors * (vectors * aside).sum(axis=1, keepdims=True))
+    return vectors * cosine + aside * math.sqrt(1 - cosine**2)
+
+
+def share_of_links_found(spark, vectors, **options):
+    rows = embeddings(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())])
+    found = near_duplicate_vectors(rows, count_links=False, **options).toArrow().sort_by("vec_id")
+    component = found["component_id"].to_numpy()
+    links = np.argwhere(np.triu(vectors @ vectors.T >= 0.93, 1))
+    first = smallest_reachable(range(len(vectors)), links.tolist())
+    assert all(first[n] == first[leader] for n, leader in enumerate(component))
+    return np.mean(component[links[:, 0]] == component[links[:, 1]])
+
+
+@pytest.mark.parametrize("poles", [[1], [1, -1]], ids=["one_cone", "two_cones_with_mean_zero"])
+def test_pairs_in_a_dense_label_are_found(spark, poles):
+    random = np.random.default_rng(9)
+    axes = np.resize(poles, 2500)[:, None] * unit(random.normal(size=64))
+    own = turned(random, axes, math.sqrt(0.8))
+    vectors = np.vstack([own, turned(random, own[:500], 0.935)])
+    assert share_of_links_found(spark, vectors) >= 0.99
+
+
+def test_vectors_at_the_edge_of_a_crowd_all_join_it(spark):
+    random = np.random.default_rng(10)
+    centre = unit(random.normal(size=64))
+    crowd = turned(random, np.tile(centre, (1000, 1)), 0.995)
+    edge = turned(random, crowd[:200], 0.9301)
+    vectors = np.vstack([crowd, edge, unit(random.normal(size=(2000, 64)))])
+    assert share_of_links_found(spark, vectors) == 1
+
+
 def test_larger_labels_take_more_passes():
     passes = [passes_needed(size, 0.93, 128, 0.99) for size in (0, 10**4, 10**9)]
     assert passes == sorted(set(passes)) and passes_needed(10**9, 1.0, 128, 0.99) == 1
