@@ -4,8 +4,10 @@ A line's id is its 128-bit hash. A line that occurs once can be in no repeat, so
 cut documents into stretches, and just the suffixes of those are sorted.
 """
 
+from bisect import bisect_left
+from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -13,18 +15,22 @@ from pyspark.sql import functions as F
 
 from starloom.llm.documents import apply_findings, document_key, text_function
 from starloom.llm.suffixes import earlier_repeats
+from starloom.operators.joins import lookup
 from starloom.operators.lineage import checkpoint
 
 _REWRITTEN = "text string, n_lines long, n_removed long, runs array<struct<start:long,length:long>>"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 40) -> DataFrame:
-    """Delete each maximal run of lines that occurred before, if it is long enough.
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 1, min_chars: int = 40, min_copies: int = 5
+) -> DataFrame:
+    """Delete each maximal run of lines that occurred before, if it is long enough or boilerplate.
 
     Lines are separated by line feeds and compared exactly. A run must have `min_lines` lines and
-    `min_chars` characters, not counting white space around its lines. So a short line such as `}`
-    goes only as part of a longer run. The copy that stays is that in the lowest `doc_id`, and
-    there the earliest; no line loses its first occurrence.
+    `min_chars` characters, not counting white space around its lines. Boilerplate needs no number
+    of characters: lines with a letter or digit that the corpus holds `min_copies` times or more.
+    So a rare short line, a blank one or `}` goes only as part of a longer run. The copy that stays
+    is that in the lowest `doc_id`, and there the earliest; no line loses its first occurrence.
 
     Replaces `text`, and adds `n_lines`, the `n_removed` of them, and the deleted `runs`, each with
     its `start` line from 0 and its `length`; runs may overlap. Every row stays, with an empty text
@@ -33,21 +39,33 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
     ids come last, and equal ids are ordered by a hash of the text. Other columns stay unless they
     have a result's name, and an empty table gives an empty table.
     """
-    repeats = earlier_repeats(_stretches(docs))
-    findings = repeats.groupBy("doc").agg(F.collect_list(F.array("position", "length")).alias("at"))
+    lines = _lines(docs)
+    repeats = earlier_repeats(_stretches(lines))
+    counts = lines.groupBy("symbol").count().where(F.col("count") >= min_copies)
+    frequent = lookup(lines, counts.select("symbol"), "symbol", "left_semi")
+    marks = repeats.select("doc", F.array("position", "length").alias("repeats")).unionByName(
+        frequent.select("doc", F.col("position").alias("frequent")), allowMissingColumns=True
+    )
+    lists = (F.collect_list(name).alias(name) for name in ("repeats", "frequent"))
+    findings = marks.groupBy("doc").agg(F.struct(*lists))
     rewrite = text_function(partial(_rewrite, min_lines, min_chars), _REWRITTEN)
-    return apply_findings(docs, findings, lambda found: rewrite(F.make_valid_utf8("text"), found))
+    text = F.make_valid_utf8("text")
+    return apply_findings(docs, findings, lambda at: rewrite(text, at["repeats"], at["frequent"]))
+
+
+def _lines(docs: DataFrame) -> DataFrame:
+    """Each line of each document, as its `position` and its id, the `symbol`."""
+    ids = F.transform(F.split("text", "\n"), lambda line: F.unhex(F.md5(line)))
+    encoded = docs.where(F.col("text") != "").select(document_key(), ids.alias("ids"))
+    sequences = checkpoint(encoded.dropDuplicates(["doc"]))
+    return sequences.select("doc", F.posexplode("ids").alias("position", "symbol"))
 
 
-def _stretches(docs: DataFrame) -> DataFrame:
+def _stretches(lines: DataFrame) -> DataFrame:
     """The lines that occur more than once, with the bounds of their unbroken stretch.
 
     It is the unique lines that are sent back to their documents, so no frequent line is joined.
     """
-    ids = F.transform(F.split("text", "\n"), lambda line: F.unhex(F.md5(line)))
-    encoded = docs.where(F.col("text") != "").select(document_key(), ids.alias("ids"))
-    sequences = checkpoint(encoded.dropDuplicates(["doc"]))
-    lines = sequences.select("doc", F.posexplode("ids").alias("position", "symbol"))
     unique = (
         lines.groupBy("symbol")
         .agg(
@@ -70,20 +88,46 @@ def _stretches(docs: DataFrame) -> DataFrame:
     )
 
 
-def _rewrite(min_lines: int, min_chars: int, texts: pa.Array, repeats: pa.Array) -> list[tuple]:
-    rows = zip(texts.to_pylist(), repeats.to_pylist(), strict=True)
-    return [_without_runs(text, found or [], min_lines, min_chars) for text, found in rows]
+def _rewrite(
+    min_lines: int, min_chars: int, texts: pa.Array, repeats: pa.Array, frequent: pa.Array
+) -> list[tuple]:
+    rows = zip(texts.to_pylist(), repeats.to_pylist(), frequent.to_pylist(), strict=True)
+    return [
+        _without_runs(text, found or [], sorted(often or []), min_lines, min_chars)
+        for text, found, often in rows
+    ]
+
+
+def _candidates(
+    lines: list[str], repeats: list[list[int]], frequent: list[int], min_chars: int
+) -> Iterator[tuple[int, int]]:
+    """The start and length of each long maximal run, and of the boilerplate in each short one."""
+    chars = list(accumulate((len(line.strip()) for line in lines), initial=0))
+    boilerplate = [at for at in frequent if any(map(str.isalnum, lines[at]))]
+    reach = 0
+    for start, length in sorted(repeats):
+        end = start + length
+        if end <= reach:
+            continue
+        reach = end
+        if chars[end] - chars[start] >= min_chars:
+            yield start, length
+        else:
+            inside = boilerplate[bisect_left(boilerplate, start) : bisect_left(boilerplate, end)]
+            for _, unbroken in groupby(enumerate(inside), lambda pair: pair[1] - pair[0]):
+                positions = [at for _, at in unbroken]
+                yield positions[0], len(positions)
 
 
 def _without_runs(
-    text: str | None, repeats: list[list[int]], min_lines: int, min_chars: int
+    text: str | None, repeats: list[list[int]], frequent: list[int], min_lines: int, min_chars: int
 ) -> tuple:
     lines = text.split("\n") if text else []
-    chars = list(accumulate((len(line.strip()) for line in lines), initial=0))
+    candidates = _candidates(lines, repeats, frequent, min_chars)
     runs, kept, reach = [], [], 0
-    for start, length in sorted(repeats):
+    for start, length in sorted(candidates, key=lambda run: (run[0], -run[1])):
         end = start + length
-        if end > reach and length >= min_lines and chars[end] - chars[start] >= min_chars:
+        if end > reach and length >= min_lines:
             runs.append((start, length))
             kept += lines[reach:start]
             reach = end

@@ -1,6 +1,9 @@
 """Line deduplication against a comparison of every position with every earlier one."""
 
 import random
+from collections import Counter
+
+import pytest
 
 from starloom.llm import suffixes
 from starloom.llm.line_dedup import remove_repeated_lines
@@ -12,7 +15,9 @@ def common_prefix(one, other):
     return next((n for n in range(shorter) if one[n] != other[n]), shorter)
 
 
-def brute_force(ordered, min_lines, min_chars):
+def brute_force(ordered, min_lines, min_chars, min_copies):
+    copies = Counter(line for _, text in ordered if text for line in text.split("\n"))
+    boilerplate = {line for line in copies if copies[line] >= min_copies and line.strip()}
     earlier, results = [], {}
     for doc_id, text in ordered:
         lines = text.split("\n") if text else []
@@ -23,7 +28,9 @@ def brute_force(ordered, min_lines, min_chars):
             earlier.append(rest)
             is_maximal, reach = start + length > reach, max(reach, start + length)
             chars = sum(len(line.strip()) for line in rest[:length])
-            if is_maximal and length >= min_lines and chars >= min_chars:
+            if not (is_maximal and chars >= min_chars):
+                length = next((n for n in range(length) if rest[n] not in boilerplate), length)
+            if length >= min_lines and start + length - 1 not in gone:
                 runs.append({"start": start, "length": length})
                 gone.update(range(start, start + length))
         kept = "\n".join(line for number, line in enumerate(lines) if number not in gone)
@@ -31,7 +38,8 @@ def brute_force(ordered, min_lines, min_chars):
     return results
 
 
-def test_runs_equal_those_of_brute_force(spark, at_scale, monkeypatch):
+@pytest.mark.parametrize("min_copies", [100, 10**6], ids=["some_boilerplate", "no_boilerplate"])
+def test_runs_equal_those_of_brute_force(spark, at_scale, monkeypatch, min_copies):
     monkeypatch.setattr(suffixes, "_BLOCKS_PER_MERGE", 8)
     chance = random.Random(1)
     lines = ["hot"] * 5 + ["b", "b", "cé", "", " dd "]
@@ -41,10 +49,11 @@ def test_runs_equal_those_of_brute_force(spark, at_scale, monkeypatch):
     ]
     rows += [(100 + n, rows[14][1]) for n in range(12)]
     rows += [(200, "\n".join(["hot"] * 16)), (None, rows[13][1]), (13, rows[28][1]), *ODD_ROWS]
-    expected = brute_force(in_corpus_order(spark, rows), min_lines=2, min_chars=4)
+    rule = {"min_lines": 2, "min_chars": 4, "min_copies": min_copies}
+    expected = brute_force(in_corpus_order(spark, rows), **rule)
 
     docs = documents(spark, rows)
-    found = passed_through(remove_repeated_lines(docs.withColumn("old", docs.text), 2, 4))
+    found = passed_through(remove_repeated_lines(docs.withColumn("old", docs.text), **rule))
     assert len(found) == len(rows)
     for row in found:
         result = row["text"], row["n_lines"], row["n_removed"], row["runs"]
@@ -60,5 +69,13 @@ def test_short_lines_go_only_inside_a_long_run_and_long_texts_are_searched_whole
     assert {row["doc_id"]: row["text"] for row in found} == dict(rows) | {3: long, 4: ""}
 
 
+def test_a_short_footer_of_many_documents_stays_only_in_the_first(spark):
+    footer = "All rights reserved."
+    bodies = {n: f"head {n}\n\n}}\nbody {n}" + "\nrare" * (n in (3, 4)) for n in range(60)}
+    rows = [(n, f"{body}\n{footer}") for n, body in bodies.items()]
+    found = passed_through(remove_repeated_lines(documents(spark, rows)))
+    assert {row["doc_id"]: row["text"] for row in found} == bodies | dict(rows[:1])
+
+
 def test_no_rows_give_no_rows(spark):
     assert passed_through(remove_repeated_lines(documents(spark, []))) == []
