@@ -33,14 +33,16 @@ _REWRITTEN = f"text string, n_sentences long, n_removed long, removed array<{_ST
 
 @dataclass(frozen=True)
 class SpanRule:
-    """Which runs of sentences are long enough that a repeat is no accident.
+    """Which runs of sentences are long enough to be removed when they repeat.
 
     A run counts if it has `sentences` sentences and `min_bytes` bytes besides white space. With
     `long_bytes` it counts anyway, so that a passage of one or two long sentences is not missed.
+    By default no run of `sentences` is too short. Raise `min_bytes` for texts such as source code,
+    where a few tiny lines repeat by accident.
     """
 
     sentences: int = 3
-    min_bytes: int = 80
+    min_bytes: int = 1
     long_bytes: int = 120
 
     def __post_init__(self):

@@ -74,6 +74,18 @@ def test_what_is_left_keeps_its_lines_and_long_texts_are_searched_whole(spark):
     assert {row["doc_id"]: row["text"] for row in found} == dict(enumerate(cases.values()))
 
 
+def test_three_repeated_sentences_go_however_short_they_are(spark):
+    short, tiny = "The shop is shut. It opens on Monday. Please call again.", "Stop. Look. Listen."
+    cases = {
+        f"{short} {tiny}": f"{short} {tiny}",
+        f"Before. {short} After.": "Before. After.",
+        f"Above. {tiny} Below.": "Above. Below.",
+        "Stop. Look. Two are too few.": "Stop. Look. Two are too few.",
+    }
+    found = passed_through(remove_repeated_passages(documents(spark, enumerate(cases))))
+    assert {row["doc_id"]: row["text"] for row in found} == dict(enumerate(cases.values()))
+
+
 def test_a_row_that_fills_the_table_is_one_document_and_is_spread_over_tasks(spark, at_scale):
     passage = f"{prose(1, 30)}."
     docs = documents(spark, [(1, passage), *[(2, f"{passage} Own.")] * 600])
