@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.decontamination import decontaminate
 from starloom.llm.jaccard_join import drop_near_duplicates
-from starloom.llm.language_id import fit_languages, keep_languages
+from starloom.llm.language_id import calibrate_languages, fit_languages, keep_languages
 from starloom.llm.line_dedup import remove_repeated_lines
 from starloom.llm.mixing import resample
 from starloom.llm.queries import LANGUAGE_VOCABULARY, labelled_mixture, read_table
@@ -26,11 +26,13 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages that `lang` teaches.
 
-    Texts that are null or have no letter go. A document with a null `lang` is judged like any
-    other, and repeated rows share their verdict.
+    Texts that are null or have no letter go, as do those that fit even their best language far
+    worse than its held-out texts do. A document with a null `lang` is judged like any other, and
+    repeated rows share their verdict.
     """
     docs = docs.select(DOCUMENT_COLUMNS)
-    return keep_languages(docs, fit_languages(docs, tokenizer_file(LANGUAGE_VOCABULARY)))
+    model = fit_languages(docs, tokenizer_file(LANGUAGE_VOCABULARY))
+    return keep_languages(docs, calibrate_languages(model, docs))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

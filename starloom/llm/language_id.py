@@ -6,16 +6,20 @@ the way one tokenizer happens to cut it.
 
 Texts are reduced to lower-cased runs of letters, each after a space. No piece reaches over a
 space, so the sum factors by word, and each distinct word of a batch is scored once.
+
+A posterior only compares the learnt languages with each other. Whether a text is in any of them
+shows in its gain: the log-likelihood per byte by which its best language beats a model that has
+learnt nothing. Unlike the bare likelihood, that does not favour scripts with long pieces.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import records
@@ -41,35 +45,63 @@ _LATTICE_BYTES = 128 * 1024
 # The share of each language's probability that is spread evenly, for pieces it never showed.
 _SMOOTHING = 0.001
 
+# A text needs this share of the gain that three quarters of its language's held-out texts reach.
+_GAIN_SHARE = 0.25
+_HELD_OUT_EVERY = 5
+
+# Each text is forgiven two unseen pieces, so that a rare name does not condemn a short one.
+_ALLOWANCE = -2 * np.log(_SMOOTHING)
+
 _USES = "cell long, uses double"
 _PREDICTION = "lang_pred string, score double"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log-probabilities with a row per piece of the trie and a column per language."""
+    """Log-probabilities with a row per piece of the trie and a column per language.
+
+    `min_gains` has the gain that a text needs to count as in a language; 0 for those it lacks.
+    """
 
     languages: list[str]
     trie: PieceTrie
     log_probabilities: np.ndarray
+    min_gains: dict[str, float] = field(default_factory=dict)
 
     def predict(self, texts: pa.Array) -> pa.Array:
         """The likeliest language of each text, and its posterior under equal priors."""
+        return records(**self._likeliest(*self._totals(texts, self.log_probabilities)))
+
+    def assess(self, texts: pa.Array) -> pa.Array:
+        """The fields of `predict`, and each text's `gain`."""
+        even = np.full((len(self.trie.pieces), 1), -np.log(len(self.trie.pieces)))
+        sizes, totals = self._totals(texts, np.hstack([self.log_probabilities, even]))
+        gain = (totals[:-1].max(axis=0) - totals[-1] + _ALLOWANCE) / np.maximum(sizes, 1)
+        return records(**self._likeliest(sizes, totals[:-1]), gain=gain)
+
+    def _totals(self, texts: pa.Array, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes that are scored of each text, and its log-likelihood under each column."""
         words = Words(utf8(texts), ALPHABETIC)
         spellings = _spellings(words.vocabulary)
 
         def per_text(per_spelling: np.ndarray) -> np.ndarray:
             return np.bincount(words.text_of, per_spelling[words.ids], len(texts))
 
-        has_letter = per_text(pc.binary_length(spellings).to_numpy()) > 0
-        best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        sizes = per_text(pc.binary_length(spellings).to_numpy())
+        if not (self.languages and sizes.any()):
+            return sizes, np.zeros((columns.shape[1], len(texts)))
+        lattices = (lattice for _, lattice in _lattices(spellings, self.trie))
+        scored = np.vstack([each.log_likelihoods(columns) for each in lattices])
+        return sizes, np.array([per_text(column) for column in scored.T])
+
+    def _likeliest(self, sizes: np.ndarray, totals: np.ndarray) -> dict:
+        has_letter = sizes > 0
+        best, score = np.full(len(sizes), len(self.languages)), np.zeros(len(sizes))
         if self.languages and has_letter.any():
-            lattices = (lattice for _, lattice in _lattices(spellings, self.trie))
-            scored = np.vstack([each.log_likelihoods(self.log_probabilities) for each in lattices])
-            totals = np.array([per_text(language) for language in scored.T])[:, has_letter]
+            totals = totals[:, has_letter]
             best[has_letter] = totals.argmax(axis=0)
             score[has_letter] = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
-        return records(lang_pred=pa.array([*self.languages, UNDETERMINED]).take(best), score=score)
+        return {"lang_pred": pa.array([*self.languages, UNDETERMINED]).take(best), "score": score}
 
     def expected_counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """From counts of spellings by language, the expected uses of each cell of the model."""
@@ -119,26 +151,60 @@ def fit_languages(
     without a language or without a letter teach nothing. Only the model, of pieces times languages
     numbers, is collected.
     """
+    spellings = checkpoint(_spelling_counts(_sample(labelled, texts_per_language)))
+    languages = sorted(row.lang for row in spellings.select("lang").distinct().collect())
+    pieces = piece_ranks(Path(vocabulary_path).read_bytes())
+    trie = PieceTrie([piece for piece in pieces if _can_occur(piece)])
+    even = np.full((len(trie.pieces), len(languages)), -np.log(len(trie.pieces)))
+    model = LanguageModel(languages, trie, even)
+    for _ in range(iterations if languages else 0):
+        model = _reestimated(model, spellings)
+    return model
+
+
+def calibrate_languages(
+    model: LanguageModel, labelled: DataFrame, texts_per_language: int = 2000
+) -> LanguageModel:
+    """The model with `min_gains` far below the gains of each language's held-out texts.
+
+    `labelled` and `texts_per_language` are those that the model was fitted with. A fifth of the
+    sample is scored by probabilities estimated anew from the rest; the model keeps its own.
+    """
+    if not model.languages:
+        return model
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.md5("text")))
+    sample = _sample(labelled, texts_per_language).where(F.col("text").rlike(r"\p{L}"))
+    sample = checkpoint(sample.withColumn("held_out", place % _HELD_OUT_EVERY == 0))
+    trial = _reestimated(model, _spelling_counts(sample.where("not held_out")))
+    quartiles = (
+        with_fields(sample.where("held_out"), _assessment(labelled.sparkSession, trial))
+        .where(F.col("lang_pred") == F.col("lang"))
+        .groupBy("lang")
+        .agg(F.percentile("gain", 0.25))
+        .collect()
+    )
+    min_gains = {lang: gain - (1 - _GAIN_SHARE) * abs(gain) for lang, gain in quartiles}
+    return replace(model, min_gains=min_gains)
+
+
+def _sample(labelled: DataFrame, texts_per_language: int) -> DataFrame:
     rows = labelled.select(F.col("lang").cast("string"), "text").where(F.col("lang").isNotNull())
     shares = rows.groupBy("lang").agg((texts_per_language / F.count("*")).alias("share"))
-    spellings = checkpoint(
+    return (
         lookup(rows, shares, "lang", "inner")
         .where(uniform("text") < F.col("share"))
         .select("lang", F.make_valid_utf8("text").alias("text"))
         .distinct()
-        .mapInArrow(_count_spellings, "lang string, spelling string, count long")
+    )
+
+
+def _spelling_counts(sample: DataFrame) -> DataFrame:
+    return (
+        sample.mapInArrow(_count_spellings, "lang string, spelling string, count long")
         .where(F.col("spelling") != "")
         .groupBy("lang", "spelling")
         .agg(F.sum("count").alias("count"))
     )
-    languages = sorted(row.lang for row in spellings.select("lang").distinct().collect())
-    pieces = piece_ranks(Path(vocabulary_path).read_bytes())
-    trie = PieceTrie([piece for piece in pieces if _can_occur(piece)])
-    even = np.full((len(trie.pieces), len(languages)), -np.log(len(trie.pieces)))
-    model = LanguageModel(languages, trie, even)
-    for _ in range(iterations if languages else 0):
-        model = _reestimated(model, spellings)
-    return model
 
 
 def _can_occur(piece: bytes) -> bool:
@@ -166,6 +232,12 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     return predict(F.make_valid_utf8("text"))
 
 
+def _assessment(spark: SparkSession, model: LanguageModel) -> Column:
+    shared = broadcast_model(spark, model)
+    assess = text_function(lambda texts: shared.value.assess(texts), f"{_PREDICTION}, gain double")
+    return assess(F.make_valid_utf8("text"))
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its posterior `score`, from the whole `text` and nothing else.
 
@@ -185,13 +257,17 @@ def keep_languages(
 ) -> DataFrame:
     """The rows, unchanged, whose text is in one of `languages` with at least `min_score`.
 
-    By default any language of the model will do. Texts without a letter always go. A model that
-    knows no language has no grounds to reject any other text.
+    By default any language of the model will do. Texts without a letter always go, and so do those
+    under the model's `min_gains`, such as gibberish or a language that it never learnt. A model
+    that knows no language has no grounds to reject any text with a letter.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     name = unused_name(docs)
     found = F.col(name)
     wanted = found["lang_pred"].isin(list(model.languages if languages is None else languages))
-    predicted = docs.withColumn(name, _prediction(docs.sparkSession, model))
-    return predicted.where(wanted & (found["score"] >= min_score) & (found["score"] > 0)).drop(name)
+    min_gains = F.lit([float(model.min_gains.get(lang, 0)) for lang in model.languages])
+    min_gain = F.map_from_arrays(F.lit(model.languages), min_gains)[found["lang_pred"]]
+    is_clear = (found["score"] >= min_score) & (found["score"] > 0) & (found["gain"] >= min_gain)
+    assessed = docs.withColumn(name, _assessment(docs.sparkSession, model))
+    return assessed.where(wanted & is_clear).drop(name)

@@ -72,6 +72,21 @@ def test_a_stage_drops_its_cases_and_nothing_else(spark, tmp_path, name, dropped
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_texts_in_no_taught_language_go_and_clean_ones_stay(spark):
+    # The gibberish and the sentences in languages that nothing teaches are made up for the test.
+    chance = random.Random(4)
+    foreign = [
+        " ".join("".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(200)),
+        "La vecchia scheda della biblioteca si chiede ogni giorno insieme alle chiavi. " * 5,
+        "Vanha kirjasto on tänään kiinni, mutta pieni kahvila pysyy auki. " * 5,
+        "Старая библиотека сегодня закрыта, но кафе работает. " * 5 + "thing",
+    ]
+    clean = [*CLEAN, document(200, paragraph(200), None), document(201, "Thingly.", None)]
+    rows = clean + [document(300 + n, text, None) for n, text in enumerate(foreign)]
+    kept = corpus_pipeline.identify_language(spark, frame(spark, rows, DOCUMENTS), "")
+    assert sorted(row.doc_id for row in kept.collect()) == [row[0] for row in clean]
+
+
 def test_all_decisions_reach_the_mixed_corpus(spark, tmp_path):
     rows = corpus_pipeline.run(spark, write_tables(spark, tmp_path, CLEAN + PLANTED)).collect()
     texts = {row.doc_id: row.text for row in rows}
