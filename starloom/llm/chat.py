@@ -45,7 +45,9 @@ def format_conversations(
     Returns `conv_id`, `part`, `n_turns`, `n_blocks`, the `formatted` text and its `loss_spans`:
     the code points from `start` to before `end` of each text by one of `loss_roles`. A
     conversation is one row, part 0, unless it has more than `turns_per_part` turns. It then goes
-    on in further parts, so that no task holds more than a part; turns merge only within a part.
+    on in further parts, so that no task holds more than a part. Joined in order, the parts are the
+    text of the whole conversation. A part that goes on with an earlier part's block starts with
+    `<more>`, has that block's role as `continued_role`, and does not count it in `n_blocks`.
 
     Turns are ordered by `turn` with nulls last, and ties by role and text. Repeated rows are
     repeated turns. A null role or text is empty, and rows with a null `conv_id` form one
@@ -55,23 +57,35 @@ def format_conversations(
     content = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
     entry = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", *content)
     parts = _parts(turns.select("conv_id", entry.alias("entry")), turns_per_part)
-    return parts.withColumn("blocks", _merged(F.col("entries"))).select(
+    continued = F.col("continued_role").isNotNull()
+    blocks = _framed(F.col("merged"), continued, F.col("left_open"))
+    return parts.withColumn("merged", _merged(F.col("entries"))).select(
         *("conv_id", "part"),
         F.size("entries").cast("long").alias("n_turns"),
-        F.size("blocks").cast("long").alias("n_blocks"),
-        F.array_join(F.transform("blocks", _written), "").alias("formatted"),
-        _loss_spans(F.col("blocks"), loss_roles).alias("loss_spans"),
+        (F.size("merged") - continued.cast("long")).alias("n_blocks"),
+        F.array_join(F.transform(blocks, _written), "").alias("formatted"),
+        _loss_spans(blocks, loss_roles).alias("loss_spans"),
+        "continued_role",
     )
 
 
 def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """The sorted `entries` of each part. Long conversations are cut by a range sort."""
+    """The sorted `entries` of each part. Long conversations are cut by a range sort.
 
-    def collected(rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+    The turns at a cut visit the part beyond it too, which tells each part its `continued_role` and
+    whether its last block is `left_open`.
+    """
+
+    def collected(entry: Column) -> Column:
+        return F.sort_array(F.collect_list(entry)).alias("entries")
 
     def whole(rows: DataFrame) -> DataFrame:
-        return collected(rows, "conv_id").withColumn("part", F.lit(0).cast("long"))
+        alone = {
+            "part": F.lit(0).cast("long"),
+            "continued_role": F.lit(None).cast("string"),
+            "left_open": F.lit(False),
+        }
+        return rows.groupBy("conv_id").agg(collected(F.col("entry"))).withColumns(alone)
 
     turns = turns.withColumn("key", F.struct("conv_id"))
     sizes = turns.groupBy("key").count()
@@ -81,9 +95,24 @@ def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     short, rest = (lookup(turns, long, "key", how) for how in ("left_anti", "left_semi"))
     numbered = add_surrogate_key(rest, "place", ["conv_id", "entry"])
     starts = numbered.groupBy("key").agg(F.min("place").alias("start"))
-    part = F.expr(f"(place - start) div {turns_per_part}")
-    cut = lookup(numbered, starts, "key").withColumn("part", part)
-    return whole(short).unionByName(collected(cut, "conv_id", "part"))
+    previous, own, following = (
+        F.expr(f"(place - start + {shift}) div {turns_per_part}") for shift in (-1, 0, 1)
+    )
+    part, role, roles = F.col("part"), F.col("entry.role"), F.col("entries.role")
+    cut = (
+        lookup(numbered, starts, "key")
+        .withColumn("part", F.explode(F.sequence(previous, following)))
+        .groupBy("conv_id", "part")
+        .agg(
+            collected(F.when(own == part, F.col("entry"))),
+            F.max(F.when(own < part, role)).alias("before"),
+            F.max(F.when(own > part, role)).alias("after"),
+        )
+        .where(F.size("entries") > 0)
+        .withColumn("continued_role", F.when(F.col("before") == roles[0], F.col("before")))
+        .withColumn("left_open", F.col("after").eqNullSafe(F.element_at(roles, -1)))
+    )
+    return whole(short).unionByName(cut.drop("before", "after"))
 
 
 def _merged(entries: Column) -> Column:
@@ -101,12 +130,23 @@ def _merged(entries: Column) -> Column:
     return F.aggregate(entries, F.expr(_NO_BLOCKS), add)
 
 
-def _header(block: Column) -> Column:
-    return F.concat(F.lit(OPEN), escape(block["role"]), F.lit(TEXT))
+def _header(role: Column) -> Column:
+    return F.concat(F.lit(OPEN), escape(role), F.lit(TEXT))
+
+
+def _framed(blocks: Column, continued: Column, left_open: Column) -> Column:
+    """Give each block of a part the `header` before its texts and the `footer` after them."""
+
+    def frame(block: Column, place: Column) -> Column:
+        header = F.when(continued & (place == 0), MORE).otherwise(_header(block["role"]))
+        footer = F.when(left_open & (place == F.size(blocks) - 1), "").otherwise(CLOSE)
+        return block.withField("header", header).withField("footer", footer)
+
+    return F.transform(blocks, frame)
 
 
 def _written(block: Column) -> Column:
-    return F.concat(_header(block), F.array_join(block["texts"], MORE), F.lit(CLOSE))
+    return F.concat(block["header"], F.array_join(block["texts"], MORE), block["footer"])
 
 
 def _loss_spans(blocks: Column, loss_roles: Sequence[str]) -> Column:
@@ -114,9 +154,9 @@ def _loss_spans(blocks: Column, loss_roles: Sequence[str]) -> Column:
         def lengths(text: Column, place: Column) -> Column:
             is_last = place == F.size(block["texts"]) - 1
             return F.struct(
-                F.when(place == 0, F.length(_header(block))).otherwise(0).alias("before"),
+                F.when(place == 0, F.length(block["header"])).otherwise(0).alias("before"),
                 F.length(text).alias("own"),
-                F.when(is_last, len(CLOSE)).otherwise(len(MORE)).alias("after"),
+                F.when(is_last, F.length(block["footer"])).otherwise(len(MORE)).alias("after"),
                 block["role"].isin(list(loss_roles)).alias("trained"),
             )
 
@@ -133,15 +173,22 @@ def _loss_spans(blocks: Column, loss_roles: Sequence[str]) -> Column:
     return F.aggregate(texts, F.expr(_NOTHING_WRITTEN), advance)["spans"]
 
 
-def read_turns(formatted: Column) -> Column:
-    """The `role` and `text` of every turn that went into a formatted text, merged or not."""
+def read_turns(formatted: Column, continued_role: Column | None = None) -> Column:
+    """The `role` and `text` of every turn that went into a formatted text, merged or not.
+
+    A part that starts inside a block needs its `continued_role`, and is an error without it.
+    """
 
     def turns_of(sides: Column) -> Column:
         role = unescape(sides[0]).alias("role")
         texts = F.split(sides[1], MORE)
         return F.transform(texts, lambda text: F.struct(role, unescape(text).alias("text")))
 
-    blocks = F.regexp_extract_all(formatted, F.lit(f"(?s){OPEN}(.*?){CLOSE}"), 1)
+    unknown = F.raise_error("a part that starts inside a block needs its continued_role")
+    header = _header(F.coalesce(F.lit(continued_role).cast("string"), unknown))
+    reopened = F.concat(header, F.substr(formatted, F.lit(len(MORE) + 1)))
+    opened = F.when(formatted.startswith(MORE), reopened).otherwise(formatted)
+    blocks = F.regexp_extract_all(opened, F.lit(rf"(?s){OPEN}(.*?)(?:{CLOSE}|\z)"), 1)
     return F.flatten(F.transform(blocks, lambda block: bind(F.split(block, TEXT), turns_of)))
 
 

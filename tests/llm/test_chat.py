@@ -54,7 +54,8 @@ def test_every_turn_can_be_read_back(spark, turns_per_part):
     parts = format_conversations(turns(spark, rows), turns_per_part=turns_per_part).orderBy("part")
     read, masked = defaultdict(list), defaultdict(list)
     mask = masked_texts(parts.formatted, parts.loss_spans)
-    parsed = parts.select("conv_id", "n_turns", read_turns(parts.formatted), mask)
+    own_turns = read_turns(parts.formatted, parts.continued_role)
+    parsed = parts.select("conv_id", "n_turns", own_turns, mask)
     for conv_id, count, own, trained in parsed.collect():
         assert len(own) == count <= turns_per_part
         read[conv_id] += map(tuple, own)
@@ -64,5 +65,19 @@ def test_every_turn_can_be_read_back(spark, turns_per_part):
         assert masked[conv_id] == [text for role, text in own if role == "assistant"]
 
 
+@pytest.mark.parametrize("turns_per_part", [1, 3])
+def test_the_parts_add_up_to_the_unsplit_conversation(spark, turns_per_part):
+    roles = ["user"] * 2 + ["assistant"] * 7 + ["user", None, None, None, "assistant", "user"]
+    table = turns(spark, [(1, n, role, "é<" * (n % 4)) for n, role in enumerate(roles)])
+    [whole] = format_conversations(table).collect()
+    parts = format_conversations(table, turns_per_part=turns_per_part).collect()
+    text, spans = "", []
+    for part in sorted(parts, key=lambda row: row.part):
+        spans += [(len(text) + start, len(text) + end) for start, end in part.loss_spans]
+        text += part.formatted
+    assert (text, spans) == (whole.formatted, whole.loss_spans)
+    assert sum(part.n_blocks for part in parts) == whole.n_blocks == 6
+
+
 def test_no_rows_give_no_rows(spark):
     assert format_conversations(turns(spark, [])).isEmpty()
