@@ -15,6 +15,7 @@ from starloom.functions.amounts import fill_missing, total
 from starloom.functions.dates import month_number
 from starloom.operators.joins import lookup
 from starloom.operators.lineage import checkpoint
+from starloom.operators.totals import aggregate_by
 
 # A year's seasons count this much beside those of the year after.
 YEARLY_WEIGHT = 0.9
@@ -26,14 +27,17 @@ PRIOR_ORDERS = 1000
 TREND_DAMPING = 0.5
 
 
-def forecast_demand(lines: DataFrame, cutoff: date, months: int) -> DataFrame:
+def forecast_demand(
+    lines: DataFrame, cutoff: date, months: int, like: DataFrame | None = None
+) -> DataFrame:
     """Forecast, actual and baseline units for `months` months from that of `cutoff` on.
 
     The baseline is the monthly mean of the year before. Only the actual units see later lines.
+    `like` may give the same order numbers more cheaply; see `aggregate_by`.
     """
     if not 1 <= months <= 12:
         raise ValueError(f"can forecast 1 to 12 months ahead, not {months}")
-    series = _monthly_series(lines, cutoff, months)
+    series = _monthly_series(_order_totals(lines, cutoff, like), months)
     step = F.col("step")
     evidence = checkpoint(
         series.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(months - 1)))).select(
@@ -59,17 +63,30 @@ def forecast_demand(lines: DataFrame, cutoff: date, months: int) -> DataFrame:
     )
 
 
-def _monthly_series(lines: DataFrame, cutoff: date, months: int) -> DataFrame:
+def _order_totals(lines: DataFrame, cutoff: date, like: DataFrame | None) -> DataFrame:
+    """The `units` sold per order, subcategory and month. Unnumbered lines are totalled too."""
+    offset = month_number(F.col("order_date")) - month_number(F.lit(cutoff))
+    group = ["order_number", "category", "subcategory", "month"]
+    sold = (
+        lines.dropna(subset=["subcategory", "order_date"])
+        .where(F.col("quantity") > 0)
+        .withColumn("month", offset)
+    )
+
+    def totalled(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(group).agg(F.sum("quantity").alias("units"))
+
+    return aggregate_by(sold, ["order_number"], totalled, like)
+
+
+def _monthly_series(order_totals: DataFrame, months: int) -> DataFrame:
     """Per subcategory with history: its `sales` by month, counted from 0 at the cut-off."""
     month = F.col("month")
     is_past = month < 0
-    offset = month_number(F.col("order_date")) - month_number(F.lit(cutoff))
     entry = F.struct(month, F.struct("units", "orders"))
     return (
-        lines.dropna(subset=["subcategory", "order_date"])
-        .where(F.col("quantity") > 0)
-        .groupBy("category", "subcategory", offset.alias("month"))
-        .agg(F.sum("quantity").alias("units"), F.count_distinct("order_number").alias("orders"))
+        order_totals.groupBy("category", "subcategory", month)
+        .agg(F.sum("units").alias("units"), F.count("order_number").alias("orders"))
         .groupBy("subcategory", month)
         .agg(F.min("category").alias("category"), *(F.sum(n).alias(n) for n in ("units", "orders")))
         .groupBy("subcategory")

@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.defaults import AS_OF, TRAINING_CUTOFF
-from starloom.layers.queries import product_versions
+from starloom.layers.queries import product_versions, silver_sales
 from starloom.marts.customers import buying_habits
 from starloom.marts.queries import lines_with, order_summary
+from starloom.marts.sales import stated_lines
 from starloom.models.anomalies import score_orders
 from starloom.models.forecast import forecast_demand
 from starloom.models.imputation import suggest_lines
@@ -53,7 +54,8 @@ def demand_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, months: int = 6
 ) -> DataFrame:
     """Forecast monthly units per subcategory, beside a flat baseline and the units sold."""
-    return forecast_demand(lines_with(spark, data_dir, "category", "subcategory"), cutoff, months)
+    lines = lines_with(spark, data_dir, "category", "subcategory")
+    return forecast_demand(lines, cutoff, months, like=stated_lines(silver_sales(spark, data_dir)))
 
 
 def product_line_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
