@@ -1,8 +1,8 @@
 """The streaming jobs.
 
 None has a watermark: rows count however late they are, and a mistyped date in the far future
-cannot shut others out. All state is kept by aggregations, which merge the rows of a hot key
-before they are shuffled.
+cannot shut others out. State is kept, and repeats are dropped, by aggregations, which merge the
+rows of a hot key before they are shuffled.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,10 +98,10 @@ class WeeklyRevenue(StreamJob):
     """Add each distinct, dated sales line to the lines, units and revenue of its week."""
 
     source = schemas.SALES
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
+        self.seen = self.table("seen_lines")
         self.weeks = RunningTable(self.table("weeks"), self._added_up, max_parts=1)
 
     @staticmethod
@@ -110,16 +110,16 @@ class WeeklyRevenue(StreamJob):
         return parts.groupBy("week_start").agg(*sums)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        lines = silver.clean_sales(first_arrivals(stream)).select(
+        return stream.where(parse_yyyymmdd(F.col("sls_order_dt")).isNotNull())
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        lines = silver.clean_sales(first_arrivals(rows, batch, self.seen, "sls_order_dt")).select(
             week_start(F.col("sls_order_dt")).alias("week_start"),
             F.lit(1).alias("lines"),
             F.col("sls_quantity").alias("units"),
             F.col("sls_sales").alias("revenue"),
         )
-        return lines.dropna(subset="week_start")
-
-    def store(self, rows: DataFrame, batch: int) -> None:
-        self.weeks.upsert(self._added_up(rows), batch)
+        self.weeks.upsert(self._added_up(lines), batch)
 
     def read(self) -> DataFrame:
         """The revenue is rounded only here, so that batch boundaries cannot move a cent."""
@@ -135,10 +135,10 @@ class OrderState(StreamJob):
     """
 
     source = schemas.RESENDS
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
+        self.seen = self.table("seen_entries")
         self.orders = RunningTable(self.table("orders"), self._added_up)
 
     @staticmethod
@@ -159,13 +159,17 @@ class OrderState(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         is_line = F.col("is_line")
         line_columns = schemas.BRONZE[schemas.SALES].names
-        entries = (
+        return (
             stream.where(is_addressed())
             .withColumn("order_number", order_key(F.col("sls_ord_num")))
+            .withColumn("sent_on", F.unix_date(utc_date(F.col("sent_at"))))
             .withColumn("is_line", F.explode(F.lit([True, False])))
             .withColumns({name: F.when(is_line, F.col(name)) for name in line_columns})
         )
-        return silver.clean_sales(first_arrivals(entries)).select(
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        is_line = F.col("is_line")
+        entries = silver.clean_sales(first_arrivals(rows, batch, self.seen, "sent_on")).select(
             "order_number",
             (~is_line).cast("int").alias("messages"),
             F.col("sent_at").alias("first_sent"),
@@ -173,9 +177,7 @@ class OrderState(StreamJob):
             is_line.cast("int").alias("lines"),
             F.col("sls_sales").alias("amount"),
         )
-
-    def store(self, rows: DataFrame, batch: int) -> None:
-        self.orders.upsert(self._added_up(rows), batch)
+        self.orders.upsert(self._added_up(entries), batch)
 
     def read(self) -> DataFrame:
         return self.orders.read().withColumn("amount", to_cents(F.col("amount")))

@@ -6,23 +6,48 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.totals import aggregate_by
 from starloom.sources.tables import Table
 
+_FIRST_BATCH = "first_batch"
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives. Needs output mode `update`.
+# A batch with more periods than this is compared with all earlier rows.
+_MAX_LISTED_PERIODS = 10_000
 
-    `dropDuplicates` would shuffle every copy of a row to one task. An aggregation merges copies
-    before the shuffle; a row is new if the first and the last batch that held it are the same.
+
+def _in_periods_of(earlier: DataFrame, rows: DataFrame, period: str) -> DataFrame:
+    """At least the `earlier` rows that share their period with one of `rows`."""
+    distinct = rows.select(period).distinct().limit(_MAX_LISTED_PERIODS + 1)
+    periods = [value for (value,) in distinct.collect()]
+    if len(periods) > _MAX_LISTED_PERIODS:
+        return earlier
+    listed = ", ".join(str(value) for value in periods if value is not None) or "NULL"
+    is_listed = F.expr(f"`{period}` IN ({listed})")
+    return earlier.where(is_listed | (F.col(period).isNull() & F.lit(None in periods)))
+
+
+def first_arrivals(rows: DataFrame, batch: int, seen: Table, period: str) -> DataFrame:
+    """The distinct rows of a stream's batch that no earlier one held; the same if it comes again.
+
+    They are added to `seen`. Whole rows are compared by grouping, which takes far less time than
+    a read and a write of a state store for each. Rows are stored together by `period`, an integer
+    column such as a day's number, so a batch skips the files that hold none of its periods.
     """
-    batch_time = F.col("_batch_time")
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(stream.columns)
-        .agg((F.min(batch_time) == F.max(batch_time)).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    if batch and not seen.exists():
+        raise FileNotFoundError(f"{seen.path} lacks the earlier batches; start in a new folder")
+
+    def unseen(marked: DataFrame) -> DataFrame:
+        judged = marked.groupBy(rows.columns).agg(F.bool_and("_is_new").alias("_is_new"))
+        return judged.where("_is_new").drop("_is_new")
+
+    if not seen.has_taken(batch):
+        marked = rows.withColumn("_is_new", F.lit(True))
+        if seen.exists():
+            earlier = _in_periods_of(seen.read().select(rows.columns), rows, period)
+            marked = marked.union(earlier.withColumn("_is_new", F.lit(False)))
+        new = aggregate_by(marked, [period], unseen)
+        seen.append(new.withColumn(_FIRST_BATCH, F.lit(batch).cast("long")), batch)
+    return seen.read().where(F.col(_FIRST_BATCH) == batch).drop(_FIRST_BATCH)
 
 
 @dataclass(frozen=True)
