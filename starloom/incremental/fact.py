@@ -36,13 +36,15 @@ def add_keyed_sales(table: Table, raw_sales: DataFrame, customers: DataFrame, ba
     lines, waiting = (side.withColumn("cst_id", buyer_id()) for side in (lines, waiting))
     known = customers.select("cst_id", "customer_key")
     keys = measure(narrowed_to(known, lines.union(waiting), "cst_id"))
-    arrived = lookup(waiting.select(SEGMENT, "cst_id"), keys, "cst_id", "left_semi")
+    arrived = lookup(waiting.select(SEGMENT, "cst_id"), keys, "cst_id", "left_semi", hashed=True)
     reopened = [row[SEGMENT] for row in arrived.select(SEGMENT).distinct().collect()]
 
     is_settled = F.col("customer_key").isNotNull() | F.col("cst_id").isNull()
+    due = lines.union(waiting.where(F.col(SEGMENT).isin(reopened)))
     keyed = (
-        lookup(lines.union(waiting.where(F.col(SEGMENT).isin(reopened))), keys, "cst_id")
+        lookup(due, keys, "cst_id", hashed=True)
         .withColumn(KEYED_IN, F.when(is_settled, batch))
         .withColumn(SEGMENT, F.coalesce(KEYED_IN, SEGMENT))
     )
-    table.replace_partitions(keyed.drop("cst_id"), [batch, own_segment, *reopened], batch)
+    rows = table.clustered(keyed.drop("cst_id"), due.count())
+    table.replace_partitions(rows, [batch, own_segment, *reopened], batch)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup, measure
+from starloom.session import rows_in_memory
 from starloom.sources.tables import Table
 
 
@@ -12,7 +13,7 @@ def replace_keys(table: Table, key: Column, rows: DataFrame, batch: int | None =
 
     Only the partitions that lose or gain a row are rewritten, and with no rows nothing is. To
     find them, just the stored table's key is read. Their other rows are copied without a shuffle
-    as long as the incoming keys can be broadcast.
+    as long as the incoming keys can be broadcast and a task could hold them all.
     """
     if not table.exists():
         table.replace(table.clustered(rows), batch)
@@ -23,10 +24,14 @@ def replace_keys(table: Table, key: Column, rows: DataFrame, batch: int | None =
     partition = F.col(table.partition_by)
     keys = measure(incoming.rows.select(key.alias("_key")).distinct())
     stored = table.read().withColumn("_key", key)
-    losing = lookup(stored, keys, "_key", "left_semi").select(partition)
+    losing = lookup(stored, keys, "_key", "left_semi", hashed=True).select(partition)
     touched = [row[0] for row in losing.union(incoming.rows.select(partition)).distinct().collect()]
     is_touched = partition.isin(touched) | (partition.isNull() & F.lit(None in touched))
-    kept = lookup(stored.where(is_touched), keys, "_key", "left_anti").drop("_key")
-    if not keys.fits_broadcast:
-        kept = table.clustered(kept)
-    table.replace_partitions(kept.unionByName(table.clustered(incoming.rows)), touched, batch)
+    affected = stored.where(is_touched)
+    kept = lookup(affected, keys, "_key", "left_anti", hashed=True).drop("_key")
+    at_most = affected.count() + incoming.row_count
+    if keys.fits_broadcast and at_most <= rows_in_memory(table.spark):
+        merged = kept.unionByName(table.clustered(incoming.rows))
+    else:
+        merged = table.clustered(kept.unionByName(incoming.rows), at_most)
+    table.replace_partitions(merged, touched, batch)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.session import literal_frame
+from starloom.session import literal_frame, tasks_for
 from starloom.sources.files import Files, SavedState, scratch_folder, unique_folder
 
 PartitionValue = date | int | None
@@ -110,12 +110,20 @@ class Table:
         """An unused folder to write to; readers ignore it until it is committed."""
         return unique_folder(f"{self.path}/load={datetime.now(UTC):%Y%m%dT%H%M%S}")
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
+    def clustered(self, rows: DataFrame, row_count: int = 0) -> DataFrame:
         """Bring scattered rows together by partition, so that writing them gives few files.
 
-        A partition that is too large for one task is still split.
+        A partition that is too large for one task is still split. A task sorts the rows that it
+        writes to partitions; given their `row_count`, it gets only as many as it may hold.
         """
-        return rows.hint("rebalance", *([self.partition_by] if self.partition_by else []))
+        tasks = tasks_for(self.spark, row_count)
+        if tasks == 1 or not self.partition_by:
+            return rows.hint("rebalance", *([self.partition_by] if self.partition_by else []))
+        return (
+            rows.withColumn("_origin", F.spark_partition_id())
+            .repartitionByRange(tasks, self.partition_by, "_origin", F.xxhash64(*rows.columns))
+            .drop("_origin")
+        )
 
     def stage(self, rows: DataFrame, **options: int | str) -> list[str]:
         """Write rows without showing them to readers, and return their folders.
