@@ -15,7 +15,9 @@ from starloom.functions.text import match_key, order_key
 from starloom.layers import gold
 from starloom.layers.silver import identified
 from starloom.operators.asof import as_of_join
+from starloom.operators.coding import CodedDimension
 from starloom.operators.joins import enrich, lookup_all
+from starloom.session import concurrently
 
 _LINE_COLUMNS = ("order_date", "shipping_date", "due_date", "sales_amount", "quantity", "price")
 
@@ -90,13 +92,16 @@ def wide_sales(
 
     All columns of a profile, its id or number included, are null for a line that matches none.
     """
-    lines, profiles, described = stated_lines(sales), {}, []
+    profiles, described = [], []
     for key, profile in (("customer_id", customers), ("product_number", products)):
         described += [key] if profile is None else profile.columns
         if profile is not None:
-            lines = lines.withColumnRenamed(key, f"_stated_{key}")
-            profiles[f"_stated_{key}"] = profile.withColumn(f"_stated_{key}", F.col(key))
-    return lookup_all(lines, profiles).select("order_number", *described, *_LINE_COLUMNS)
+            profiles.append((profile, key))
+    coded = concurrently(sales.sparkSession, lambda given: CodedDimension.of(*given), profiles)
+    lines = lookup_all(stated_lines(sales), {each.key: each.slim for each in coded}, hashed=True)
+    for each in coded:
+        lines = each.decoded(lines)
+    return lines.select("order_number", *described, *_LINE_COLUMNS)
 
 
 def summarize_orders(lines: DataFrame) -> DataFrame:
