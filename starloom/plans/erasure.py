@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,18 @@ from starloom.sources.extracts import Tables
 from starloom.sources.tables import tables_in
 from starloom.sources.warehouse import Warehouse
 
+# A bitmap is one long, for 64 neighbouring ids.
+_BITMAP_BITS = 6
+
+
+def _bitmap_no(customer: Column) -> Column:
+    return F.shiftright(customer, _BITMAP_BITS)
+
+
+def _bit(customer: Column) -> Column:
+    position = customer.bitwiseAND(2**_BITMAP_BITS - 1).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position)
+
 
 @dataclass(frozen=True)
 class Expired:
@@ -28,6 +41,22 @@ class Expired:
     ids: Measured
     numbers: Measured
 
+    @cached_property
+    def _bitmaps(self) -> Measured:
+        key = F.col("key")
+        neighbours = self.ids.rows.groupBy(_bitmap_no(key).alias("_bitmap_no"))
+        return measure(neighbours.agg(F.bit_or(_bit(key)).alias("_bitmap")))
+
+    def flagged(self, table: DataFrame, customer: Column) -> DataFrame:
+        """All rows of `table`, with a column that says whether their `customer` id is `expired`.
+
+        The ids are joined as bitmaps, so far more of them fit a broadcast than as a list.
+        """
+        placed = table.withColumn("_bitmap_no", _bitmap_no(customer))
+        is_set = F.coalesce(F.col("_bitmap").bitwiseAND(_bit(customer)) != 0, F.lit(False))
+        joined = lookup(placed, self._bitmaps, "_bitmap_no", hashed=True)
+        return joined.select(*table.columns, is_set.alias("expired"))
+
 
 def expired_customers(bronze: Tables, before: date) -> Expired:
     """The ids whose latest record and latest order precede `before`, and their numbers.
@@ -47,22 +76,22 @@ def expired_customers(bronze: Tables, before: date) -> Expired:
     return Expired(ids, measure(numbers.where(F.col("expired") & (key != ""))))
 
 
-def _joined(table: DataFrame, key: Column, expired: Measured, how: str) -> DataFrame:
-    return lookup(table.withColumn("key", key), expired, "key", how).drop("key")
+def _without(table: DataFrame, key: Column, expired: Measured) -> DataFrame:
+    return lookup(table.withColumn("key", key), expired, "key", "left_anti").drop("key")
 
 
 def _erased(bronze: Tables, expired: Expired) -> dict[str, DataFrame]:
     """The new content of each raw table that can name a customer."""
-    records = _joined(bronze[CUSTOMERS], F.col("cst_id"), expired.ids, "left_anti")
+    records = expired.flagged(bronze[CUSTOMERS], F.col("cst_id")).where(~F.col("expired"))
     numbered = {
         DEMOGRAPHICS: (bronze[DEMOGRAPHICS], demographic_number()),
         LOCATIONS: (bronze[LOCATIONS], location_number()),
-        CUSTOMERS: (records, F.col("cst_key")),
+        CUSTOMERS: (records.drop("expired"), F.col("cst_key")),
     }
-    sales = _joined(bronze[SALES], buyer_id(), expired.ids, "left")
-    link = F.when(F.col("expired").isNull(), F.col("sls_cust_id"))
+    sales = expired.flagged(bronze[SALES], buyer_id())
+    link = F.when(~F.col("expired"), F.col("sls_cust_id"))
     return {SALES: sales.withColumn("sls_cust_id", link).drop("expired")} | {
-        name: _joined(table, match_key(number), expired.numbers, "left_anti")
+        name: _without(table, match_key(number), expired.numbers)
         for name, (table, number) in numbered.items()
     }
 
@@ -78,12 +107,13 @@ def _traces(warehouse: Warehouse, expired: Expired) -> DataFrame:
     for name, raw_number in ((DEMOGRAPHICS, demographic_number()), (LOCATIONS, location_number())):
         numbers += [(bronze[name], raw_number), (silver[name], F.col("cid"))]
 
-    def found(holders: list[tuple[DataFrame, Column]], keys: Measured) -> DataFrame:
-        held = union_all(table.select(column.alias("key")) for table, column in holders)
-        return lookup(held, keys, "key", "left_semi").select(F.col("key").cast("string"))
+    def held(holders: list[tuple[DataFrame, Column]]) -> DataFrame:
+        return union_all(table.select(column.alias("key")) for table, column in holders)
 
     matchable = [(table, match_key(number)) for table, number in numbers]
-    return found(ids, expired.ids).union(found(matchable, expired.numbers))
+    found_ids = expired.flagged(held(ids), F.col("key")).where("expired")
+    found_numbers = lookup(held(matchable), expired.numbers, "key", "left_semi")
+    return found_ids.select(F.col("key").cast("string")).union(found_numbers)
 
 
 def erase_customers(warehouse: Warehouse, before: date, load_time: datetime) -> list[str]:
