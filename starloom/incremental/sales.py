@@ -27,7 +27,7 @@ def _stored_form(raw_lines: DataFrame, load_time: datetime) -> DataFrame:
 
 def store_sales(table: Table, raw_sales: DataFrame, load_time: datetime) -> None:
     """Clean all lines and store them in a table partitioned by `ORDER_MONTH`."""
-    table.replace(table.clustered(_stored_form(raw_sales, load_time)))
+    table.replace(table.clustered(_stored_form(raw_sales, load_time), raw_sales.count()))
 
 
 def reload_months(
