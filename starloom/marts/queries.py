@@ -99,7 +99,8 @@ def sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order with its customer, date and totals."""
-    return sales.summarize_orders(lines_with(spark, data_dir, "customer_id"))
+    lines = lines_with(spark, data_dir, "customer_id")
+    return sales.summarize_orders(lines, like=_lines(spark, data_dir))
 
 
 def sales_at_historic_cost(spark: SparkSession, data_dir: str) -> DataFrame:

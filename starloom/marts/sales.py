@@ -17,6 +17,7 @@ from starloom.layers.silver import identified
 from starloom.operators.asof import as_of_join
 from starloom.operators.coding import CodedDimension
 from starloom.operators.joins import enrich, lookup_all
+from starloom.operators.totals import aggregate_by
 from starloom.session import concurrently
 
 _LINE_COLUMNS = ("order_date", "shipping_date", "due_date", "sales_amount", "quantity", "price")
@@ -104,20 +105,24 @@ def wide_sales(
     return lines.select("order_number", *described, *_LINE_COLUMNS)
 
 
-def summarize_orders(lines: DataFrame) -> DataFrame:
-    """One row per numbered order, flagged if its lines disagree on the customer or the date."""
+def summarize_orders(lines: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """One row per numbered order, flagged if its lines disagree on the customer or the date.
+
+    `like` may give the same order numbers more cheaply; see `aggregate_by`.
+    """
+    like = (lines if like is None else like).dropna(subset="order_number")
+    return aggregate_by(lines.dropna(subset="order_number"), ["order_number"], _orders, like)
+
+
+def _orders(lines: DataFrame) -> DataFrame:
     header = ("customer_id", "order_date")
     disagreements = [F.min(name) != F.max(name) for name in header]
-    return (
-        lines.dropna(subset="order_number")
-        .groupBy("order_number")
-        .agg(
-            *(F.min(name).alias(name) for name in header),
-            F.count("*").alias("lines"),
-            total("quantity").alias("units"),
-            money_total("sales_amount").alias("amount"),
-            F.greatest(*disagreements, F.lit(False)).alias("conflicting"),
-        )
+    return lines.groupBy("order_number").agg(
+        *(F.min(name).alias(name) for name in header),
+        F.count("*").alias("lines"),
+        total("quantity").alias("units"),
+        money_total("sales_amount").alias("amount"),
+        F.greatest(*disagreements, F.lit(False)).alias("conflicting"),
     )
 
 
