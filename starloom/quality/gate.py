@@ -14,6 +14,7 @@ from starloom.layers.silver import clean_sales, sales_repairs
 from starloom.operators.grouping import repeat_rows
 from starloom.operators.joins import lookup_all
 from starloom.operators.lineage import checkpoint
+from starloom.operators.totals import aggregate_by
 
 
 def _defects(cleaned: Mapping[str, Column], as_of: date) -> Column:
@@ -36,6 +37,10 @@ def _known(table: DataFrame, key: Column, name: str) -> DataFrame:
     return table.select(key.alias(name)).distinct().withColumn(f"{name}_known", F.lit(True))
 
 
+def _with_copies(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(lines.columns).agg(F.count("*").alias("_copies"))
+
+
 def screen_sales(
     raw_sales: DataFrame, customers: DataFrame, products: DataFrame, as_of: date
 ) -> tuple[DataFrame, DataFrame]:
@@ -52,10 +57,9 @@ def screen_sales(
     }
     repairs = sales_repairs()
     defects = _defects({name: F.col(f"_cleaned_{name}") for name in repairs}, as_of)
+    matched = lookup_all(keyed, known, hashed=True).drop(*known)
     judged = checkpoint(
-        lookup_all(keyed, known)
-        .groupBy(*columns, "_customer_known", "_product_known")
-        .agg(F.count("*").alias("_copies"))
+        aggregate_by(matched, ["sls_ord_num", "sls_cust_id"], _with_copies, like=raw_sales)
         .withColumns({f"_cleaned_{name}": value for name, value in repairs.items()})
         .select(*columns, "_copies", defects.alias("_defects"))
     )
